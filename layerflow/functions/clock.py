@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.basic import ColumnOrName, as_column, quotient
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 
 def timestamp(moment: datetime) -> Column:
     """A ``TIMESTAMP_NTZ`` literal. A moment with a time zone is converted to UTC."""
@@ -23,8 +26,12 @@ def timestamp(moment: datetime) -> Column:
 
 def epoch_micros(moment: ColumnOrName) -> Column:
     """Whole microseconds since 1970-01-01."""
-    elapsed = as_column(moment) - timestamp(datetime(1970, 1, 1))
-    return quotient(elapsed, F.expr("INTERVAL '0.000001' SECOND"))
+    return quotient(as_column(moment) - F.expr(_EPOCH), F.expr(_MICROSECOND))
+
+
+def in_utc(instant: ColumnOrName) -> Column:
+    """A ``TIMESTAMP`` as the ``TIMESTAMP_NTZ`` that a clock in UTC shows."""
+    return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr(_MICROSECOND)
 
 
 def hours(count: Column | int) -> Column:

@@ -52,20 +52,10 @@ def make_current(dim: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> Data
     return choices.join(dim).withColumn("is_effective", flag).select(*dim.columns)
 
 
-def new_versions(
-    changes: DataFrame,
-    keys: Sequence[str],
-    attributes: Sequence[str],
-    effective_from: Column,
-    start_after: int,
-    batches: Sequence[str] = (),
-) -> DataFrame:
-    """One effective version per distinct ``INSERT`` row, with keys that rise with ``batches``."""
-    columns = [*batches, *keys, *attributes]
-    images = filter_changes(changes, INSERT).withColumn("effective_from", effective_from)
-    images = images.select(*columns, "effective_from").distinct()
-    keyed = assign_surrogate_keys(images, start_after, [*batches, *keys])
-    return keyed.withColumn("is_effective", F.lit(True))
+def version_images(changes: DataFrame, columns: Sequence[str], effective_from: Column) -> DataFrame:
+    """One effective version, still without a surrogate key, per distinct ``INSERT`` change."""
+    images = filter_changes(changes, INSERT).select(*columns, effective_from.alias("effective_from"))
+    return images.distinct().withColumn("is_effective", F.lit(True))
 
 
 def add_versions(dim: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,10 +75,8 @@ def scd2_insert_new(
 ) -> DataFrame:
     """Add a first version for each key of one batch of changes that the dimension lacks."""
     unknown = changes.join(dim.select(*keys).distinct(), list(keys), "left_anti")
-    attributes = other_columns(dim, [*keys, *VERSION_COLUMNS])
-    return dim.unionByName(
-        new_versions(unknown, keys, attributes, effective_from, highest_key(dim))
-    )
+    images = version_images(unknown, other_columns(dim, VERSION_COLUMNS), effective_from)
+    return dim.unionByName(assign_surrogate_keys(images, highest_key(dim), keys))
 
 
 def scd2_apply(
@@ -103,8 +91,9 @@ def scd2_apply(
     Whether the change calls itself an update does not matter, and deletions are ignored. A batch
     holds one ``INSERT`` per key; ``batches`` names the columns that order several batches.
     """
-    attributes = other_columns(dim, [*keys, *VERSION_COLUMNS])
-    versions = new_versions(changes, keys, attributes, effective_from, highest_key(dim), batches)
+    columns = [*batches, *other_columns(dim, VERSION_COLUMNS)]
+    images = version_images(changes, columns, effective_from)
+    versions = assign_surrogate_keys(images, highest_key(dim), [*batches, *keys])
     return add_versions(dim, versions, keys)
 
 
@@ -171,6 +160,12 @@ def plan_repair(dim: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def repoint(rows: DataFrame, key_map: DataFrame, column: str) -> DataFrame:
+    """Replace each surrogate key that a repair dropped (``sk``) with its ``kept_sk``."""
+    kept = Lookup(key_map.select(F.col("sk").alias(column), "kept_sk"), [column])
+    return kept.join(rows).withColumn(column, F.coalesce("kept_sk", column)).select(*rows.columns)
+
+
 def reconcile(store: DataFrame, dim: DataFrame, key: str, label: str, text: str) -> DataFrame:
     """Compare a keyed table with the dimension's current versions; name each key's first flaw."""
     effective = F.col("is_effective")

@@ -13,6 +13,7 @@ from layerflow.operators.columns import other_columns
 from layerflow.operators.quality import Screened, require_values
 from layerflow.operators.skew import Lookup
 from layerflow.operators.snapshots import TIMELINE, timeline
+from layerflow.session import materialize
 
 
 def merge_upsert(
@@ -41,16 +42,16 @@ def screen_batches(batches: DataFrame, keys: Sequence[str], batch: str = "batch_
     Exact repeats count once. Rejected are rows without a key, and all rows of a key that has
     differing rows within one batch.
     """
-    keyed, keyless = require_values(batches, keys)
     slot = [*keys, batch]
     row = F.struct(*other_columns(batches, slot))
-    extremes = keyed.groupBy(*slot).agg(F.min(row).alias("_row"), F.max(row).alias("_other"))
-    agreed = F.col("_row") == F.col("_other")
-    accepted = extremes.where(agreed).select(*slot, "_row.*").select(*batches.columns)
-    disputed = Lookup(extremes.where(~agreed).select(*slot), slot)
-    conflicting = disputed.join(keyed.distinct(), "left_semi", sample_from=keyed)
-    conflicting = conflicting.withColumn("reason", F.lit("conflicting rows"))
-    return Screened(accepted, keyless.distinct().unionByName(conflicting))
+    agreed = F.when(~any_null(keys) & (F.min(row) == F.max(row)), F.min(row))
+    slots = materialize(batches.groupBy(*slot).agg(agreed.alias("_row")))
+    accepted = slots.where(F.col("_row").isNotNull()).select(*slot, "_row.*")
+
+    keyed, keyless = require_values(batches, keys)
+    disputed = Lookup(slots.where(F.col("_row").isNull()).select(*slot), slot)
+    conflicting = disputed.join(keyed, "left_semi").withColumn("reason", F.lit("conflicting rows"))
+    return Screened(accepted.select(*batches.columns), keyless.unionByName(conflicting).distinct())
 
 
 def net_upserts(
@@ -70,35 +71,49 @@ def net_upserts(
     return ends.select(*keys, *values).select(*columns)
 
 
-def upsert_changes(
+def upsert_trail(
     target: DataFrame,
     batches: DataFrame,
     keys: Sequence[str],
     update_columns: Sequence[str],
     batch: str = "batch_id",
 ) -> DataFrame:
-    """The change feed of merging screened batches into the target one after another.
+    """Every state that each key passes through as screened batches are merged one after another.
 
-    All batches take one pass over the target. A key has at most one row per batch in the window.
+    A row has the batch (null for the target's own row), the key's values ``before`` and ``after``
+    it, and ``is_final``. Any number of batches take one shuffle, and a key has at most one row per
+    batch. ``merged_rows`` and ``merge_changes`` read the table and its feed off the trail.
     """
-    keys = list(keys)
     values = other_columns(target, keys)
-    stored = target.join(batches.select(*keys), keys, "left_semi")
-    stored = stored.select(*keys, F.struct(*values).alias("_stored"))
-    rows = batches.select(batch, *keys, F.struct(*values).alias("_row")).join(stored, keys, "left")
     in_order = Window.partitionBy(*keys).orderBy(batch)
-    rows = rows.withColumns(
+    inserted = {v: F.nth_value(v, 1).over(in_order) for v in values if v not in update_columns}
+    rows = target.unionByName(batches.select(batch, *target.columns), allowMissingColumns=True)
+    states = rows.withColumns(
         {
-            "_inserted": F.coalesce("_stored", F.first("_row").over(in_order)),
-            "_found": F.coalesce(F.lag("_row").over(in_order), "_stored"),
+            **inserted,
+            "_replaced": F.lag(F.struct(*update_columns)).over(in_order),
+            "is_final": F.lead(batch).over(in_order).isNull(),
         }
     )
+    before = F.struct(*[name if name in inserted else f"_replaced.{name}" for name in values])
+    return states.select(
+        batch,
+        *keys,
+        F.when(F.col("_replaced").isNotNull(), before).alias("before"),
+        F.struct(*values).alias("after"),
+        "is_final",
+    )
+
+
+def merged_rows(trail: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table at the end of an ``upsert_trail``."""
+    return trail.where("is_final").select(*keys, "after.*")
 
-    def image(updater: str):
-        return F.struct(*[f"{updater if v in update_columns else '_inserted'}.{v}" for v in values])
 
-    before = F.when(F.col("_found").isNotNull(), image("_found"))
-    return change_rows(rows, [batch, *keys], before, image("_row"))
+def merge_changes(trail: DataFrame, keys: Sequence[str], batch: str = "batch_id") -> DataFrame:
+    """The change feed of an ``upsert_trail``: what each batch did to the table as it found it."""
+    merges = trail.where(F.col(batch).isNotNull())
+    return change_rows(merges, [batch, *keys], F.col("before"), F.col("after"))
 
 
 def merge_corrections(

@@ -43,22 +43,32 @@ def top_per_group(
     return df.withColumn("position", F.row_number().over(window)).where(F.col("position") <= count)
 
 
+class KeySequence:
+    """A source of surrogate keys without gaps. ``last`` is the highest key given so far."""
+
+    def __init__(self, last: int) -> None:
+        self.last = last
+
+    def assign(self, rows: DataFrame, order_by: Sequence[str], key: str = "sk") -> DataFrame:
+        """Put the next keys before the rows, in ascending order with nulls last.
+
+        The rows are sorted in parallel, and only one count per partition is collected.
+        """
+        sliced = _sort_into_slices(rows, [F.asc_nulls_last(name) for name in order_by])
+        extents = sliced.groupBy(_SLICE).agg(F.min(_SEQUENCE), F.count("*")).collect()
+        shifts = [0] * (1 + max((extent[_SLICE] for extent in extents), default=0))
+        for number, first_sequence, size in sorted(extents):
+            shifts[number] = self.last + 1 - first_sequence
+            self.last += size
+        shift = constant(shifts, "array<bigint>")[F.col(_SLICE)]
+        return sliced.select((F.col(_SEQUENCE) + shift).alias(key), *rows.columns)
+
+
 def assign_surrogate_keys(
     new_rows: DataFrame, start_after: int, order_by: Sequence[str], key: str = "sk"
 ) -> DataFrame:
-    """Number the rows from ``start_after + 1``, without gaps, ascending and with nulls last.
-
-    The rows are sorted in parallel, and only one count per partition is collected.
-    """
-    sliced = _sort_into_slices(new_rows, [F.asc_nulls_last(name) for name in order_by])
-    extents = sliced.groupBy(_SLICE).agg(F.min(_SEQUENCE), F.count("*")).collect()
-    shifts = [0] * (1 + max((extent[_SLICE] for extent in extents), default=0))
-    next_key = start_after + 1
-    for number, first_sequence, rows in sorted(extents):
-        shifts[number] = next_key - first_sequence
-        next_key += rows
-    shift = constant(shifts, "array<bigint>")[F.col(_SLICE)]
-    return sliced.select((F.col(_SEQUENCE) + shift).alias(key), *new_rows.columns)
+    """Number the rows from ``start_after + 1``. The keys do not depend on how the input is split."""
+    return KeySequence(start_after).assign(new_rows, order_by, key)
 
 
 def with_row_ids(df: DataFrame) -> DataFrame:

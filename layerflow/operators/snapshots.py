@@ -53,11 +53,15 @@ def snapshot_delta(current: DataFrame, previous: DataFrame, ignore: Sequence[str
     business = other_columns(current, ignore)
     carried = other_columns(current, business)
     seen = previous.select(*business, F.lit(True).alias("_seen"))
-    kept = [F.min(F.struct(*carried)).alias("_carried")] if carried else []
+    grouping, kept = business, []
+    if carried:
+        # Carrying values makes Spark group by sorting, and a leading hash settles most comparisons.
+        grouping = [F.xxhash64(*business), *business]
+        kept = [F.min(F.struct(*carried)).alias("_carried")]
     return (
         current.withColumn("_seen", F.lit(False))
         .unionByName(seen, allowMissingColumns=True)
-        .groupBy(*business)
+        .groupBy(*grouping)
         .agg(F.max("_seen").alias("_seen"), *kept)
         .where(~F.col("_seen"))
         .select(*[name if name in business else f"_carried.{name}" for name in current.columns])

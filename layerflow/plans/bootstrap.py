@@ -6,8 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from layerflow.operators.ordering import assign_surrogate_keys
-from layerflow.plans.dimension import screen_versions, take_keys
+from layerflow.plans.dimension import screen_versions, with_next_keys
 from layerflow.plans.tables import (
     DATASETS,
     DIM_REJECTS,
@@ -44,9 +43,8 @@ def bootstrap(
 def _seed_dimension(step: Step, texts: DataFrame) -> None:
     """Write first versions. Their start time and flag are the table's defaults."""
     accepted, rejected = screen_versions(texts.select("id", "text", LABEL))
-
-    def insert() -> None:
-        keyed = take_keys(step, lambda last_key: assign_surrogate_keys(accepted, last_key, ["id"]))
-        step.append(DIM_TEXT, keyed)
-
-    in_parallel(step.spark, insert, lambda: step.append(DIM_REJECTS, rejected))
+    in_parallel(
+        step.spark,
+        lambda: step.append(DIM_TEXT, with_next_keys(step, accepted, ["id"])),
+        lambda: step.append(DIM_REJECTS, rejected),
+    )

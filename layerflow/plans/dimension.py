@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerflow.operators.changes import INSERT, filter_changes
-from layerflow.operators.dimensions import add_versions, highest_key, new_versions, plan_repair
+from layerflow.operators.dimensions import (
+    add_versions,
+    highest_key,
+    plan_repair,
+    repoint,
+    version_images,
+)
+from layerflow.operators.ordering import KeySequence
 from layerflow.operators.quality import Screened, require_values
-from layerflow.plans.tables import DIM_KEY_MAP, DIM_REJECTS, DIM_TEXT, TEXT_CHANGES
+from layerflow.plans.tables import DIM_BATCHES, DIM_KEY_MAP, DIM_REJECTS, DIM_TEXT, TEXT_CHANGES
 from layerflow.schemas import LABEL
 from layerflow.session import in_parallel, materialize
 from layerflow.sources.warehouse import Step
@@ -51,11 +58,13 @@ def repair_dimension(step: Step) -> DataFrame:
     plan = materialize(plan_repair(dim, ["id"]))
     is_kept = F.col("sk") == F.col("kept_sk")
     repaired = dim.drop("is_effective").join(plan.where(is_kept).select("sk", "is_effective"), "sk")
-    in_parallel(
+    _, key_map = in_parallel(
         step.spark,
         lambda: step.replace(DIM_TEXT, repaired),
         lambda: step.append(DIM_KEY_MAP, plan.where(~is_kept)),
     )
+    if step.exists(DIM_BATCHES):
+        step.replace(DIM_BATCHES, repoint(step.read(DIM_BATCHES), key_map, "sk"))
     return plan
 
 
@@ -66,17 +75,15 @@ def screen_versions(rows: DataFrame) -> Screened:
 
 def versions_of_changes(step: Step, changes: DataFrame) -> DataFrame:
     """A newly keyed version for each ``INSERT`` change, starting when that change was made."""
-    attributes, start = ["text", LABEL], F.col("changed_at")
-    return take_keys(
-        step, lambda last: new_versions(changes, ["id"], attributes, start, last, ["batch_id"])
-    )
+    images = version_images(changes, ["batch_id", "id", "text", LABEL], F.col("changed_at"))
+    return with_next_keys(step, images, ["batch_id", "id"])
 
 
-def take_keys(step: Step, number_from: Callable[[int], DataFrame]) -> DataFrame:
-    """Have rows numbered after the last surrogate key ever given, and note their keys as used."""
-    last_key = _last_key(step)
-    keyed = number_from(last_key)
-    step.advance(_LAST_KEY, last_key + keyed.count())
+def with_next_keys(step: Step, versions: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Key versions after the last key that the dimension ever gave, and note their keys as used."""
+    keys = KeySequence(_last_key(step))
+    keyed = keys.assign(versions, order_by)
+    step.advance(_LAST_KEY, keys.last)
     return keyed
 
 

@@ -8,14 +8,15 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerflow.operators.dimensions import repoint
 from layerflow.operators.facts import UNKNOWN_KEY, CurrentKeys, fact_reads
-from layerflow.operators.skew import Lookup
 from layerflow.operators.snapshots import RUN, run_ids, snapshot, snapshot_minus
 from layerflow.plans.tables import DIM_KEY_MAP, DIM_TEXT, FACT_READS, UNKEYED_FACTS
 from layerflow.schemas import READING
 from layerflow.sources.warehouse import Step, Warehouse
 
 FACT_JOB = "facts"
+REPOINT_JOB = "repoint_facts"
 
 
 def load_facts(warehouse: Warehouse, run_id: int, export: DataFrame, previous: DataFrame) -> None:
@@ -56,7 +57,6 @@ def rekey_unknown_facts(step: Step) -> DataFrame:
 
 def repoint_facts(step: Step) -> None:
     """Point facts at the versions that a repair of the dimension kept."""
-    if not step.is_empty(DIM_KEY_MAP):
-        kept = Lookup(step.read(DIM_KEY_MAP).withColumnRenamed("sk", "text_sk"), ["text_sk"])
-        facts = kept.join(step.read(FACT_READS))
-        step.replace(FACT_READS, facts.withColumn("text_sk", F.coalesce("kept_sk", "text_sk")))
+    key_map = step.claim_appended(REPOINT_JOB, DIM_KEY_MAP)
+    if key_map is not None and not key_map.isEmpty():
+        step.replace(FACT_READS, repoint(step.read(FACT_READS), key_map, "text_sk"))

@@ -7,8 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerflow.operators.changes import INSERT, filter_changes
 from layerflow.operators.classify import Classifier
 from layerflow.operators.facts import fact_reads
+from layerflow.operators.mentions import entity_mentions
 from layerflow.operators.quality import require_values
 from layerflow.operators.snapshots import RUN
 from layerflow.plans.delta import DELTA_JOB, snapshot_rotate, store_deltas
@@ -23,12 +25,15 @@ from layerflow.plans.prepare import (
 )
 from layerflow.plans.store import merge_batches, require_unused
 from layerflow.plans.tables import (
+    CLEAN_ENTITIES,
     DATASETS,
     DIM_TEXT,
     ENRICHED_TEXTS,
     ENTITIES,
     FACT_READS,
+    MENTIONS,
     READS,
+    TEXT_CHANGES,
     TEXTS,
     Dataset,
 )
@@ -57,6 +62,9 @@ def incremental_load(
     Ids are content hashes, so a known text is labelled again only with ``rescore``, which puts
     the whole delivery rather than its delta through the classifier.
     """
+    progress = warehouse.step()
+    if not progress.has_done(PUBLISH_JOB, run_id):
+        require_unused(progress, run_id)
     steps = {
         EXTRACT_JOB: lambda step: extract(step, sources),
         DELTA_JOB: lambda step: store_deltas(step, run_id),
@@ -80,10 +88,13 @@ def _prepare(step: Step, run_id: int, model: Classifier, rescore: bool) -> None:
 
 
 def _publish(step: Step, run_id: int) -> None:
-    require_unused(step, run_id)
     batch = step.read(ENRICHED_TEXTS).withColumnRenamed(RUN, "batch_id")
     in_parallel(step.spark, lambda: merge_batches(step, batch), lambda: store_clean_mentions(step))
     load_dimension(step)
+    if step.exists(MENTIONS):
+        changes = step.read(TEXT_CHANGES).where(F.col("batch_id") == run_id)
+        new_texts = filter_changes(changes, INSERT, is_update=False)
+        step.append(MENTIONS, entity_mentions(new_texts, step.read(CLEAN_ENTITIES)))
     if not step.has_done(FACT_JOB, run_id):
         step.append(FACT_READS, fact_reads(step.read(READS.delta, [run_id]), step.read(DIM_TEXT)))
         step.advance(FACT_JOB, run_id)

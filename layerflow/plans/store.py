@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerflow.operators.changes import change_rows
-from layerflow.operators.merge import merge_upsert, net_upserts, screen_batches, upsert_changes
+from layerflow.operators.merge import merge_changes, merged_rows, screen_batches, upsert_trail
 from layerflow.plans.tables import MERGE_REJECTS, TEXT_CHANGES, TEXT_STORE
 from layerflow.schemas import AUDIT, LABEL, STORE_COLUMNS
-from layerflow.session import in_parallel, materialize
+from layerflow.session import cached, in_parallel
 from layerflow.sources.warehouse import Step
 
 MERGE_JOB = "merge"
@@ -26,7 +26,7 @@ def merge_batches(step: Step, batches: DataFrame) -> None:
         accepted, rejected = screen_batches(pending, ["id"])
         in_parallel(
             step.spark,
-            lambda: _upsert(step, materialize(accepted)),
+            lambda: _upsert(step, accepted, step.touched_buckets(TEXT_STORE, pending)),
             lambda: step.append(MERGE_REJECTS, rejected),
         )
 
@@ -55,12 +55,10 @@ def require_unused(step: Step, batch_id: int) -> None:
         raise ValueError(f"the keyed table is at batch {step.position(MERGE_JOB)}; use a higher id")
 
 
-def _upsert(step: Step, accepted: DataFrame) -> None:
-    buckets = step.touched_buckets(TEXT_STORE, accepted)
-    store = step.read(TEXT_STORE, buckets)
-    merged = merge_upsert(store, net_upserts(accepted, ["id"], [LABEL]), ["id"], [LABEL])
-    in_parallel(
-        step.spark,
-        lambda: step.replace(TEXT_STORE, merged, buckets),
-        lambda: step.append(TEXT_CHANGES, upsert_changes(store, accepted, ["id"], [LABEL])),
-    )
+def _upsert(step: Step, accepted: DataFrame, buckets: list[int] | None) -> None:
+    with cached(upsert_trail(step.read(TEXT_STORE, buckets), accepted, ["id"], [LABEL])) as trail:
+        in_parallel(
+            step.spark,
+            lambda: step.replace(TEXT_STORE, merged_rows(trail, ["id"]), buckets),
+            lambda: step.append(TEXT_CHANGES, merge_changes(trail, ["id"])),
+        )

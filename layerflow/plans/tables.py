@@ -155,3 +155,12 @@ HOURLY_TOTALS = Table(
     "readings BIGINT, total_readers BIGINT, peak_readers BIGINT",
 )
 REPLIES = Table("gold", "replies", "request_id BIGINT NOT NULL, status STRING, label STRING")
+
+# Every table above by its qualified name, such as "gold.dim_text".
+BY_NAME = {
+    str(table): table
+    for table in [
+        *(value for value in list(globals().values()) if isinstance(value, Table)),
+        *(table for d in DATASETS for table in (d.current, d.previous, d.delta)),
+    ]
+}

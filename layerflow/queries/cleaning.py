@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layerflow.functions import text
 from layerflow.operators import clean, columns
+from layerflow.operators.identity import identity_groups
 from layerflow.operators.snapshots import run_deltas, run_ids
 from layerflow.plans import prepare
 from layerflow.queries import fragments as sql
@@ -105,5 +106,24 @@ TEXTS_CLEAN_SQL = f"""
 """
 
 
+def text_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every id with the smallest id that it ever shared a text with, directly or through edits."""
+    return identity_groups(read_input(spark, data_dir, "text_loads"))
+
+
+TEXT_IDENTITY_GROUPS_SQL = f"""
+    WITH RECURSIVE spokes AS MATERIALIZED (
+        SELECT DISTINCT id, if(text <> '', min(id) OVER (PARTITION BY text), id) AS other
+        FROM (SELECT id, {sql.stripped("text")} AS text FROM text_loads WHERE id IS NOT NULL)
+    ), links AS MATERIALIZED (FROM spokes UNION SELECT other, id FROM spokes),
+    reached AS (
+        SELECT id, id AS origin FROM links GROUP BY id HAVING id = min(least(id, other))
+        UNION SELECT other, origin FROM reached JOIN links USING (id)
+    )
+    SELECT id, min(origin) AS canonical_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
+    FROM reached GROUP BY id
+"""
+
+
 def _delivered_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_text_lines(spark, input_path(data_dir, "landing_files"), "name")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from layerflow.filesystem import Folder
+from layerflow.functions.clock import in_utc
 from layerflow.functions.documents import parse_object
 from layerflow.functions.text import lines
 from layerflow.operators.columns import with_column_once
@@ -44,11 +45,10 @@ def scan_files(spark: SparkSession, delivery: str, suffix: str) -> DataFrame:
 
 def decode_files(binary_files: DataFrame, folder: str) -> DataFrame:
     """A ``binaryFile`` scan or stream of a folder, in the shape of a packed delivery."""
-    since_epoch = F.col("modificationTime") - F.timestamp_seconds(F.lit(0))
     return binary_files.select(
         _relative(binary_files.sparkSession, F.col("path"), folder).alias("file_path"),
         F.col("content").cast("string").alias("content"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("modified_at"),
+        in_utc("modificationTime").alias("modified_at"),
     )
 
 

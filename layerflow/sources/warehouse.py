@@ -9,6 +9,7 @@ that was stopped simply runs its step again. Nothing is ever overwritten or dele
 from __future__ import annotations
 
 import json
+import logging
 import threading
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
@@ -31,6 +32,8 @@ LOAD_TIME = object()
 _CORES_PER_BUCKET = 8
 _PART = "_part"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -159,9 +162,14 @@ class Step:
         if error is None:
             self.finish()
 
+    @property
+    def has_changes(self) -> bool:
+        """Whether the step has written a table or moved a position."""
+        return bool(self._tables or self._positions)
+
     def finish(self) -> None:
         """Record the step's tables and positions in the ledger."""
-        if self._tables or self._positions:
+        if self.has_changes:
             changes = {"tables": self._tables, "positions": self._positions}
             self._warehouse._record(self._begun_at, changes)
 
@@ -261,10 +269,12 @@ class Step:
         return self._scan(schema, folders)
 
     def replace_if_nonempty(self, table: Table, df: DataFrame) -> DataFrame:
-        """``replace``, except that an empty ``df`` leaves the table as it was."""
+        """``replace`` and log the row count, except that no rows leave the table as it was."""
         schema, folders = self._write(table, df)
         stored = self._scan(schema, folders)
-        if not stored.isEmpty():
+        rows = stored.count()
+        _log.info("%s: %d rows loaded%s", table, rows, "" if rows else ", table left as it was")
+        if rows:
             self._set(table, schema, folders)
         return stored
 

@@ -45,6 +45,11 @@ def bag(*expected: tuple) -> Counter:
     return Counter(_hashable(row) for row in expected)
 
 
+def plan(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _hashable(row: tuple) -> tuple:
     return tuple(tuple(value) if isinstance(value, list) else value for value in row)
 
