@@ -114,7 +114,7 @@ def merge_command(warehouse: Warehouse, source: str, run_time: datetime | None =
 
 
 def dimension_command(warehouse: Warehouse, source: str | None = None) -> None:
-    """Apply a change feed, by default the warehouse's own, to the dimension; re-key waiting facts."""
+    """Apply a change feed, by default the warehouse's, to the dimension; re-key waiting facts."""
     with warehouse.step() as step:
         load_dimension(step, _read(warehouse.spark, source, "text_changes") if source else None)
         facts.rekey_unknown_facts(step)
@@ -173,7 +173,9 @@ def rescore_command(warehouse: Warehouse, model: str, run_id: int, run_time: dat
     rollout.rescore(warehouse, classifier, warehouse.read(CLEAN_ENTITIES), run_id, run_time)
 
 
-def stream_command(warehouse: Warehouse, job: str, source: str, interval: str | None = None) -> None:
+def stream_command(
+    warehouse: Warehouse, job: str, source: str, interval: str | None = None
+) -> None:
     """Run a streaming job over the Parquet files that arrive in a folder."""
     shape, apply = _STREAMS[job]
     stream = runner.read_stream(warehouse.spark, source, INPUT_SCHEMAS[shape])
@@ -214,12 +216,20 @@ def publish_command(warehouse: Warehouse, tables: list[Table], prefix: str = "")
     exchange.publish_to_catalog(warehouse, tables, prefix)
 
 
+def compact_command(warehouse: Warehouse, tables: list[Table]) -> None:
+    """Rewrite tables that many small appends have built."""
+    for table in tables:
+        exchange.compact(warehouse, table)
+
+
 def status_command(warehouse: Warehouse) -> None:
-    """List the tables, and how far each job has got."""
+    """List the tables, how far each job has got, and the folders that no table uses."""
     for table in warehouse.tables():
         print(f"table {table}")
     for job, position in sorted(warehouse.positions().items()):
         print(f"position {job}: {position}")
+    for folder in warehouse.unused_folders():
+        print(f"unused {folder}")
 
 
 def query_command(spark: SparkSession, name: str, data: str, out: str | None = None) -> None:
@@ -253,6 +263,7 @@ COMMANDS = (
     follow_command,
     sql_command,
     publish_command,
+    compact_command,
     status_command,
     query_command,
 )

@@ -1,4 +1,4 @@
-"""Small metadata operations on any file system that Spark can reach (local, HDFS, object stores)."""
+"""Small metadata operations on any file system that Spark can reach."""
 
 from __future__ import annotations
 

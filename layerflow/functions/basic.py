@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+import zlib
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -25,7 +26,19 @@ def any_null(columns: Iterable[str]) -> Column:
 
 def constant(value: list | dict, data_type: str) -> Column:
     """A large array or map literal, handed to the JVM in one call and folded while planning."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
+
+
+def dictionary(entries: Mapping[str, object], value_type: str) -> Callable[[Column], Column]:
+    """A function that looks a string column up among constant entries, and gives null on a miss.
+
+    Spark searches a map from end to end, so the entries are dealt by hash into many tiny maps.
+    """
+    buckets = [{} for _ in range(2 * len(entries) + 1)]
+    for key, value in entries.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    maps = constant(buckets, f"array<map<string,{value_type}>>")
+    return lambda key: maps[(F.crc32(key) % len(buckets)).cast("int")][key]
 
 
 def quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:

@@ -25,7 +25,7 @@ def filter_changes(changes: DataFrame, action: str, is_update: bool | None = Non
 
 
 def change_rows(df: DataFrame, keys: Sequence[str], before: Column, after: Column) -> DataFrame:
-    """Turn each row's two images into feed rows. An image is a struct, null if the key is absent."""
+    """Turn each row's two images into feed rows. An image is a struct, null for an absent key."""
     images = df.select(*keys, before.alias("_before"), after.alias("_after"))
     before, after = F.col("_before"), F.col("_after")
     return (

@@ -83,7 +83,7 @@ def name_matrix(texts: DataFrame, block: int = _BLOCK) -> DataFrame:
     )
     cells = partial.groupBy(F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b"))
     return materialize(
-        cells.agg(F.sum(F.col("texts").cast("long")).alias("texts"), F.sum("weight").alias("weight"))
+        cells.agg(F.sum("texts").cast("long").alias("texts"), F.sum("weight").alias("weight"))
     )
 
 
@@ -111,8 +111,8 @@ def centrality(matrix: DataFrame, iterations: int = 20, damping: float = 0.85) -
     # Each linked text adds exactly 1 to the weights on the diagonal.
     nodes = names.agg(F.count("*") + F.rint(F.sum("weight"))).first()[0] or 1
     base = (1 - damping) / nodes
-    mirrored = matrix.where(F.col("name_a") < F.col("name_b")).toDF("source", "name", *own.columns[1:])
-    ties = matrix.toDF("name", "source", *own.columns[1:]).unionByName(mirrored)
+    mirrored = matrix.where("name_a < name_b").toDF("source", "name", "texts", "weight")
+    ties = matrix.toDF("name", "source", "texts", "weight").unionByName(mirrored)
     is_own = F.col("name") == F.col("source")
     small = fits_broadcast(names)
 

@@ -8,11 +8,10 @@ from typing import Any, Protocol
 
 import pandas as pd
 from pyspark.ml import Transformer
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layerflow.functions.basic import constant
+from layerflow.functions.basic import constant, dictionary
 from layerflow.functions.labels import best_class, decode_label, without_class
 from layerflow.functions.text import tokens
 from layerflow.operators.columns import other_columns, with_column_once
@@ -22,7 +21,7 @@ from layerflow.schemas import LABEL, LABELS
 
 INLINE_TOKENS_SETTING = "spark.layerflow.inlineTokens"
 
-_DEFAULT_INLINE_TOKENS = 50_000
+_DEFAULT_INLINE_TOKENS = 20_000
 _WEIGHTS_SCHEMA = "token STRING, class_index INT, weight BIGINT"
 
 
@@ -79,19 +78,22 @@ class TokenModel:
         """Add ``scores``, the sum of weights per class over the token array ``words``."""
         if self._inline is None:
             return self._score_by_join(df, words)
-        if not self._inline:
-            return df.withColumn("scores", constant([0] * len(self.labels), "array<bigint>"))
-
-        vocabulary, *class_weights = zip(*self._inline)
-        counter = CountVectorizerModel.from_vocabulary(list(vocabulary), "_words", "_bag")
-        bags = counter.transform(df.withColumn("_words", words))
-        bags = with_column_once(bags, "_bag", F.unwrap_udt("_bag"))
-        scores = F.array(*[_dot(F.col("_bag"), weights) for weights in class_weights])
-        return with_column_once(bags, "scores", scores).drop("_words", "_bag")
+        weights_of = dictionary({row[0]: row[1:] for row in self._inline}, "array<bigint>")
+        hits = with_column_once(df, "_hits", F.array_compact(F.transform(words, weights_of)))
+        scores = ", ".join(
+            f"aggregate(_hits, 0L, (total, weights) -> total + weights[{index}])"
+            for index in range(len(self.labels))
+        )
+        return with_column_once(hits, "scores", F.expr(f"array({scores})")).drop("_hits")
 
     @cached_property
     def _per_token(self) -> DataFrame:
-        return weights_by_token(self.weights, _is_class(len(self.labels)))
+        """One row per token, with one column of weights per class."""
+        columns = [
+            F.expr(f"sum(IF(class_index = {index}, weight, 0)) AS _weight_{index}")
+            for index in range(len(self.labels))
+        ]
+        return self.weights.groupBy("token").agg(*columns)
 
     @cached_property
     def _inline(self) -> list | None:
@@ -161,15 +163,6 @@ def classify_texts(
     return predicted.withColumn(output, label).drop("class_index")
 
 
-def weights_by_token(weights: DataFrame, selectors: Sequence[Column]) -> DataFrame:
-    """One row per token and one column per selector, with the selected weight or 0."""
-    columns = [
-        F.sum(F.when(selected, F.col("weight")).otherwise(0)).alias(f"_weight_{at}")
-        for at, selected in enumerate(selectors)
-    ]
-    return weights.groupBy("token").agg(*columns)
-
-
 def sum_weights(
     texts: DataFrame,
     keys: Sequence[str],
@@ -182,9 +175,12 @@ def sum_weights(
     ``weights`` is joined on ``token`` and on those of the keys that are named in ``matching``.
     """
     on = [*matching, "token"]
-    occurrences = texts.select(*keys, F.explode_outer(words).alias("token"))
+    occurrence = [*keys, F.explode_outer(words).alias("token")]
+    # A hundredth of the texts shows the hot tokens without tokenizing everything twice.
+    some = texts.sample(0.01, seed=0).select(*occurrence)
+    weighted = Lookup(weights, on).join(texts.select(*occurrence), sample_from=some)
     sums = [F.coalesce(F.sum(name), F.lit(0)) for name in other_columns(weights, on)]
-    return Lookup(weights, on).join(occurrences).groupBy(*keys).agg(F.array(*sums).alias("scores"))
+    return weighted.groupBy(*keys).agg(F.array(*sums).alias("scores"))
 
 
 def least_certain(texts: DataFrame, model: TokenModel, count: int) -> DataFrame:
@@ -211,12 +207,12 @@ def version_drift(
     Each text is tokenized once and scored under all versions together.
     """
     numbers = sorted(row[0] for row in versions.select("model_version").distinct().collect()) or [0]
-    selectors = [
-        (F.col("model_version") == number) & is_class
-        for number in numbers
-        for is_class in _is_class(len(labels))
-    ]
-    scored = sum_weights(texts, ["id"], tokens("text"), weights_by_token(versions, selectors))
+    place = F.array_position(constant(numbers, "array<int>"), F.col("model_version")) - 1
+    side_by_side = versions.where(F.col("class_index").between(0, len(labels) - 1)).withColumn(
+        "class_index", place * len(labels) + F.col("class_index")
+    )
+    all_versions = TokenModel(side_by_side, list(labels) * len(numbers))
+    scored = all_versions.score(texts.select("text"), tokens("text"))
 
     def label_under(version_at: Column) -> Column:
         scores = F.slice("scores", version_at * len(labels) + 1, len(labels))
@@ -234,16 +230,3 @@ def version_drift(
     )
     all_texts = F.sum("texts").over(Window.partitionBy("model_version"))
     return counts.withColumn("share", F.col("texts") / all_texts)
-
-
-def _is_class(classes: int) -> list[Column]:
-    return [F.col("class_index") == index for index in range(classes)]
-
-
-def _dot(sparse_counts: Column, weights: Sequence[int]) -> Column:
-    """The exact product of an unwrapped sparse count vector and dense integer weights."""
-    dense = constant(list(weights), "array<bigint>")
-    terms = F.zip_with(
-        sparse_counts["indices"], sparse_counts["values"], lambda at, n: dense[at] * n.cast("long")
-    )
-    return F.aggregate(terms, F.lit(0).cast("long"), lambda total, term: total + term)

@@ -39,7 +39,7 @@ def highest_key(table: DataFrame, key: str = "sk") -> int:
 def current_versions(
     dim: DataFrame, keys: Sequence[str], attributes: Sequence[str] = ()
 ) -> DataFrame:
-    """The ``sk`` and attributes of each key's effective row; the highest ``sk`` if it has several."""
+    """The ``sk`` and attributes of each key's effective row; of several, the highest ``sk``."""
     values = [F.max_by(name, "sk").alias(name) for name in attributes]
     return dim.where("is_effective").groupBy(*keys).agg(F.max("sk").alias("sk"), *values)
 
@@ -54,7 +54,8 @@ def make_current(dim: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> Data
 
 def version_images(changes: DataFrame, columns: Sequence[str], effective_from: Column) -> DataFrame:
     """One effective version, still without a surrogate key, per distinct ``INSERT`` change."""
-    images = filter_changes(changes, INSERT).select(*columns, effective_from.alias("effective_from"))
+    start = effective_from.alias("effective_from")
+    images = filter_changes(changes, INSERT).select(*columns, start)
     return images.distinct().withColumn("is_effective", F.lit(True))
 
 
@@ -106,7 +107,7 @@ def number_versions(
 
 
 def version_intervals(dim: DataFrame, keys: Sequence[str], attribute: str) -> DataFrame:
-    """Add ``version_no``, the attribute's ``previous_value`` and ``effective_to``, in time order."""
+    """Add ``version_no``, the attribute's ``previous_value`` and ``effective_to``, by time."""
     measures = {
         "version_no": position(),
         "previous_value": previous(attribute),

@@ -1,4 +1,4 @@
-"""An hourly readership forecast: each text's own level times a weekly cycle that all texts share."""
+"""An hourly readership forecast: each text's own level times a shared weekly cycle."""
 
 from __future__ import annotations
 

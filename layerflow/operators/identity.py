@@ -79,5 +79,7 @@ def _small_star(edges: DataFrame, small: bool) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("_is_larger", "end"))
-    degrees = ends.groupBy("end").agg(F.max("_is_larger").alias("_is_leaf"), F.count("*").alias("_n"))
+    degrees = ends.groupBy("end").agg(
+        F.max("_is_larger").alias("_is_leaf"), F.count("*").alias("_n")
+    )
     return degrees.where((F.col("_is_leaf") == 1) & (F.col("_n") > 1)).isEmpty()

@@ -10,14 +10,14 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerflow.functions.basic import constant
+from layerflow.functions.basic import constant, dictionary
 from layerflow.functions.text import tokens
-from layerflow.operators.columns import with_column_once
+from layerflow.operators.columns import quote, with_column_once
 from layerflow.operators.ordering import ROW_ID, with_row_ids
 from layerflow.operators.skew import Lookup, fits_broadcast
 
@@ -54,19 +54,22 @@ class NameList:
 
     def with_mentioned(self, texts: DataFrame, words: Column) -> DataFrame:
         """Add ``mentioned``, the sorted names that occur in the token array ``words``."""
-        nothing = constant([], "array<string>")
         if self._inline is None:
-            rows = with_row_ids(texts)
-            found = _occurrences(rows, [ROW_ID], words, self._table)
-            listed = found.groupBy(ROW_ID).agg(F.sort_array(F.collect_list("name")).alias("_names"))
-            joined = rows.join(listed, ROW_ID, "left")
-            return joined.withColumn("mentioned", F.coalesce("_names", nothing)).drop(
-                ROW_ID, "_names"
+            return self._with_mentioned_by_join(texts, words)
+        by_first_word = defaultdict(list)
+        for name, name_words in self._inline.items():
+            by_first_word[name_words[0]].append({"name": name, "words": name_words})
+        started_by = dictionary(by_first_word, "array<struct<name:string,words:array<string>>>")
+
+        def names_at(word: Column, at: Column) -> Column:
+            return F.filter(
+                started_by(word), lambda n: F.slice("_words", at + 1, F.size(n.words)) == n.words
             )
-        if not self._inline:
-            return texts.withColumn("mentioned", nothing)
+
+        found = F.flatten(F.array_compact(F.transform("_words", names_at)))["name"]
         tokenized = with_column_once(texts, "_words", words)
-        return with_column_once(tokenized, "mentioned", self._matcher()).drop("_words")
+        listed = with_column_once(tokenized, "mentioned", F.sort_array(F.array_distinct(found)))
+        return listed.drop("_words")
 
     def with_flags(self, texts: DataFrame, prefix: str = FLAG_PREFIX) -> DataFrame:
         """Add one boolean column per name: is it in the row's ``mentioned``?"""
@@ -74,24 +77,17 @@ class NameList:
         taken = {name.lower() for name in texts.columns} & {name.lower() for name in columns}
         if taken:
             raise ValueError(f"flags would replace the columns {sorted(taken)}; change the prefix")
-        places = constant({name: at for at, name in enumerate(self.names)}, "map<string,int>")
-        hits = with_column_once(texts, "_hits", F.transform("mentioned", lambda name: places[name]))
-        flags = [f"array_contains(_hits, {at}) AS `{name}`" for at, name in enumerate(columns)]
-        return hits.selectExpr("* EXCEPT (_hits)", *flags)
-
-    def _matcher(self) -> Column:
-        """Try each length of name wherever a name's first token occurs. ``IN`` is a hash lookup."""
-        names_of = defaultdict(list)
-        for name, words in self._inline.items():
-            names_of[" ".join(words)].append(name)
-        firsts = _sql_list({words[0] for words in self._inline.values()})
-        lengths = sorted({len(words) for words in self._inline.values()})
-        phrases = ", ".join(f"concat_ws(' ', slice(_words, at, {length}))" for length in lengths)
-        starts = f"array_compact(transform(_words, (word, at) -> IF(word IN {firsts}, at + 1, NULL)))"
-        tried = f"flatten(transform({starts}, at -> array({phrases})))"
-        found = F.expr(f"array_distinct(filter({tried}, phrase -> phrase IN {_sql_list(names_of)}))")
-        names = constant(names_of, "map<string,array<string>>")
-        return F.sort_array(F.flatten(F.transform(found, lambda phrase: names[phrase])))
+        place_of = dictionary({name: at for at, name in enumerate(self.names)}, "int")
+        hits = with_column_once(texts, "_hits", F.transform("mentioned", place_of))
+        flags = "".join(f", array_contains(_hits, {at}) {quote(c)}" for at, c in enumerate(columns))
+        return texts.sparkSession.sql(f"SELECT * EXCEPT (_hits){flags} FROM {{hits}}", hits=hits)
+
+    def _with_mentioned_by_join(self, texts: DataFrame, words: Column) -> DataFrame:
+        rows = with_row_ids(texts)
+        found = _occurrences(rows, [ROW_ID], words, self._table)
+        listed = found.groupBy(ROW_ID).agg(F.sort_array(F.collect_list("name")).alias("mentioned"))
+        mentioned = F.coalesce("mentioned", constant([], "array<string>"))
+        return rows.join(listed, ROW_ID, "left").withColumn("mentioned", mentioned).drop(ROW_ID)
 
 
 def entity_mentions(
@@ -104,6 +100,15 @@ def entity_mentions(
     return _occurrences(texts, keys, tokens(text), names.select("name"))
 
 
+def entity_flags(
+    texts: DataFrame, names: DataFrame, text: str = "text", prefix: str = FLAG_PREFIX
+) -> DataFrame:
+    """The wide form of the mentions: every text with one flag per name."""
+    name_list = NameList(names)
+    listed = name_list.with_mentioned(texts, tokens(text))
+    return name_list.with_flags(listed, prefix).drop("mentioned")
+
+
 def entity_columns(texts: DataFrame, names: DataFrame, prefix: str = FLAG_PREFIX) -> DataFrame:
     """Lay out the wide table without reading any text: one flag per name, all false."""
     unmatched = texts.withColumn("mentioned", constant([], "array<string>"))
@@ -153,8 +158,3 @@ def _occurrences(
     )
     named = Lookup(phrases.select("_phrase", "name"), ["_phrase"], small).join(candidates, "inner")
     return named.groupBy(*keys, "name").agg(F.count("*").alias("occurrences"))
-
-
-def _sql_list(phrases: Iterable[str]) -> str:
-    """Phrases hold only letters, numbers and spaces, so they need no escaping."""
-    return "(" + ", ".join(f"'{phrase}'" for phrase in sorted(phrases)) + ")"

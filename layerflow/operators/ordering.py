@@ -67,7 +67,7 @@ class KeySequence:
 def assign_surrogate_keys(
     new_rows: DataFrame, start_after: int, order_by: Sequence[str], key: str = "sk"
 ) -> DataFrame:
-    """Number the rows from ``start_after + 1``. The keys do not depend on how the input is split."""
+    """Number the rows from ``start_after + 1``, whatever way the input is ordered or split."""
     return KeySequence(start_after).assign(new_rows, order_by, key)
 
 

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.basic import any_null
 from layerflow.functions.hashing import content_hash
-from layerflow.operators.ordering import top_per_group
-from layerflow.operators.snapshots import RUN
+from layerflow.operators.snapshots import RUN, run_ids
 
 
 class Screened(NamedTuple):
@@ -51,8 +50,9 @@ def load_counts(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
 def count_each(**frames: DataFrame) -> DataFrame:
     """One row with the row count of each frame, in a column of its name."""
-    tagged = stack_named({name: df.select() for name, df in frames.items()}, "_frame")
-    return tagged.agg(*[F.count_if(F.col("_frame") == name).alias(name) for name in frames])
+    tagged = [df.selectExpr(f"{at} AS frame") for at, df in enumerate(frames.values())]
+    counts = [f"count_if(frame = {at}) AS {name}" for at, name in enumerate(frames)]
+    return reduce(DataFrame.union, tagged).selectExpr(*counts)
 
 
 def stack_named(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
@@ -61,12 +61,17 @@ def stack_named(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
-def preview(
-    df: DataFrame, order_by: Sequence[str], count: int = 20, per: Sequence[str] = ()
-) -> DataFrame:
-    """The first rows in a repeatable order, nulls last. With ``per``, those of each group."""
-    order = [F.asc_nulls_last(name) for name in order_by]
-    return top_per_group(df, per, order, count) if per else df.orderBy(*order).limit(count)
+def preview(df: DataFrame, order_by: Sequence[str], count: int = 20) -> DataFrame:
+    """The first rows in a repeatable order, nulls last. Tasks keep a small heap; none sorts."""
+    return df.orderBy(*map(F.asc_nulls_last, order_by)).limit(count)
+
+
+def preview_loads(loads: DataFrame, order_by: Sequence[str], count: int = 20) -> DataFrame:
+    """The ``preview`` of every run, with each row's ``position`` in it."""
+    firsts = [preview(loads.where(F.col(RUN) == run), order_by, count) for run in run_ids(loads)]
+    in_order = Window.partitionBy(RUN).orderBy(*map(F.asc_nulls_last, order_by))
+    previews = reduce(DataFrame.union, firsts, loads.limit(0))
+    return previews.withColumn("position", F.row_number().over(in_order))
 
 
 def profile_loads(loads: DataFrame, columns: Sequence[str]) -> DataFrame:

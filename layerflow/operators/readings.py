@@ -41,7 +41,7 @@ def totals_per_text(reads: DataFrame, *periods: Column) -> DataFrame:
     )
 
 
-def judge_readings(reads: DataFrame) -> DataFrame:
+def check_readings(reads: DataFrame) -> DataFrame:
     """Each distinct reading with its number of ``copies`` and a ``verdict``: ``ok`` or its flaw."""
     counted = reads.groupBy(*READING).agg(F.count("*").alias("copies"))
     neighbours = {"_lower": previous("readers"), "_higher": following("readers")}

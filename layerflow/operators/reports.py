@@ -1,4 +1,4 @@
-"""Readership reports. ``reads`` is an export or the fact table; repeats and bad rows are ignored."""
+"""Readership reports over an export or the fact table. Repeats and bad rows are ignored."""
 
 from __future__ import annotations
 

@@ -28,7 +28,8 @@ def estimate_deltas(loads: DataFrame, columns: Sequence[str], runs: Sequence[int
     order = constant(list(runs), "array<bigint>")
     next_run = F.get(order, F.array_position(order, F.col(RUN)).cast("int"))
     # Each sketch counts for its own run (age 0) and, as the baseline, for the next (age 1).
-    roles = sketches.select("_rows", "_sketch", F.posexplode(F.array(RUN, next_run)).alias("_age", RUN))
+    counts_for = F.posexplode(F.array(RUN, next_run)).alias("_age", RUN)
+    roles = sketches.select("_rows", "_sketch", counts_for)
     own = F.col("_age") == 0
     estimates = roles.where(F.col(RUN).isNotNull()).groupBy(RUN).agg(
         F.max(F.when(own, F.col("_rows"))).alias("row_count"),

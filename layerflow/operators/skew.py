@@ -19,7 +19,7 @@ from layerflow.operators.columns import quote
 
 HOT_KEY_ROWS_SETTING = "spark.layerflow.hotKeyRows"
 
-_DEFAULT_HOT_KEY_ROWS = 50_000
+_DEFAULT_HOT_KEY_ROWS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _BYTES_PER_FIELD = 16
 _SALT = "_salt"

@@ -41,8 +41,8 @@ def train_classifier(examples: DataFrame, labels: Sequence[str] = LABELS) -> Tok
     usable = usable_examples(examples, labels)
     counts, totals = _token_counts(usable, encode_label("label", labels), len(labels))
     weights = _weights([F.col("counts")[index] for index in range(len(labels))], totals)
-    long_form = counts.select("token", F.posexplode(F.array(*weights)).alias("class_index", "weight"))
-    return TokenModel(long_form, labels)
+    per_class = F.posexplode(F.array(*weights)).alias("class_index", "weight")
+    return TokenModel(counts.select("token", per_class), labels)
 
 
 def confidence(scores: ColumnOrName) -> Column:
@@ -94,7 +94,7 @@ def _token_counts(examples: DataFrame, cell: Column, cells: int) -> tuple[DataFr
 
 
 def _weights(counts: Sequence[Column], totals: Sequence[int]) -> list[Column]:
-    """Per class, the log of how much more often a token occurs there than the class size implies."""
+    """Per class, the log of how much more often a token occurs than the class's size implies."""
     shares = [(total + 1) / (sum(totals) + len(totals)) for total in totals]
     ratios = [
         (count / share + SMOOTHING) / (sum(counts) + SMOOTHING)

@@ -54,7 +54,7 @@ def repair_dimension(step: Step) -> DataFrame:
     The dropped keys are mapped to the kept ones in a table that the facts can be re-pointed by.
     """
     dim = step.read(DIM_TEXT)
-    step.advance(_LAST_KEY, _last_key(step))
+    reserve_stored_keys(step)
     plan = materialize(plan_repair(dim, ["id"]))
     is_kept = F.col("sk") == F.col("kept_sk")
     repaired = dim.drop("is_effective").join(plan.where(is_kept).select("sk", "is_effective"), "sk")
@@ -87,6 +87,11 @@ def with_next_keys(step: Step, versions: DataFrame, order_by: Sequence[str]) ->
     return keyed
 
 
+def reserve_stored_keys(step: Step) -> None:
+    """Make sure that no key now in the dimension is given again, even if its row goes away."""
+    step.advance(_LAST_KEY, max(highest_key(step.read(DIM_TEXT)), step.position(_LAST_KEY) or 0))
+
+
 def _last_key(step: Step) -> int:
     noted = step.position(_LAST_KEY)
     return highest_key(step.read(DIM_TEXT)) if noted is None else noted

@@ -31,7 +31,7 @@ class ExtractedTexts(NamedTuple):
 
 
 def extract(step: Step, sources: Sources) -> DataFrame:
-    """Load all three sources. Report ``loaded_rows``, ``rejected_files`` and ``written`` for each."""
+    """Load all three sources, and report ``loaded_rows``, ``rejected_files`` and ``written``."""
     reads, texts, entities = in_parallel(
         step.spark,
         lambda: extract_reads(step, sources.reads),

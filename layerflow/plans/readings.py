@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from layerflow.operators.changes import DELETE, INSERT, replay_changes
 from layerflow.operators.merge import merge_corrections
-from layerflow.operators.readings import daily_total_changes, judge_readings, usable_rows
+from layerflow.operators.readings import daily_total_changes, check_readings, usable_rows
 from layerflow.operators.snapshots import RUN, run_ids
 from layerflow.plans.tables import (
     DAILY_TOTAL_CHANGES,
@@ -26,11 +26,11 @@ DAILY_TOTALS_JOB = "daily_totals"
 def validate_reads(step: Step, export: DataFrame) -> None:
     """Store the export's good readings once each, and quarantine the others with their verdict."""
     is_good = F.col("verdict") == "ok"
-    with cached(judge_readings(export)) as judged:
+    with cached(check_readings(export)) as checked:
         in_parallel(
             step.spark,
-            lambda: step.replace(VALID_READS, judged.where(is_good)),
-            lambda: step.replace(QUARANTINED_READS, judged.where(~is_good)),
+            lambda: step.replace(VALID_READS, checked.where(is_good)),
+            lambda: step.replace(QUARANTINED_READS, checked.where(~is_good)),
         )
 
 

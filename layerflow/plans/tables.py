@@ -50,7 +50,9 @@ ENTITIES = Dataset("entities", ENTITIES_SCHEMA, ("name",))
 DATASETS = (READS, TEXTS, ENTITIES)
 
 # Loading
-QUARANTINED_FILES = Table("bronze", "quarantined_files", f"{AUDIT_SCHEMA}, reason STRING")
+QUARANTINED_FILES = Table(
+    "bronze", "quarantined_files", f"{AUDIT_SCHEMA}, reason STRING", sparse=True
+)
 DELTA_LOG = Table(
     "silver",
     "delta_log",
@@ -93,6 +95,7 @@ TEXT_CHANGES = Table(
     "text_changes",
     f"batch_id BIGINT NOT NULL, {STORE_SCHEMA}, {CHANGE_SCHEMA}",
     defaults={"changed_at": LOAD_TIME},
+    sparse=True,
 )
 MERGE_REJECTS = Table("silver", "merge_rejects", f"batch_id BIGINT, {STORE_SCHEMA}, reason STRING")
 MERGE_HISTORY = Table("silver", "merge_history", f"batch_id BIGINT, {STORE_SCHEMA}", bucket_by="id")
@@ -102,14 +105,17 @@ PREDICTIONS = Table(
     "id STRING, old_label STRING, new_label STRING, confidence DOUBLE, changed BOOLEAN",
 )
 
-# Readings
+# Readings. Spark skips Parquet files by the statistics of a DATE, but not of a TIMESTAMP_NTZ.
+_READING_DAY = {"day": "to_date(datetime)"}
 VALID_READS = Table("silver", "reads_valid", f"{READING_SCHEMA}, copies BIGINT")
-QUARANTINED_READS = Table("silver", "reads_quarantine", f"{VALID_READS.schema}, verdict STRING")
+QUARANTINED_READS = Table(
+    "silver", "reads_quarantine", f"{VALID_READS.schema}, verdict STRING", sparse=True
+)
 READS_HISTORY = Table("silver", "reads_history")
 MERGED_READS = Table(
     "silver", "reads_merged", f"{READING_SCHEMA}, first_readers BIGINT, corrections BIGINT"
 )
-COUNTED_READS = Table("silver", "reads_counted", READING_SCHEMA)
+COUNTED_READS = Table("silver", "reads_counted", f"{READING_SCHEMA}, day DATE", _READING_DAY)
 
 # The dimension
 DIM_TEXT = Table(
@@ -117,14 +123,15 @@ DIM_TEXT = Table(
     "dim_text",
     f"sk BIGINT NOT NULL, id STRING NOT NULL, text STRING, {LABEL} STRING NOT NULL, "
     "effective_from TIMESTAMP_NTZ NOT NULL, is_effective BOOLEAN",
-    defaults={"effective_from": LOAD_TIME, "is_effective": True},
+    defaults={"effective_from": LOAD_TIME, "is_effective": "true"},
     bucket_by="id",
 )
 DIM_REJECTS = Table(
     "gold",
     "dim_text_rejects",
     f"batch_id BIGINT, {TEXTS_SCHEMA}, {LABEL} STRING, reason STRING",
-    defaults={"batch_id": None},
+    defaults={"batch_id": "NULL"},
+    sparse=True,
 )
 DIM_BATCHES = Table(
     "gold", "dim_text_batches", "sk BIGINT, id STRING, batch_id BIGINT", bucket_by="id"
@@ -136,8 +143,8 @@ UNKEYED_FACTS = 1
 FACT_READS = Table(
     "gold",
     "fact_reads",
-    f"run_id BIGINT, text_sk BIGINT NOT NULL, {READING_SCHEMA}",
-    defaults={"run_id": None},
+    f"run_id BIGINT, text_sk BIGINT NOT NULL, {READING_SCHEMA}, day DATE",
+    defaults={"run_id": "NULL", **_READING_DAY},
     partition_by=f"IF(text_sk = {UNKNOWN_KEY}, {UNKEYED_FACTS}, 0)",
 )
 

@@ -44,7 +44,7 @@ ENTITY_MENTIONS_SQL = sql.mentions()
 
 
 def mentions_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the mentions through all name lists, and return those that each list added or removed."""
+    """Keep the mentions through all name lists, and return those that each added or removed."""
     texts = read_spread(spark, data_dir, "text_store")
     warehouse = scratch_warehouse(spark, data_dir)
     with warehouse.step() as step:

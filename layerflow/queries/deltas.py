@@ -107,7 +107,7 @@ SNAPSHOT_DELTA_ROTATE_SQL = """
            count(DISTINCT content) FILTER (known IS NULL) AS delta_rows
     FROM runs
     LEFT JOIN loads USING (dataset, run_id)
-    LEFT JOIN (SELECT DISTINCT dataset, run_id AS baseline_run_id, content, true AS known FROM loads)
+    LEFT JOIN (SELECT DISTINCT dataset, run_id AS baseline_run_id, content, 1 AS known FROM loads)
     USING (dataset, baseline_run_id, content)
     GROUP BY ALL
 """
@@ -127,7 +127,7 @@ SNAPSHOT_ROTATE_SQL = f"SELECT * EXCLUDE ({RUN}) FROM ({sql.last_run('text_loads
 
 
 def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the inserts, edits and deletions that lead from each text load to the next."""
+    """Store and return the inserts, edits and deletions between each text load and the next."""
     loads = read_input(spark, data_dir, "text_loads")
     identified = loads.where(F.col("id").isNotNull())
     feed = snapshots.snapshot_changes(identified, ["id"], "text", run_ids(loads))

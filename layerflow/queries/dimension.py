@@ -65,7 +65,8 @@ SCD2_APPLY_SQL = sql.dimension_after(_NET_VERSIONS)
 
 def dim_text_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version with the end time and the predecessor's label that the dimension leaves out."""
-    intervals = dimensions.version_intervals(read_input(spark, data_dir, "dim_text").drop("text"), ["id"], LABEL)
+    dim = read_input(spark, data_dir, "dim_text").drop("text")
+    intervals = dimensions.version_intervals(dim, ["id"], LABEL)
     return intervals.withColumnRenamed("previous_value", "previous_label").select(
         "sk", "id", "version_no", LABEL, "previous_label", "effective_from", "effective_to"
     )

@@ -34,14 +34,14 @@ def fact_reads_load(spark: SparkSession, data_dir: str) -> DataFrame:
     loads, export = (read_input(spark, data_dir, name) for name in ("read_loads", "readership"))
     warehouse, last_run = scratch_warehouse(spark, data_dir, DIM_TEXT), last_run_id(loads)
     jobs.load_facts(warehouse, next_run_id(last_run), export, snapshot(loads, last_run))
-    return warehouse.read(FACT_READS).drop(RUN)
+    return warehouse.read(FACT_READS).select("text_sk", *READING)
 
 
 FACT_READS_LOAD_SQL = sql.keyed_facts(f"SELECT text_id, datetime, readers FROM ({READS_DELTA_SQL})")
 
 
 def fact_reads_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table of all kept exports, from a job that stops in its last run and is restarted."""
+    """The facts of all kept exports, from a job that stops in its last run and is restarted."""
     loads = read_input(spark, data_dir, "read_loads")
     warehouse = scratch_warehouse(spark, data_dir, DIM_TEXT)
     *_, baseline, last_run = [None, None, *run_ids(loads)]
@@ -51,7 +51,7 @@ def fact_reads_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         export, previous = snapshot(loads, last_run), snapshot(loads, baseline)
         jobs.append_new_readings(never_finished, last_run, export, previous, keys)
     jobs.load_fact_history(warehouse, loads)
-    return warehouse.read(FACT_READS)
+    return warehouse.read(FACT_READS).select(RUN, "text_sk", *READING)
 
 
 _NEW_PER_RUN = f"""

@@ -31,7 +31,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table for costly work per row. If it has too few splits, it is dealt to all cores."""
+    """An input table for costly work per row, dealt to all cores if it has too few splits."""
     table, cores = read_input(spark, data_dir, name), spark.sparkContext.defaultParallelism
     return table if 2 * table.rdd.getNumPartitions() > cores else table.repartition(cores)
 

@@ -85,7 +85,7 @@ PREVIEW_SQL = "FROM readership ORDER BY datetime, text_id, readers, __index_leve
 
 def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 rows of each kept export, in a repeatable order."""
-    first = quality.preview(read_input(spark, data_dir, "read_loads"), _PREVIEW_ORDER, per=[RUN])
+    first = quality.preview_loads(read_input(spark, data_dir, "read_loads"), _PREVIEW_ORDER)
     return first.select(RUN, "position", *_PREVIEW_ORDER)
 
 

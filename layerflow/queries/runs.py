@@ -29,7 +29,7 @@ from layerflow.session import in_parallel
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nightly run: the new delivery and export, against the last kept loads, through to gold."""
+    """The nightly run: the new delivery and export, against the last kept loads, up to gold."""
     warehouse = scratch_warehouse(spark, data_dir, TEXT_STORE, DIM_TEXT)
     loads = read_loads(spark, data_dir)
     last_runs = in_parallel(spark, *[partial(last_run_id, df) for df in loads.values()])

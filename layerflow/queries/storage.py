@@ -21,7 +21,7 @@ from layerflow.sources.warehouse import Table
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a warehouse, and return its dimension, seeded with the stored texts that have a label."""
+    """Set up a warehouse, and return its dimension, seeded with the labelled stored texts."""
     warehouse = scratch_warehouse(spark, data_dir)
     bootstrap(warehouse, read_input(spark, data_dir, "text_store"), RUN_TIME)
     dim = warehouse.read(DIM_TEXT)
@@ -110,10 +110,11 @@ SINK_OVERWRITE_SQL = "SELECT * FROM readership"
 def sink_if_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each run over the one before, skipping empty loads; say which run each table holds."""
     bronze, loads = _new_schema(spark, "bronze"), read_loads(spark, data_dir)
+    targets = {f"{bronze}.{dataset.name}": df for dataset, df in loads.items()}
+    for target, df in targets.items():
+        catalog.create_table_with_defaults(spark, target, df.schema, defaults={})
     for run_id in sorted(set().union(*map(run_ids, loads.values()))):
-        catalog.sink_if_nonempty(
-            {f"{bronze}.{d.name}": df.where(F.col(RUN) == run_id) for d, df in loads.items()}
-        )
+        catalog.sink_if_nonempty({t: df.where(F.col(RUN) == run_id) for t, df in targets.items()})
     held = {d.name: spark.table(f"{bronze}.{d.name}").select(RUN) for d in loads}
     return stack_named(held, "dataset").groupBy("dataset", RUN).agg(F.count("*").alias("row_count"))
 
@@ -139,7 +140,7 @@ SINK_APPEND_SQL = "FROM text_store UNION ALL SELECT * EXCLUDE (batch_id) FROM sc
 
 
 def create_table_like(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A staging table shaped like the keyed table, holding the scored texts and none of its rows."""
+    """A staging table shaped like the keyed table, which holds only the scored texts."""
     silver = _new_schema(spark, "silver")
     catalog.sink_overwrite(read_input(spark, data_dir, "text_store"), f"{silver}.text_store")
     catalog.create_table_like(spark, f"{silver}.staged", f"{silver}.text_store")
@@ -157,7 +158,8 @@ def create_table_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = read_input(spark, data_dir, "dim_text").drop("sk").schema
     defaults = {"effective_from": f"TIMESTAMP_NTZ '{RUN_TIME}'", "is_effective": "true"}
     catalog.create_table_with_defaults(spark, table, schema, defaults)
-    catalog.sink_append(read_input(spark, data_dir, "text_store").select("id", "text", LABEL), table)
+    texts = read_input(spark, data_dir, "text_store")
+    catalog.sink_append(texts.select("id", "text", LABEL), table)
     return spark.table(table)
 
 

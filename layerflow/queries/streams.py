@@ -28,7 +28,7 @@ from layerflow.queries.inputs import (
     stream_input,
 )
 from layerflow.queries.merges import TEXTS_UPSERT_SQL, UPSERT_CHANGE_FEED_SQL
-from layerflow.schemas import STORE_SCHEMA
+from layerflow.schemas import READING, STORE_SCHEMA
 from layerflow.session import scratch_folder
 from layerflow.sources.files import scan_parquet
 from layerflow.sources.warehouse import Table, Warehouse
@@ -115,14 +115,16 @@ CONSUME_CHANGES_SQL = sql.numbered_versions(sql.dimension_after(_MERGE_VERSIONS)
 def stream_fact_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the export's readings were appended as they came, without repeats."""
     warehouse = _drain(spark, data_dir, "readership", readings.append_facts, DIM_TEXT)
-    return warehouse.read(FACT_READS).drop("run_id")
+    return warehouse.read(FACT_READS).select("text_sk", *READING)
 
 
-STREAM_FACT_READS_SQL = sql.keyed_facts("SELECT DISTINCT text_id, datetime, readers FROM readership")
+STREAM_FACT_READS_SQL = sql.keyed_facts(
+    "SELECT DISTINCT text_id, datetime, readers FROM readership"
+)
 
 
 def stream_universe_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live totals per literary universe and hour, in which late readings count and repeats do not."""
+    """Live totals per literary universe and hour. Late readings count, and repeats do not."""
     warehouse = _drain(spark, data_dir, "readership", readings.update_hourly_totals, DIM_TEXT)
     return warehouse.read(HOURLY_TOTALS)
 

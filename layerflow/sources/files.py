@@ -53,7 +53,7 @@ def decode_files(binary_files: DataFrame, folder: str) -> DataFrame:
 
 
 def parse_documents(files: DataFrame, schema: str | StructType) -> DataFrame:
-    """Add the schema's members and ``is_corrupt`` to files that should hold one JSON object each."""
+    """Add the schema's members and ``is_corrupt`` to files that should each be a JSON object."""
     members = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     parsed = with_column_once(files, "_document", parse_object("content", members))
     return parsed.select(*files.columns, "_document.*", F.isnull("_document").alias("is_corrupt"))

@@ -1,0 +1,74 @@
+"""The record of a warehouse's finished steps: one small JSON file each, of which the newest counts.
+
+It plays the part of a control table. A file says which folders make up each table and how far each
+job has got, and it is written only when all of a step's folders are complete.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping
+from threading import Lock
+from typing import NamedTuple
+
+from layerflow.filesystem import Folder
+
+
+class Part(NamedTuple):
+    """A folder of Parquet files, the partition that it belongs to, and when it was written."""
+
+    folder: str
+    partition: int | None
+    step: int
+
+
+class Contents(NamedTuple):
+    """A table's schema, as JSON, and its folders."""
+
+    schema: dict
+    parts: list[Part]
+
+
+class State(NamedTuple):
+    """The warehouse after so many finished steps."""
+
+    step: int
+    buckets: int
+    tables: dict[str, Contents]
+    positions: dict[str, int]
+
+
+class Ledger:
+    """Reads and extends the record. ``buckets`` applies only while the record is still empty."""
+
+    def __init__(self, folder: Folder, buckets: int) -> None:
+        self.folder = folder
+        self._empty = State(0, buckets, {}, {})
+        self._lock = Lock()
+
+    def state(self) -> State:
+        """What the finished steps have left."""
+        newest = self.folder.last_name("*.json")
+        if newest is None:
+            return self._empty
+        state = State(**json.loads(self.folder.read_text(newest)))
+        tables = {
+            name: Contents(schema, [Part(*part) for part in parts])
+            for name, (schema, parts) in state.tables.items()
+        }
+        return state._replace(tables=tables)
+
+    def record(
+        self, begun_at: State, tables: Mapping[str, Contents], positions: Mapping[str, int]
+    ) -> None:
+        """Add a finished step, unless another has changed its tables or positions meanwhile."""
+        with self._lock:
+            now = self.state()
+            clashes = [t for t in tables if now.tables.get(t) != begun_at.tables.get(t)]
+            clashes += [j for j in positions if now.positions.get(j) != begun_at.positions.get(j)]
+            if clashes:
+                raise RuntimeError(f"another step has changed {clashes}; run this one again")
+            after = State(
+                now.step + 1, now.buckets, {**now.tables, **tables}, {**now.positions, **positions}
+            )
+            self.folder.publish_text(f"{after.step:012d}.json", json.dumps(after._asdict()))

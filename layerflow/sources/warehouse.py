@@ -1,36 +1,35 @@
 """A layered warehouse of plain Parquet folders, changed in restartable steps.
 
-Every write goes to a new folder under ``<root>/<layer>/<table>/``. When a step finishes, it adds
-one small file to ``<root>/ledger/`` that lists each table's folders and how far each job has got.
-Readers follow the newest ledger file, so a step's tables appear together or not at all, and a job
-that was stopped simply runs its step again. Nothing is ever overwritten or deleted.
+Every write goes to a new folder under ``<root>/<layer>/<table>/``, and a step enters its folders in
+the ledger when it finishes. A step's tables therefore appear together or not at all, and a job that
+was stopped simply runs its step again. Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
-import json
 import logging
-import threading
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from layerflow.filesystem import Folder
 from layerflow.functions.clock import timestamp
 from layerflow.session import empty_frame
+from layerflow.sources.ledger import Contents, Ledger, Part
 
 LAYERS = ("bronze", "silver", "gold")
 
 # As a column default, this stands for the load time of the step that writes the row.
-LOAD_TIME = object()
+LOAD_TIME = "<load time>"
 
 _CORES_PER_BUCKET = 8
-_PART = "_part"
+_PARTITION = "_partition"
 
 _log = logging.getLogger(__name__)
 
@@ -39,17 +38,22 @@ _log = logging.getLogger(__name__)
 class Table:
     """The definition of a warehouse table.
 
-    ``schema`` is DDL whose ``NOT NULL`` rules are enforced on write; a table without one takes the
-    schema of what is written. ``partition_by`` is an integer SQL expression. ``bucket_by`` instead
-    partitions by the hash of a column, so that a small merge rewrites only a few partitions.
+    Attributes:
+        schema: DDL, whose ``NOT NULL`` rules are enforced on write. A table without one takes the
+            schema of what is written.
+        defaults: SQL expressions for the columns that a write may leave out.
+        partition_by: An integer SQL expression. Partitions can be read and replaced on their own.
+        bucket_by: A column to partition by the hash of, so that a small merge rewrites little.
+        sparse: Writes take a few rows from each of many tasks, and are gathered into fewer files.
     """
 
     layer: str
     name: str
     schema: str | None = field(default=None, compare=False)
-    defaults: Mapping[str, object] = field(default_factory=dict, compare=False)
+    defaults: Mapping[str, str] = field(default_factory=dict, compare=False)
     partition_by: str | None = field(default=None, compare=False)
     bucket_by: str | None = field(default=None, compare=False)
+    sparse: bool = field(default=False, compare=False)
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -62,10 +66,15 @@ class Table:
             raise ValueError(f"expected <layer>.<name> with a layer in {LAYERS}: {qualified_name}")
         return cls(layer, name)
 
+    @cached_property
+    def columns(self) -> StructType:
+        """The declared schema."""
+        return StructType.fromDDL(self.schema)
+
     @property
     def required(self) -> list[str]:
         """The ``NOT NULL`` columns."""
-        return [f.name for f in StructType.fromDDL(self.schema) if not f.nullable]
+        return [column.name for column in self.columns if not column.nullable]
 
 
 class Warehouse:
@@ -85,15 +94,13 @@ class Warehouse:
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.ledger_path = f"{self.root}/ledger"
         self.opening = dict(opening or {})
-        self._buckets = buckets or max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
-        self._ledger = Folder(spark, self.ledger_path)
-        self._lock = threading.Lock()
+        buckets = buckets or max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
+        self.ledger = Ledger(Folder(spark, f"{self.root}/ledger"), buckets)
 
     def step(self, load_time: datetime | None = None) -> Step:
         """Begin a step. As a context manager, it finishes unless its block raises."""
-        return Step(self, self._state(), load_time or datetime.now(timezone.utc))
+        return Step(self, load_time or datetime.now(timezone.utc))
 
     def run_once(
         self,
@@ -104,7 +111,9 @@ class Warehouse:
     ) -> None:
         """Do a job's work for one run or batch as one step, unless that is done already."""
         with self.step(load_time) as step:
-            if not step.has_done(job, number):
+            if step.has_done(job, number):
+                _log.info("%s is at %d, so %d is skipped", job, step.position(job), number)
+            else:
                 work(step)
                 step.advance(job, number)
 
@@ -114,45 +123,37 @@ class Warehouse:
 
     def tables(self) -> list[Table]:
         """All tables that exist."""
-        names = {*self._state()["tables"], *map(str, self.opening)}
+        names = {*self.ledger.state().tables, *map(str, self.opening)}
         return [Table.named(name) for name in sorted(names)]
 
     def positions(self) -> dict[str, int]:
         """The last run or batch that each job has finished."""
-        return self._state()["positions"]
+        return dict(self.ledger.state().positions)
 
     def create_layers(self) -> None:
         """Create the bronze, silver and gold folders if they are absent."""
         for layer in LAYERS:
             Folder(self.spark, f"{self.root}/{layer}").create()
 
-    def _state(self) -> dict:
-        newest = self._ledger.last_name("*.json")
-        if newest is None:
-            return {"step": 0, "buckets": self._buckets, "tables": {}, "positions": {}}
-        return json.loads(self._ledger.read_text(newest))
-
-    def _record(self, begun_at: dict, changes: Mapping[str, dict]) -> None:
-        with self._lock:
-            state = self._state()
-            for section, entries in changes.items():
-                for name in entries:
-                    if state[section].get(name) != begun_at[section].get(name):
-                        raise RuntimeError(f"another step has changed {name}; run this one again")
-                state[section].update(entries)
-            state["step"] += 1
-            self._ledger.publish_text(f"{state['step']:012d}.json", json.dumps(state))
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced rows and of unfinished steps, those that still run included."""
+        unused = []
+        for name, contents in self.ledger.state().tables.items():
+            table = Folder(self.spark, f"{self.root}/{name.replace('.', '/')}")
+            used = {part.folder.split("/")[2] for part in contents.parts}
+            unused += [f"{table.path}/{write}" for write in table.names("*") if write not in used]
+        return unused
 
 
 class Step:
     """Writes to any number of tables that become visible together. It sees its own writes."""
 
-    def __init__(self, warehouse: Warehouse, state: dict, load_time: datetime) -> None:
+    def __init__(self, warehouse: Warehouse, load_time: datetime) -> None:
         self.spark = warehouse.spark
         self.load_time = load_time
         self._warehouse = warehouse
-        self._begun_at = state
-        self._tables: dict[str, dict] = {}
+        self._begun_at = warehouse.ledger.state()
+        self._tables: dict[str, Contents] = {}
         self._positions: dict[str, int] = {}
 
     def __enter__(self) -> Step:
@@ -162,26 +163,24 @@ class Step:
         if error is None:
             self.finish()
 
-    @property
-    def has_changes(self) -> bool:
-        """Whether the step has written a table or moved a position."""
-        return bool(self._tables or self._positions)
-
     def finish(self) -> None:
         """Record the step's tables and positions in the ledger."""
-        if self.has_changes:
-            changes = {"tables": self._tables, "positions": self._positions}
-            self._warehouse._record(self._begun_at, changes)
+        if self._tables or self._positions:
+            self._warehouse.ledger.record(self._begun_at, self._tables, self._positions)
 
     def position(self, job: str) -> int | None:
         """The last run or batch that the job has finished, if any."""
-        return self._positions.get(job, self._begun_at["positions"].get(job))
+        return self._positions.get(job, self._begun_at.positions.get(job))
 
     def has_done(self, job: str, number: int) -> bool:
         """Whether the job has finished this run or batch, or a later one."""
         done = self.position(job)
         return done is not None and number <= done
 
+    def advance(self, job: str, number: int) -> None:
+        """Move the job's position, together with the tables of this step."""
+        self._positions[job] = number
+
     def claim(self, job: str, df: DataFrame, column: str) -> DataFrame | None:
         """The rows whose run or batch lies beyond the job's position, which moves past them.
 
@@ -196,21 +195,17 @@ class Step:
         return pending
 
     def claim_appended(self, job: str, table: Table) -> DataFrame | None:
-        """``claim`` for an append-only table: the rows added since the job last looked."""
-        entry = self._entry(table)
-        fresh = entry["folders"][self.position(job) or 0 :] if entry else []
+        """``claim`` for a stored table: the rows that were written since the job last looked."""
+        contents = self._contents(table)
+        fresh = [p for p in contents.parts if not self.has_done(job, p.step)] if contents else []
         if not fresh:
             return None
-        self.advance(job, len(entry["folders"]))
-        return self._scan(StructType.fromJson(entry["schema"]), fresh)
-
-    def advance(self, job: str, number: int) -> None:
-        """Move the job's position, together with the tables of this step."""
-        self._positions[job] = number
+        self.advance(job, max(part.step for part in fresh))
+        return self._scan(Contents(contents.schema, fresh))
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been created, written or given opening rows."""
-        return self._entry(table) is not None or table in self._warehouse.opening
+        return self._contents(table) is not None or table in self._warehouse.opening
 
     def is_empty(self, table: Table) -> bool:
         """Whether the table is absent or has no rows."""
@@ -218,35 +213,38 @@ class Step:
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. A declared table starts out empty."""
-        entry = self._entry(table)
-        if entry is not None:
-            chosen = [pair for pair in entry["folders"] if partitions is None or pair[1] in partitions]
-            return self._scan(StructType.fromJson(entry["schema"]), chosen)
+        contents = self._contents(table)
+        if contents is not None:
+            chosen = [p for p in contents.parts if partitions is None or p.partition in partitions]
+            return self._scan(Contents(contents.schema, chosen))
         if table in self._warehouse.opening:
             rows = self._warehouse.opening[table]
-            return rows if partitions is None else rows.where(self._is_in(table, partitions))
+            if partitions is None:
+                return rows
+            return rows.where(self._partition(table).isin(list(partitions)))
         if table.schema is None:
             raise LookupError(f"{table} has not been written yet")
-        return empty_frame(self.spark, StructType.fromDDL(table.schema))
+        return empty_frame(self.spark, table.columns)
 
-    def touched_buckets(self, table: Table, rows: DataFrame) -> list[int] | None:
+    def touched_buckets(self, table: Table, rows: DataFrame) -> set[int] | None:
         """The buckets that the keys of ``rows`` fall into; ``None`` stands for the whole table."""
-        if self._begun_at["buckets"] == 1 or self._entry(table) is None:
+        contents = self._contents(table)
+        if not (contents and contents.parts) or any(p.partition is None for p in contents.parts):
             return None
-        return [row[0] for row in rows.select(self._partition(table)).distinct().collect()]
+        return {row[0] for row in rows.select(self._partition(table)).distinct().collect()}
 
-    def create(self, table: Table, like: StructType | None = None) -> None:
-        """Create the table empty, with its declared schema or the given one, unless it exists."""
+    def create(self, table: Table) -> None:
+        """Create a declared table, empty, unless it exists."""
         if not self.exists(table):
-            self._set(table, like or StructType.fromDDL(table.schema), [])
+            self.truncate(table)
 
     def truncate(self, table: Table) -> None:
-        """Leave the table with its schema and no rows."""
-        self._set(table, self.read(table).schema, [])
+        """Leave a declared table with no rows."""
+        self._tables[str(table)] = Contents(table.columns.jsonValue(), [])
 
     def move(self, source: Table, target: Table) -> None:
-        """Make a stored table's rows those of ``target`` and empty it. No data is copied."""
-        self._tables[str(target)] = self._entry(source)
+        """Make a stored table's rows those of ``target``, and empty it. No data is copied."""
+        self._tables[str(target)] = self._stored(source)
         self.truncate(source)
 
     def append(self, table: Table, df: DataFrame) -> DataFrame:
@@ -259,69 +257,70 @@ class Step:
         """Replace the table's rows, or those of some partitions; return the new ones as stored."""
         kept = []
         if partitions is not None and self.exists(table):
-            if self._entry(table) is None:
-                self.replace(table, self.read(table))
-            kept = [[f, part] for f, part in self._entry(table)["folders"] if part not in partitions]
+            kept = [part for part in self._stored(table).parts if part.partition not in partitions]
             if table.schema is None:
                 df = df.to(self.read(table).schema)
-        schema, folders = self._write(table, df)
-        self._set(table, schema, kept + folders)
-        return self._scan(schema, folders)
+        written = self._write(table, df)
+        self._tables[str(table)] = Contents(written.schema, kept + written.parts)
+        return self._scan(written)
 
     def replace_if_nonempty(self, table: Table, df: DataFrame) -> DataFrame:
         """``replace`` and log the row count, except that no rows leave the table as it was."""
-        schema, folders = self._write(table, df)
-        stored = self._scan(schema, folders)
+        written = self._write(table, df)
+        stored = self._scan(written)
         rows = stored.count()
         _log.info("%s: %d rows loaded%s", table, rows, "" if rows else ", table left as it was")
         if rows:
-            self._set(table, schema, folders)
+            self._tables[str(table)] = written
         return stored
 
-    def _entry(self, table: Table) -> dict | None:
-        return self._tables.get(str(table), self._begun_at["tables"].get(str(table)))
+    def _contents(self, table: Table) -> Contents | None:
+        return self._tables.get(str(table), self._begun_at.tables.get(str(table)))
 
-    def _set(self, table: Table, schema: StructType, folders: list) -> None:
-        self._tables[str(table)] = {"schema": schema.jsonValue(), "folders": folders}
+    def _stored(self, table: Table) -> Contents:
+        """The table's folders. Opening rows have none, so they are written out first."""
+        return self._contents(table) or self._write(table, self.read(table))
 
-    def _scan(self, schema: StructType, folders: list) -> DataFrame:
-        if not folders:
+    def _scan(self, contents: Contents) -> DataFrame:
+        schema = StructType.fromJson(contents.schema)
+        if not contents.parts:
             return empty_frame(self.spark, schema)
-        paths = [f"{self._warehouse.root}/{folder}" for folder, _ in folders]
+        paths = [f"{self._warehouse.root}/{part.folder}" for part in contents.parts]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _partition(self, table: Table) -> Column | None:
-        if table.bucket_by and self._begun_at["buckets"] > 1:
-            return F.pmod(F.xxhash64(table.bucket_by), F.lit(self._begun_at["buckets"]))
+        if table.bucket_by and self._begun_at.buckets > 1:
+            return F.pmod(F.xxhash64(table.bucket_by), F.lit(self._begun_at.buckets))
         return F.expr(table.partition_by) if table.partition_by else None
 
-    def _is_in(self, table: Table, partitions: Collection[int]) -> Column:
-        return self._partition(table).isin(list(partitions))
-
-    def _write(self, table: Table, df: DataFrame) -> tuple[StructType, list]:
-        """Write to a new folder; return the schema and the pairs of folder and partition."""
-        if table.schema is not None:
-            fields = StructType.fromDDL(table.schema)
-            df = df.select(*[self._conformed(table, column, df.columns) for column in fields])
-        folder = f"{table.layer}/{table.name}/{self._begun_at['step'] + 1:06d}-{uuid4().hex[:12]}"
+    def _write(self, table: Table, df: DataFrame) -> Contents:
+        rows = df if table.schema is None else self._conformed(table, df)
+        schema, partition = rows.schema.jsonValue(), self._partition(table)
+        step = self._begun_at.step + 1
+        folder = f"{table.layer}/{table.name}/{step:06d}-{uuid4().hex[:12]}"
         path = f"{self._warehouse.root}/{folder}"
-        partition = self._partition(table)
         if partition is None:
-            df.write.parquet(path)
-            return df.schema, [[folder, None]]
-        rows = df.withColumn(_PART, partition)
-        if table.bucket_by:
-            rows = rows.hint("rebalance", _PART)
-        rows.write.partitionBy(_PART).parquet(path)
-        names = Folder(self.spark, path).names(f"{_PART}=*")
-        return df.schema, [[f"{folder}/{name}", int(name.partition("=")[2])] for name in names]
-
-    def _conformed(self, table: Table, column: StructField, supplied: list[str]) -> Column:
-        value = F.col(column.name)
-        if column.name not in supplied and column.name in table.defaults:
-            default = table.defaults[column.name]
-            value = timestamp(self.load_time) if default is LOAD_TIME else F.lit(default)
-        value = value.cast(column.dataType)
-        if not column.nullable:
-            value = F.coalesce(value, F.raise_error(F.lit(f"{table}.{column.name} is NOT NULL")))
-        return value.alias(column.name)
+            (rows.hint("rebalance") if table.sparse else rows).write.parquet(path)
+            return Contents(schema, [Part(folder, None, step)])
+
+        rows = rows.withColumn(_PARTITION, partition)
+        if table.bucket_by or table.sparse:
+            rows = rows.hint("rebalance", _PARTITION)
+        rows.write.partitionBy(_PARTITION).parquet(path)
+        names = Folder(self.spark, path).names(f"{_PARTITION}=*")
+        return Contents(schema, [Part(f"{folder}/{n}", int(n.split("=")[1]), step) for n in names])
+
+    def _conformed(self, table: Table, df: DataFrame) -> DataFrame:
+        """The declared columns, with defaults filled in and a null in a required one an error."""
+        omitted = {
+            name: timestamp(self.load_time) if default == LOAD_TIME else F.expr(default)
+            for name, default in table.defaults.items()
+            if name not in df.columns
+        }
+        columns = []
+        for column in table.columns:
+            value = f"CAST(`{column.name}` AS {column.dataType.simpleString()})"
+            if not column.nullable:
+                value = f"coalesce({value}, raise_error('{table}.{column.name} is NOT NULL'))"
+            columns.append(f"{value} AS `{column.name}`")
+        return (df.withColumns(omitted) if omitted else df).selectExpr(*columns)

@@ -25,7 +25,7 @@ def classify_stream(
 
 
 def reply_to(requests: DataFrame, model: Classifier) -> DataFrame:
-    """Each request's ``status`` and ``label``. A valid body is a JSON object with a string ``text``."""
+    """Each request's ``status`` and ``label``. A valid body is an object with a string ``text``."""
     text = parse_object("body", StructType().add("text", "string"))["text"]
     parsed = with_column_once(requests, "text", text).select("request_id", "text")
     is_valid = F.col("text").isNotNull()
@@ -38,5 +38,10 @@ def reply_to(requests: DataFrame, model: Classifier) -> DataFrame:
 
 def answer_requests(step: Step, requests: DataFrame, model: Classifier) -> None:
     """Append one reply for each request of a micro-batch that has not been answered before."""
-    answered = possible_repeats(step, REPLIES, requests, ["request_id"], "request_id")
+    answered = step.read(REPLIES)
+    if not step.is_empty(REPLIES):
+        # Ids mostly rise, so their range skips the files of older replies.
+        id_range = requests.agg(F.min("request_id"), F.max("request_id")).first()
+        nearby = answered.where(F.col("request_id").between(*id_range))
+        answered = possible_repeats(nearby, requests, ["request_id"])
     step.append(REPLIES, snapshot_delta(reply_to(requests, model), answered, ["status", "label"]))

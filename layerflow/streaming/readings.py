@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from layerflow.operators.facts import CurrentKeys, with_current_label
 from layerflow.operators.readings import usable_rows
@@ -28,5 +29,11 @@ def update_hourly_totals(step: Step, reads: DataFrame) -> None:
 
 
 def _unseen(step: Step, table: Table, reads: DataFrame) -> DataFrame:
+    """The batch's distinct readings that the table lacks. Only the batch's days are looked at."""
     readings = reads.select(*READING)
-    return snapshot_minus(readings, possible_repeats(step, table, readings, READING, "datetime"))
+    if step.is_empty(table):
+        return readings.distinct()
+    days = [day for (day,) in readings.select(F.to_date("datetime")).distinct().collect()]
+    same_day = F.col("day").isin([day for day in days if day])
+    stored = step.read(table).where(same_day | F.isnull("day") if None in days else same_day)
+    return snapshot_minus(readings, possible_repeats(stored, readings, READING))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from layerflow.filesystem import Folder
 from layerflow.operators.skew import fits_broadcast
 from layerflow.schemas import FILES_SCHEMA
 from layerflow.sources.files import decode_files, is_packed
@@ -83,30 +82,18 @@ def follow_table(
             if appended is not None:
                 apply(step, appended)
 
-    Folder(warehouse.spark, warehouse.ledger_path).create()
-    finished_steps = warehouse.spark.readStream.text(warehouse.ledger_path)
+    warehouse.ledger.folder.create()
+    finished_steps = warehouse.spark.readStream.text(warehouse.ledger.folder.path)
     writer = finished_steps.writeStream.foreachBatch(apply_appended)
     return start(writer, _checkpoint(warehouse, job), interval)
 
 
-def possible_repeats(
-    step: Step, table: Table, batch: DataFrame, keys: Sequence[str], rising: str
-) -> DataFrame:
-    """A small part of the table that includes every row whose keys occur in the batch.
-
-    ``rising`` is a key that mostly grows over time, so that its range skips old files by their
-    statistics. Where the batch is small, the rest is filtered by a broadcast before any shuffle.
-    """
-    stored = step.read(table)
-    if step.is_empty(table):
-        return stored
-    low, high = batch.agg(F.min(rising).cast("string"), F.max(rising).cast("string")).first()
-    bounds = [F.lit(bound).cast(batch.schema[rising].dataType) for bound in (low, high)]
-    nearby = stored.where(F.col(rising).between(*bounds) | F.col(rising).isNull())
+def possible_repeats(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows to compare a batch with. A small batch thins them out before any shuffle."""
     digests = batch.select(F.xxhash64(*keys).alias("_digest"))
     if not fits_broadcast(digests):
-        return nearby
-    return nearby.join(F.broadcast(digests), F.xxhash64(*keys) == F.col("_digest"), "left_semi")
+        return stored
+    return stored.join(F.broadcast(digests), F.xxhash64(*keys) == F.col("_digest"), "left_semi")
 
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
@@ -116,4 +103,4 @@ def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> Da
 
 
 def _checkpoint(warehouse: Warehouse, job: str) -> str:
-    return f"{warehouse.root}/_streams/{job}"
+    return f"{warehouse.root}/streams/{job}"

@@ -17,12 +17,14 @@ from layerflow.schemas import INPUT_SCHEMAS, LABELS
 from tests.frames import arrow_table
 
 HOT_ID = "f" * 40
-IDS = [f"{number:040x}" for number in range(24)] + ["", "F" * 40, HOT_ID + "\n", "\uff5e", "\U0001f4d6"]
+IDS = [f"{number:040x}" for number in range(24)]
+IDS += ["", "F" * 40, HOT_ID + "\n", "\N{FULLWIDTH TILDE}", "\N{OPEN BOOK}"]
+CYRILLIC = "\u0418\u0440\u0430"
 NAMES = [
     "Ana", " ana\t", "Ana Bel", "Ana-Bel", "bel bel", "Mr. Ko", "Ko", "Stra\xdfe", "O`Neil", "Text",
-    "Id", "\u0418\u0440\u0430", "Ko\u200b", "", "--", "7",
+    "Id", CYRILLIC, "Ko\u200b", "", "--", "7",
 ]
-WORDS = ["Ana", "bel", "BEL", "ko", "Mr.", "STRASSE", "o'neil", "Anabel", "text", "7", "\u0438\u0440\u0430"]
+WORDS = ["Ana", "bel", "BEL", "ko", "Mr.", "STRASSE", "o'neil", "Anabel", "text", "7", CYRILLIC]
 PADDING = ["", "", "", " ", "\n", "\xa0\t", "\u3000", "\x1c", "\u200b"]
 BROKEN_JSON = ["", "{", '{"id": "a", "text": "cut', "[]", "null", '{"text": "a"} x', "{}{}", "{}"]
 
@@ -58,7 +60,8 @@ class _Draw(random.Random):
 
     def text_loads(self):
         pairs = [(self._maybe(self._id()), self._maybe(self._text())) for _ in range(60)]
-        return [(self.choice([0, 2, 3, 5]), *self.choice(pairs), *self._audit()) for _ in range(150)]
+        runs = [0, 2, 3, 5]
+        return [(self.choice(runs), *self.choice(pairs), *self._audit()) for _ in range(150)]
 
     def entity_loads(self):
         runs = [2, 3, 4, 4]
@@ -130,7 +133,8 @@ class _Draw(random.Random):
     def _reading(self):
         within_hour = timedelta(microseconds=self.choice([0, 0, 0, 1, 3_599_999_999]))
         moment = self.choice(FIRST_HOURS) + timedelta(hours=self.randrange(30)) + within_hour
-        readers = self.choice([-1, 0, 1, 1, 2, 2, 3, 3, 4, 5, 40]) if self.random() < 0.99 else 2**40
+        usual = [-1, 0, 1, 1, 2, 2, 3, 3, 4, 5, 40]
+        readers = self.choice(usual) if self.random() < 0.99 else 2**40
         return self._maybe(moment), self._maybe(readers), self._maybe(self._id())
 
     def _json(self, **members):

@@ -40,7 +40,7 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             # The tests run thousands of tiny jobs, which the optimizing compiler never pays off on.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -86,5 +86,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def opened(spark, awkward_dir, tmp_path) -> Warehouse:
     """A warehouse that continues from the awkward keyed table and dimension."""
-    opening = {table: read_input(spark, awkward_dir, table.name) for table in (TEXT_STORE, DIM_TEXT)}
+    opening = {t: read_input(spark, awkward_dir, t.name) for t in (TEXT_STORE, DIM_TEXT)}
     return Warehouse(spark, str(tmp_path / "warehouse"), opening, buckets=7)

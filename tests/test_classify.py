@@ -34,7 +34,8 @@ def test_each_occurrence_counts_and_ties_go_to_the_first_label(either):
     cases = [("harry", "hp"), ("Frodo harry HARRY", "hp"), ("harry, frodo", "lotr"), ("x", "got")]
     cases += [("harrys", "got"), ("", "got"), (None, "got"), (None, "got")]
     texts = column(either, "text STRING", [text for text, _ in cases])
-    assert rows(classify_texts(texts, keyword_model(either, hp="HARRY", lotr="FRODO"))) == bag(*cases)
+    model = keyword_model(either, hp="HARRY", lotr="FRODO")
+    assert rows(classify_texts(texts, model)) == bag(*cases)
 
 
 def test_scores_are_exact_beyond_floating_point(either):
@@ -44,7 +45,8 @@ def test_scores_are_exact_beyond_floating_point(either):
 
 
 def test_a_small_model_needs_neither_a_shuffle_nor_python(spark, data_dir):
-    labelled = classify_texts(read_input(spark, data_dir, "text_store"), keyword_model(spark, hp="A"))
+    texts = read_input(spark, data_dir, "text_store")
+    labelled = classify_texts(texts, keyword_model(spark, hp="A"))
     assert "Exchange" not in plan(labelled)
     assert "Python" not in plan(labelled)
 

@@ -18,7 +18,7 @@ DELIVERY = "--reads @readership --texts @landing_files --entities @landing_files
 
 @pytest.fixture
 def run(spark, awkward_dir, tmp_path):
-    """Runs a command on one warehouse, and returns that. ``@name`` is the path of an input table."""
+    """Runs a command on one warehouse, and returns that. ``@name`` is an input table's path."""
 
     def command(line: str) -> Warehouse:
         words = [f"{awkward_dir}/{w[1:]}.parquet" if w[0] == "@" else w for w in shlex.split(line)]
@@ -36,13 +36,13 @@ def test_taking_over_loading_and_rescoring(spark, run, awkward_dir, tmp_path, ca
     baseline = spark.read.parquet(f"{awkward_dir}/text_loads.parquet").where("run_id = 5")
     baseline.write.parquet(str(tmp_path / "baseline"))
     run(f"import --source {tmp_path}/baseline --table bronze.texts_previous_load")
-    warehouse = run(f"load {DELIVERY} --model @model_weights --run-id 6 --run-time 2024-04-01T02:00")
+    warehouse = run(f"load {DELIVERY} --model @model_weights --run-id 6 --run-time 2024-04-01T02")
     versions = number_versions(warehouse.read(tables.DIM_TEXT), ["id"])
     assert_matches_sql(versions, runs.INCREMENTAL_LOAD_SQL, awkward_dir)
 
     run(f"train --source @training_texts --model {tmp_path}/model")
     run(f"rescore --model {tmp_path}/model --run-id 7 --run-time 2024-04-02")
-    for command in ("flags", "repair", "dimension", "follow"):
+    for command in ("flags", "repair", "dimension", "follow", "compact --tables gold.dim_text"):
         run(command)
     assert max(rows(warehouse.read(tables.DIM_TEXT).where("is_effective"), "id").values()) == 1
 

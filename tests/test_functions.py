@@ -123,11 +123,18 @@ def test_ties_go_to_the_lowest_class(spark):
 
 @pytest.mark.parametrize(
     "moment",
-    [datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 59, 59, 7), datetime(1969, 12, 31, 23, 5)],
+    [
+        datetime(2024, 3, 10, 2, 30),
+        datetime(2024, 11, 3, 1, 59, 59, 7),
+        datetime(1969, 12, 31, 23, 5),
+    ],
 )
 def test_calendar_ignores_the_session_time_zone(huge, moment):
     parts = F.struct(
-        clock.epoch_micros("x"), clock.hour_start("x"), clock.week_start("x"), clock.iso_weekday("x")
+        clock.epoch_micros("x"),
+        clock.hour_start("x"),
+        clock.week_start("x"),
+        clock.iso_weekday("x"),
     )
     assert evaluate(huge, parts, [moment], "TIMESTAMP_NTZ") == [
         (

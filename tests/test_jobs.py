@@ -34,13 +34,15 @@ from layerflow.queries.inputs import RUN_TIME, newest_model, newest_names, read_
 from layerflow.queries.merges import TEXTS_UPSERT_SQL
 from layerflow.queries.runs import HISTORY_BACKFILL_SQL, RESCORE_RUN_SQL
 from layerflow.schemas import LABEL, READS_SCHEMA
-from layerflow.sources.warehouse import LAYERS, Step, Warehouse
+from layerflow.sources.ledger import Ledger
+from layerflow.sources.warehouse import LAYERS, Warehouse
 from tests.compare import assert_matches_sql, bag, rows
 from tests.frames import arrow_table, column, frame, keyword_model, write_files
 
 DAY_1, DAY_2, DAY_3 = (datetime(2024, 1, day) for day in (1, 2, 3))
-FIRST_TEXTS = {"a": "  Jon rode north. ", "b": "Frodo left.\n", "c": "Frodo left.", "d": "Harry woke."}
-LATER_TEXTS = {"a": "Jon met Harry.", "b": "Frodo left.\n", "c": "Frodo left.", "e": "Arya met Jonas."}
+UNCHANGED_TEXTS = {"b": "Frodo left.\n", "c": "Frodo left."}
+FIRST_TEXTS = {"a": "  Jon rode north. ", **UNCHANGED_TEXTS, "d": "Harry woke."}
+LATER_TEXTS = {"a": "Jon met Harry.", **UNCHANGED_TEXTS, "e": "Arya met Jonas."}
 LATER_READS = {"a": 10, "c": 20, "e": 30}
 NAME_LIST = " Jon\njon \nArya\nFrodo\n"
 DIMENSION_AFTER_TWO_RUNS = bag(
@@ -76,14 +78,14 @@ def stop_at(monkeypatch):
     """Makes the n-th steps from now on stop after all their writes, just before they finish."""
 
     def arrange(*numbers):
-        finish, calls = Step.finish, count(1)
+        record, calls = Ledger.record, count(1)
 
-        def finish_or_stop(step):
-            if step.has_changes and next(calls) in numbers:
+        def record_or_stop(*step):
+            if next(calls) in numbers:
                 raise InterruptedError
-            finish(step)
+            record(*step)
 
-        monkeypatch.setattr(Step, "finish", finish_or_stop)
+        monkeypatch.setattr(Ledger, "record", record_or_stop)
 
     return arrange
 
@@ -104,7 +106,8 @@ def test_three_nightly_runs(warehouse, model, tmp_path):
 
     later = deliver(tmp_path / "2", LATER_TEXTS, LATER_READS)
     incremental_load(warehouse, later, 2, DAY_2, model)
-    assert rows(warehouse.read(tables.ENRICHED_TEXTS), "id", "mentions_arya", "mentions_jon") == bag(
+    enriched = warehouse.read(tables.ENRICHED_TEXTS)
+    assert rows(enriched, "id", "mentions_arya", "mentions_jon") == bag(
         ("a", False, True), ("e", True, False)
     )
 
@@ -112,7 +115,9 @@ def test_three_nightly_runs(warehouse, model, tmp_path):
     assert rows(warehouse.read(tables.TEXTS.delta), "run_id", "id") == bag(
         *zip([1, 1, 1, 1, 2, 2], "abcdae")
     )
-    assert rows(warehouse.read(tables.CLEAN_ENTITIES), "name") == bag(("ARYA",), ("FRODO",), ("JON",))
+    assert rows(warehouse.read(tables.CLEAN_ENTITIES), "name") == bag(
+        ("ARYA",), ("FRODO",), ("JON",)
+    )
     feed = warehouse.read(tables.TEXT_CHANGES).where("batch_id > 1")
     assert rows(feed, "id", "change_action", "is_update", LABEL) == bag(
         ("a", "DELETE", True, "got"), ("a", "INSERT", True, "hp"), ("e", "INSERT", False, "got")
@@ -128,7 +133,8 @@ def test_three_nightly_runs(warehouse, model, tmp_path):
 
 def test_a_run_that_stops_in_every_step_ends_the_same(spark, model, tmp_path, stop_at):
     root, later = str(tmp_path / "warehouse"), deliver(tmp_path / "2", LATER_TEXTS, LATER_READS)
-    incremental_load(Warehouse(spark, root), deliver(tmp_path / "1", FIRST_TEXTS, {}), 1, DAY_1, model)
+    first = deliver(tmp_path / "1", FIRST_TEXTS, {})
+    incremental_load(Warehouse(spark, root), first, 1, DAY_1, model)
     stop_at(1, 3, 5, 7)
     for _ in range(4):
         with pytest.raises(InterruptedError):
@@ -151,13 +157,16 @@ def test_an_empty_delivery_keeps_the_baseline_and_can_be_rescored(spark, model,
 
 
 def test_extracting_again_replaces_unless_there_is_nothing(warehouse, tmp_path):
-    full, empty = deliver(tmp_path / "1", FIRST_TEXTS, {"a": 1}), deliver(tmp_path / "2", {}, {}, "")
+    full = deliver(tmp_path / "1", FIRST_TEXTS, {"a": 1})
+    empty = deliver(tmp_path / "2", {}, {}, "")
     # A made-up file, cut off on purpose.
     write_files(tmp_path / "2" / "files", {"cut.json": '{"id": '})
     for sources in (full, full, empty):
         with warehouse.step(DAY_1) as step:
             report = extract(step, sources)
-    assert rows(report) == bag(("reads", 0, 0, False), ("texts", 0, 1, False), ("entities", 0, 0, False))
+    assert rows(report) == bag(
+        ("reads", 0, 0, False), ("texts", 0, 1, False), ("entities", 0, 0, False)
+    )
     assert [warehouse.read(d.current).count() for d in tables.DATASETS] == [1, 4, 4]
     assert rows(warehouse.read(tables.QUARANTINED_FILES)) == bag((DAY_1, "cut.json", "corrupt"))
 
@@ -188,7 +197,8 @@ def test_table_and_feed_advance_together(opened, given, awkward_dir):
     in_instalments(opened, merge_batches, given("scored_texts"), "batch_id", 0, 4)
     feed = opened.read(tables.TEXT_CHANGES)
     assert_matches_sql(opened.read(tables.TEXT_STORE), TEXTS_UPSERT_SQL, awkward_dir)
-    assert_matches_sql(replay_changes(given("text_store"), feed, ["id"]), TEXTS_UPSERT_SQL, awkward_dir)
+    replayed = replay_changes(given("text_store"), feed, ["id"])
+    assert_matches_sql(replayed, TEXTS_UPSERT_SQL, awkward_dir)
     assert max(rows(feed, "batch_id", "id", "change_action").values()) == 1
     assert max(rows(opened.read(tables.MERGE_REJECTS)).values()) == 1
 
@@ -212,7 +222,8 @@ def test_repair_leaves_one_current_row_and_no_dangling_fact(opened, given):
     assert dim.count() + opened.read(tables.DIM_KEY_MAP).count() == given("dim_text").count()
     assert stored.count() == loaded
     assert set(rows(stored, "text_sk")) <= {(-1,), *rows(dim, "sk")}
-    assert dimension.repair_dimension(opened.step()).where("flag_changed OR sk <> kept_sk").isEmpty()
+    second_repair = dimension.repair_dimension(opened.step())
+    assert second_repair.where("flag_changed OR sk <> kept_sk").isEmpty()
 
 
 def test_an_unfinished_runs_facts_stay_hidden(opened, given, awkward_dir, stop_at):
@@ -221,7 +232,8 @@ def test_an_unfinished_runs_facts_stay_hidden(opened, given, awkward_dir, stop_a
         facts.load_fact_history(opened, given("read_loads"))
     assert set(rows(opened.read(tables.FACT_READS), "run_id")) == {(-1,)}
     facts.load_fact_history(opened, given("read_loads"))
-    assert_matches_sql(opened.read(tables.FACT_READS), FACT_READS_RESTART_SQL, awkward_dir)
+    stored = opened.read(tables.FACT_READS).drop("day")
+    assert_matches_sql(stored, FACT_READS_RESTART_SQL, awkward_dir)
 
 
 def test_rekeying_does_not_rewrite_keyed_facts(opened, given):
@@ -289,7 +301,8 @@ def test_corrections_merge_run_by_run(warehouse, given, awkward_dir):
     export = given("readership").withColumn("run_id", F.lit(50))
     loads = given("read_loads").unionByName(export, allowMissingColumns=True)
     in_instalments(warehouse, readings.merge_read_corrections, loads, "run_id", -1, 3)
-    assert_matches_sql(warehouse.read(tables.MERGED_READS), READS_CORRECTIONS_MERGE_SQL, awkward_dir)
+    merged = warehouse.read(tables.MERGED_READS)
+    assert_matches_sql(merged, READS_CORRECTIONS_MERGE_SQL, awkward_dir)
 
 
 def test_daily_totals_follow_the_newest_run(warehouse, given, awkward_dir):

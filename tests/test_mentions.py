@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from layerflow.functions.text import tokens
 from layerflow.operators.characters import centrality, name_matrix
 from layerflow.operators.identity import connected_components, identity_groups
-from layerflow.operators.mentions import NameList, entity_columns, entity_mentions, flag_column
+from layerflow.operators.mentions import (
+    NameList,
+    entity_columns,
+    entity_flags,
+    entity_mentions,
+    flag_column,
+)
 from layerflow.queries import characters, fragments
 from tests.compare import bag, plan, rows, run_sql
 from tests.frames import column, frame
@@ -62,9 +68,10 @@ def test_no_names_means_no_mentions(texts, names):
 
 
 def test_a_short_list_is_matched_without_a_shuffle(spark):
-    names = NameList(column(spark, "name STRING", NAMES))
     texts = frame(spark, "id STRING, text STRING", *TEXTS)
-    assert "Exchange" not in plan(names.with_flags(names.with_mentioned(texts, tokens("text"))))
+    flags = entity_flags(texts, column(spark, "name STRING", NAMES))
+    assert "Exchange" not in plan(flags)
+    assert rows(flags, "id", "mentions_jon") == bag(*zip("abcd", [True, False, False, True]))
 
 
 def test_flags_never_replace_data_columns(spark):

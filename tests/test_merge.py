@@ -72,7 +72,8 @@ def test_all_ways_to_merge_equal_one_batch_at_a_time(spark, stored, batches):
     merged = merge.merged_rows(trail, ["id"])
     net = merge.net_upserts(source, ["id"], ["label"])
     assert rows(merged) == expected
-    assert rows(changes.replay_changes(target, merge.merge_changes(trail, ["id"]), ["id"])) == expected
+    feed = merge.merge_changes(trail, ["id"])
+    assert rows(changes.replay_changes(target, feed, ["id"])) == expected
     assert rows(merge.merge_upsert(target, net, ["id"], ["label"])) == expected
     assert rows(merge.merge_upsert(merged, net, ["id"], ["label"])) == expected
 

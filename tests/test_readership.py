@@ -46,7 +46,8 @@ def test_history_spans_exactly_one_day_before_a_reading(either):
 
 def test_delta_estimates_are_close(spark, folder):
     loads = defaultdict(list)
-    for run, reading in tuples("SELECT run_id, hash(text_id, datetime::VARCHAR, readers) FROM read_loads", folder):
+    readings = "SELECT run_id, json_array(text_id, datetime, readers)::VARCHAR FROM read_loads"
+    for run, reading in tuples(readings, folder):
         loads[run].append(reading)
     estimates = sorted(quality.approx_delta_size(spark, folder).collect())
     assert [row.run_id for row in estimates] == sorted(loads)
@@ -74,7 +75,7 @@ def test_active_text_estimates_are_close(spark, folder):
 
 def test_quantile_estimates_are_close(spark, folder):
     exact = f"""
-        SELECT universo_literario, date_trunc('week', datetime)::DATE, list(readers ORDER BY readers)
+        SELECT universo_literario, date_trunc('week', datetime)::DATE, list_sort(list(readers))
         FROM ({fragments.LABELLED_READINGS}) GROUP BY 1, 2
     """
     groups = {(label, week): values for label, week, values in tuples(exact, folder)}
@@ -95,7 +96,8 @@ def test_forecast_covers_the_hours_after_the_cut_off(spark, folder):
         SELECT text_id, date_trunc('hour', datetime) AS hour_start, avg(readers) AS actual,
                avg(actual) FILTER (hour_start < '2024-03-25') OVER w AS baseline
         FROM ({fragments.READINGS}) GROUP BY 1, 2 WINDOW w AS (PARTITION BY text_id)
-        QUALIFY hour_start >= '2024-03-25' AND count(*) FILTER (hour_start < '2024-03-25') OVER w >= 24
+        QUALIFY hour_start >= '2024-03-25'
+            AND count(*) FILTER (hour_start < '2024-03-25') OVER w >= 24
     """
     backtest = readership.readership_forecast(spark, folder)
     assert_matches_sql(backtest.drop("forecast"), expected, folder)
@@ -112,7 +114,8 @@ def test_forecast_beats_the_plain_mean(spark, data_root, scale):
 
 
 def test_forecast_learns_a_cycle_and_nothing_from_the_future(spark):
-    cut_off, hours = START + timedelta(days=14), [START + timedelta(hours=n) for n in range(21 * 24)]
+    cut_off = START + timedelta(days=14)
+    hours = [START + timedelta(hours=n) for n in range(21 * 24)]
 
     def readers(hour):
         return 1_000_000 if hour >= cut_off else 400 if hour.hour >= 18 else 100

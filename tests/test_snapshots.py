@@ -53,7 +53,8 @@ def test_minus_is_a_difference_of_sets_in_which_null_equals_null(spark):
 
 def test_a_new_load_time_alone_makes_no_delta(spark):
     schema = "id STRING, loaded INT, source STRING"
-    current = frame(spark, schema, ("old", 2, "f"), ("new", 3, "a"), ("new", 2, "b"), (None, 2, "f"))
+    data = [("old", 2, "f"), ("new", 3, "a"), ("new", 2, "b"), (None, 2, "f")]
+    current = frame(spark, schema, *data)
     previous = frame(spark, schema, ("old", 1, "e"), (None, 1, "e"))
     delta = snapshots.snapshot_delta(current, previous, ["loaded", "source"])
     assert plan(delta).count("Exchange") == 1
@@ -74,7 +75,8 @@ def test_histories_agree_with_python_sets(spark, data):
     ranges = snapshots.presence_ranges(loads, ["id", "text"], runs).collect()
     assert len(ranges) == deltas.count()
     for run, expected in zip(runs, held):
-        assert {(r.id, r.text) for r in ranges if r.first_run_id <= run <= r.last_run_id} == expected
+        rebuilt = {(r.id, r.text) for r in ranges if r.first_run_id <= run <= r.last_run_id}
+        assert rebuilt == expected
 
 
 def test_rejected_rows_name_their_first_null(spark):

@@ -90,11 +90,12 @@ def test_versions_do_not_depend_on_arrival(drain_with_stops, awkward_dir):
 
 def test_each_reading_is_appended_once(drain_with_stops, awkward_dir):
     stored = drain_with_stops("readership", readings.append_facts).read(tables.FACT_READS)
-    assert_matches_sql(stored.drop("run_id"), streams.STREAM_FACT_READS_SQL, awkward_dir)
+    assert_matches_sql(stored.drop("run_id", "day"), streams.STREAM_FACT_READS_SQL, awkward_dir)
 
 
 def test_late_readings_count_in_their_own_hour(drain_with_stops, awkward_dir):
-    totals = drain_with_stops("readership", readings.update_hourly_totals).read(tables.HOURLY_TOTALS)
+    warehouse = drain_with_stops("readership", readings.update_hourly_totals)
+    totals = warehouse.read(tables.HOURLY_TOTALS)
     assert_matches_sql(totals, streams.STREAM_UNIVERSE_HOURLY_SQL, awkward_dir)
 
 

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from layerflow.plans.exchange import run_sql
+from layerflow.plans.exchange import compact, run_sql
 from layerflow.session import in_parallel, materialize, scratch_folder
 from layerflow.sources.warehouse import LOAD_TIME, Table, Warehouse
 from tests.compare import bag, rows
@@ -88,9 +88,20 @@ def test_moving_copies_no_files(spark, warehouse):
     assert sorted(warehouse.read(SECOND).inputFiles()) == sorted(written)
 
 
+def test_compacting_keeps_the_rows_and_frees_their_old_folders(spark, warehouse):
+    for number in range(2):
+        warehouse.run_once("job", number, lambda step: step.append(BY_PARITY, spark.range(2)))
+    assert warehouse.unused_folders() == []
+    compact(warehouse, BY_PARITY)
+    compacted, unused = warehouse.read(BY_PARITY), warehouse.unused_folders()
+    assert ids(compacted) == [0, 0, 1, 1]
+    assert len(unused) == 2
+    assert not any(folder in file for folder in unused for file in compacted.inputFiles())
+
+
 def test_defaults_are_filled_and_nulls_refused(spark, warehouse):
     schema = "id BIGINT NOT NULL, since TIMESTAMP_NTZ, flag BOOLEAN"
-    table = Table("gold", "strict", schema, defaults={"since": LOAD_TIME, "flag": True})
+    table = Table("gold", "strict", schema, defaults={"since": LOAD_TIME, "flag": "true"})
     step = warehouse.step(datetime(2024, 1, 1))
     assert rows(step.append(table, spark.range(1))) == bag((0, datetime(2024, 1, 1), True))
     with pytest.raises(PySparkException, match="gold.strict.id is NOT NULL"):
