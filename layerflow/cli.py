@@ -4,29 +4,31 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from layerflow.filesystem import Folder
 from layerflow.operators.classify import TokenModel
 from layerflow.operators.training import train_classifier
-from layerflow.plans import exchange, facts, names, readings, rollout
+from layerflow.plans import exchange, facts, names, nightly, readings, rollout
 from layerflow.plans.backfill import backfill
 from layerflow.plans.bootstrap import bootstrap
 from layerflow.plans.delta import DELTA_JOB, delta_and_rotate
 from layerflow.plans.dimension import load_dimension, repair_dimension
 from layerflow.plans.extract import Sources, extract
-from layerflow.plans.nightly import incremental_load
 from layerflow.plans.store import merge_batches
 from layerflow.plans.tables import BY_NAME, CLEAN_ENTITIES, TEXT_CHANGES, TEXT_STORE
 from layerflow.queries.catalogue import all_queries
 from layerflow.schemas import INPUT_SCHEMAS
 from layerflow.session import build_session
 from layerflow.sources.files import scan_parquet
+from layerflow.sources.jdbc import JdbcWarehouse
 from layerflow.sources.warehouse import Table, Warehouse
 from layerflow.streaming import runner
 from layerflow.streaming.predictions import answer_requests
@@ -46,6 +48,11 @@ def _table(name: str) -> Table:
     return BY_NAME.get(name) or Table.named(name)
 
 
+def _outside_warehouse(settings_file: str) -> JdbcWarehouse:
+    options = json.loads(Path(settings_file).read_text())
+    return JdbcWarehouse(options.pop("url"), options)
+
+
 _OPTIONS = {
     "reads": {"help": "the Parquet export of reader counts"},
     "texts": {"help": "the delivery of JSON texts: a folder, or a packed .parquet table"},
@@ -55,10 +62,14 @@ _OPTIONS = {
     "run_time": {"type": datetime.fromisoformat, "help": "in UTC, such as 2024-04-01T02:00"},
     "model": {"help": "a folder that train wrote, or a Parquet table of model versions"},
     "rescore": {"action": "store_true", "help": "label the whole delivery, not only what is new"},
-    "statement": {"help": "a query that names tables as <layer>_<name>"},
+    "statement": {"help": "a query; in this warehouse, tables are named <layer>_<name>"},
     "table": {"type": _table, "help": "<layer>.<name>"},
     "tables": {"type": _table, "nargs": "+", "help": "<layer>.<name> ..."},
     "prefix": {"help": "put before the names of the catalog's schemas"},
+    "jdbc": {"type": _outside_warehouse, "help": "a JSON file with url, user, password and so on"},
+    "split_by": {"help": "a numeric, date or timestamp column to read in parallel by"},
+    "target": {"help": "the table in the outside warehouse"},
+    "append": {"action": "store_true", "help": "add to the target instead of replacing it"},
     "job": {"choices": sorted(_STREAMS)},
     "interval": {"help": "poll this often, such as '1 minute', instead of ending when caught up"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -79,7 +90,7 @@ def load_command(
 ) -> None:
     """Do one whole run, from raw files to the gold tables, or resume it."""
     sources, classifier = Sources(reads, texts, entities), _load_model(warehouse.spark, model)
-    incremental_load(warehouse, sources, run_id, run_time, classifier, rescore)
+    nightly.incremental_load(warehouse, sources, run_id, run_time, classifier, rescore)
 
 
 def bootstrap_command(
@@ -107,8 +118,25 @@ def delta_command(warehouse: Warehouse, run_id: int) -> None:
     warehouse.run_once(DELTA_JOB, run_id, lambda step: delta_and_rotate(step, run_id))
 
 
+def clean_command(warehouse: Warehouse, run_id: int, rescore: bool = False) -> None:
+    """Clean the name list and the run's new texts."""
+    with warehouse.step() as step:
+        nightly.clean_load(step, run_id, rescore)
+
+
+def enrich_command(warehouse: Warehouse, model: str) -> None:
+    """Label the clean texts, and flag the names that they mention."""
+    with warehouse.step() as step:
+        nightly.enrich_load(step, _load_model(warehouse.spark, model))
+
+
+def upsert_command(warehouse: Warehouse, run_id: int, run_time: datetime) -> None:
+    """Merge the run's enriched texts into the keyed table."""
+    warehouse.run_once("upsert", run_id, partial(nightly.merge_load, run_id=run_id), run_time)
+
+
 def merge_command(warehouse: Warehouse, source: str, run_time: datetime | None = None) -> None:
-    """Merge batches of labelled texts into the keyed table."""
+    """Merge batches of texts that were labelled elsewhere into the keyed table."""
     with warehouse.step(run_time) as step:
         merge_batches(step, _read(warehouse.spark, source, "scored_texts"))
 
@@ -120,6 +148,12 @@ def dimension_command(warehouse: Warehouse, source: str | None = None) -> None:
         facts.rekey_unknown_facts(step)
 
 
+def facts_command(warehouse: Warehouse, run_id: int) -> None:
+    """Append the run's new readings to the fact table."""
+    with warehouse.step() as step:
+        nightly.append_load_facts(step, run_id)
+
+
 def repair_command(warehouse: Warehouse) -> None:
     """Repair the dimension, and point the facts at the versions that it keeps."""
     with warehouse.step() as step:
@@ -216,6 +250,24 @@ def publish_command(warehouse: Warehouse, tables: list[Table], prefix: str = "")
     exchange.publish_to_catalog(warehouse, tables, prefix)
 
 
+def pull_command(
+    warehouse: Warehouse,
+    jdbc: JdbcWarehouse,
+    statement: str,
+    table: Table,
+    split_by: str | None = None,
+) -> None:
+    """Replace a table with the result of a query that runs in an outside warehouse."""
+    exchange.import_query(warehouse, jdbc, statement, table, split_by)
+
+
+def push_command(
+    warehouse: Warehouse, jdbc: JdbcWarehouse, table: Table, target: str, append: bool = False
+) -> None:
+    """Write a table to an outside warehouse."""
+    (jdbc.append if append else jdbc.overwrite)(warehouse.read(table), target)
+
+
 def compact_command(warehouse: Warehouse, tables: list[Table]) -> None:
     """Rewrite tables that many small appends have built."""
     for table in tables:
@@ -247,8 +299,12 @@ COMMANDS = (
     import_command,
     extract_command,
     delta_command,
+    clean_command,
+    enrich_command,
+    upsert_command,
     merge_command,
     dimension_command,
+    facts_command,
     repair_command,
     backfill_command,
     readings_command,
@@ -263,6 +319,8 @@ COMMANDS = (
     follow_command,
     sql_command,
     publish_command,
+    pull_command,
+    push_command,
     compact_command,
     status_command,
     query_command,

@@ -19,6 +19,15 @@ def content_hash(text: ColumnOrName, algorithm: str = "sha1") -> Column:
     return _ALGORITHMS[algorithm](as_column(text))
 
 
+def comparison_key(text: ColumnOrName) -> Column:
+    """A short stand-in for a string, to shuffle where only equality matters.
+
+    A string that is shorter than a SHA-256 stands for itself, and any other is hashed.
+    """
+    is_short = F.octet_length(text) < 64
+    return F.when(is_short, as_column(text)).otherwise(content_hash(text, "sha256"))
+
+
 def row_fingerprint(columns: Sequence[ColumnOrName], algorithm: str = "md5") -> Column:
     """A hash of several values that is never null and tells null from the empty string.
 

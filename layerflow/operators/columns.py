@@ -6,6 +6,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from layerflow.functions.hashing import comparison_key
 
 
 def project_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,6 +36,12 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def shorten_strings(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Replace the strings in the given columns with their ``comparison_key``."""
+    strings = [name for name in columns if isinstance(df.schema[name].dataType, StringType)]
+    return df.withColumns({name: comparison_key(name) for name in strings})
+
+
 def other_columns(df: DataFrame, excluded: Iterable[str]) -> list[str]:
     """The names of the columns that are not excluded, in their order."""
     excluded = set(excluded)

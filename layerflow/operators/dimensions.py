@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.clock import timestamp
 from layerflow.operators.changes import INSERT, filter_changes
-from layerflow.operators.columns import other_columns
+from layerflow.operators.columns import other_columns, shorten_strings
 from layerflow.operators.ordering import (
     assign_surrogate_keys,
     following,
@@ -140,8 +140,9 @@ def plan_repair(dim: DataFrame, keys: Sequence[str]) -> DataFrame:
     A version is redundant if its attributes equal those of the version just before it. Each key's
     last version that is not redundant becomes the effective one.
     """
-    content = F.struct(*other_columns(dim, [*keys, *VERSION_COLUMNS]))
-    compared = over_groups(dim, keys, _IN_TIME, {"_before": previous(content)})
+    attributes = other_columns(dim, [*keys, *VERSION_COLUMNS])
+    narrow, content = shorten_strings(dim, attributes), F.struct(*attributes)
+    compared = over_groups(narrow, keys, _IN_TIME, {"_before": previous(content)})
     kept = F.col("_kept")
     marked = compared.select(
         *keys, *VERSION_COLUMNS, (~F.col("_before").eqNullSafe(content)).alias("_kept")
@@ -161,6 +162,17 @@ def plan_repair(dim: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def apply_repair(dim: DataFrame, plan: DataFrame) -> DataFrame:
+    """The dimension without its redundant rows, and with the flags of a ``plan_repair``."""
+    is_dropped = F.col("sk") != F.col("kept_sk")
+    fixes = plan.where(is_dropped | F.col("flag_changed")).select(
+        "sk", is_dropped.alias("_dropped"), F.col("is_effective").alias("_flag")
+    )
+    fixed = Lookup(fixes, ["sk"]).join(dim).where(~F.col("_dropped").eqNullSafe(True))
+    flag = F.coalesce("_flag", "is_effective")
+    return fixed.withColumn("is_effective", flag).select(*dim.columns)
+
+
 def repoint(rows: DataFrame, key_map: DataFrame, column: str) -> DataFrame:
     """Replace each surrogate key that a repair dropped (``sk``) with its ``kept_sk``."""
     kept = Lookup(key_map.select(F.col("sk").alias(column), "kept_sk"), [column])
@@ -169,6 +181,7 @@ def repoint(rows: DataFrame, key_map: DataFrame, column: str) -> DataFrame:
 
 def reconcile(store: DataFrame, dim: DataFrame, key: str, label: str, text: str) -> DataFrame:
     """Compare a keyed table with the dimension's current versions; name each key's first flaw."""
+    store, dim = shorten_strings(store, [text]), shorten_strings(dim, [text])
     effective = F.col("is_effective")
     versions = dim.groupBy(key).agg(
         F.count_if(effective).alias("_versions"),

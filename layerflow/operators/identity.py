@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerflow.functions.hashing import content_hash
+from layerflow.functions.hashing import comparison_key
 from layerflow.functions.text import strip_whitespace
 from layerflow.operators.skew import Lookup, fits_broadcast
 from layerflow.session import materialize
 
 
 def text_digests(texts: DataFrame) -> DataFrame:
-    """The distinct pairs of a non-null ``id`` and the SHA-256 ``digest`` of a stripped text.
+    """The distinct pairs of a non-null ``id`` and the ``digest`` of a stripped text.
 
     Null and empty texts have a null digest. Only digests are shuffled, never the texts.
     """
-    digest = content_hash(F.nullif(strip_whitespace("text"), F.lit("")), "sha256")
-    identified = texts.where(F.col("id").isNotNull())
-    return materialize(identified.select("id", digest.alias("digest")).distinct())
+    digest = F.when(F.col("text") != "", comparison_key("text"))
+    stripped = texts.where(F.col("id").isNotNull()).withColumn("text", strip_whitespace("text"))
+    return materialize(stripped.select("id", digest.alias("digest")).distinct())
 
 
 def identity_groups(texts: DataFrame) -> DataFrame:

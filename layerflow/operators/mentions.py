@@ -54,8 +54,13 @@ class NameList:
 
     def with_mentioned(self, texts: DataFrame, words: Column) -> DataFrame:
         """Add ``mentioned``, the sorted names that occur in the token array ``words``."""
+        names = F.sort_array(F.array_distinct("matches"))
+        return with_column_once(self.with_matches(texts, words), "mentioned", names).drop("matches")
+
+    def with_matches(self, texts: DataFrame, words: Column) -> DataFrame:
+        """Add ``matches``, which lists a name once for each place where it starts."""
         if self._inline is None:
-            return self._with_mentioned_by_join(texts, words)
+            return self._with_matches_by_join(texts, words)
         by_first_word = defaultdict(list)
         for name, name_words in self._inline.items():
             by_first_word[name_words[0]].append({"name": name, "words": name_words})
@@ -68,8 +73,7 @@ class NameList:
 
         found = F.flatten(F.array_compact(F.transform("_words", names_at)))["name"]
         tokenized = with_column_once(texts, "_words", words)
-        listed = with_column_once(tokenized, "mentioned", F.sort_array(F.array_distinct(found)))
-        return listed.drop("_words")
+        return with_column_once(tokenized, "matches", found).drop("_words")
 
     def with_flags(self, texts: DataFrame, prefix: str = FLAG_PREFIX) -> DataFrame:
         """Add one boolean column per name: is it in the row's ``mentioned``?"""
@@ -82,12 +86,12 @@ class NameList:
         flags = "".join(f", array_contains(_hits, {at}) {quote(c)}" for at, c in enumerate(columns))
         return texts.sparkSession.sql(f"SELECT * EXCEPT (_hits){flags} FROM {{hits}}", hits=hits)
 
-    def _with_mentioned_by_join(self, texts: DataFrame, words: Column) -> DataFrame:
+    def _with_matches_by_join(self, texts: DataFrame, words: Column) -> DataFrame:
         rows = with_row_ids(texts)
-        found = _occurrences(rows, [ROW_ID], words, self._table)
-        listed = found.groupBy(ROW_ID).agg(F.sort_array(F.collect_list("name")).alias("mentioned"))
-        mentioned = F.coalesce("mentioned", constant([], "array<string>"))
-        return rows.join(listed, ROW_ID, "left").withColumn("mentioned", mentioned).drop(ROW_ID)
+        found = _matches(rows, [ROW_ID], words, self._table)
+        listed = found.groupBy(ROW_ID).agg(F.collect_list("name").alias("matches"))
+        matches = F.coalesce("matches", constant([], "array<string>"))
+        return rows.join(listed, ROW_ID, "left").withColumn("matches", matches).drop(ROW_ID)
 
 
 def entity_mentions(
@@ -97,7 +101,12 @@ def entity_mentions(
 
     Overlapping occurrences count, and so does a name inside a longer name.
     """
-    return _occurrences(texts, keys, tokens(text), names.select("name"))
+    return count_matches(_matches(texts, keys, tokens(text), names.select("name")))
+
+
+def count_matches(matches: DataFrame) -> DataFrame:
+    """Rows of a text's keys and a ``name``, one per match, as mentions with ``occurrences``."""
+    return matches.groupBy(*matches.columns).agg(F.count("*").alias("occurrences"))
 
 
 def entity_flags(
@@ -130,9 +139,7 @@ def _tokenized(names: DataFrame) -> DataFrame:
     return names.withColumn("_name_words", tokens("name")).where(F.size("_name_words") > 0)
 
 
-def _occurrences(
-    texts: DataFrame, keys: Sequence[str], words: Column, names: DataFrame
-) -> DataFrame:
+def _matches(texts: DataFrame, keys: Sequence[str], words: Column, names: DataFrame) -> DataFrame:
     """Join tokens to the lengths of the names that they start, then those phrases to the names."""
     phrases = _tokenized(names).select(
         "name",
@@ -157,4 +164,4 @@ def _occurrences(
         .select(*keys, "_phrase")
     )
     named = Lookup(phrases.select("_phrase", "name"), ["_phrase"], small).join(candidates, "inner")
-    return named.groupBy(*keys, "name").agg(F.count("*").alias("occurrences"))
+    return named.select(*keys, "name")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.basic import any_null
 from layerflow.functions.hashing import content_hash
+from layerflow.operators.columns import shorten_strings
 from layerflow.operators.snapshots import RUN, run_ids
 
 
@@ -80,7 +81,8 @@ def profile_loads(loads: DataFrame, columns: Sequence[str]) -> DataFrame:
     def of_grouped_column(describe) -> Column:
         return F.coalesce(*[F.when(F.grouping(name) == 0, describe(name)) for name in columns])
 
-    values = loads.groupingSets([[RUN, name] for name in columns], RUN, *columns).agg(
+    narrow = shorten_strings(loads, columns)
+    values = narrow.groupingSets([[RUN, name] for name in columns], RUN, *columns).agg(
         of_grouped_column(F.lit).alias("column_name"),
         of_grouped_column(F.isnull).alias("_is_null"),
         F.count("*").alias("_rows"),

@@ -14,6 +14,9 @@ from layerflow.operators.snapshots import RUN
 _LOAD_PRECISION = 16
 _DAY_PRECISION = 14
 
+# The tasks' sketches of a run are first merged in this many groups, so that no task gets them all.
+_MERGERS = 256
+
 # The rank of an estimated quantile is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
 
@@ -22,7 +25,7 @@ def estimate_deltas(loads: DataFrame, columns: Sequence[str], runs: Sequence[int
     """Per run, its exact ``row_count`` and estimates of its ``distinct`` and its ``new`` tuples."""
     # xxhash64 skips nulls, so the flags are needed to tell which column a value was in.
     digest = F.xxhash64(*columns, *[F.isnull(name) for name in columns])
-    sketches = loads.groupBy(RUN).agg(
+    sketches = loads.groupBy(RUN, F.spark_partition_id() % _MERGERS).agg(
         F.count("*").alias("_rows"), F.hll_sketch_agg(digest, _LOAD_PRECISION).alias("_sketch")
     )
     order = constant(list(runs), "array<bigint>")
@@ -32,7 +35,7 @@ def estimate_deltas(loads: DataFrame, columns: Sequence[str], runs: Sequence[int
     roles = sketches.select("_rows", "_sketch", counts_for)
     own = F.col("_age") == 0
     estimates = roles.where(F.col(RUN).isNotNull()).groupBy(RUN).agg(
-        F.max(F.when(own, F.col("_rows"))).alias("row_count"),
+        F.sum(F.when(own, F.col("_rows"))).alias("row_count"),
         _distinct_where(own).alias("distinct"),
         (_distinct_where(F.lit(True)) - _distinct_where(~own)).alias("new"),
     )

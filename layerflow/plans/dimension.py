@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from layerflow.operators.changes import INSERT, filter_changes
 from layerflow.operators.dimensions import (
     add_versions,
+    apply_repair,
     highest_key,
     plan_repair,
     repoint,
@@ -56,12 +57,10 @@ def repair_dimension(step: Step) -> DataFrame:
     dim = step.read(DIM_TEXT)
     reserve_stored_keys(step)
     plan = materialize(plan_repair(dim, ["id"]))
-    is_kept = F.col("sk") == F.col("kept_sk")
-    repaired = dim.drop("is_effective").join(plan.where(is_kept).select("sk", "is_effective"), "sk")
     _, key_map = in_parallel(
         step.spark,
-        lambda: step.replace(DIM_TEXT, repaired),
-        lambda: step.append(DIM_KEY_MAP, plan.where(~is_kept)),
+        lambda: step.replace(DIM_TEXT, apply_repair(dim, plan)),
+        lambda: step.append(DIM_KEY_MAP, plan.where(F.col("sk") != F.col("kept_sk"))),
     )
     if step.exists(DIM_BATCHES):
         step.replace(DIM_BATCHES, repoint(step.read(DIM_BATCHES), key_map, "sk"))

@@ -14,7 +14,7 @@ from layerflow.operators.dimensions import highest_key
 from layerflow.operators.mentions import NameList, entity_mentions
 from layerflow.operators.ordering import assign_surrogate_keys, keep_first
 from layerflow.operators.skew import Lookup
-from layerflow.operators.snapshots import RUN, presence, run_ids, snapshot, transitions
+from layerflow.operators.snapshots import RUN, presence, run_ids, transitions
 from layerflow.plans.tables import (
     ENTITY_FLAGS,
     ENTITY_REGISTRY,
@@ -53,8 +53,8 @@ def rebuild_mentions(step: Step, texts: DataFrame, names: DataFrame) -> DataFram
 def refresh_mentions(step: Step, texts: DataFrame, name_lists: DataFrame) -> None:
     """Bring the mentions up to the newest name list, and log what each list added and removed.
 
-    The texts are searched only for the names that came or went. On the first call, the mentions
-    are first built for the oldest list.
+    The texts are searched once, and only for the names that came or went. On the first call, that
+    includes all names of the oldest list, which is the starting point and is not logged.
     """
     runs = run_ids(name_lists)
     start = step.position(MENTIONS_JOB)
@@ -65,21 +65,20 @@ def refresh_mentions(step: Step, texts: DataFrame, name_lists: DataFrame) -> Non
     if not runs or runs == [start]:
         return
     names = clean_entities(name_lists.select(RUN, "name"), per=[RUN])
-
-    def log_changes() -> DataFrame:
-        action = F.when(F.col("after"), INSERT).otherwise(DELETE).alias("change_action")
-        moves = transitions(presence(names, ["name"], runs), runs).where(F.col(RUN) > runs[0])
-        moves = materialize(moves.select(RUN, "name", action))
-        found = entity_mentions(texts, moves.select("name").distinct())
-        return step.append(MENTION_CHANGES, Lookup(moves, ["name"]).join(found, "inner"))
-
-    def starting_point() -> DataFrame:
-        if start is None:
-            return rebuild_mentions(step, texts, snapshot(names, runs[0]))
-        return step.read(MENTIONS)
-
-    changes, mentions = in_parallel(step.spark, log_changes, starting_point)
-    step.replace(MENTIONS, replay_changes(mentions, changes, ["id", "name"], batch=RUN))
+    action = F.when(F.col("after"), INSERT).otherwise(DELETE).alias("change_action")
+    moves = transitions(presence(names, ["name"], runs), runs).select(RUN, "name", action)
+    is_later = F.col(RUN) > runs[0]
+    if start is None:
+        step.truncate(MENTIONS)
+    moves = materialize(moves if start is None else moves.where(is_later))
+    found = entity_mentions(texts, moves.select("name").distinct())
+    changes = materialize(Lookup(moves, ["name"]).join(found, "inner"))
+    refreshed = replay_changes(step.read(MENTIONS), changes, ["id", "name"], batch=RUN)
+    in_parallel(
+        step.spark,
+        lambda: step.replace(MENTIONS, refreshed),
+        lambda: step.append(MENTION_CHANGES, changes.where(is_later)),
+    )
     step.advance(MENTIONS_JOB, runs[-1])
 
 

@@ -26,6 +26,7 @@ from layerflow.plans.prepare import (
 from layerflow.plans.store import merge_batches, require_unused
 from layerflow.plans.tables import (
     CLEAN_ENTITIES,
+    CLEAN_TEXTS,
     DATASETS,
     DIM_TEXT,
     ENRICHED_TEXTS,
@@ -37,11 +38,13 @@ from layerflow.plans.tables import (
     TEXTS,
     Dataset,
 )
+from layerflow.schemas import READING, STORE_COLUMNS
 from layerflow.session import in_parallel
 from layerflow.sources.warehouse import Step, Warehouse
 
 EXTRACT_JOB = "extract"
-PREPARE_JOB = "prepare"
+CLEAN_JOB = "clean"
+ENRICH_JOB = "enrich"
 PUBLISH_JOB = "publish"
 
 
@@ -55,7 +58,7 @@ def incremental_load(
 ) -> None:
     """Extract, find the deltas, clean and enrich the new texts, and publish them with the facts.
 
-    These are four steps, and a restart goes on with the first unfinished one. The keyed table, the
+    These are five steps, and a restart goes on with the first unfinished one. The keyed table, the
     feed, the dimension, the fact and the baselines all change in the last, so a run that is given
     up loses nothing: the next run's delta includes its rows.
 
@@ -68,36 +71,55 @@ def incremental_load(
     steps = {
         EXTRACT_JOB: lambda step: extract(step, sources),
         DELTA_JOB: lambda step: store_deltas(step, run_id),
-        PREPARE_JOB: lambda step: _prepare(step, run_id, model, rescore),
+        CLEAN_JOB: lambda step: clean_load(step, run_id, rescore),
+        ENRICH_JOB: lambda step: enrich_load(step, model),
         PUBLISH_JOB: lambda step: _publish(step, run_id),
     }
     for job, work in steps.items():
         warehouse.run_once(job, run_id, work, run_time)
 
 
-def _prepare(step: Step, run_id: int, model: Classifier, rescore: bool) -> None:
+def clean_load(step: Step, run_id: int, rescore: bool = False) -> None:
+    """Clean the name list and the run's new texts. Files without id or text are quarantined."""
     arrivals = _newest_load(step, TEXTS, run_id) if rescore else step.read(TEXTS.delta, [run_id])
     complete, incomplete = require_values(arrivals, ["id", "text"])
-    texts, names, _ = in_parallel(
+    in_parallel(
         step.spark,
         lambda: store_clean_texts(step, complete),
         lambda: store_clean_entities(step, _newest_load(step, ENTITIES, run_id)),
         lambda: quarantine(step, incomplete),
     )
-    enrich_texts(step, texts, names, model)
 
 
-def _publish(step: Step, run_id: int) -> None:
-    batch = step.read(ENRICHED_TEXTS).withColumnRenamed(RUN, "batch_id")
-    in_parallel(step.spark, lambda: merge_batches(step, batch), lambda: store_clean_mentions(step))
-    load_dimension(step)
+def enrich_load(step: Step, model: Classifier) -> None:
+    """Label the clean texts, and store the clean names that they mention, wide and long."""
+    enrich_texts(step, step.read(CLEAN_TEXTS), step.read(CLEAN_ENTITIES), model)
+    store_clean_mentions(step)
+
+
+def merge_load(step: Step, run_id: int) -> None:
+    """Merge the enriched texts. A table of mentions, if one is kept, gets those of the new ids."""
+    require_unused(step, run_id)
+    enriched = step.read(ENRICHED_TEXTS).select(F.col(RUN).alias("batch_id"), *STORE_COLUMNS)
+    in_run = F.col("batch_id") == run_id
+    merge_batches(step, enriched.where(in_run))
     if step.exists(MENTIONS):
-        changes = step.read(TEXT_CHANGES).where(F.col("batch_id") == run_id)
-        new_texts = filter_changes(changes, INSERT, is_update=False)
+        new_texts = filter_changes(step.read(TEXT_CHANGES).where(in_run), INSERT, is_update=False)
         step.append(MENTIONS, entity_mentions(new_texts, step.read(CLEAN_ENTITIES)))
+
+
+def append_load_facts(step: Step, run_id: int) -> None:
+    """Append the run's new readings to the fact table, unless they are there already."""
     if not step.has_done(FACT_JOB, run_id):
-        step.append(FACT_READS, fact_reads(step.read(READS.delta, [run_id]), step.read(DIM_TEXT)))
+        readings = step.read(READS.delta, [run_id]).select(RUN, *READING)
+        step.append(FACT_READS, fact_reads(readings, step.read(DIM_TEXT)))
         step.advance(FACT_JOB, run_id)
+
+
+def _publish(step: Step, run_id: int) -> None:
+    merge_load(step, run_id)
+    load_dimension(step)
+    append_load_facts(step, run_id)
     for dataset in DATASETS:
         snapshot_rotate(step, dataset, run_id)
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from layerflow.functions.labels import best_class, decode_label
 from layerflow.functions.text import tokens
 from layerflow.operators.classify import Classifier, TokenModel, classify_texts
+from layerflow.operators.columns import with_column_once
+from layerflow.operators.mentions import NameList, count_matches
 from layerflow.operators.training import confidence
 from layerflow.plans.dimension import load_dimension
-from layerflow.plans.names import rebuild_mentions
 from layerflow.plans.store import store_new_labels
-from layerflow.plans.tables import PREDICTIONS, TEXT_STORE
+from layerflow.plans.tables import MENTIONS, PREDICTIONS, TEXT_STORE
 from layerflow.schemas import LABEL
 from layerflow.session import cached, in_parallel
 from layerflow.sources.warehouse import Step, Warehouse
@@ -28,16 +29,18 @@ def rescore(
 ) -> None:
     """Label all stored texts again, version those whose label changes, and redo the mentions."""
 
-    def relabel(step: Step, store: DataFrame) -> None:
-        with cached(classify_texts(store, model, output="new_label")) as relabelled:
-            store_new_labels(step, relabelled, run_id)
-        load_dimension(step)
-
     def work(step: Step) -> None:
-        store = step.read(TEXT_STORE)
-        in_parallel(
-            step.spark, lambda: relabel(step, store), lambda: rebuild_mentions(step, store, names)
-        )
+        words = F.col("_tokens")
+        tokenized = with_column_once(step.read(TEXT_STORE), "_tokens", tokens("text"))
+        labelled = classify_texts(tokenized, model, output="new_label", words=words)
+        with cached(NameList(names).with_matches(labelled, words).drop("_tokens")) as rescored:
+            matches = rescored.select("id", F.explode("matches").alias("name"))
+            in_parallel(
+                step.spark,
+                lambda: store_new_labels(step, rescored, run_id),
+                lambda: step.replace(MENTIONS, count_matches(matches)),
+            )
+        load_dimension(step)
 
     warehouse.run_once(RESCORE_JOB, run_id, work, run_time)
 

@@ -136,7 +136,7 @@ DIM_REJECTS = Table(
 DIM_BATCHES = Table(
     "gold", "dim_text_batches", "sk BIGINT, id STRING, batch_id BIGINT", bucket_by="id"
 )
-DIM_KEY_MAP = Table("gold", "dim_text_key_map", "sk BIGINT, kept_sk BIGINT")
+DIM_KEY_MAP = Table("gold", "dim_text_key_map", "sk BIGINT, kept_sk BIGINT", sparse=True)
 
 # Facts that wait for their text have a partition of their own, so re-keying rewrites only those.
 UNKEYED_FACTS = 1

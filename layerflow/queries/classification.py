@@ -11,7 +11,7 @@ from layerflow.operators import classify, training
 from layerflow.operators.clean import clean_texts
 from layerflow.plans.prepare import enrich_texts
 from layerflow.plans.rollout import relabel_with_confidence
-from layerflow.plans.tables import PREDICTIONS, TEXT_STORE
+from layerflow.plans.tables import PREDICTIONS
 from layerflow.queries import fragments as sql
 from layerflow.queries.cleaning import CLEAN_TEXTS_SQL
 from layerflow.queries.inputs import (
@@ -20,6 +20,7 @@ from layerflow.queries.inputs import (
     newest_names,
     read_input,
     read_spread,
+    scoring_warehouse,
     scratch_warehouse,
 )
 from layerflow.session import scratch_folder
@@ -126,6 +127,6 @@ def retrain_and_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a classifier, relabel the keyed table with it, and return its predictions."""
     examples = read_spread(spark, data_dir, "training_texts")
     model = training.train_classifier(examples).save(scratch_folder(spark))
-    warehouse = scratch_warehouse(spark, data_dir, TEXT_STORE)
+    warehouse = scoring_warehouse(spark, data_dir)
     relabel_with_confidence(warehouse, model, run_id=1, run_time=RUN_TIME)
     return warehouse.read(PREDICTIONS)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from layerflow.operators.classify import TokenModel
 from layerflow.operators.clean import clean_entities
 from layerflow.operators.snapshots import last_snapshot
-from layerflow.plans.tables import ENTITIES, READS, TEXTS, Dataset
+from layerflow.plans.tables import DIM_TEXT, ENTITIES, READS, TEXT_STORE, TEXTS, Dataset
 from layerflow.schemas import INPUT_SCHEMAS
 from layerflow.session import scratch_folder
+from layerflow.sources.catalog import create_layers
 from layerflow.sources.files import scan_parquet
 from layerflow.sources.warehouse import Table, Warehouse
 from layerflow.streaming.runner import read_stream
@@ -53,6 +55,23 @@ def scratch_warehouse(spark: SparkSession, data_dir: str, *opening: Table) -> Wa
     return Warehouse(spark, scratch_folder(spark), rows)
 
 
+def scoring_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A scratch warehouse with the dimension, and with the keyed table ready to be scored whole."""
+    warehouse = scratch_warehouse(spark, data_dir, DIM_TEXT)
+    warehouse.opening[TEXT_STORE] = read_spread(spark, data_dir, "text_store")
+    return warehouse
+
+
+def scratch_prefix() -> str:
+    """A prefix that keeps a query away from any real bronze, silver and gold in the catalog."""
+    return f"layerflow_{uuid4().hex[:12]}_"
+
+
+def scratch_schema(spark: SparkSession, layer: str) -> str:
+    """The name of a fresh catalog schema for a layer, stored in the scratch space."""
+    return create_layers(spark, scratch_folder(spark), scratch_prefix())[layer]
+
+
 def newest_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean names of the newest name list."""
     return clean_entities(last_snapshot(read_input(spark, data_dir, "entity_loads")).select("name"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from layerflow.operators import changes, merge
+from layerflow.operators.dimensions import current_versions
 from layerflow.plans.store import merge_batches
 from layerflow.plans.tables import TEXT_CHANGES, TEXT_STORE
 from layerflow.queries import fragments as sql
@@ -90,20 +91,22 @@ CHANGE_FEED_REPLAY_SQL = f"""
 
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The net changes between the saved copy of the keyed table and its restored state."""
-    saved = read_input(spark, data_dir, "text_store")
-    restored = changes.replay_changes(saved, read_input(spark, data_dir, "text_changes"), ["id"])
-    return changes.change_feed(saved, restored, ["id"])
+    """The changes that lead from the dimension's current versions to the keyed table."""
+    current = current_versions(read_input(spark, data_dir, "dim_text"), ["id"], ["text", LABEL])
+    store = read_input(spark, data_dir, "text_store").drop(*AUDIT)
+    return changes.change_feed(current, store, ["id"])
 
 
-_NET_CHANGES = f"""
-    SELECT id, change_action, count(*) OVER (PARTITION BY id) = 2 AS is_update, {sql.STORE_VALUES}
+_NET_CHANGES = """
+    SELECT id, change_action, count(*) OVER (PARTITION BY id) = 2 AS is_update,
+           * EXCLUDE (id, change_action)
     FROM (SELECT *, 'INSERT' AS change_action FROM (FROM new_rows EXCEPT FROM old_rows)
           UNION ALL SELECT *, 'DELETE' FROM (FROM old_rows EXCEPT FROM new_rows))
 """
 
 CHANGE_FEED_SQL = f"""
-    WITH old_rows AS (FROM text_store), new_rows AS ({CHANGE_FEED_REPLAY_SQL}) {_NET_CHANGES}
+    WITH old_rows AS (SELECT id, text, universo_literario FROM ({sql.CURRENT_VERSIONS})),
+    new_rows AS (SELECT id, text, universo_literario FROM text_store) {_NET_CHANGES}
 """
 
 

@@ -23,6 +23,7 @@ from layerflow.queries.inputs import (
     next_run_id,
     read_input,
     read_loads,
+    scoring_warehouse,
     scratch_warehouse,
 )
 from layerflow.session import in_parallel
@@ -63,7 +64,7 @@ INCREMENTAL_LOAD_SQL = sql.numbered_versions(sql.dimension_after(_DELIVERY_CHANG
 
 def rescore_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll out the newest classifier: relabel all stored texts, and version those that change."""
-    warehouse = scratch_warehouse(spark, data_dir, TEXT_STORE, DIM_TEXT)
+    warehouse = scoring_warehouse(spark, data_dir)
     model, names = newest_model(spark, data_dir), newest_names(spark, data_dir)
     rescore(warehouse, model, names, run_id=1, run_time=RUN_TIME)
     return number_versions(warehouse.read(DIM_TEXT), ["id"])

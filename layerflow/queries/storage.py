@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow.operators.quality import load_counts, stack_named
-from layerflow.operators.snapshots import RUN, last_snapshot, run_ids
+from layerflow.operators.snapshots import RUN, run_ids
 from layerflow.plans import exchange
 from layerflow.plans.bootstrap import bootstrap
 from layerflow.plans.tables import DIM_TEXT, TEXT_STORE
 from layerflow.queries import fragments as sql
-from layerflow.queries.inputs import RUN_TIME, read_input, read_loads, scratch_warehouse
+from layerflow.queries.inputs import (
+    RUN_TIME,
+    read_input,
+    read_loads,
+    scratch_prefix,
+    scratch_schema,
+    scratch_warehouse,
+)
 from layerflow.schemas import LABEL
-from layerflow.session import scratch_folder
 from layerflow.sources import catalog
 from layerflow.sources.warehouse import Table
 
@@ -85,7 +89,7 @@ def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one table to each layer of the catalog, and count the rows that SQL users see."""
     tables = [Table("bronze", "text_loads"), TEXT_STORE, DIM_TEXT]
     warehouse = scratch_warehouse(spark, data_dir, *tables)
-    published = exchange.publish_to_catalog(warehouse, tables, _unique_prefix())
+    published = exchange.publish_to_catalog(warehouse, tables, scratch_prefix())
     return load_counts({str(table): spark.table(name) for table, name in published.items()})
 
 
@@ -96,20 +100,9 @@ CREATE_LAYERS_SQL = """
 """
 
 
-def sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A catalog table of the last kept load, after the new export replaced its rows and schema."""
-    table = f"{_new_schema(spark, 'bronze')}.reads"
-    catalog.sink_overwrite(last_snapshot(read_input(spark, data_dir, "read_loads")), table)
-    catalog.sink_overwrite(read_input(spark, data_dir, "readership"), table)
-    return spark.table(table)
-
-
-SINK_OVERWRITE_SQL = "SELECT * FROM readership"
-
-
 def sink_if_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each run over the one before, skipping empty loads; say which run each table holds."""
-    bronze, loads = _new_schema(spark, "bronze"), read_loads(spark, data_dir)
+    bronze, loads = scratch_schema(spark, "bronze"), read_loads(spark, data_dir)
     targets = {f"{bronze}.{dataset.name}": df for dataset, df in loads.items()}
     for target, df in targets.items():
         catalog.create_table_with_defaults(spark, target, df.schema, defaults={})
@@ -128,33 +121,9 @@ SINK_IF_NONEMPTY_SQL = f"""
 """
 
 
-def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A catalog table of the stored texts, after the scored ones were appended to it."""
-    table = f"{_new_schema(spark, 'silver')}.labelled_texts"
-    catalog.sink_overwrite(read_input(spark, data_dir, "text_store"), table)
-    catalog.sink_append(read_input(spark, data_dir, "scored_texts").drop("batch_id"), table)
-    return spark.table(table)
-
-
-SINK_APPEND_SQL = "FROM text_store UNION ALL SELECT * EXCLUDE (batch_id) FROM scored_texts"
-
-
-def create_table_like(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A staging table shaped like the keyed table, which holds only the scored texts."""
-    silver = _new_schema(spark, "silver")
-    catalog.sink_overwrite(read_input(spark, data_dir, "text_store"), f"{silver}.text_store")
-    catalog.create_table_like(spark, f"{silver}.staged", f"{silver}.text_store")
-    scored = read_input(spark, data_dir, "scored_texts").drop("batch_id")
-    catalog.sink_append(scored, f"{silver}.staged")
-    return spark.table(f"{silver}.staged")
-
-
-CREATE_TABLE_LIKE_SQL = "SELECT * EXCLUDE (batch_id) FROM scored_texts"
-
-
 def create_table_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored texts in a catalog table that fills in the start time and the flag by itself."""
-    table = f"{_new_schema(spark, 'gold')}.first_versions"
+    table = f"{scratch_schema(spark, 'gold')}.first_versions"
     schema = read_input(spark, data_dir, "dim_text").drop("sk").schema
     defaults = {"effective_from": f"TIMESTAMP_NTZ '{RUN_TIME}'", "is_effective": "true"}
     catalog.create_table_with_defaults(spark, table, schema, defaults)
@@ -168,24 +137,3 @@ CREATE_TABLE_WITH_DEFAULTS_SQL = f"""
            true AS is_effective
     FROM text_store
 """
-
-
-def truncate_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A staging table that held the stored texts, was emptied, and then took the scored ones."""
-    table = f"{_new_schema(spark, 'silver')}.staged"
-    catalog.sink_overwrite(read_input(spark, data_dir, "text_store"), table)
-    catalog.truncate_table(spark, table)
-    catalog.sink_append(read_input(spark, data_dir, "scored_texts").drop("batch_id"), table)
-    return spark.table(table)
-
-
-TRUNCATE_TABLE_SQL = CREATE_TABLE_LIKE_SQL
-
-
-def _unique_prefix() -> str:
-    """Keeps these queries away from any real bronze, silver and gold schemas in the catalog."""
-    return f"layerflow_{uuid4().hex[:12]}_"
-
-
-def _new_schema(spark: SparkSession, layer: str) -> str:
-    return catalog.create_layers(spark, scratch_folder(spark), _unique_prefix())[layer]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import shlex
 
 import pytest
@@ -10,7 +11,7 @@ from layerflow.cli import main
 from layerflow.operators.dimensions import number_versions
 from layerflow.plans import tables
 from layerflow.queries import quality, runs, streams
-from layerflow.sources.warehouse import Warehouse
+from layerflow.sources.warehouse import Table, Warehouse
 from tests.compare import assert_matches_sql, rows
 
 DELIVERY = "--reads @readership --texts @landing_files --entities @landing_files"
@@ -29,13 +30,17 @@ def run(spark, awkward_dir, tmp_path):
     return command
 
 
-def test_taking_over_loading_and_rescoring(spark, run, awkward_dir, tmp_path, capsys):
+def take_over(spark, run, awkward_dir, tmp_path):
     run("bootstrap --buckets 2")
     run("import --source @text_store --table silver.text_store")
     run("import --source @dim_text --table gold.dim_text")
     baseline = spark.read.parquet(f"{awkward_dir}/text_loads.parquet").where("run_id = 5")
     baseline.write.parquet(str(tmp_path / "baseline"))
     run(f"import --source {tmp_path}/baseline --table bronze.texts_previous_load")
+
+
+def test_taking_over_loading_and_rescoring(spark, run, awkward_dir, tmp_path, capsys):
+    take_over(spark, run, awkward_dir, tmp_path)
     warehouse = run(f"load {DELIVERY} --model @model_weights --run-id 6 --run-time 2024-04-01T02")
     versions = number_versions(warehouse.read(tables.DIM_TEXT), ["id"])
     assert_matches_sql(versions, runs.INCREMENTAL_LOAD_SQL, awkward_dir)
@@ -53,23 +58,45 @@ def test_taking_over_loading_and_rescoring(spark, run, awkward_dir, tmp_path, ca
     assert {"table gold.size", "position merge: 7"} <= set(capsys.readouterr().out.splitlines())
 
 
+def test_single_stages_add_up_to_a_whole_run(spark, run, awkward_dir, tmp_path):
+    take_over(spark, run, awkward_dir, tmp_path)
+    run(f"extract {DELIVERY} --run-time 2024-04-01T02")
+    run("delta --run-id 6")
+    run("clean --run-id 6")
+    run("enrich --model @model_weights")
+    run("upsert --run-id 6 --run-time 2024-04-01T02")
+    run("dimension")
+    warehouse = run("facts --run-id 6")
+    versions = number_versions(warehouse.read(tables.DIM_TEXT), ["id"])
+    assert_matches_sql(versions, runs.INCREMENTAL_LOAD_SQL, awkward_dir)
+    assert warehouse.read(tables.FACT_READS).count() == warehouse.read(tables.READS.delta).count()
+
+
+def test_a_table_survives_the_trip_to_an_outside_warehouse(run, outside, tmp_path):
+    (tmp_path / "jdbc.json").write_text(json.dumps({"url": outside.url}))
+    jdbc = f"--jdbc {tmp_path}/jdbc.json"
+    run("import --source @training_texts --table silver.sent")
+    run(f"push {jdbc} --table silver.sent --target examples")
+    warehouse = run(f"pull {jdbc} --statement 'SELECT * FROM examples' --table silver.back")
+    sent, back = (warehouse.read(Table.named(name)) for name in ("silver.sent", "silver.back"))
+    assert rows(back) == rows(sent)
+
+
 @pytest.mark.parametrize(
-    ("lines", "table"),
+    ("line", "table"),
     [
-        ([f"extract {DELIVERY} --run-time 2024-04-01", "delta --run-id 1"], tables.READS.previous),
-        (["merge --source @scored_texts"], tables.TEXT_CHANGES),
-        (["validate --reads @readership"], tables.QUARANTINED_READS),
-        (["names --source @entity_loads"], tables.ENTITY_REGISTRY),
-        (["readings --source @read_loads"], tables.DAILY_TOTALS),
-        (["backfill --source @text_loads --model @model_weights"], tables.DIM_TEXT),
-        (["stream --job hourly --source @readership"], tables.HOURLY_TOTALS),
-        (["ingest --texts @landing_files"], tables.DISTINCT_TEXTS),
+        ("merge --source @scored_texts", tables.TEXT_CHANGES),
+        ("validate --reads @readership", tables.QUARANTINED_READS),
+        ("names --source @entity_loads", tables.ENTITY_REGISTRY),
+        ("readings --source @read_loads", tables.DAILY_TOTALS),
+        ("backfill --source @text_loads --model @model_weights", tables.DIM_TEXT),
+        ("stream --job hourly --source @readership", tables.HOURLY_TOTALS),
+        ("ingest --texts @landing_files", tables.DISTINCT_TEXTS),
     ],
-    ids=lambda value: value[-1].split()[0] if isinstance(value, list) else str(value),
+    ids=lambda value: str(value).split()[0],
 )
-def test_command_fills_its_table(run, lines, table):
-    warehouses = [run(line) for line in lines]
-    assert not warehouses[-1].read(table).isEmpty()
+def test_command_fills_its_table(run, line, table):
+    assert not run(line).read(table).isEmpty()
 
 
 def test_predicting_twice_answers_once(run, awkward_dir):

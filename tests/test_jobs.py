@@ -10,16 +10,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from layerflow.functions.text import tokens
 from layerflow.operators.changes import replay_changes
 from layerflow.operators.clean import clean_entities
 from layerflow.operators.dimensions import number_versions
+from layerflow.operators.training import train_classifier
 from layerflow.plans import dimension, facts, names, readings, tables
 from layerflow.plans.backfill import backfill
 from layerflow.plans.bootstrap import bootstrap
 from layerflow.plans.delta import replay_loads
 from layerflow.plans.extract import Sources, extract
 from layerflow.plans.nightly import incremental_load
-from layerflow.plans.rollout import rescore
+from layerflow.plans.rollout import relabel_with_confidence, rescore
 from layerflow.plans.store import merge_batches
 from layerflow.queries import fragments
 from layerflow.queries.characters import ENTITY_REGISTRY_SQL, MENTIONS_REFRESH_SQL
@@ -135,8 +137,8 @@ def test_a_run_that_stops_in_every_step_ends_the_same(spark, model, tmp_path, st
     root, later = str(tmp_path / "warehouse"), deliver(tmp_path / "2", LATER_TEXTS, LATER_READS)
     first = deliver(tmp_path / "1", FIRST_TEXTS, {})
     incremental_load(Warehouse(spark, root), first, 1, DAY_1, model)
-    stop_at(1, 3, 5, 7)
-    for _ in range(4):
+    stop_at(1, 3, 5, 7, 9)
+    for _ in range(5):
         with pytest.raises(InterruptedError):
             incremental_load(Warehouse(spark, root), later, 2, DAY_2, model)
         assert Warehouse(spark, root).read(tables.FACT_READS).isEmpty()
@@ -271,6 +273,17 @@ def test_rescoring_with_the_same_model_changes_nothing(spark, opened, awkward_di
         incremental_load(opened, Sources("", "", ""), 2, RUN_TIME, model)
 
 
+def test_relabelling_stores_the_new_labels_and_their_feed(opened, given):
+    relabel_with_confidence(opened, train_classifier(given("training_texts")), 1, RUN_TIME)
+    predictions, store = opened.read(tables.PREDICTIONS), opened.read(tables.TEXT_STORE)
+    feed = opened.read(tables.TEXT_CHANGES)
+    assert rows(store, "id", LABEL) == rows(predictions, "id", "new_label")
+    assert rows(replay_changes(given("text_store"), feed, ["id"])) == rows(store)
+    assert feed.count() == 2 * predictions.where("changed").count() > 0
+    wordless = predictions.join(store.where(F.size(tokens("text")) == 0), "id")
+    assert set(rows(wordless, "new_label", "confidence")) == {("got", 1 / 3)}
+
+
 def test_registry_keys_never_change(warehouse, given, awkward_dir):
     in_instalments(warehouse, names.register_names, given("entity_loads"), "run_id", 2)
     assert_matches_sql(warehouse.read(tables.ENTITY_REGISTRY), ENTITY_REGISTRY_SQL, awkward_dir)

@@ -44,13 +44,6 @@ def silver(spark, tmp_path):
     return catalog.create_layers(spark, str(tmp_path), f"{tmp_path.name}_")["silver"]
 
 
-@pytest.fixture
-def outside(spark, tmp_path):
-    """Spark's bundled Derby, in memory and inside this process, stands in for the warehouse."""
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return JdbcWarehouse(f"jdbc:derby:memory:{tmp_path.name};create=true", connections=3)
-
-
 def test_each_json_file_gives_one_row(spark, delivery):
     assert rows(files.scan_json_documents(spark, delivery, TEXTS_SCHEMA)) == bag(
         ("texts/a.json", "a", " Ma\xdf\n", False),
