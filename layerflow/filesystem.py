@@ -28,13 +28,6 @@ class Folder:
         """Create the folder and its parents if they are absent."""
         self._fs.mkdirs(self._folder)
 
-    def new_temporary(self, prefix: str) -> str:
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._child(name))
-        self._fs.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
-
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
@@ -68,3 +61,17 @@ class Folder:
 
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._child(pattern)) or []
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder. It is removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/layerflow-{uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._folder, True)
+        self._fs.cancelDeleteOnExit(self._folder)

@@ -7,6 +7,8 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layerflow.filesystem import Folder
+from layerflow.filesystem import TemporaryFolder
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -29,6 +31,11 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+_caching = Lock()
+_scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,7 +59,22 @@ def scratch_folder(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="layerflow-"))
         shared = context.getCheckpointDir()
-    return Folder(spark, shared).new_temporary("layerflow")
+    folder = TemporaryFolder(spark, shared)
+    _scoped_folders.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as endless streams must."""
+    made: list[TemporaryFolder] = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -65,7 +87,15 @@ def materialize(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the actions inside the block. Lost partitions are recomputed."""
-    df.persist()
+    conf = df.sparkSession.conf
+    with _caching:
+        # Otherwise the cache keeps every shuffle partition, and writing it makes as many files.
+        setting = conf.get(_COALESCE_CACHED)
+        conf.set(_COALESCE_CACHED, "true")
+        try:
+            df.persist()
+        finally:
+            conf.set(_COALESCE_CACHED, setting)
     try:
         yield df
     finally:
@@ -75,7 +105,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inherit = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [future.result() for future in futures]
 
 

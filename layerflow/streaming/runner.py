@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from layerflow.operators.skew import fits_broadcast
 from layerflow.schemas import FILES_SCHEMA
+from layerflow.session import scratch_scope
 from layerflow.sources.files import decode_files, is_packed
 from layerflow.sources.warehouse import Step, Table, Warehouse
 
@@ -61,7 +62,8 @@ def consume_changes(
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        warehouse.run_once(job, number, lambda step: apply(step, batch))
+        with scratch_scope():
+            warehouse.run_once(job, number, lambda step: apply(step, batch))
 
     writer = stream.writeStream.foreachBatch(apply_once)
     return start(writer, _checkpoint(warehouse, job), interval)
@@ -77,7 +79,7 @@ def follow_table(
     """
 
     def apply_appended(_ledger_files: DataFrame, _number: int) -> None:
-        with warehouse.step() as step:
+        with scratch_scope(), warehouse.step() as step:
             appended = step.claim_appended(job, table)
             if appended is not None:
                 apply(step, appended)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from layerflow.plans.exchange import compact, run_sql
-from layerflow.session import in_parallel, materialize, scratch_folder
+from layerflow.session import cached, in_parallel, materialize, scratch_folder, scratch_scope
 from layerflow.sources.warehouse import LOAD_TIME, Table, Warehouse
 from tests.compare import bag, rows
 from tests.frames import column
@@ -130,6 +130,20 @@ def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     assert Path(stored.removeprefix("file:")).is_relative_to(shared.removeprefix("file:"))
 
 
+def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
+    earlier = scratch_folder(spark)
+    with scratch_scope():
+        inside = [scratch_folder(spark), *in_parallel(spark, lambda: scratch_folder(spark))]
+    left = [Path(folder.removeprefix("file:")).exists() for folder in [earlier, *inside]]
+    assert left == [True, False, False]
+
+
+def test_a_small_cached_shuffle_is_written_as_one_file(spark, warehouse):
+    with cached(spark.range(100).selectExpr("id % 50 AS id").distinct()) as df:
+        assert len(warehouse.step().replace(FIRST, df).inputFiles()) == 1
+    assert not df.is_cached
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
