@@ -367,4 +367,7 @@ def _read(spark: SparkSession, path: str, shaped_like: str) -> DataFrame:
 def _load_model(spark: SparkSession, path: str) -> TokenModel:
     if Folder(spark, path).contains("labels"):
         return TokenModel.load(spark, path)
-    return TokenModel.of_version(_read(spark, path, "model_weights"))
+    model = TokenModel.of_version(_read(spark, path, "model_weights"))
+    if model.weights.isEmpty():
+        raise LookupError(f"{path} holds no model")
+    return model

@@ -53,6 +53,8 @@ class TokenModel:
         """One ``model_version`` out of a table of weights; by default the newest."""
         if version is None:
             version = versions.agg(F.max("model_version")).first()[0]
+        elif versions.where(F.col("model_version") == version).isEmpty():
+            raise LookupError(f"there is no model version {version}")
         return cls(versions.where(F.col("model_version") == F.lit(version)), labels)
 
     @classmethod

@@ -1,58 +1,79 @@
-"""An hourly readership forecast: each text's own level times a shared weekly cycle."""
+"""An hourly readership forecast.
+
+The model is ``log(1 + readers) = level + weekly cycle + daily wave``; logarithms keep spikes from
+dominating. All texts share the cycle. Each has its own level, and its own sine wave for being read
+earlier or later in the day than the others. Every part is fitted by an aggregation.
+"""
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerflow.functions.clock import hour_start, iso_weekday, timestamp
 from layerflow.operators.readings import valid_readings
 from layerflow.session import materialize
 
+# Shrinks a text's wave towards zero, as if it had half a day more of hours without one.
+_RIDGE = 6.0
+
 
 def backtest_forecast(reads: DataFrame, cut_off: datetime, least_hours: int = 24) -> DataFrame:
     """Learn from the hours before ``cut_off``, and forecast each later hour that has a value.
 
-    The model is ``log(1 + readers) = level(text) + cycle(hour of the week)``; logarithms keep
-    spikes from dominating. The cycle is fitted against rough levels, and the levels are then
-    fitted again, so that a short series is not biased by the hours it happens to cover. The result
-    also has the ``actual`` value and, as the ``baseline`` to beat, the text's plain mean.
+    Texts with fewer than ``least_hours`` to learn from are left out. The result also has the
+    ``actual`` value and, as the ``baseline`` to beat, the text's plain mean.
     """
-    hourly = materialize(
-        valid_readings(reads)
-        .groupBy("text_id", hour_start("datetime").alias("hour_start"))
-        .agg(F.avg("readers").alias("actual"))
-    ).withColumn("_slot", iso_weekday("hour_start") * 24 + F.hour("hour_start"))
+    hourly = _hourly_values(reads)
     is_past = F.col("hour_start") < timestamp(cut_off)
-    logged = F.log1p("actual")
-
-    texts = (
-        hourly.where(is_past)
-        .groupBy("text_id")
-        .agg(F.count("*").alias("_hours"), F.avg(logged).alias("_rough"))
-        .where(F.col("_hours") >= least_hours)
-    )
-    residuals = hourly.where(is_past).join(texts, "text_id")
-    typical = F.percentile_approx(logged - F.col("_rough"), 0.5, 200)
     # A week has 168 hours, so the cycle is always small enough to broadcast.
-    cycle = F.broadcast(residuals.groupBy("_slot").agg(typical.alias("_cycle")))
+    cycle = F.broadcast(_weekly_cycle(hourly.where(is_past), least_hours))
     seasonal = hourly.join(cycle, "_slot", "left").fillna(0.0, ["_cycle"])
+    texts = _fit_texts(seasonal.where(is_past), least_hours)
 
-    levels = (
-        seasonal.where(is_past)
-        .groupBy("text_id")
-        .agg(
-            F.count("*").alias("_hours"),
-            F.avg("actual").alias("baseline"),
-            F.avg(logged - F.col("_cycle")).alias("_level"),
-        )
-        .where(F.col("_hours") >= least_hours)
-    )
-    forecast = F.greatest(F.expm1(F.col("_level") + F.col("_cycle")), F.lit(0.0))
+    wave = F.col("_sine") * F.col("_sine_weight") + F.col("_cosine") * F.col("_cosine_weight")
+    forecast = F.greatest(F.expm1(F.col("_level") + F.col("_cycle") + wave), F.lit(0.0))
     return (
         seasonal.where(~is_past)
-        .join(levels, "text_id")
+        .join(texts, "text_id")
         .select("text_id", "hour_start", "actual", "baseline", forecast.alias("forecast"))
     )
+
+
+def _hourly_values(reads: DataFrame) -> DataFrame:
+    hours = valid_readings(reads).groupBy("text_id", hour_start("datetime").alias("hour_start"))
+    angle = F.hour("hour_start") * (math.tau / 24)
+    return materialize(hours.agg(F.avg("readers").alias("actual"))).withColumns(
+        {
+            "_logged": F.log1p("actual"),
+            "_slot": iso_weekday("hour_start") * 24 + F.hour("hour_start"),
+            "_sine": F.sin(angle),
+            "_cosine": F.cos(angle),
+        }
+    )
+
+
+def _weekly_cycle(past: DataFrame, least_hours: int) -> DataFrame:
+    """Per hour of the week, how far the texts typically lie from their own mean."""
+    means = _per_text(past, least_hours, F.avg("_logged").alias("_mean"))
+    typical = F.percentile_approx(F.col("_logged") - F.col("_mean"), 0.5, accuracy=200)
+    return past.join(means, "text_id").groupBy("_slot").agg(typical.alias("_cycle"))
+
+
+def _fit_texts(past: DataFrame, least_hours: int) -> DataFrame:
+    """Levels are fitted without the cycle, so a short series is not biased by the hours it has."""
+    rest = F.col("_logged") - F.col("_cycle")
+    weights = [
+        (F.covar_pop(rest, x) / (F.var_pop(x) + _RIDGE / F.count("*"))).alias(f"{x}_weight")
+        for x in ("_sine", "_cosine")
+    ]
+    baseline = F.avg("actual").alias("baseline")
+    return _per_text(past, least_hours, baseline, F.avg(rest).alias("_level"), *weights)
+
+
+def _per_text(past: DataFrame, least_hours: int, *aggregates: Column) -> DataFrame:
+    fitted = past.groupBy("text_id").agg(F.count("*").alias("_hours"), *aggregates)
+    return fitted.where(F.col("_hours") >= least_hours)

@@ -1,8 +1,9 @@
 """Which texts mention which names.
 
 A text mentions a name if the name's tokens occur one after another among its own, so case and
-punctuation do not matter and part of a word never matches. Names come as a frame with one distinct
-``name`` per row.
+punctuation do not matter and part of a word never matches. Each place where a name starts is a
+match: overlaps count, and so does a name inside a longer name. Names come as a frame with one
+distinct ``name`` per row.
 """
 
 from __future__ import annotations
@@ -28,16 +29,17 @@ _DEFAULT_INLINE_NAMES = 2_000
 
 
 class NameList:
-    """A list of names, prepared for adding columns to rows of texts.
+    """A list of names, prepared for searching the token arrays (``words``) of texts.
 
     Up to ``spark.layerflow.inlineNames`` names travel with the plan, so that texts are matched
     where they lie and each name can have a column. A longer list stays a table and is joined.
     """
 
     def __init__(self, names: DataFrame) -> None:
-        self._table = names.select("name")
+        tokenized = names.select("name", tokens("name").alias("_name_words"))
+        self._table = tokenized.where(F.size("_name_words") > 0)
         limit = int(names.sparkSession.conf.get(INLINE_NAMES_SETTING, str(_DEFAULT_INLINE_NAMES)))
-        rows = _tokenized(self._table).take(limit + 1)
+        rows = self._table.take(limit + 1)
         self._inline = dict(sorted(rows)) if len(rows) <= limit else None
 
     @property
@@ -52,28 +54,28 @@ class NameList:
             raise ValueError(f"too many names for one column each; see {INLINE_NAMES_SETTING}")
         return list(self._inline)
 
-    def with_mentioned(self, texts: DataFrame, words: Column) -> DataFrame:
-        """Add ``mentioned``, the sorted names that occur in the token array ``words``."""
-        names = F.sort_array(F.array_distinct("matches"))
-        return with_column_once(self.with_matches(texts, words), "mentioned", names).drop("matches")
-
-    def with_matches(self, texts: DataFrame, words: Column) -> DataFrame:
-        """Add ``matches``, which lists a name once for each place where it starts."""
+    def matches(self, texts: DataFrame, keys: Sequence[str], words: Column) -> DataFrame:
+        """One row per match, with the text's ``keys`` and the ``name``."""
         if self._inline is None:
-            return self._with_matches_by_join(texts, words)
-        by_first_word = defaultdict(list)
-        for name, name_words in self._inline.items():
-            by_first_word[name_words[0]].append({"name": name, "words": name_words})
-        started_by = dictionary(by_first_word, "array<struct<name:string,words:array<string>>>")
+            return self._matches_by_join(texts, keys, words)
+        return self.with_matches(texts, words).select(*keys, F.explode("matches").alias("name"))
 
-        def names_at(word: Column, at: Column) -> Column:
-            return F.filter(
-                started_by(word), lambda n: F.slice("_words", at + 1, F.size(n.words)) == n.words
-            )
+    def with_matches(self, texts: DataFrame, words: Column) -> DataFrame:
+        """Add ``matches``, an array with the name of each match."""
+        if self._inline is not None:
+            tokenized = with_column_once(texts, "_words", words)
+            found = self._inline_matches(F.col("_words"))
+            return with_column_once(tokenized, "matches", found).drop("_words")
+        rows = with_row_ids(texts)
+        found = self._matches_by_join(rows, [ROW_ID], words)
+        listed = found.groupBy(ROW_ID).agg(F.collect_list("name").alias("matches"))
+        matches = F.coalesce("matches", constant([], "array<string>"))
+        return rows.join(listed, ROW_ID, "left").withColumn("matches", matches).drop(ROW_ID)
 
-        found = F.flatten(F.array_compact(F.transform("_words", names_at)))["name"]
-        tokenized = with_column_once(texts, "_words", words)
-        return with_column_once(tokenized, "matches", found).drop("_words")
+    def with_mentioned(self, texts: DataFrame, words: Column) -> DataFrame:
+        """Add ``mentioned``, the distinct names of the matches in ascending order."""
+        names = F.sort_array(F.array_distinct("matches"))
+        return with_column_once(self.with_matches(texts, words), "mentioned", names).drop("matches")
 
     def with_flags(self, texts: DataFrame, prefix: str = FLAG_PREFIX) -> DataFrame:
         """Add one boolean column per name: is it in the row's ``mentioned``?"""
@@ -83,25 +85,62 @@ class NameList:
             raise ValueError(f"flags would replace the columns {sorted(taken)}; change the prefix")
         place_of = dictionary({name: at for at, name in enumerate(self.names)}, "int")
         hits = with_column_once(texts, "_hits", F.transform("mentioned", place_of))
+        # One statement, because hundreds of Column objects take seconds to build.
         flags = "".join(f", array_contains(_hits, {at}) {quote(c)}" for at, c in enumerate(columns))
         return texts.sparkSession.sql(f"SELECT * EXCEPT (_hits){flags} FROM {{hits}}", hits=hits)
 
-    def _with_matches_by_join(self, texts: DataFrame, words: Column) -> DataFrame:
-        rows = with_row_ids(texts)
-        found = _matches(rows, [ROW_ID], words, self._table)
-        listed = found.groupBy(ROW_ID).agg(F.collect_list("name").alias("matches"))
-        matches = F.coalesce("matches", constant([], "array<string>"))
-        return rows.join(listed, ROW_ID, "left").withColumn("matches", matches).drop(ROW_ID)
+    def _inline_matches(self, words: Column) -> Column:
+        """Look each token up among the names' first tokens, and compare what follows it."""
+        by_first_word = defaultdict(list)
+        for name, name_words in self._inline.items():
+            by_first_word[name_words[0]].append({"name": name, "words": name_words})
+        started_by = dictionary(by_first_word, "array<struct<name:string,words:array<string>>>")
+
+        def names_at(word: Column, at: Column) -> Column:
+            return F.filter(
+                started_by(word), lambda n: F.slice(words, at + 1, F.size(n.words)) == n.words
+            )
+
+        return F.flatten(F.array_compact(F.transform(words, names_at)))["name"]
+
+    def _matches_by_join(self, texts: DataFrame, keys: Sequence[str], words: Column) -> DataFrame:
+        """Join tokens to the lengths of the names they start, and those phrases to the names.
+
+        Joining on lengths keeps a token such as ``MR`` from meeting every name that it starts.
+        """
+        phrases = self._table.select(
+            "name",
+            F.concat_ws(" ", "_name_words").alias("_phrase"),
+            F.get("_name_words", 0).alias("_first"),
+            F.size("_name_words").alias("_length"),
+        )
+        starts = phrases.select("_first", "_length").distinct()
+        small, longest = fits_broadcast(phrases), phrases.agg(F.max("_length")).first()[0] or 0
+
+        def places(rows: DataFrame) -> DataFrame:
+            tokenized = with_column_once(rows, "_words", words)
+            each = tokenized.select("*", F.posexplode("_words").alias("_at", "_first"))
+            ahead = F.slice("_words", F.col("_at") + 1, longest)
+            return each.select(*keys, "_first", ahead.alias("_ahead"))
+
+        def candidates(started: DataFrame) -> DataFrame:
+            phrase = F.concat_ws(" ", F.slice("_ahead", 1, "_length")).alias("_phrase")
+            return started.where(F.col("_length") <= F.size("_ahead")).select(*keys, phrase)
+
+        # A hundredth of the texts shows the hot keys without tokenizing everything again.
+        some = places(texts.sample(0.01, seed=0))
+        started = Lookup(starts, ["_first"], small).join(places(texts), "inner", some)
+        named = Lookup(phrases.select("_phrase", "name"), ["_phrase"], small).join(
+            candidates(started), "inner", candidates(some.join(starts, "_first"))
+        )
+        return named.select(*keys, "name")
 
 
 def entity_mentions(
     texts: DataFrame, names: DataFrame, keys: Sequence[str] = ("id",), text: str = "text"
 ) -> DataFrame:
-    """One row per text and name that it mentions, with the number of ``occurrences``.
-
-    Overlapping occurrences count, and so does a name inside a longer name.
-    """
-    return count_matches(_matches(texts, keys, tokens(text), names.select("name")))
+    """One row per text and name that it mentions, with the number of ``occurrences``."""
+    return count_matches(NameList(names).matches(texts, keys, tokens(text)))
 
 
 def count_matches(matches: DataFrame) -> DataFrame:
@@ -133,35 +172,3 @@ def flag_column(name: str, prefix: str = FLAG_PREFIX) -> str:
         return prefix + name.lower()
     digest = hashlib.sha1(name.encode()).hexdigest()[:10]
     return prefix + "_".join([*(re.findall("[a-z0-9]+", name.lower()) or ["name"]), digest])
-
-
-def _tokenized(names: DataFrame) -> DataFrame:
-    return names.withColumn("_name_words", tokens("name")).where(F.size("_name_words") > 0)
-
-
-def _matches(texts: DataFrame, keys: Sequence[str], words: Column, names: DataFrame) -> DataFrame:
-    """Join tokens to the lengths of the names that they start, then those phrases to the names."""
-    phrases = _tokenized(names).select(
-        "name",
-        F.concat_ws(" ", "_name_words").alias("_phrase"),
-        F.get("_name_words", 0).alias("_first"),
-        F.size("_name_words").alias("_length"),
-    )
-    small = fits_broadcast(phrases)
-    places = with_column_once(texts, "_words", words).select(
-        *keys, "_words", F.posexplode_outer("_words").alias("_at", "_first")
-    )
-    if not small:
-        # A token that is shuffled takes along only as many successors as the longest name needs.
-        longest = phrases.agg(F.max("_length")).first()[0] or 0
-        ahead = F.slice("_words", F.col("_at") + 1, longest)
-        places = places.withColumns({"_words": ahead, "_at": F.lit(0)})
-    starts = Lookup(phrases.select("_first", "_length").distinct(), ["_first"], small)
-    candidates = (
-        starts.join(places, "inner")
-        .where(F.col("_at") + F.col("_length") <= F.size("_words"))
-        .withColumn("_phrase", F.concat_ws(" ", F.slice("_words", F.col("_at") + 1, "_length")))
-        .select(*keys, "_phrase")
-    )
-    named = Lookup(phrases.select("_phrase", "name"), ["_phrase"], small).join(candidates, "inner")
-    return named.select(*keys, "name")

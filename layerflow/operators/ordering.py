@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.basic import ColumnOrName, as_column, constant
 from layerflow.operators.columns import other_columns
-from layerflow.operators.skew import hot_key_test
+from layerflow.operators.skew import hot_key_test, shuffle_tasks
 from layerflow.session import materialize
 
 ROW_ID = "_row_id"
@@ -160,29 +160,33 @@ def over_slices(
     order_by: Sequence[ColumnOrName],
     measures: dict[str, Measure],
 ) -> DataFrame:
-    """``over_groups`` for keys that are too large for one task.
+    """``over_groups`` for the rows of a few keys that are too large for one task.
 
     The sorted rows are cut into slices of even size. Each slice is computed on its own and then
-    corrected by a carry, which comes from a window over one summary row per slice.
+    corrected by a carry, which comes from a window over one summary row per key and slice.
     """
-    sliced = _sort_into_slices(df, [*keys, *order_by])
-    # As a struct, the slice's identity also compares equal where a key is null.
-    sliced = sliced.withColumn(_SLICE, F.struct(*keys, _SLICE))
-    across = Window.partitionBy(*[F.col(_SLICE)[key] for key in keys]).orderBy(_SLICE)
+    # As a struct, the key also compares equal where it is null.
+    sliced = _sort_into_slices(df, [*keys, *order_by]).withColumn("_key", F.struct(*keys))
+    across = Window.partitionBy("_key").orderBy(_SLICE)
     carries = (
-        sliced.groupBy(_SLICE)
+        sliced.groupBy(_SLICE, "_key")
         .agg(*[measure.summary.alias(name) for name, measure in measures.items()])
         .select(
             _SLICE,
+            "_key",
             *[m.carry(F.col(name), across).alias(f"_carry_{name}") for name, m in measures.items()],
         )
     )
-    inside = Window.partitionBy(_SLICE).orderBy(_SEQUENCE)
+    inside = Window.partitionBy(_SLICE, "_key").orderBy(_SEQUENCE)
     results = [
         measure.combine(measure.within(inside), F.col(f"_carry_{name}")).alias(name)
         for name, measure in measures.items()
     ]
-    return sliced.join(carries, _SLICE).select(*other_columns(df, measures), *results)
+    # Sorted rows compress so well that adaptive execution would put the slices back together.
+    one_per_task = sliced.repartitionById(shuffle_tasks(df.sparkSession), _SLICE)
+    # There are at most as many carries as slices and hot keys, so two per task.
+    carried = one_per_task.join(F.broadcast(carries), [_SLICE, "_key"])
+    return carried.select(*other_columns(df, measures), *results)
 
 
 def _sort_into_slices(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:

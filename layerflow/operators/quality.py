@@ -43,17 +43,22 @@ def check_constraints(
     return report.withColumn("passed", F.col("violations") == 0)
 
 
-def load_counts(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """The number of rows in each named dataset."""
-    counts = {name: count_each(loaded_rows=df) for name, df in datasets.items()}
-    return stack_named(counts, "dataset")
+def load_counts(datasets: Mapping[str, DataFrame], **others: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per named ``dataset``, with its number of ``loaded_rows``.
 
+    Each keyword adds a column that counts another frame per dataset, or 0 where it gives none.
+    """
+    columns = {"loaded_rows": datasets, **others}
+    cells = [(name, column) for column, frames in columns.items() for name in frames]
+    tagged = [columns[c][name].selectExpr(f"{at} AS cell") for at, (name, c) in enumerate(cells)]
+
+    def count(name: str, column: str) -> Column:
+        at = cells.index((name, column)) if (name, column) in cells else -1
+        return F.expr(f"count_if(cell = {at})").alias(column)
 
-def count_each(**frames: DataFrame) -> DataFrame:
-    """One row with the row count of each frame, in a column of its name."""
-    tagged = [df.selectExpr(f"{at} AS frame") for at, df in enumerate(frames.values())]
-    counts = [f"count_if(frame = {at}) AS {name}" for at, name in enumerate(frames)]
-    return reduce(DataFrame.union, tagged).selectExpr(*counts)
+    rows = [F.struct(F.lit(n).alias("dataset"), *[count(n, c) for c in columns]) for n in datasets]
+    counted = reduce(DataFrame.union, tagged).agg(F.array(*rows).alias("rows"))
+    return counted.select(F.inline("rows"))
 
 
 def stack_named(frames: Mapping[str, DataFrame], column: str) -> DataFrame:

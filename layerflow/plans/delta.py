@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerflow.functions.basic import constant
 from layerflow.operators.columns import other_columns
-from layerflow.operators.quality import count_each, stack_named
+from layerflow.operators.quality import load_counts
 from layerflow.operators.snapshots import RUN, run_ids, snapshot, snapshot_delta
 from layerflow.plans.tables import DATASETS, DELTA_LOG, Dataset
 from layerflow.session import in_parallel
@@ -33,12 +34,13 @@ def store_delta(step: Step, dataset: Dataset, run_id: int) -> DataFrame:
 def store_deltas(step: Step, run_id: int) -> None:
     """Write the run's delta of every dataset, and log how large the loads and deltas are."""
     deltas = in_parallel(step.spark, *[partial(store_delta, step, d, run_id) for d in DATASETS])
-    entries = {}
-    for dataset, delta in zip(DATASETS, deltas):
-        counts = count_each(loaded_rows=step.read(dataset.current), delta_rows=delta)
-        baseline = step.position(str(dataset.previous))
-        entries[dataset.name] = counts.withColumn("baseline_run_id", F.lit(baseline))
-    step.append(DELTA_LOG, stack_named(entries, "dataset").withColumn(RUN, F.lit(run_id)))
+    counts = load_counts(
+        {dataset.name: step.read(dataset.current) for dataset in DATASETS},
+        delta_rows={dataset.name: delta for dataset, delta in zip(DATASETS, deltas)},
+    )
+    baselines = {dataset.name: step.position(str(dataset.previous)) for dataset in DATASETS}
+    baseline = constant(baselines, "map<string,bigint>")[F.col("dataset")]
+    step.append(DELTA_LOG, counts.withColumns({RUN: F.lit(run_id), "baseline_run_id": baseline}))
 
 
 def snapshot_rotate(step: Step, dataset: Dataset, run_id: int) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerflow.operators.lineage import stamp_load_time, stamp_source_file
-from layerflow.operators.quality import count_each, stack_named
+from layerflow.operators.quality import load_counts
 from layerflow.plans.tables import ENTITIES, QUARANTINED_FILES, READS, TEXTS, Dataset
 from layerflow.session import in_parallel
 from layerflow.sources.files import scan_files, scan_json_documents, scan_parquet, scan_text_lines
@@ -38,13 +38,9 @@ def extract(step: Step, sources: Sources) -> DataFrame:
         lambda: extract_texts(step, sources.texts),
         lambda: extract_entities(step, sources.entities),
     )
-    none = texts.quarantined.limit(0)
-    counts = {
-        READS.name: count_each(loaded_rows=reads, rejected_files=none),
-        TEXTS.name: count_each(loaded_rows=texts.loaded, rejected_files=texts.quarantined),
-        ENTITIES.name: count_each(loaded_rows=entities, rejected_files=none),
-    }
-    return stack_named(counts, "dataset").withColumn("written", F.col("loaded_rows") > 0)
+    loaded = {READS.name: reads, TEXTS.name: texts.loaded, ENTITIES.name: entities}
+    report = load_counts(loaded, rejected_files={TEXTS.name: texts.quarantined})
+    return report.withColumn("written", F.col("loaded_rows") > 0)
 
 
 def extract_reads(step: Step, export: str) -> DataFrame:

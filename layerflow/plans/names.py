@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerflow.functions.basic import constant
+from layerflow.functions.basic import dictionary
 from layerflow.functions.hashing import content_hash
 from layerflow.functions.text import tokens
 from layerflow.operators.changes import DELETE, INSERT, replay_changes
@@ -93,7 +93,7 @@ def evolve_flags(step: Step, texts: DataFrame, names: DataFrame) -> DataFrame:
     if step.exists(ENTITY_FLAGS):
         stored = step.read(ENTITY_FLAGS).select("id", "text", F.col("mentioned").alias("_known"))
         added = NameList(names.join(step.read(FLAGGED_NAMES), "name", "left_anti"))
-        kept = F.array_intersect("_known", constant(listed.names, "array<string>"))
+        kept = F.filter("_known", dictionary(dict.fromkeys(listed.names, True), "boolean"))
         backfilled = added.with_mentioned(stored, tokens("text")).select(
             "id", "text", F.sort_array(F.concat(kept, "mentioned")).alias("mentioned")
         )

@@ -68,6 +68,8 @@ def incremental_load(
     progress = warehouse.step()
     if not progress.has_done(PUBLISH_JOB, run_id):
         require_unused(progress, run_id)
+        if progress.has_done(EXTRACT_JOB, run_id + 1):
+            raise ValueError(f"run {run_id} was overtaken by run {progress.position(EXTRACT_JOB)}")
     steps = {
         EXTRACT_JOB: lambda step: extract(step, sources),
         DELTA_JOB: lambda step: store_deltas(step, run_id),

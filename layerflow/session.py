@@ -86,7 +86,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``df`` for the actions inside the block. Lost partitions are recomputed."""
+    """Cache ``df`` for the actions inside the block. Lost partitions are recomputed.
+
+    The cache is filled first, or actions that run side by side would each compute it.
+    """
     conf = df.sparkSession.conf
     with _caching:
         # Otherwise the cache keeps every shuffle partition, and writing it makes as many files.
@@ -97,6 +100,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         finally:
             conf.set(_COALESCE_CACHED, setting)
     try:
+        df.count()
         yield df
     finally:
         df.unpersist()

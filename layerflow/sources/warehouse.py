@@ -137,12 +137,15 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced rows and of unfinished steps, those that still run included."""
-        unused = []
-        for name, contents in self.ledger.state().tables.items():
-            table = Folder(self.spark, f"{self.root}/{name.replace('.', '/')}")
-            used = {part.folder.split("/")[2] for part in contents.parts}
-            unused += [f"{table.path}/{write}" for write in table.names("*") if write not in used]
-        return unused
+        tables = self.ledger.state().tables
+        # After a move, a table uses folders that lie under another table's name.
+        used = {p.folder.split(f"/{_PARTITION}=")[0] for t in tables.values() for p in t.parts}
+        written = [
+            f"{home}/{name}"
+            for home in (table.replace(".", "/") for table in tables)
+            for name in Folder(self.spark, f"{self.root}/{home}").names("*")
+        ]
+        return [f"{self.root}/{folder}" for folder in written if folder not in used]
 
 
 class Step:

@@ -56,6 +56,14 @@ def test_a_model_without_weights_gives_the_first_label(spark):
     assert rows(labelled) == bag(("a", "got"))
 
 
+def test_a_version_can_be_chosen_but_must_exist(spark, awkward_dir):
+    versions = read_input(spark, awkward_dir, "model_weights")
+    fourth = versions.where("model_version = 4").drop("model_version")
+    assert rows(TokenModel.of_version(versions, 4).weights) == rows(fourth)
+    with pytest.raises(LookupError):
+        TokenModel.of_version(versions, 5)
+
+
 def test_a_large_model_refuses_a_stream(huge, data_dir):
     with pytest.raises(ValueError, match="foreachBatch"):
         classify_texts(stream_input(huge, data_dir, "text_store"), keyword_model(huge, hp="A"))

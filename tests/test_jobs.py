@@ -148,6 +148,22 @@ def test_a_run_that_stops_in_every_step_ends_the_same(spark, model, tmp_path, st
     assert Warehouse(spark, root).read(tables.FACT_READS).count() == 3
 
 
+def test_a_run_that_is_given_up_loses_nothing(spark, model, tmp_path, stop_at):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    sources = deliver(tmp_path, LATER_TEXTS, LATER_READS)
+    stop_at(3)
+    with pytest.raises(InterruptedError):
+        incremental_load(warehouse, sources, 1, DAY_1, model)
+    stop_at(2)
+    with pytest.raises(InterruptedError):
+        incremental_load(warehouse, sources, 2, DAY_2, model)
+    with pytest.raises(ValueError, match="overtaken by run 2"):
+        incremental_load(warehouse, sources, 1, DAY_1, model)
+    incremental_load(warehouse, sources, 2, DAY_2, model)
+    assert rows(warehouse.read(tables.DIM_TEXT), "id") == bag(*zip("abe"))
+    assert rows(warehouse.read(tables.FACT_READS), "readers") == bag(*zip(LATER_READS.values()))
+
+
 def test_an_empty_delivery_keeps_the_baseline_and_can_be_rescored(spark, model, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     incremental_load(warehouse, deliver(tmp_path / "1", FIRST_TEXTS, {"a": 1}), 1, DAY_1, model)

@@ -92,6 +92,12 @@ def test_measures_equal_plain_window_functions(either):
     assert rows(ordering.over_groups(df, ["key"], ["at"], measures)) == rows(expected)
 
 
+def test_a_hot_keys_window_runs_in_several_tasks(huge):
+    hot = huge.range(4000, numPartitions=8).withColumn("key", F.lit("hot"))
+    numbered = ordering.over_groups(hot, ["key"], ["id"], {"position": ordering.position()})
+    assert largest_partition(numbered.where("position = id + 1")) <= 1500
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_surrogate_keys_are_gapless_and_ignore_the_split(either, partitions):
     names = ["b", None, "a", "\U0001f4d6", "\uff5e", *["same"] * 40]

@@ -80,12 +80,13 @@ def test_a_small_change_leaves_other_buckets_files_alone(spark, warehouse):
     assert (len(before), len(before & set(after.inputFiles()))) == (3, 2)
 
 
-def test_moving_copies_no_files(spark, warehouse):
+def test_moving_copies_no_files_and_frees_none(spark, warehouse):
     with warehouse.step() as step:
         written = step.replace(FIRST, spark.range(3)).inputFiles()
         step.move(FIRST, SECOND)
     assert warehouse.read(FIRST).isEmpty()
     assert sorted(warehouse.read(SECOND).inputFiles()) == sorted(written)
+    assert warehouse.unused_folders() == []
 
 
 def test_compacting_keeps_the_rows_and_frees_their_old_folders(spark, warehouse):
