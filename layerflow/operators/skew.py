@@ -99,8 +99,9 @@ class Lookup:
             return rows.join(self._table, self._keys, how)
 
         salts = 4 * shuffle_tasks(rows.sparkSession)
-        # The salt depends only on the row, so a retried task routes it the same way.
-        salt = F.pmod(F.xxhash64(*map(quote, rows.columns)), F.lit(salts)).cast("int")
+        # A retried task routes each row the same way, and copies in different tasks still part.
+        digest = F.xxhash64(F.spark_partition_id(), *map(quote, rows.columns))
+        salt = F.pmod(digest, F.lit(salts)).cast("int")
         salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
         key_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in self._keys}
         replicated = self._table.withColumns(key_types).withColumn(

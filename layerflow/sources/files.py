@@ -1,15 +1,17 @@
 """Reading delivered files.
 
-A delivery is a folder of loose files, or the same files packed into a Parquet table (a path ending
-in ``.parquet``) with one row of ``file_path``, ``content`` and ``modified_at`` per file. Packing
-spares Spark from listing millions of small files. Both forms give the same rows, with paths
-relative to the delivery. In a folder, Spark skips names that start with ``_`` or ``.``.
+A delivery is a folder, glob pattern or single file, or the same files packed into a Parquet table
+(a path ending in ``.parquet``) with one row of ``file_path``, ``content`` and ``modified_at`` per
+file. Packing spares Spark from listing millions of small files. Both forms give the same rows, with
+paths relative to the delivery. In a folder, Spark skips names that start with ``_`` or ``.``.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
+import re
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,6 +24,8 @@ from layerflow.operators.columns import with_column_once
 from layerflow.operators.lineage import stamp_source_file
 from layerflow.schemas import FILES_SCHEMA
 
+_PATTERN_OR_FILE = re.compile(r"/[^/]*([*?\[{].*|\.json|\.txt)$")
+
 
 def scan_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Parquet files, with a declared schema or, by default, the stored one."""
@@ -40,7 +44,7 @@ def scan_files(spark: SparkSession, delivery: str, suffix: str) -> DataFrame:
         return packed.where(F.col("file_path").endswith(suffix))
     scan = _folder_reader(spark, suffix).format("binaryFile").load(delivery)
     files = decode_files(scan, delivery)
-    return files.unionByName(_empty_files(scan, files, delivery), allowMissingColumns=True)
+    return files.unionByName(_empty_files(scan, delivery), allowMissingColumns=True)
 
 
 def decode_files(binary_files: DataFrame, folder: str) -> DataFrame:
@@ -85,18 +89,20 @@ def _folder_reader(spark: SparkSession, suffix: str) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
 
 
-def _relative(spark: SparkSession, path: Column, folder: str) -> Column:
-    root = Folder(spark, folder).qualified() + "/"
+def _relative(spark: SparkSession, path: Column, delivery: str) -> Column:
+    """The path below the delivery's folder; for a pattern or one file, the folder it is in."""
+    root = _PATTERN_OR_FILE.sub("", Folder(spark, delivery).qualified()) + "/"
     return F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
 
 
-def _empty_files(scan: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+def _empty_files(scan: DataFrame, delivery: str) -> DataFrame:
     """Spark lists empty files but makes no rows for them, so they would escape the quarantine."""
     spark = scan.sparkSession
-    root = urlsplit(Folder(spark, folder).qualified()).path + "/"
-    paths = [(unquote(urlsplit(uri).path).removeprefix(root),) for uri in scan.inputFiles()]
-    listed = spark.createDataFrame(paths, "file_path STRING")
-    return listed.join(files, "file_path", "left_anti").withColumn("content", F.lit(""))
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    return listed.join(scan, "path", "left_anti").select(
+        _relative(spark, F.col("path"), delivery).alias("file_path"), F.lit("").alias("content")
+    )
 
 
 def _string_members(files: DataFrame) -> StructType:

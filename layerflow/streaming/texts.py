@@ -26,7 +26,8 @@ from layerflow.plans.tables import (
 from layerflow.schemas import LABEL, STORE_COLUMNS, TEXTS_SCHEMA
 from layerflow.session import cached, in_parallel
 from layerflow.sources.files import parse_documents
-from layerflow.sources.warehouse import Step, Warehouse
+from layerflow.sources.warehouse import Step, Table, Warehouse
+from layerflow.streaming.runner import possible_repeats
 
 
 def ingest_files(step: Step, files: DataFrame) -> None:
@@ -78,11 +79,10 @@ def upsert_texts(step: Step, scored: DataFrame) -> None:
 
     accepted, conflicting = screen_batches(history, ["id"])
     merged = touched.join(store, "left_anti").unionByName(net_upserts(accepted, ["id"], [LABEL]))
-    rejected = snapshot_minus(keyless.unionByName(conflicting), step.read(MERGE_REJECTS))
     in_parallel(
         step.spark,
         lambda: step.replace(TEXT_STORE, merged, buckets),
-        lambda: step.append(MERGE_REJECTS, rejected),
+        lambda: _set_aside(step, MERGE_REJECTS, keyless.unionByName(conflicting)),
     )
 
 
@@ -102,13 +102,11 @@ def apply_dimension_changes(step: Step, changes: DataFrame) -> None:
         .agg(F.max_by("sk", "batch_id").alias("sk"))
     )
     extended = step.read(DIM_TEXT, buckets).unionByName(versions.drop("batch_id"))
-    set_aside = step.read(DIM_REJECTS)
-    rejected = snapshot_minus(rejected.select(*set_aside.columns), set_aside)
     in_parallel(
         step.spark,
         lambda: step.replace(DIM_TEXT, make_current(extended, newest, ["id"]), buckets),
         lambda: step.append(DIM_BATCHES, versions),
-        lambda: step.append(DIM_REJECTS, rejected),
+        lambda: _set_aside(step, DIM_REJECTS, rejected),
     )
 
 
@@ -117,3 +115,12 @@ def versions_in_feed_order(warehouse: Warehouse) -> DataFrame:
     state = warehouse.step()
     dim = state.read(DIM_TEXT).join(state.read(DIM_BATCHES).drop("id"), "sk", "left")
     return number_versions(dim, ["id"], ["batch_id", "sk"]).drop("batch_id")
+
+
+def _set_aside(step: Step, table: Table, rejected: DataFrame) -> None:
+    """Append the rejected rows that no earlier micro-batch has set aside."""
+    known = step.read(table)
+    rejected = rejected.select(*known.columns)
+    if not step.is_empty(table):
+        known = possible_repeats(known, rejected, ["batch_id", "id"])
+    step.append(table, snapshot_minus(rejected, known))

@@ -42,6 +42,8 @@ from tests.compare import assert_matches_sql, bag, rows
 from tests.frames import arrow_table, column, frame, keyword_model, write_files
 
 DAY_1, DAY_2, DAY_3 = (datetime(2024, 1, day) for day in (1, 2, 3))
+
+# Made-up excerpts: a is edited, c repeats b but for padding, d vanishes and e is new.
 UNCHANGED_TEXTS = {"b": "Frodo left.\n", "c": "Frodo left."}
 FIRST_TEXTS = {"a": "  Jon rode north. ", **UNCHANGED_TEXTS, "d": "Harry woke."}
 LATER_TEXTS = {"a": "Jon met Harry.", **UNCHANGED_TEXTS, "e": "Arya met Jonas."}

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from layerflow.queries.catalogue import all_queries, sql_of
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan
 
 EXACT_QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 # A stateless stream cannot regroup tokens, so it needs a model that fits into the plan.
 NEEDS_INLINE_MODEL = {"classify_stream"}
 
+UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, huge, data_dir, awkward_dir):
@@ -23,7 +28,9 @@ def comparisons(request, spark, huge, data_dir, awkward_dir):
         query = EXACT_QUERIES[name]
         session = spark if data == "ordinary" or name in NEEDS_INLINE_MODEL else huge
         folder = data_dir if data == "ordinary" else awkward_dir
-        assert_matches_sql(query(session, folder), sql_of(query), folder)
+        result = query(session, folder)
+        assert not re.search(UNSCALABLE, plan(result))
+        assert_matches_sql(result, sql_of(query), folder)
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["data"])
@@ -41,5 +48,7 @@ def test_query_matches_its_sql(comparisons, name, data):
     comparisons[name, data].result()
 
 
-def test_every_query_says_what_it_does():
-    assert [name for name, query in all_queries().items() if not query.__doc__] == []
+def test_the_list_of_queries_is_up_to_date():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    described = {name: inspect.getdoc(query) for name, query in all_queries().items()}
+    assert dict(re.findall(r"^- `(\w+)`: (.*)$", listed, re.MULTILINE)) == described

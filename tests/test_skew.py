@@ -63,6 +63,12 @@ def test_large_lookup_spreads_hot_keys_without_a_broadcast(huge):
         assert max(share for _, share in shares) < 600
 
 
+def test_large_lookup_spreads_identical_rows(huge):
+    copies = huge.range(3200, numPartitions=32).select((F.col("id") * 0).alias("key"))
+    joined = Lookup(huge.range(9).toDF("key").withColumn("value", F.lit(1)), ["key"]).join(copies)
+    assert largest_partition(joined) <= 1600
+
+
 def test_measures_equal_plain_window_functions(either):
     draw = random.Random(3)
     data = [

@@ -63,6 +63,14 @@ def test_lines_keep_blanks_and_padding(spark, delivery):
     assert rows(files.scan_text_lines(spark, delivery, "name")) == bag(*expected)
 
 
+def test_a_delivery_can_be_a_pattern_or_one_file(spark, tmp_path):
+    folder = write_files(tmp_path, {**DELIVERY, "entities.txt": "Jon"})
+    documents = files.scan_json_documents(spark, f"{folder}/texts/[ae]*.json", TEXTS_SCHEMA)
+    assert rows(documents, "etl_source", "id") == bag(("a.json", "a"), ("empty +%20.json", None))
+    lines = files.scan_text_lines(spark, f"{folder}/entities.txt", "name")
+    assert rows(lines) == bag(("Jon", "entities.txt"))
+
+
 def test_an_empty_folder_is_an_empty_delivery(spark, tmp_path):
     assert files.scan_json_documents(spark, str(tmp_path), TEXTS_SCHEMA).isEmpty()
     assert files.scan_text_lines(spark, str(tmp_path), "name").isEmpty()
