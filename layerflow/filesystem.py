@@ -24,6 +24,10 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._fs.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes in the folder, or in the file if the path names one."""
+        return self._fs.getContentSummary(self._folder).getLength()
+
     def create(self) -> None:
         """Create the folder and its parents if they are absent."""
         self._fs.mkdirs(self._folder)

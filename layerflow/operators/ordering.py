@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.basic import ColumnOrName, as_column, constant
 from layerflow.operators.columns import other_columns
-from layerflow.operators.skew import hot_key_test, shuffle_tasks
+from layerflow.operators.skew import HotKeys, shuffle_tasks
 from layerflow.session import materialize
 
 ROW_ID = "_row_id"
@@ -147,11 +147,11 @@ def over_groups(
         name: measure.combine(measure.within(window), F.lit(None))
         for name, measure in measures.items()
     }
-    is_hot = hot_key_test(df if sample_from is None else sample_from, keys)
-    if is_hot is None:
-        return df.withColumns(unsliced)
-    hot = over_slices(df.where(is_hot), keys, order_by, measures)
-    return df.where(~is_hot).withColumns(unsliced).unionByName(hot)
+    hot = HotKeys(df if sample_from is None else sample_from, keys)
+    ordinary = df.where(~hot.is_hot).withColumns(unsliced)
+    if not hot:
+        return ordinary
+    return ordinary.unionByName(over_slices(df.where(hot.is_hot), keys, order_by, measures))
 
 
 def over_slices(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from layerflow.functions.basic import any_null, quotient
 from layerflow.functions.clock import epoch_micros, hour_start, hours
 from layerflow.operators.ordering import following, over_groups, over_slices, previous, running_sum
-from layerflow.operators.skew import hot_key_test
+from layerflow.operators.skew import HotKeys
 from layerflow.operators.snapshots import RUN, TIMELINE, per_run, presence, transitions
 from layerflow.schemas import READING
 
@@ -78,13 +78,10 @@ def flag_spikes(
     """
     readings = valid_readings(reads).withColumn("_at", epoch_micros("datetime"))
     span = history_hours * _MICROS_PER_HOUR
-    is_hot = hot_key_test(usable_rows(reads), ["text_id"])
-    if is_hot is None:
-        histories = _history_by_window(readings, span)
-    else:
-        histories = _history_by_window(readings.where(~is_hot), span).unionByName(
-            _history_by_events(readings.where(is_hot), span)
-        )
+    hot = HotKeys(usable_rows(reads), ["text_id"])
+    histories = _history_by_window(readings.where(~hot.is_hot), span)
+    if hot:
+        histories = histories.unionByName(_history_by_events(readings.where(hot.is_hot), span))
     count, total = F.col("_count"), F.col("_total")
     exceeds = F.col("readers") > quotient(total * factor, F.greatest(count, F.lit(1)))
     return histories.select(

@@ -10,17 +10,20 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from layerflow.functions.basic import dictionary
 from layerflow.operators.columns import quote
 
 HOT_KEY_ROWS_SETTING = "spark.layerflow.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_SALTS_PER_TASK = 32
 _BYTES_PER_FIELD = 16
 _SALT = "_salt"
 
@@ -31,32 +34,49 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate that holds for the hot keys of ``df``, or ``None`` if it has none.
+class HotKeys:
+    """The keys of a frame that a sample shows to be hot. It is false if there are none.
 
     A key is hot if it alone outweighs an average shuffle task and has at least
-    ``spark.layerflow.hotKeyRows`` rows, so there are no more hot keys than tasks. Null counts as
-    a value.
+    ``spark.layerflow.hotKeyRows`` rows, so there are no more hot keys than tasks. Keys are known by
+    their hash, and null counts as a value.
     """
-    spark = df.sparkSession
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
-    tasks = shuffle_tasks(spark)
-    digest = f"xxhash64({', '.join(map(quote, keys))})"
-    # The rollup adds the size of the whole sample, under a null digest.
-    heaviest = dict(
-        df.select(*keys)
-        .sample(fraction, seed=0)
-        .select(F.expr(digest).alias("digest"))
-        .rollup("digest")
-        .count()
-        .where(F.col("count") >= least_rows * fraction)
-        .orderBy(F.desc("count"))
-        .take(tasks + 1)
-    )
-    sampled = heaviest.pop(None, 0)
-    hot = [f"{value}L" for value, rows in heaviest.items() if rows * tasks > sampled]
-    return F.expr(f"{digest} IN ({', '.join(hot)})") if hot else None
+
+    def __init__(self, df: DataFrame, keys: Sequence[str]) -> None:
+        spark = df.sparkSession
+        least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
+        tasks = shuffle_tasks(spark)
+        self._digest = f"xxhash64({', '.join(map(quote, keys))})"
+        # The rollup adds the size of the whole sample, under a null digest.
+        heaviest = dict(
+            df.select(*keys)
+            .sample(fraction, seed=0)
+            .selectExpr(f"{self._digest} AS digest")
+            .rollup("digest")
+            .count()
+            .where(F.col("count") >= least_rows * fraction)
+            .orderBy(F.desc("count"))
+            .take(tasks + 1)
+        )
+        per_task = heaviest.pop(None, 0) / tasks
+        self._tasks_filled = {key: n / per_task for key, n in heaviest.items() if n > per_task}
+
+    def __bool__(self) -> bool:
+        return bool(self._tasks_filled)
+
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row's key is one of them."""
+        digests = ", ".join(f"{digest}L" for digest in self._tasks_filled)
+        return F.expr(f"{self._digest} IN ({digests})") if self else F.lit(False)
+
+    @property
+    def salts(self) -> Column:
+        """Into how many pieces to cut a row's key: 1 unless it is hot, else by its size."""
+        pieces = {str(key): ceil(n * _SALTS_PER_TASK) for key, n in self._tasks_filled.items()}
+        pieces_of = dictionary(pieces, "int")
+        return F.when(self.is_hot, pieces_of(F.expr(self._digest).cast("string"))).otherwise(1)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -72,7 +92,7 @@ class Lookup:
     """A table with one or a few rows per key, to be joined to rows of any size and skew.
 
     The table is measured once and broadcast if it is small. Otherwise the join shuffles: rows with
-    a hot key are salted over all tasks, and only those keys' table rows are replicated.
+    a hot key are salted, and only those keys' table rows are replicated.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], small: bool | None = None) -> None:
@@ -94,20 +114,17 @@ class Lookup:
         """
         if self._is_small:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        is_hot = hot_key_test(rows if sample_from is None else sample_from, self._keys)
-        if is_hot is None:
+        hot = HotKeys(rows if sample_from is None else sample_from, self._keys)
+        if not hot:
             return rows.join(self._table, self._keys, how)
 
-        salts = 4 * shuffle_tasks(rows.sparkSession)
         # A retried task routes each row the same way, and copies in different tasks still part.
         digest = F.xxhash64(F.spark_partition_id(), *map(quote, rows.columns))
-        salt = F.pmod(digest, F.lit(salts)).cast("int")
-        salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
+        salt = F.when(hot.is_hot, F.pmod(digest, hot.salts).cast("int")).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), hot.salts - 1))
         key_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in self._keys}
-        replicated = self._table.withColumns(key_types).withColumn(
-            _SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-        )
-        return salted.join(replicated, [*self._keys, _SALT], how).drop(_SALT)
+        replicated = self._table.withColumns(key_types).withColumn(_SALT, every_salt)
+        return rows.withColumn(_SALT, salt).join(replicated, [*self._keys, _SALT], how).drop(_SALT)
 
 
 def _field_bytes(field: StructField) -> Column:

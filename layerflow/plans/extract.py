@@ -11,7 +11,7 @@ from layerflow.operators.lineage import stamp_load_time, stamp_source_file
 from layerflow.operators.quality import load_counts
 from layerflow.plans.tables import ENTITIES, QUARANTINED_FILES, READS, TEXTS, Dataset
 from layerflow.session import in_parallel
-from layerflow.sources.files import scan_files, scan_json_documents, scan_parquet, scan_text_lines
+from layerflow.sources.files import parse_documents, scan_files, scan_parquet, scan_text_lines
 from layerflow.sources.warehouse import Step
 
 
@@ -51,11 +51,12 @@ def extract_reads(step: Step, export: str) -> DataFrame:
 
 def extract_texts(step: Step, delivery: str) -> ExtractedTexts:
     """Load the delivery's JSON files, and quarantine those that are not one JSON object."""
-    documents = scan_json_documents(step.spark, delivery, TEXTS.source_schema)
+    # The delivery is listed once, so a file that lands meanwhile is not mistaken for a bad one.
+    files = scan_files(step.spark, delivery, ".json").withColumnRenamed("file_path", "etl_source")
+    documents = parse_documents(files, TEXTS.source_schema)
     loaded = _land(step, TEXTS, documents.where(~F.col("is_corrupt")))
     # Comparing paths spares a second read of every file's content.
-    delivered = scan_files(step.spark, delivery, ".json").select("file_path").toDF("etl_source")
-    corrupt = delivered.join(loaded, "etl_source", "left_anti")
+    corrupt = files.select("etl_source").join(loaded, "etl_source", "left_anti")
     return ExtractedTexts(loaded, quarantine(step, corrupt.withColumn("reason", F.lit("corrupt"))))
 
 

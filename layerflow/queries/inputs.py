@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from layerflow.filesystem import Folder
 from layerflow.operators.classify import TokenModel
 from layerflow.operators.clean import clean_entities
 from layerflow.operators.snapshots import last_snapshot
@@ -21,6 +22,9 @@ from layerflow.streaming.runner import read_stream
 # The time of the run that the data folder is waiting for.
 RUN_TIME = datetime(2024, 4, 1, 2)
 
+# By default, Spark cuts files into no smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -35,7 +39,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table for costly work per row, dealt to all cores if it has too few splits."""
     table, cores = read_input(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return table if 2 * table.rdd.getNumPartitions() > cores else table.repartition(cores)
+    is_small = Folder(spark, input_path(data_dir, name)).size() < cores * _SMALLEST_SPLIT_BYTES
+    return table.repartition(cores) if is_small else table
 
 
 def read_loads(spark: SparkSession, data_dir: str) -> dict[Dataset, DataFrame]:

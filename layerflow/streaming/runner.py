@@ -35,7 +35,10 @@ def read_stream(
 def stream_files(
     spark: SparkSession, delivery: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files that land in a delivery, loose or packed, as a stream with one row per file."""
+    """The files that land in a delivery, loose or packed, as a stream with one row per file.
+
+    Spark's file stream passes over loose files that are empty.
+    """
     if is_packed(delivery):
         return read_stream(spark, delivery, FILES_SCHEMA, files_per_batch)
     reader = _reader(spark, _BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile")

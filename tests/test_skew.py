@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from layerflow.operators import ordering
-from layerflow.operators.skew import Lookup, fits_broadcast, hot_key_test
+from layerflow.operators.skew import HotKeys, Lookup, fits_broadcast
 from tests.compare import bag, plan, rows
 from tests.frames import column, frame
 
@@ -27,16 +27,22 @@ def largest_partition(df):
 
 def test_hot_keys_are_found_nulls_included(huge):
     df = skewed(huge)
-    assert rows(df.where(hot_key_test(df, ["key"])).select("key").distinct()) == bag((0,), (None,))
+    assert set(rows(df.where(HotKeys(df, ["key"]).is_hot), "key")) == {(0,), (None,)}
+
+
+def test_a_hotter_key_gets_more_salts(huge):
+    df = column(huge, "key STRING", ["a"] * 60 + ["b"] * 30 + ["c"] * 10)
+    salts = dict(df.select("key", HotKeys(df, ["key"]).salts).collect())
+    assert salts["a"] > salts["b"] > salts["c"] == 1
 
 
 def test_few_rows_are_never_hot(spark):
-    assert hot_key_test(skewed(spark), ["key"]) is None
+    assert not HotKeys(skewed(spark), ["key"])
 
 
 def test_hot_keys_are_found_from_a_sample(spark):
     df = skewed(spark, size=600_000)
-    assert df.where(hot_key_test(df, ["key"])).count() == 400_000
+    assert df.where(HotKeys(df, ["key"]).is_hot).count() == 400_000
 
 
 def test_broadcast_depends_on_measured_bytes(spark):
