@@ -49,16 +49,18 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Write a new small file so that readers see all of it or none of it."""
+    def publish_text(self, name: str, text: str) -> bool:
+        """Write a small file that readers see whole or not at all. False if the name is taken."""
         draft = self._child(f".{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.contains(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        published = not self.contains(name) and self._fs.rename(draft, self._child(name))
+        if not self.contains(name):
+            raise OSError(f"could not write {self.path}/{name}")
+        return published
 
     def _child(self, name: str):
         return self._to_path(self._folder, name)

@@ -11,11 +11,12 @@ from layerflow.operators.readings import totals_per_text, usable_rows, valid_rea
 from layerflow.operators.skew import Lookup
 from layerflow.operators.snapshots import RUN, last_run_id, run_ids, snapshot
 from layerflow.plans import facts as jobs
-from layerflow.plans.dimension import load_dimension
+from layerflow.plans.dimension import load_dimension, repair_dimension
 from layerflow.plans.readings import merge_read_corrections, refresh_daily_totals
 from layerflow.plans.tables import DAILY_TOTAL_CHANGES, DIM_TEXT, FACT_READS, MERGED_READS
 from layerflow.queries import fragments as sql
 from layerflow.queries.deltas import READS_DELTA_SQL
+from layerflow.queries.dimension import DIM_TEXT_REPAIR_SQL
 from layerflow.queries.inputs import next_run_id, read_input, scratch_warehouse
 from layerflow.schemas import EXPORT_INDEX, LABEL, READING
 
@@ -98,6 +99,23 @@ FACT_LATE_KEYS_SQL = f"""
 """
 
 
+def fact_key_repoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the facts, repair the dimension, and return the facts keyed by the kept versions."""
+    export = read_input(spark, data_dir, "readership")
+    warehouse = scratch_warehouse(spark, data_dir, DIM_TEXT)
+    jobs.load_facts(warehouse, 1, export, previous=export.limit(0))
+    with warehouse.step() as step:
+        repair_dimension(step)
+        jobs.repoint_facts(step)
+    return warehouse.read(FACT_READS).select("text_sk", *READING)
+
+
+FACT_KEY_REPOINT_SQL = f"""
+    SELECT DISTINCT coalesce(kept_sk, -1) AS text_sk, text_id, datetime, readers
+    FROM ({FACT_READS_SQL}) LEFT JOIN ({DIM_TEXT_REPAIR_SQL}) ON sk = text_sk
+"""
+
+
 def orphan_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts whose readings get the unknown key: why, how many, and which id they could take."""
     totals = totals_per_text(read_input(spark, data_dir, "readership"))

@@ -7,12 +7,16 @@ job has got, and it is written only when all of a step's folders are complete.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping
 from threading import Lock
 from typing import NamedTuple
 
 from layerflow.filesystem import Folder
 
+_log = logging.getLogger(__name__)
+_recording = Lock()
+
 
 class Part(NamedTuple):
     """A folder of Parquet files, the partition that it belongs to, and when it was written."""
@@ -44,7 +48,6 @@ class Ledger:
     def __init__(self, folder: Folder, buckets: int) -> None:
         self.folder = folder
         self._empty = State(0, buckets, {}, {})
-        self._lock = Lock()
 
     def state(self) -> State:
         """What the finished steps have left."""
@@ -62,13 +65,17 @@ class Ledger:
         self, begun_at: State, tables: Mapping[str, Contents], positions: Mapping[str, int]
     ) -> None:
         """Add a finished step, unless another has changed its tables or positions meanwhile."""
-        with self._lock:
-            now = self.state()
-            clashes = [t for t in tables if now.tables.get(t) != begun_at.tables.get(t)]
-            clashes += [j for j in positions if now.positions.get(j) != begun_at.positions.get(j)]
-            if clashes:
-                raise RuntimeError(f"another step has changed {clashes}; run this one again")
-            after = State(
-                now.step + 1, now.buckets, {**now.tables, **tables}, {**now.positions, **positions}
-            )
-            self.folder.publish_text(f"{after.step:012d}.json", json.dumps(after._asdict()))
+        with _recording:
+            while not self._try_record(begun_at, tables, positions):
+                _log.info("another application took this step's number; taking the next")
+
+    def _try_record(
+        self, begun_at: State, tables: Mapping[str, Contents], positions: Mapping[str, int]
+    ) -> bool:
+        now = self.state()
+        clashes = [t for t in tables if now.tables.get(t) != begun_at.tables.get(t)]
+        clashes += [j for j in positions if now.positions.get(j) != begun_at.positions.get(j)]
+        if clashes:
+            raise RuntimeError(f"another step has changed {clashes}; run this one again")
+        after = State(now.step + 1, now.buckets, now.tables | tables, now.positions | positions)
+        return self.folder.publish_text(f"{after.step:012d}.json", json.dumps(after._asdict()))

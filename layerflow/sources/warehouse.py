@@ -190,8 +190,10 @@ class Step:
         ``None`` means that there is nothing to do.
         """
         done = self.position(job)
-        pending = df if done is None else df.where(F.col(column) > done)
-        last = pending.agg(F.max(column)).first()[0]
+        pending = df if done is None else df.where(f"{column} > {done} OR {column} IS NULL")
+        last, nulls = pending.selectExpr(f"max({column})", f"count_if({column} IS NULL)").first()
+        if nulls:
+            raise ValueError(f"{nulls} rows have no {column}, so they cannot be put in order")
         if last is None:
             return None
         self.advance(job, last)

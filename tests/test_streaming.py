@@ -137,3 +137,20 @@ def test_a_followed_table_shows_only_finished_steps_and_each_once(spark, warehou
         follow()
     follow()
     assert rows(warehouse.read(copy)) == bag((0,), (1,))
+
+
+def test_a_polling_stream_picks_up_what_lands_later(spark, warehouse, tmp_path):
+    inbox, schema = str(tmp_path / "inbox"), INPUT_SCHEMAS["readership"]
+    frame(spark, schema, (NOON, 1, "a", 0)).write.parquet(inbox)
+    stream = runner.read_stream(spark, inbox, schema)
+    query = runner.consume_changes(
+        warehouse, "job", stream, readings.update_hourly_totals, interval="100 milliseconds"
+    )
+    try:
+        query.processAllAvailable()
+        frame(spark, schema, (NOON, 1, "a", 1), (NOON, 4, "b", 0)).write.parquet(inbox, "append")
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(warehouse.read(tables.HOURLY_TOTALS)) == bag(("unknown", NOON, 2, 5, 4))

@@ -59,6 +59,25 @@ def test_overlapping_steps_may_not_change_the_same_table(spark, warehouse):
     assert (ids(warehouse.read(FIRST)), ids(warehouse.read(SECOND))) == ([0], [1])
 
 
+def test_a_step_whose_number_was_just_taken_takes_the_next(spark, warehouse, monkeypatch):
+    step, outdated = warehouse.step(), warehouse.ledger.state()
+    step.advance("late", 1)
+    warehouse.run_once("early", 1, lambda _: None)
+    states = iter([outdated, warehouse.ledger.state()])
+    monkeypatch.setattr(warehouse.ledger, "state", lambda: next(states))
+    step.finish()
+    assert Warehouse(spark, warehouse.root).positions() == {"early": 1, "late": 1}
+
+
+def test_batches_are_claimed_once_and_must_have_a_number(spark, warehouse):
+    step = warehouse.step()
+    assert ids(step.claim("job", spark.range(-1, 2), "id")) == [-1, 0, 1]
+    assert step.claim("job", spark.range(2), "id") is None
+    assert ids(step.claim("job", spark.range(3), "id")) == [2]
+    with pytest.raises(ValueError, match="no id"):
+        step.claim("job", column(spark, "id BIGINT", [9, None]), "id")
+
+
 def test_opening_rows_survive_the_first_partial_write(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), {FIRST: spark.range(2), BY_PARITY: spark.range(4)})
     assert ids(warehouse.read(BY_PARITY, [1])) == [1, 3]
