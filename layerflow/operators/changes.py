@@ -52,9 +52,10 @@ def compact_changes(
 ) -> DataFrame:
     """Collapse many batches into each key's net change. Changes that cancel out vanish."""
     change = _ordered_change(values, batch)
-    ends = _known(changes).groupBy(*keys).agg(F.min(change).alias("_0"), F.max(change).alias("_1"))
-    before = F.when(~F.col("_0.inserts"), F.col("_0.image"))
-    after = F.when(F.col("_1.inserts"), F.col("_1.image"))
+    first, last = F.min(change).alias("_first"), F.max(change).alias("_last")
+    ends = _known(changes).groupBy(*keys).agg(first, last)
+    before = F.when(~F.col("_first.inserts"), F.col("_first.image"))
+    after = F.when(F.col("_last.inserts"), F.col("_last.image"))
     return change_rows(ends, keys, before, after)
 
 

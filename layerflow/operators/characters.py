@@ -18,6 +18,9 @@ from layerflow.session import materialize
 # Dense blocks of the text-by-name matrix have at most this many rows and columns (8 MB).
 _BLOCK = 1024
 
+# Scores are stored after this many steps, to keep plans and recovery from lost executors short.
+_STEPS_PER_PLAN = 4
+
 
 def weekly_reach(mentions: DataFrame, weekly_totals: DataFrame) -> DataFrame:
     """Per name and week, the readers of all texts that mention it, and how many texts those are."""
@@ -106,8 +109,7 @@ def centrality(matrix: DataFrame, iterations: int = 20, damping: float = 0.85) -
     Score flows from names to texts and back, so two iterations are one step over ``name_matrix``
     and the texts are never read again.
     """
-    own = matrix.where(F.col("name_a") == F.col("name_b")).select("name_a", "texts", "weight")
-    names = own.toDF("name", "texts", "weight")
+    names = matrix.where("name_a = name_b").selectExpr("name_a AS name", "texts", "weight")
     # Each linked text adds exactly 1 to the weights on the diagonal.
     nodes = names.agg(F.count("*") + F.rint(F.sum("weight"))).first()[0] or 1
     base = (1 - damping) / nodes
@@ -118,8 +120,11 @@ def centrality(matrix: DataFrame, iterations: int = 20, damping: float = 0.85) -
 
     start = base + damping * F.col("weight") / nodes if iterations % 2 else F.lit(1 / nodes)
     scores = names.select("name", "texts", start.alias("score"))
-    for _ in range(iterations // 2):
+    for done in range(iterations // 2):
+        if done and done % _STEPS_PER_PLAN == 0:
+            scores = materialize(scores)
         shares = scores.select("name", F.col("score") / F.col("texts")).toDF("source", "_share")
+        # A text passes on what its names gave it, and its own base score.
         inflow = F.col("weight") * (damping * F.col("_share") + F.when(is_own, base).otherwise(0))
         scores = (
             Lookup(shares, ["source"], small)

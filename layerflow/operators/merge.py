@@ -126,6 +126,7 @@ def merge_corrections(
     first = f"first_{value}"
     valued = loads.where(F.col(value).isNotNull())
     loaded = timeline(valued, keys, runs, lambda in_run: F.max(F.when(in_run, F.col(value))))
+    # The stored value, if there is one, and then the value of each run that has the key.
     history = F.concat(F.array(value), F.coalesce(TIMELINE, F.array(value)))
     joined = merged.join(loaded, list(keys), "full").withColumn("_seen", F.array_compact(history))
     changes = [

@@ -49,15 +49,18 @@ def load_counts(datasets: Mapping[str, DataFrame], **others: Mapping[str, DataFr
     Each keyword adds a column that counts another frame per dataset, or 0 where it gives none.
     """
     columns = {"loaded_rows": datasets, **others}
-    cells = [(name, column) for column, frames in columns.items() for name in frames]
-    tagged = [columns[c][name].selectExpr(f"{at} AS cell") for at, (name, c) in enumerate(cells)]
+    # Tagging each row with the cell that it counts for makes the whole table one aggregation.
+    tagged = [
+        df.select(F.lit(f"{column} of {name}").alias("cell"))
+        for column, frames in columns.items()
+        for name, df in frames.items()
+    ]
 
-    def count(name: str, column: str) -> Column:
-        at = cells.index((name, column)) if (name, column) in cells else -1
-        return F.expr(f"count_if(cell = {at})").alias(column)
+    def row_of(name: str) -> Column:
+        counts = [F.count_if(F.col("cell") == f"{c} of {name}").alias(c) for c in columns]
+        return F.struct(F.lit(name).alias("dataset"), *counts)
 
-    rows = [F.struct(F.lit(n).alias("dataset"), *[count(n, c) for c in columns]) for n in datasets]
-    counted = reduce(DataFrame.union, tagged).agg(F.array(*rows).alias("rows"))
+    counted = reduce(DataFrame.union, tagged).agg(F.array(*map(row_of, datasets)).alias("rows"))
     return counted.select(F.inline("rows"))
 
 

@@ -32,9 +32,9 @@ def estimate_deltas(loads: DataFrame, columns: Sequence[str], runs: Sequence[int
     next_run = F.get(order, F.array_position(order, F.col(RUN)).cast("int"))
     # Each sketch counts for its own run (age 0) and, as the baseline, for the next (age 1).
     counts_for = F.posexplode(F.array(RUN, next_run)).alias("_age", RUN)
-    roles = sketches.select("_rows", "_sketch", counts_for)
+    roles = sketches.select("_rows", "_sketch", counts_for).where(F.col(RUN).isNotNull())
     own = F.col("_age") == 0
-    estimates = roles.where(F.col(RUN).isNotNull()).groupBy(RUN).agg(
+    estimates = roles.groupBy(RUN).agg(
         F.sum(F.when(own, F.col("_rows"))).alias("row_count"),
         _distinct_where(own).alias("distinct"),
         (_distinct_where(F.lit(True)) - _distinct_where(~own)).alias("new"),

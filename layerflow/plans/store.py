@@ -55,7 +55,7 @@ def require_unused(step: Step, batch_id: int) -> None:
         raise ValueError(f"the keyed table is at batch {step.position(MERGE_JOB)}; use a higher id")
 
 
-def _upsert(step: Step, accepted: DataFrame, buckets: list[int] | None) -> None:
+def _upsert(step: Step, accepted: DataFrame, buckets: set[int] | None) -> None:
     with cached(upsert_trail(step.read(TEXT_STORE, buckets), accepted, ["id"], [LABEL])) as trail:
         in_parallel(
             step.spark,

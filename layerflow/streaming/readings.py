@@ -35,5 +35,7 @@ def _unseen(step: Step, table: Table, reads: DataFrame) -> DataFrame:
         return readings.distinct()
     days = [day for (day,) in readings.select(F.to_date("datetime")).distinct().collect()]
     same_day = F.col("day").isin([day for day in days if day])
-    stored = step.read(table).where(same_day | F.isnull("day") if None in days else same_day)
+    if None in days:
+        same_day |= F.isnull("day")
+    stored = step.read(table).where(same_day)
     return snapshot_minus(readings, possible_repeats(stored, readings, READING))

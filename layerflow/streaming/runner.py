@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from layerflow.filesystem import Folder
 from layerflow.operators.skew import fits_broadcast
 from layerflow.schemas import FILES_SCHEMA
 from layerflow.session import scratch_scope
@@ -63,13 +64,16 @@ def consume_changes(
     Spark delivers a micro-batch again if it was stopped before noting it. The step has recorded
     the batch's number together with its tables, so the second delivery is skipped.
     """
+    checkpoint = _checkpoint(warehouse, job)
+    if job in warehouse.positions() and not Folder(warehouse.spark, checkpoint).contains("offsets"):
+        # Its micro-batches would be numbered from 0 again, and skipped as if they were done.
+        raise RuntimeError(f"{job} has lost its checkpoint; restore it, or use a new job name")
 
     def apply_once(batch: DataFrame, number: int) -> None:
         with scratch_scope():
             warehouse.run_once(job, number, lambda step: apply(step, batch))
 
-    writer = stream.writeStream.foreachBatch(apply_once)
-    return start(writer, _checkpoint(warehouse, job), interval)
+    return start(stream.writeStream.foreachBatch(apply_once), checkpoint, interval)
 
 
 def follow_table(

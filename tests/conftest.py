@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from layerflow.operators.classify import INLINE_TOKENS_SETTING
@@ -19,6 +20,12 @@ from tests.awkward_data import write_awkward_data
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Every example is a Spark job, so examples are few and slow, and the same in every run.
+settings.register_profile(
+    "spark", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("spark")
+
 # With these settings, tiny inputs take the code paths that are meant for huge and skewed ones.
 # The time zone has a daylight-saving gap in the data's range, and must not matter.
 AS_IF_HUGE = {

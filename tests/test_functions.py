@@ -31,7 +31,7 @@ def test_whitespace_is_what_python_strips():
     assert WHITESPACE == "".join(filter(str.isspace, map(chr, range(sys.maxunicode + 1))))
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15)
 @given(texts=st.lists(PADDED | st.text(), min_size=20, max_size=60))
 def test_strip_equals_python(spark, texts):
     assert evaluate(spark, strip_whitespace("x"), texts) == [text.strip() for text in texts]

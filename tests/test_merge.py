@@ -49,7 +49,7 @@ def test_upsert_refuses_a_repeated_source_key(spark, key):
         merge.merge_upsert(target, source, ["id"], ["label"]).count()
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5)
 @given(before=STATES, after=STATES)
 def test_replaying_a_feed_gives_the_later_state(spark, before, after):
     old, new = keyed(spark, before), keyed(spark, after)
@@ -57,7 +57,7 @@ def test_replaying_a_feed_gives_the_later_state(spark, before, after):
     assert rows(changes.replay_changes(old, feed, ["id"])) == rows(new)
 
 
-@settings(max_examples=4, deadline=None, database=None)
+@settings(max_examples=4)
 @given(stored=STATES, batches=st.lists(STATES, min_size=2, max_size=3))
 def test_all_ways_to_merge_equal_one_batch_at_a_time(spark, stored, batches):
     expected = dict(stored)

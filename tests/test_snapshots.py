@@ -61,7 +61,7 @@ def test_a_new_load_time_alone_makes_no_delta(spark):
     assert rows(delta) == bag(("new", 2, "b"))
 
 
-@settings(max_examples=6, deadline=None, database=None)
+@settings(max_examples=6)
 @given(data=LOADS)
 def test_histories_agree_with_python_sets(spark, data):
     loads = frame(spark, LOAD_SCHEMA, *data)

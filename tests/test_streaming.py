@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from layerflow.plans import tables
 from layerflow.queries import streams
-from layerflow.queries.inputs import newest_model
+from layerflow.queries.inputs import newest_model, read_input, stream_input
 from layerflow.schemas import INPUT_SCHEMAS, LABEL
 from layerflow.sources.warehouse import Step, Table, Warehouse
 from layerflow.streaming import predictions, readings, runner, texts
@@ -110,6 +110,31 @@ def test_a_late_contradiction_undoes_a_merged_row(either, tmp_path):
         assert rows(warehouse.read(tables.TEXT_STORE), "id", LABEL) == expected
 
 
+@pytest.mark.parametrize(
+    ("name", "apply", "table"),
+    [
+        ("landing_files", texts.ingest_files, tables.DISTINCT_TEXTS),
+        ("text_changes", texts.apply_dimension_changes, tables.DIM_TEXT),
+        ("readership", readings.append_facts, tables.FACT_READS),
+    ],
+    ids=["files", "changes", "readings"],
+)
+def test_an_empty_micro_batch_changes_nothing(spark, opened, awkward_dir, name, apply, table):
+    batch, states = read_input(spark, awkward_dir, name), []
+    for delivered in (batch, batch.limit(0)):
+        with opened.step() as step:
+            apply(step, delivered)
+        states.append(rows(opened.read(table)))
+    assert states[0] == states[1] != bag()
+
+
+def test_a_stream_that_lost_its_checkpoint_refuses_to_start(spark, warehouse, awkward_dir):
+    warehouse.run_once("job", 0, lambda _: None)
+    stream = stream_input(spark, awkward_dir, "readership")
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        runner.consume_changes(warehouse, "job", stream, readings.append_facts)
+
+
 def test_a_file_that_lands_years_late_is_picked_up(huge, tmp_path):
     warehouse, inbox = Warehouse(huge, str(tmp_path / "warehouse")), tmp_path / "inbox"
     for key, landed in [("b", 1_700_000_000), ("a", 1_000_000_000)]:
