@@ -15,6 +15,7 @@ from layerflow.operators.mentions import NameList, entity_mentions
 from layerflow.operators.ordering import assign_surrogate_keys, keep_first
 from layerflow.operators.skew import Lookup
 from layerflow.operators.snapshots import RUN, presence, run_ids, transitions
+from layerflow.plans.prepare import widen
 from layerflow.plans.tables import (
     ENTITY_FLAGS,
     ENTITY_REGISTRY,
@@ -86,11 +87,12 @@ def evolve_flags(step: Step, texts: DataFrame, names: DataFrame) -> DataFrame:
     """Give the wide table exactly one flag per listed name and one row per text; return it.
 
     Stored rows are searched only for the added names, and their other flags are carried over. Only
-    new texts are searched for all names. This relies on a stored id never changing its text.
+    new texts are searched for all names. This relies on a stored id never changing its text. A
+    list that is too long for columns leaves only ``mentioned``, which is then worked out anew.
     """
     listed = NameList(names)
     texts = texts.select("id", "text")
-    if step.exists(ENTITY_FLAGS):
+    if step.exists(ENTITY_FLAGS) and listed.fits_columns:
         stored = step.read(ENTITY_FLAGS).select("id", "text", F.col("mentioned").alias("_known"))
         added = NameList(names.join(step.read(FLAGGED_NAMES), "name", "left_anti"))
         kept = F.filter("_known", dictionary(dict.fromkeys(listed.names, True), "boolean"))
@@ -103,7 +105,7 @@ def evolve_flags(step: Step, texts: DataFrame, names: DataFrame) -> DataFrame:
         rows = listed.with_mentioned(texts, tokens("text"))
     flags, _ = in_parallel(
         step.spark,
-        lambda: step.replace(ENTITY_FLAGS, listed.with_flags(rows)),
+        lambda: step.replace(ENTITY_FLAGS, widen(rows, listed)),
         lambda: step.replace(FLAGGED_NAMES, names),
     )
     return flags

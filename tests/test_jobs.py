@@ -328,6 +328,14 @@ def test_flags_follow_new_names_and_new_texts(spark, warehouse):
     assert rows(flags) == bag(("a", True, True), ("b", False, True), ("c", True, False))
 
 
+def test_flags_give_way_to_a_list_that_is_too_long_for_columns(spark, huge, tmp_path):
+    for session, listed in [(spark, ["JON"]), (huge, ["SAM", "ARYA"])]:
+        texts = frame(session, "id STRING, text STRING", ("a", "Jon and Arya and Sam"))
+        with Warehouse(session, str(tmp_path)).step() as step:
+            stored = names.evolve_flags(step, texts, column(session, "name STRING", listed))
+    assert rows(stored.drop("text")) == bag(("a", ["ARYA", "SAM"]))
+
+
 def test_corrections_merge_run_by_run(warehouse, given, awkward_dir):
     export = given("readership").withColumn("run_id", F.lit(50))
     loads = given("read_loads").unionByName(export, allowMissingColumns=True)
