@@ -49,12 +49,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
+    def publish(self, name: str, content: bytes) -> bool:
         """Write a small file that readers see whole or not at all. False if the name is taken."""
         draft = self._child(f".{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         published = not self.contains(name) and self._fs.rename(draft, self._child(name))

@@ -78,4 +78,4 @@ class Ledger:
         if clashes:
             raise RuntimeError(f"another step has changed {clashes}; run this one again")
         after = State(now.step + 1, now.buckets, now.tables | tables, now.positions | positions)
-        return self.folder.publish_text(f"{after.step:012d}.json", json.dumps(after._asdict()))
+        return self.folder.publish(f"{after.step:012d}.json", json.dumps(after._asdict()).encode())
