@@ -28,9 +28,18 @@ _SEAL = f"seal_{uuid4().hex}"
 def parse_object(content: ColumnOrName, members: StructType) -> Column:
     """The given top-level members as a struct; null unless ``content`` is exactly one JSON object.
 
-    A member that is missing, null or of another type comes back as null. The content is parsed
-    inside an array that ends with a seal, which the parser finds in second place only if nothing
-    but white space trails the object.
+    A member that is missing, null or of another type comes back as null.
+    """
+    # A variant cannot hold an object that repeats a name. That makes only its own member null.
+    singly = [_parse(content, StructType([m]))[m.name].alias(m.name) for m in members]
+    is_object = _parse(content, StructType()).isNotNull()
+    return F.coalesce(_parse(content, members), F.when(is_object, F.struct(*singly)))
+
+
+def _parse(content: ColumnOrName, members: StructType) -> Column:
+    """Parse the content inside an array that ends with a seal.
+
+    The parser finds the seal in second place only if nothing but white space trails the object.
     """
     item = StructType([StructField(name, VariantType()) for name in [*members.names, _SEAL]])
     envelope = StructType().add(_SEAL, ArrayType(item)).add("malformed", StringType())
