@@ -40,11 +40,15 @@ def with_current_label(
     rows: DataFrame, dim: DataFrame, sample_from: DataFrame | None = None
 ) -> DataFrame:
     """Add the label of the current version of each row's ``text_id``, or ``unknown``."""
-    labels = current_versions(dim, ["id"], [LABEL]).select(F.col("id").alias("text_id"), LABEL)
-    labelled = Lookup(labels, ["text_id"]).join(rows, sample_from=sample_from)
+    labelled = Lookup(_current_labels(dim), ["text_id"]).join(rows, sample_from=sample_from)
     return labelled.fillna(UNKNOWN_LABEL, [LABEL])
 
 
+def label_totals(totals: DataFrame, dim: DataFrame) -> DataFrame:
+    """``with_current_label`` for totals per text and period, among which no text can be hot."""
+    return totals.join(_current_labels(dim), "text_id", "left").fillna(UNKNOWN_LABEL, [LABEL])
+
+
 def with_version_as_of(
     readings: DataFrame,
     dim: DataFrame,
@@ -101,3 +105,7 @@ def explain_orphans(read_texts: DataFrame, dim: DataFrame, text_loads: DataFrame
         .join(loaded.withColumn("_loaded", F.lit(True)), "id", "left")
         .select(*read_texts.columns, reason.alias("reason"), "twin_id")
     )
+
+
+def _current_labels(dim: DataFrame) -> DataFrame:
+    return current_versions(dim, ["id"], [LABEL]).select(F.col("id").alias("text_id"), LABEL)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerflow.functions.clock import hour_start, iso_weekday, week_start
-from layerflow.operators.facts import with_current_label
+from layerflow.operators.facts import label_totals, with_current_label
 from layerflow.operators.ordering import group_sum, over_groups, running_sum, top_per_group
 from layerflow.operators.readings import totals_per_text, valid_readings
 from layerflow.operators.sketches import estimate_quantiles
@@ -24,7 +24,7 @@ def labelled_readings(reads: DataFrame, dim: DataFrame) -> DataFrame:
 def label_rollup(reads: DataFrame, dim: DataFrame) -> DataFrame:
     """Readings, readers and distinct texts per label and day, month, label, and over all."""
     daily = totals_per_text(reads, F.to_date("datetime").alias("day"))
-    labelled = with_current_label(daily, dim, sample_from=reads)
+    labelled = label_totals(daily, dim)
     level = (
         F.when(F.grouping(LABEL) == 1, "all")
         .when(F.grouping("month") == 1, "universe")
@@ -52,7 +52,7 @@ def weekly_totals(reads: DataFrame) -> DataFrame:
 def most_read_weekly(reads: DataFrame, dim: DataFrame, count: int = 10) -> DataFrame:
     """The most read texts of each label and week, with their ``share`` of all its readers."""
     group = [LABEL, "week_start"]
-    weekly = with_current_label(weekly_totals(reads), dim, sample_from=reads)
+    weekly = label_totals(weekly_totals(reads), dim)
     top = top_per_group(weekly, group, [F.desc("total_readers"), "text_id"], count)
     everyone = weekly.groupBy(*group).agg(F.sum("total_readers").alias("_all"))
     share = F.try_divide("total_readers", "_all").alias("share")

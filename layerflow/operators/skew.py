@@ -81,7 +81,7 @@ class HotKeys:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the measured size of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = _byte_count(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    limit = _broadcast_limit(df)
     if limit <= 0:
         return False
     row_bytes = sum(_field_bytes(field) for field in df.schema)
@@ -91,8 +91,9 @@ def fits_broadcast(df: DataFrame) -> bool:
 class Lookup:
     """A table with one or a few rows per key, to be joined to rows of any size and skew.
 
-    The table is measured once and broadcast if it is small. Otherwise the join shuffles: rows with
-    a hot key are salted, and only those keys' table rows are replicated.
+    If the sizes of its files show Spark that the table is small, the join is left to Spark. If not,
+    the table is measured once, and broadcast if it is small after all. Otherwise the join shuffles:
+    rows with a hot key are salted, and only those keys' table rows are replicated.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], small: bool | None = None) -> None:
@@ -101,6 +102,11 @@ class Lookup:
         self._keys = list(keys)
         self._known_small = small
 
+    @cached_property
+    def _spark_will_broadcast(self) -> bool:
+        estimate = self._table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(str(estimate)) <= _broadcast_limit(self._table)
+
     @cached_property
     def _is_small(self) -> bool:
         return fits_broadcast(self._table) if self._known_small is None else self._known_small
@@ -112,6 +118,8 @@ class Lookup:
 
         Hot keys are looked for in ``sample_from``, if that is cheaper to scan than ``rows``.
         """
+        if self._spark_will_broadcast:
+            return rows.join(self._table, self._keys, how)
         if self._is_small:
             return rows.join(F.broadcast(self._table), self._keys, how)
         hot = HotKeys(rows if sample_from is None else sample_from, self._keys)
@@ -136,6 +144,7 @@ def _field_bytes(field: StructField) -> Column:
     return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + _BYTES_PER_FIELD
 
 
-def _byte_count(size: str) -> int:
+def _broadcast_limit(df: DataFrame) -> int:
+    size = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
