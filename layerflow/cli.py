@@ -13,27 +13,35 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from layerflow.filesystem import Folder
-from layerflow.operators.classify import TokenModel
 from layerflow.operators.training import train_classifier
 from layerflow.plans import exchange, facts, names, nightly, readings, rollout
 from layerflow.plans.backfill import backfill
 from layerflow.plans.bootstrap import bootstrap
 from layerflow.plans.delta import DELTA_JOB, delta_and_rotate
-from layerflow.plans.dimension import load_dimension, repair_dimension
+from layerflow.plans.dimension import apply_own_changes, load_dimension, repair_dimension
 from layerflow.plans.extract import Sources, extract
+from layerflow.plans.reconcile import account_for_delivery
 from layerflow.plans.store import merge_batches
-from layerflow.plans.tables import BY_NAME, CLEAN_ENTITIES, TEXT_CHANGES, TEXT_STORE
+from layerflow.plans.tables import (
+    BY_NAME,
+    CLEAN_ENTITIES,
+    DATASETS,
+    TEXT_CHANGES,
+    TEXT_STORE,
+    Dataset,
+    Datasets,
+)
 from layerflow.queries.catalogue import all_queries
 from layerflow.schemas import INPUT_SCHEMAS
 from layerflow.session import build_session
 from layerflow.sources.files import scan_parquet
 from layerflow.sources.jdbc import JdbcWarehouse
+from layerflow.sources.models import load_classifier
 from layerflow.sources.warehouse import Table, Warehouse
 from layerflow.streaming import runner
 from layerflow.streaming.predictions import answer_requests
 from layerflow.streaming.readings import append_facts, update_hourly_totals
-from layerflow.streaming.texts import apply_dimension_changes, ingest_files, upsert_texts
+from layerflow.streaming.texts import apply_dimension_changes, ingest_delivery, upsert_texts
 
 # Per streaming job, the input table that its source is shaped like, and its micro-batch function.
 _STREAMS = {
@@ -53,6 +61,12 @@ def _outside_warehouse(settings_file: str) -> JdbcWarehouse:
     return JdbcWarehouse(options.pop("url"), options)
 
 
+def _datasets(declarations_file: str) -> Datasets:
+    declarations = json.loads(Path(declarations_file).read_text()).items()
+    declared = {name: Dataset(name, d["schema"], tuple(d["business"])) for name, d in declarations}
+    return DATASETS._replace(**declared)
+
+
 _OPTIONS = {
     "reads": {"help": "the Parquet export of reader counts"},
     "texts": {"help": "the delivery of JSON texts: a folder, or a packed .parquet table"},
@@ -60,7 +74,9 @@ _OPTIONS = {
     "source": {"help": "the path of the input"},
     "run_id": {"type": int, "help": "higher than that of every earlier run or batch"},
     "run_time": {"type": datetime.fromisoformat, "help": "in UTC, such as 2024-04-01T02:00"},
-    "model": {"help": "a folder that train wrote, or a Parquet table of model versions"},
+    "model": {"help": "what train wrote, a saved MLlib pipeline, or a table of model versions"},
+    "datasets": {"type": _datasets, "help": "a JSON file with schema and business per dataset"},
+    "feed": {"help": "the name under which the batches of an outside feed are noted"},
     "rescore": {"action": "store_true", "help": "label the whole delivery, not only what is new"},
     "statement": {"help": "a query; in this warehouse, tables are named <layer>_<name>"},
     "table": {"type": _table, "help": "<layer>.<name>"},
@@ -87,12 +103,21 @@ def load_command(
     run_id: int,
     run_time: datetime,
     rescore: bool = False,
+    datasets: Datasets = DATASETS,
 ) -> None:
     """Do one whole run, from raw files to the gold tables, or resume it."""
-    sources, classifier = Sources(reads, texts, entities), _load_model(warehouse.spark, model)
+    sources = Sources(reads, texts, entities, datasets)
+    classifier = load_classifier(warehouse.spark, model)
     nightly.incremental_load(warehouse, sources, run_id, run_time, classifier, rescore)
 
 
+def reconcile_command(warehouse: Warehouse, texts: str, model: str) -> None:
+    """Store what the next run would make of each file of a delivery, and count the outcomes."""
+    with warehouse.step() as step:
+        account = account_for_delivery(step, texts, load_classifier(warehouse.spark, model))
+    account.groupBy("outcome").count().show()
+
+
 def bootstrap_command(
     warehouse: Warehouse, source: str | None = None, run_time: datetime | None = None
 ) -> None:
@@ -106,16 +131,21 @@ def import_command(warehouse: Warehouse, source: str, table: Table) -> None:
 
 
 def extract_command(
-    warehouse: Warehouse, reads: str, texts: str, entities: str, run_time: datetime
+    warehouse: Warehouse,
+    reads: str,
+    texts: str,
+    entities: str,
+    run_time: datetime,
+    datasets: Datasets = DATASETS,
 ) -> None:
     """Load the three sources into bronze, and show what was loaded."""
     with warehouse.step(run_time) as step:
-        extract(step, Sources(reads, texts, entities)).show()
+        extract(step, Sources(reads, texts, entities, datasets)).show()
 
 
-def delta_command(warehouse: Warehouse, run_id: int) -> None:
+def delta_command(warehouse: Warehouse, run_id: int, datasets: Datasets = DATASETS) -> None:
     """Store what is new in the extracted load, and make it the baseline."""
-    warehouse.run_once(DELTA_JOB, run_id, lambda step: delta_and_rotate(step, run_id))
+    warehouse.run_once(DELTA_JOB, run_id, lambda step: delta_and_rotate(step, run_id, datasets))
 
 
 def clean_command(warehouse: Warehouse, run_id: int, rescore: bool = False) -> None:
@@ -127,7 +157,7 @@ def clean_command(warehouse: Warehouse, run_id: int, rescore: bool = False) -> N
 def enrich_command(warehouse: Warehouse, model: str) -> None:
     """Label the clean texts, and flag the names that they mention."""
     with warehouse.step() as step:
-        nightly.enrich_load(step, _load_model(warehouse.spark, model))
+        nightly.enrich_load(step, load_classifier(warehouse.spark, model))
 
 
 def upsert_command(warehouse: Warehouse, run_id: int, run_time: datetime) -> None:
@@ -141,10 +171,13 @@ def merge_command(warehouse: Warehouse, source: str, run_time: datetime | None =
         merge_batches(step, _read(warehouse.spark, source, "scored_texts"))
 
 
-def dimension_command(warehouse: Warehouse, source: str | None = None) -> None:
+def dimension_command(
+    warehouse: Warehouse, source: str | None = None, feed: str = "outside"
+) -> None:
     """Apply a change feed, by default the warehouse's, to the dimension; re-key waiting facts."""
+    changes = _read(warehouse.spark, source, "text_changes") if source else None
     with warehouse.step() as step:
-        load_dimension(step, _read(warehouse.spark, source, "text_changes") if source else None)
+        load_dimension(step, changes, feed)
         facts.rekey_unknown_facts(step)
 
 
@@ -164,7 +197,7 @@ def repair_command(warehouse: Warehouse) -> None:
 def backfill_command(warehouse: Warehouse, source: str, model: str) -> None:
     """Rebuild the keyed table and the dimension from kept text loads, or resume doing so."""
     spark = warehouse.spark
-    backfill(warehouse, _read(spark, source, "text_loads"), _load_model(spark, model))
+    backfill(warehouse, _read(spark, source, "text_loads"), load_classifier(spark, model))
 
 
 def readings_command(warehouse: Warehouse, source: str) -> None:
@@ -203,7 +236,7 @@ def train_command(spark: SparkSession, source: str, model: str) -> None:
 
 def rescore_command(warehouse: Warehouse, model: str, run_id: int, run_time: datetime) -> None:
     """Label all stored texts with another model, and version those whose label changes."""
-    classifier = _load_model(warehouse.spark, model)
+    classifier = load_classifier(warehouse.spark, model)
     rollout.rescore(warehouse, classifier, warehouse.read(CLEAN_ENTITIES), run_id, run_time)
 
 
@@ -218,8 +251,7 @@ def stream_command(
 
 def ingest_command(warehouse: Warehouse, texts: str, interval: str | None = None) -> None:
     """Keep one row per distinct text as JSON files land."""
-    files = runner.stream_files(warehouse.spark, texts)
-    runner.consume_changes(warehouse, "ingest", files, ingest_files, interval).awaitTermination()
+    ingest_delivery(warehouse, "ingest", texts, interval).awaitTermination()
 
 
 def predict_command(
@@ -227,13 +259,13 @@ def predict_command(
 ) -> None:
     """Answer the prediction requests that arrive in a folder."""
     requests = runner.read_stream(warehouse.spark, source, INPUT_SCHEMAS["predict_requests"])
-    answer = partial(answer_requests, model=_load_model(warehouse.spark, model))
+    answer = partial(answer_requests, model=load_classifier(warehouse.spark, model))
     runner.consume_changes(warehouse, "predict", requests, answer, interval).awaitTermination()
 
 
 def follow_command(warehouse: Warehouse, interval: str | None = None) -> None:
     """Let the dimension follow the warehouse's own change feed."""
-    query = runner.follow_table(warehouse, "follow", TEXT_CHANGES, load_dimension, interval)
+    query = runner.follow_table(warehouse, "follow", TEXT_CHANGES, apply_own_changes, interval)
     query.awaitTermination()
 
 
@@ -265,23 +297,15 @@ def push_command(
     warehouse: Warehouse, jdbc: JdbcWarehouse, table: Table, target: str, append: bool = False
 ) -> None:
     """Write a table to an outside warehouse."""
-    (jdbc.append if append else jdbc.overwrite)(warehouse.read(table), target)
-
-
-def compact_command(warehouse: Warehouse, tables: list[Table]) -> None:
-    """Rewrite tables that many small appends have built."""
-    for table in tables:
-        exchange.compact(warehouse, table)
+    (jdbc.append if append else jdbc.overwrite)(exchange.read_stored(warehouse, table), target)
 
 
 def status_command(warehouse: Warehouse) -> None:
-    """List the tables, how far each job has got, and the folders that no table uses."""
+    """List the tables, and how far each job has got."""
     for table in warehouse.tables():
         print(f"table {table}")
     for job, position in sorted(warehouse.positions().items()):
         print(f"position {job}: {position}")
-    for folder in warehouse.unused_folders():
-        print(f"unused {folder}")
 
 
 def query_command(spark: SparkSession, name: str, data: str, out: str | None = None) -> None:
@@ -295,6 +319,7 @@ def query_command(spark: SparkSession, name: str, data: str, out: str | None = N
 
 COMMANDS = (
     load_command,
+    reconcile_command,
     bootstrap_command,
     import_command,
     extract_command,
@@ -321,7 +346,6 @@ COMMANDS = (
     publish_command,
     pull_command,
     push_command,
-    compact_command,
     status_command,
     query_command,
 )
@@ -334,7 +358,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("layerflow").setLevel(logging.INFO)
     target = SparkSession.getActiveSession() or build_session()
     if "root" in options:
-        target = Warehouse(target, options.pop("root"), buckets=options.pop("buckets"))
+        target = Warehouse(target, options.pop("root"))
     options.pop("command")(target, **options)
 
 
@@ -348,7 +372,6 @@ def _parser() -> argparse.ArgumentParser:
         target, *parameters = inspect.signature(command).parameters.values()
         if target.name == "warehouse":
             options.add_argument("--root", required=True, help="the warehouse's folder")
-            options.add_argument("--buckets", type=int, help="of keyed tables in a new warehouse")
         for parameter in parameters:
             required = parameter.default is parameter.empty
             options.add_argument(
@@ -362,12 +385,3 @@ def _parser() -> argparse.ArgumentParser:
 
 def _read(spark: SparkSession, path: str, shaped_like: str) -> DataFrame:
     return scan_parquet(spark, path, INPUT_SCHEMAS[shaped_like])
-
-
-def _load_model(spark: SparkSession, path: str) -> TokenModel:
-    if Folder(spark, path).contains("labels"):
-        return TokenModel.load(spark, path)
-    model = TokenModel.of_version(_read(spark, path, "model_weights"))
-    if model.weights.isEmpty():
-        raise LookupError(f"{path} holds no model")
-    return model

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._folder = self._to_path(self.path)
         self._fs = self._folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -21,7 +23,7 @@ class Folder:
         return self._fs.makeQualified(self._folder).toString()
 
     def contains(self, name: str) -> bool:
-        """Whether the folder has an entry of this name."""
+        """Whether there is an entry at this path below the folder."""
         return self._fs.exists(self._child(name))
 
     def size(self) -> int:
@@ -33,41 +35,33 @@ class Folder:
         self._fs.mkdirs(self._folder)
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a glob pattern."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, if there is one."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._fs.open(self._child(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish(self, name: str, content: bytes) -> bool:
-        """Write a small file that readers see whole or not at all. False if the name is taken."""
-        draft = self._child(f".{uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        """The sorted paths below the folder that match a glob pattern."""
+        literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.path)
+        found = self._fs.globStatus(self._to_path(f"{literal}/{pattern}"))
+        if not found:
+            return []
+        # One call fetches all paths, however many there are.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        depth = pattern.count("/") + 1
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\n"))
+
+    def publish(self, name: str, content: bytes = b"") -> None:
+        """Write a small new file below the folder."""
+        stream = self._fs.create(self._child(name), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        published = not self.contains(name) and self._fs.rename(draft, self._child(name))
-        if not self.contains(name):
-            raise OSError(f"could not write {self.path}/{name}")
-        return published
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name."""
+        if not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
     def _child(self, name: str):
         return self._to_path(self._folder, name)
 
-    def _matches(self, pattern: str):
-        return self._fs.globStatus(self._child(pattern)) or []
-
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder. It is removed on request or when the application ends."""

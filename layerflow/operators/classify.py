@@ -7,7 +7,7 @@ from functools import cached_property
 from typing import Any, Protocol
 
 import pandas as pd
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -113,15 +113,20 @@ class TokenModel:
 
 
 class PipelineClassifier:
-    """A fitted MLlib pipeline that reads the text column and writes ``prediction``."""
+    """A fitted MLlib pipeline that reads raw ``text`` and writes a class index as ``prediction``."""
 
     def __init__(self, pipeline: Transformer, labels: Sequence[str] = LABELS) -> None:
         self.pipeline = pipeline
         self.labels = tuple(labels)
 
+    @classmethod
+    def load(cls, path: str, labels: Sequence[str] = LABELS) -> PipelineClassifier:
+        """A saved ``PipelineModel``, whatever its stages are."""
+        return cls(PipelineModel.load(path), labels)
+
     def predict(self, df: DataFrame, text: str, words: Column) -> DataFrame:
         """Add ``class_index``, and none of the pipeline's intermediate columns."""
-        inputs = df.select(F.struct("*").alias("_row"), F.coalesce(text, F.lit("")).alias(text))
+        inputs = df.select(F.struct("*").alias("_row"), F.coalesce(text, F.lit("")).alias("text"))
         predicted = self.pipeline.transform(inputs)
         return predicted.select("_row.*", F.col("prediction").cast("int").alias("class_index"))
 

@@ -12,6 +12,7 @@ import hashlib
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ class NameList:
     """A list of names, prepared for searching the token arrays (``words``) of texts.
 
     Up to ``spark.layerflow.inlineNames`` names travel with the plan, so that texts are matched
-    where they lie and each name can have a column. A longer list stays a table and is joined.
+    where they lie. A longer list stays a table and is joined, with the same result.
     """
 
     def __init__(self, names: DataFrame) -> None:
@@ -42,16 +43,14 @@ class NameList:
         rows = self._table.take(limit + 1)
         self._inline = dict(sorted(rows)) if len(rows) <= limit else None
 
-    @property
-    def fits_columns(self) -> bool:
-        """Whether the list is short enough for one column per name."""
-        return self._inline is not None
-
-    @property
+    @cached_property
     def names(self) -> list[str]:
-        """The names that get a column, in order. Names without tokens can never be mentioned."""
+        """The names that get a column, in order. Names without tokens can never be mentioned.
+
+        They are part of a wide table's schema, so they are collected however many there are.
+        """
         if self._inline is None:
-            raise ValueError(f"too many names for one column each; see {INLINE_NAMES_SETTING}")
+            return sorted(row.name for row in self._table.select("name").collect())
         return list(self._inline)
 
     def matches(self, texts: DataFrame, keys: Sequence[str], words: Column) -> DataFrame:

@@ -10,6 +10,7 @@ from layerflow.operators.classify import Classifier, classify_texts
 from layerflow.operators.clean import clean_texts
 from layerflow.operators.snapshots import RUN, run_deltas
 from layerflow.plans.dimension import load_dimension
+from layerflow.plans.progress import open_batches
 from layerflow.plans.store import merge_batches, require_unused
 from layerflow.schemas import AUDIT
 from layerflow.session import materialize
@@ -25,9 +26,9 @@ def backfill(warehouse: Warehouse, text_loads: DataFrame, model: Classifier) ->
     stores the keyed table, the feed and the dimension, stamped with that run's own load time.
     """
     load_times = dict(text_loads.groupBy(RUN).agg(F.max("etl_created_at")).collect())
-    progress = warehouse.step()
-    finished = sorted(run for run in load_times if progress.has_done(BACKFILL_JOB, run))
-    pending = sorted(load_times.keys() - finished)
+    with warehouse.step() as step:
+        finished = sorted(load_times.keys() & step.done(BACKFILL_JOB))
+        pending = open_batches(step, BACKFILL_JOB, load_times).due
     if not pending:
         return
     complete = text_loads.where(~any_null(["id", "text"]))

@@ -32,7 +32,7 @@ def bootstrap(
     warehouse.create_layers()
     with warehouse.step() as step:
         for dataset in DATASETS:
-            for table in (dataset.current, dataset.previous, dataset.delta):
+            for table in (dataset.loads, dataset.delta):
                 step.create(table)
         for table in (TEXT_STORE, TEXT_CHANGES, DIM_TEXT, FACT_READS):
             step.create(table)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,64 +12,73 @@ from layerflow.functions.basic import constant
 from layerflow.operators.columns import other_columns
 from layerflow.operators.quality import load_counts
 from layerflow.operators.snapshots import RUN, run_ids, snapshot, snapshot_delta
+from layerflow.plans.loads import (
+    baseline_run,
+    current_load,
+    has_current_load,
+    land,
+    previous_load,
+    snapshot_rotate,
+)
+from layerflow.plans.progress import open_batches
 from layerflow.plans.tables import DATASETS, DELTA_LOG, Dataset
 from layerflow.session import in_parallel
-from layerflow.sources.warehouse import Step, Warehouse
+from layerflow.sources.warehouse import Step, Warehouse, Written
 
 DELTA_JOB = "delta"
 
 
-def store_delta(step: Step, dataset: Dataset, run_id: int) -> DataFrame:
-    """Write the run's delta of one dataset, its current load less its baseline, and return it."""
-    step.create(dataset.previous)
-    step.create(dataset.delta)
-    current = step.read(dataset.current)
-    if step.is_empty(dataset.current):
-        return step.read(dataset.delta, [run_id])
-    bookkeeping = other_columns(current, dataset.business)
-    delta = snapshot_delta(current, step.read(dataset.previous), bookkeeping)
+def store_delta(step: Step, dataset: Dataset, run_id: int, load: DataFrame) -> Written:
+    """Write the run's delta of one dataset: the rows of ``load`` that its baseline lacks."""
+    bookkeeping = other_columns(load, dataset.business)
+    delta = snapshot_delta(load, previous_load(step, dataset), bookkeeping)
     return step.replace(dataset.delta, delta.withColumn(RUN, F.lit(run_id)), [run_id])
 
 
-def store_deltas(step: Step, run_id: int) -> None:
-    """Write the run's delta of every dataset, and log how large the loads and deltas are."""
-    deltas = in_parallel(step.spark, *[partial(store_delta, step, d, run_id) for d in DATASETS])
-    counts = load_counts(
-        {dataset.name: step.read(dataset.current) for dataset in DATASETS},
-        delta_rows={dataset.name: delta for dataset, delta in zip(DATASETS, deltas)},
-    )
-    baselines = {dataset.name: step.position(str(dataset.previous)) for dataset in DATASETS}
-    baseline = constant(baselines, "map<string,bigint>")[F.col("dataset")]
-    step.append(DELTA_LOG, counts.withColumns({RUN: F.lit(run_id), "baseline_run_id": baseline}))
+def store_deltas(step: Step, run_id: int, datasets: Sequence[Dataset] = DATASETS) -> None:
+    """Write the delta of every dataset's current load, and log how large both are."""
 
+    def delta_rows(dataset: Dataset) -> int:
+        step.create(dataset.loads)
+        step.create(dataset.delta)
+        if not has_current_load(step, dataset):
+            return 0
+        return store_delta(step, dataset, run_id, loads[dataset.name]).count
 
-def snapshot_rotate(step: Step, dataset: Dataset, run_id: int) -> None:
-    """Make the current load the baseline and clear it. An empty load leaves the baseline alone."""
-    if not step.is_empty(dataset.current):
-        step.move(dataset.current, dataset.previous)
-        step.advance(str(dataset.previous), run_id)
+    loads = {dataset.name: current_load(step, dataset) for dataset in datasets}
+    figures = {
+        "delta_rows": in_parallel(step.spark, *[partial(delta_rows, d) for d in datasets]),
+        "baseline_run_id": [baseline_run(step, dataset) for dataset in datasets],
+    }
+    columns = {
+        name: constant(dict(zip(loads, values)), "map<string,bigint>")[F.col("dataset")]
+        for name, values in figures.items()
+    }
+    step.append(DELTA_LOG, load_counts(loads).withColumns({RUN: F.lit(run_id), **columns}))
 
 
-def delta_and_rotate(step: Step, run_id: int) -> None:
+def delta_and_rotate(step: Step, run_id: int, datasets: Sequence[Dataset] = DATASETS) -> None:
     """Store all deltas and only then rotate, so that a stop can neither lose nor repeat one."""
-    store_deltas(step, run_id)
-    for dataset in DATASETS:
+    store_deltas(step, run_id, datasets)
+    for dataset in datasets:
         snapshot_rotate(step, dataset, run_id)
 
 
+def land_snapshots(step: Step, loads: Mapping[Dataset, DataFrame], run_id: int) -> None:
+    """Make one run of each dataset's kept snapshots its current load."""
+    landings = [partial(land, step, dataset, snapshot(df, run_id)) for dataset, df in loads.items()]
+    in_parallel(step.spark, *landings)
+
+
 def replay_loads(warehouse: Warehouse, loads: Mapping[Dataset, DataFrame]) -> None:
     """Put kept snapshots through the delta job, from the first run that it has not finished."""
-    spark = warehouse.spark
-    runs = dict(zip(loads, in_parallel(spark, *[partial(run_ids, df) for df in loads.values()])))
+    runs = in_parallel(warehouse.spark, *[partial(run_ids, df) for df in loads.values()])
+    with warehouse.step() as step:
+        due = open_batches(step, DELTA_JOB, set().union(*runs)).due
 
     def replay(step: Step, run_id: int) -> None:
-        landings = [
-            partial(step.replace, dataset.current, snapshot(df, run_id))
-            for dataset, df in loads.items()
-            if run_id in runs[dataset]
-        ]
-        in_parallel(spark, *landings)
-        delta_and_rotate(step, run_id)
-
-    for run_id in sorted(set().union(*runs.values())):
+        land_snapshots(step, loads, run_id)
+        delta_and_rotate(step, run_id, list(loads))
+
+    for run_id in due:
         warehouse.run_once(DELTA_JOB, run_id, partial(replay, run_id=run_id))

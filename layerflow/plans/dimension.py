@@ -18,6 +18,7 @@ from layerflow.operators.dimensions import (
 )
 from layerflow.operators.ordering import KeySequence
 from layerflow.operators.quality import Screened, require_values
+from layerflow.plans.progress import claim
 from layerflow.plans.tables import DIM_BATCHES, DIM_KEY_MAP, DIM_REJECTS, DIM_TEXT, TEXT_CHANGES
 from layerflow.schemas import LABEL
 from layerflow.session import in_parallel, materialize
@@ -28,25 +29,20 @@ DIMENSION_JOB = "dimension"
 _LAST_KEY = f"{DIM_TEXT}.sk"
 
 
-def load_dimension(step: Step, changes: DataFrame | None = None) -> None:
-    """Apply the batches of a change feed that are not applied yet; by default the warehouse's own.
+def load_dimension(step: Step, changes: DataFrame | None = None, feed: str = "outside") -> bool:
+    """Apply the batches of a change feed that are not applied yet; say whether there were any.
 
-    All of them take one pass. Changes that the dimension would refuse are set aside.
+    Without ``changes``, that is the warehouse's own feed. Every other ``feed`` numbers its batches
+    by itself and is followed under its own name.
     """
-    step.create(DIM_TEXT)
-    feed = step.read(TEXT_CHANGES) if changes is None else changes
-    pending = step.claim(DIMENSION_JOB, feed, "batch_id")
-    if pending is None:
-        return
-    accepted, rejected = screen_versions(filter_changes(pending, INSERT))
+    if changes is None:
+        return apply_own_changes(step, step.read(TEXT_CHANGES))
+    return _apply_batches(step, changes, f"{DIMENSION_JOB}.from_{feed}")
 
-    def apply() -> None:
-        versions = versions_of_changes(step, accepted)
-        buckets = step.touched_buckets(DIM_TEXT, versions)
-        extended = add_versions(step.read(DIM_TEXT, buckets), versions, ["id"])
-        step.replace(DIM_TEXT, extended, buckets)
 
-    in_parallel(step.spark, apply, lambda: step.append(DIM_REJECTS, rejected.distinct()))
+def apply_own_changes(step: Step, changes: DataFrame) -> bool:
+    """``load_dimension`` for some whole batches of the warehouse's own feed."""
+    return _apply_batches(step, changes, DIMENSION_JOB)
 
 
 def repair_dimension(step: Step) -> DataFrame:
@@ -63,7 +59,7 @@ def repair_dimension(step: Step) -> DataFrame:
         lambda: step.append(DIM_KEY_MAP, plan.where(F.col("sk") != F.col("kept_sk"))),
     )
     if step.exists(DIM_BATCHES):
-        step.replace(DIM_BATCHES, repoint(step.read(DIM_BATCHES), key_map, "sk"))
+        step.replace(DIM_BATCHES, repoint(step.read(DIM_BATCHES), key_map.rows, "sk"))
     return plan
 
 
@@ -88,7 +84,24 @@ def with_next_keys(step: Step, versions: DataFrame, order_by: Sequence[str]) ->
 
 def reserve_stored_keys(step: Step) -> None:
     """Make sure that no key now in the dimension is given again, even if its row goes away."""
-    step.advance(_LAST_KEY, max(highest_key(step.read(DIM_TEXT)), step.position(_LAST_KEY) or 0))
+    step.advance(_LAST_KEY, highest_key(step.read(DIM_TEXT)))
+
+
+def _apply_batches(step: Step, changes: DataFrame, job: str) -> bool:
+    """All batches take one pass. Late ones, and what the dimension would refuse, are set aside."""
+    step.create(DIM_TEXT)
+    claimed = claim(step, job, changes, "batch_id")
+    if claimed is None:
+        return False
+    accepted, rejected = screen_versions(filter_changes(claimed.rows, INSERT))
+    refused = rejected.distinct().unionByName(filter_changes(claimed.late, INSERT))
+
+    def apply() -> None:
+        versions = DIM_TEXT.keyed(versions_of_changes(step, accepted))
+        step.amend(DIM_TEXT, add_versions(step.read_keyed(DIM_TEXT), versions, ["id"]), versions)
+
+    in_parallel(step.spark, apply, lambda: step.append(DIM_REJECTS, refused))
+    return True
 
 
 def _last_key(step: Step) -> int:

@@ -1,4 +1,4 @@
-"""The extract job: from delivered files to the bronze current-load tables, with lineage."""
+"""The extract job: from delivered files to the current loads in bronze, with lineage."""
 
 from __future__ import annotations
 
@@ -7,69 +7,89 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerflow.functions.basic import constant
 from layerflow.operators.lineage import stamp_load_time, stamp_source_file
-from layerflow.operators.quality import load_counts
-from layerflow.plans.tables import ENTITIES, QUARANTINED_FILES, READS, TEXTS, Dataset
+from layerflow.plans.loads import land
+from layerflow.plans.tables import (
+    DATASETS,
+    ENTITIES,
+    QUARANTINED_FILES,
+    READS,
+    TEXTS,
+    Dataset,
+    Datasets,
+)
 from layerflow.session import in_parallel
 from layerflow.sources.files import parse_documents, scan_files, scan_parquet, scan_text_lines
-from layerflow.sources.warehouse import Step
+from layerflow.sources.warehouse import Step, Written
+
+_REPORT = "dataset: STRING, loaded_rows: BIGINT, rejected_files: BIGINT"
 
 
 class Sources(NamedTuple):
-    """Where a load comes from: the Parquet export, and the deliveries of texts and of names."""
+    """Where a load comes from: the Parquet export, and the deliveries of texts and of names.
+
+    ``datasets`` declares which columns they have.
+    """
 
     reads: str
     texts: str
     entities: str
+    datasets: Datasets = DATASETS
 
 
 class ExtractedTexts(NamedTuple):
     """The stored rows of the readable files, and the quarantine entries of the others."""
 
-    loaded: DataFrame
-    quarantined: DataFrame
+    loaded: Written
+    quarantined: Written
 
 
 def extract(step: Step, sources: Sources) -> DataFrame:
     """Load all three sources, and report ``loaded_rows``, ``rejected_files`` and ``written``."""
+    datasets = sources.datasets
     reads, texts, entities = in_parallel(
         step.spark,
-        lambda: extract_reads(step, sources.reads),
-        lambda: extract_texts(step, sources.texts),
-        lambda: extract_entities(step, sources.entities),
+        lambda: extract_reads(step, sources.reads, datasets.reads),
+        lambda: extract_texts(step, sources.texts, datasets.texts),
+        lambda: extract_entities(step, sources.entities, datasets.entities),
     )
-    loaded = {READS.name: reads, TEXTS.name: texts.loaded, ENTITIES.name: entities}
-    report = load_counts(loaded, rejected_files={TEXTS.name: texts.quarantined})
-    return report.withColumn("written", F.col("loaded_rows") > 0)
+    counts = [(reads.count, 0), (texts.loaded.count, texts.quarantined.count), (entities.count, 0)]
+    rows = [
+        {"dataset": dataset.name, "loaded_rows": loaded, "rejected_files": rejected}
+        for dataset, (loaded, rejected) in zip(datasets, counts)
+    ]
+    report = F.inline(constant(rows, f"ARRAY<STRUCT<{_REPORT}>>"))
+    return step.spark.range(1).select(report).withColumn("written", F.col("loaded_rows") > 0)
 
 
-def extract_reads(step: Step, export: str) -> DataFrame:
-    """Load the Parquet export of reader counts, and return the stored rows."""
-    rows = stamp_source_file(scan_parquet(step.spark, export, READS.source_schema))
-    return _land(step, READS, rows)
+def extract_reads(step: Step, export: str, dataset: Dataset = READS) -> Written:
+    """Load the declared columns of a Parquet export."""
+    rows = stamp_source_file(scan_parquet(step.spark, export, dataset.source_schema))
+    return _land(step, dataset, rows)
 
 
-def extract_texts(step: Step, delivery: str) -> ExtractedTexts:
-    """Load the delivery's JSON files, and quarantine those that are not one JSON object."""
+def extract_texts(step: Step, delivery: str, dataset: Dataset = TEXTS) -> ExtractedTexts:
+    """Load the declared members of the JSON files, and quarantine those that are not one object."""
     # The delivery is listed once, so a file that lands meanwhile is not mistaken for a bad one.
-    files = scan_files(step.spark, delivery, ".json").withColumnRenamed("file_path", "etl_source")
-    documents = parse_documents(files, TEXTS.source_schema)
-    loaded = _land(step, TEXTS, documents.where(~F.col("is_corrupt")))
-    # Comparing paths spares a second read of every file's content.
-    corrupt = files.select("etl_source").join(loaded, "etl_source", "left_anti")
+    files = scan_files(step.spark, delivery, ".json")
+    files = files.select(F.col("file_path").alias("etl_source"), "content")
+    documents = parse_documents(files, dataset.source_schema)
+    loaded = _land(step, dataset, documents.where(~F.col("is_corrupt")))
+    # Comparing paths spares parsing every file again.
+    corrupt = files.select("etl_source").join(loaded.rows, "etl_source", "left_anti")
     return ExtractedTexts(loaded, quarantine(step, corrupt.withColumn("reason", F.lit("corrupt"))))
 
 
-def extract_entities(step: Step, delivery: str) -> DataFrame:
-    """Load the lines of the delivery's text files, and return the stored rows."""
-    return _land(step, ENTITIES, scan_text_lines(step.spark, delivery, "name"))
+def extract_entities(step: Step, delivery: str, dataset: Dataset = ENTITIES) -> Written:
+    """Load the lines of the delivery's text files."""
+    return _land(step, dataset, scan_text_lines(step.spark, delivery, "name"))
 
 
-def quarantine(step: Step, files: DataFrame) -> DataFrame:
+def quarantine(step: Step, files: DataFrame) -> Written:
     """Record files, given by ``etl_source`` and ``reason``, that were not loaded."""
     return step.append(QUARANTINED_FILES, stamp_load_time(files, step.load_time))
 
 
-def _land(step: Step, dataset: Dataset, rows: DataFrame) -> DataFrame:
-    """An empty extract is more likely a failed export than a fact, so it replaces nothing."""
-    return step.replace_if_nonempty(dataset.current, stamp_load_time(rows, step.load_time))
+def _land(step: Step, dataset: Dataset, rows: DataFrame) -> Written:
+    return land(step, dataset, stamp_load_time(rows, step.load_time))

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerflow.operators.dimensions import repoint
-from layerflow.operators.facts import UNKNOWN_KEY, CurrentKeys, fact_reads
+from layerflow.operators.facts import UNKNOWN_KEY, CurrentKeys
+from layerflow.operators.skew import Lookup
 from layerflow.operators.snapshots import RUN, run_ids, snapshot, snapshot_minus
-from layerflow.plans.tables import DIM_KEY_MAP, DIM_TEXT, FACT_READS, UNKEYED_FACTS
+from layerflow.plans.progress import open_batches
+from layerflow.plans.tables import DIM_KEY_MAP, DIM_TEXT, FACT_READS, WAITING
 from layerflow.schemas import READING
 from layerflow.sources.warehouse import Step, Warehouse
 
 FACT_JOB = "facts"
-REPOINT_JOB = "repoint_facts"
 
 
 def load_facts(warehouse: Warehouse, run_id: int, export: DataFrame, previous: DataFrame) -> None:
@@ -31,32 +31,46 @@ def load_fact_history(warehouse: Warehouse, read_loads: DataFrame) -> None:
     """Load kept snapshots in order, from the first run that is not finished."""
     keys = CurrentKeys(warehouse.read(DIM_TEXT))
 
-    def load(step: Step, run_id: int, baseline: int | None) -> None:
+    def load(step: Step, run_id: int) -> None:
+        baseline = next((run for run in step.done(FACT_JOB) if run in runs), None)
         export, previous = snapshot(read_loads, run_id), snapshot(read_loads, baseline)
         append_new_readings(step, run_id, export, previous, keys)
 
-    for baseline, run_id in pairwise([None, *run_ids(read_loads)]):
-        warehouse.run_once(FACT_JOB, run_id, partial(load, run_id=run_id, baseline=baseline))
+    runs = run_ids(read_loads)
+    with warehouse.step() as step:
+        due = open_batches(step, FACT_JOB, runs).due
+    for run_id in due:
+        warehouse.run_once(FACT_JOB, run_id, partial(load, run_id=run_id))
 
 
 def append_new_readings(
     step: Step, run_id: int, export: DataFrame, previous: DataFrame, keys: CurrentKeys
-) -> DataFrame:
+) -> None:
     """Write one run's facts. Readers see them only when the step finishes."""
     step.create(FACT_READS)
     facts = keys.attach(snapshot_minus(export.select(*READING), previous), sample_from=export)
-    return step.append(FACT_READS, facts.withColumn(RUN, F.lit(run_id)))
+    step.append(FACT_READS, facts.withColumn(RUN, F.lit(run_id)))
 
 
 def rekey_unknown_facts(step: Step) -> DataFrame:
     """Key the facts whose texts have reached the dimension since, and return those facts."""
-    waiting = step.read(FACT_READS, [UNKEYED_FACTS]).drop("text_sk")
-    stored = step.replace(FACT_READS, fact_reads(waiting, step.read(DIM_TEXT)), [UNKEYED_FACTS])
-    return stored.where(F.col("text_sk") != UNKNOWN_KEY)
+    if step.folders(FACT_READS, [f"*{WAITING}"]):
+        keys, is_keyed = CurrentKeys(step.read(DIM_TEXT)), F.col("text_sk") != UNKNOWN_KEY
+
+        def keyed_anew(partitions: list[str]) -> DataFrame:
+            return keys.attach(step.read(FACT_READS, partitions).drop("text_sk"))
+
+        ready = keyed_anew([f"*{WAITING}"]).where(is_keyed)
+        if partitions := FACT_READS.partitions_of(ready.withColumn("text_sk", F.lit(UNKNOWN_KEY))):
+            return step.replace(FACT_READS, keyed_anew(partitions), partitions).rows.where(is_keyed)
+    return step.read(FACT_READS, partitions=())
 
 
 def repoint_facts(step: Step) -> None:
-    """Point facts at the versions that a repair of the dimension kept."""
-    key_map = step.claim_appended(REPOINT_JOB, DIM_KEY_MAP)
-    if key_map is not None and not key_map.isEmpty():
-        step.replace(FACT_READS, repoint(step.read(FACT_READS), key_map, "text_sk"))
+    """Point facts at the versions that repairs kept. Only the days that need it are rewritten."""
+    key_map = step.read(DIM_KEY_MAP)
+    dropped = Lookup(key_map.select(F.col("sk").alias("text_sk")), ["text_sk"])
+    days = None
+    # A version that one repair kept may have been dropped by a later one.
+    while days := FACT_READS.partitions_of(dropped.join(step.read(FACT_READS, days), "left_semi")):
+        step.replace(FACT_READS, repoint(step.read(FACT_READS, days), key_map, "text_sk"), days)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerflow.functions.basic import dictionary
-from layerflow.functions.hashing import content_hash
+from layerflow.functions.hashing import comparison_key, content_hash
 from layerflow.functions.text import tokens
 from layerflow.operators.changes import DELETE, INSERT, replay_changes
 from layerflow.operators.clean import clean_entities
@@ -15,7 +15,6 @@ from layerflow.operators.mentions import NameList, entity_mentions
 from layerflow.operators.ordering import assign_surrogate_keys, keep_first
 from layerflow.operators.skew import Lookup
 from layerflow.operators.snapshots import RUN, presence, run_ids, transitions
-from layerflow.plans.prepare import widen
 from layerflow.plans.tables import (
     ENTITY_FLAGS,
     ENTITY_REGISTRY,
@@ -48,7 +47,7 @@ def register_names(step: Step, name_lists: DataFrame) -> None:
 
 def rebuild_mentions(step: Step, texts: DataFrame, names: DataFrame) -> DataFrame:
     """Replace the long table of mentions, and return it."""
-    return step.replace(MENTIONS, entity_mentions(texts, names))
+    return step.replace(MENTIONS, entity_mentions(texts, names)).rows
 
 
 def refresh_mentions(step: Step, texts: DataFrame, name_lists: DataFrame) -> None:
@@ -86,26 +85,28 @@ def refresh_mentions(step: Step, texts: DataFrame, name_lists: DataFrame) -> Non
 def evolve_flags(step: Step, texts: DataFrame, names: DataFrame) -> DataFrame:
     """Give the wide table exactly one flag per listed name and one row per text; return it.
 
-    Stored rows are searched only for the added names, and their other flags are carried over. Only
-    new texts are searched for all names. This relies on a stored id never changing its text. A
-    list that is too long for columns leaves only ``mentioned``, which is then worked out anew.
+    A text that is stored under its id, unchanged, is searched only for the added names, and its
+    other flags are carried over. New and changed texts are searched for all names.
     """
     listed = NameList(names)
     texts = texts.select("id", "text")
-    if step.exists(ENTITY_FLAGS) and listed.fits_columns:
-        stored = step.read(ENTITY_FLAGS).select("id", "text", F.col("mentioned").alias("_known"))
+    if step.exists(ENTITY_FLAGS):
+        version = F.struct("id", comparison_key("text").alias("digest")).alias("_version")
+        stored = step.read(ENTITY_FLAGS).select(version, F.col("mentioned").alias("_known"))
+        matched = texts.select("*", version).join(stored.distinct(), "_version", "left")
         added = NameList(names.join(step.read(FLAGGED_NAMES), "name", "left_anti"))
         kept = F.filter("_known", dictionary(dict.fromkeys(listed.names, True), "boolean"))
-        backfilled = added.with_mentioned(stored, tokens("text")).select(
+        unchanged = matched.where(F.isnotnull("_known"))
+        backfilled = added.with_mentioned(unchanged, tokens("text")).select(
             "id", "text", F.sort_array(F.concat(kept, "mentioned")).alias("mentioned")
         )
-        arrivals = texts.join(stored, "id", "left_anti")
+        arrivals = matched.where(F.isnull("_known")).select("id", "text")
         rows = backfilled.unionByName(listed.with_mentioned(arrivals, tokens("text")))
     else:
         rows = listed.with_mentioned(texts, tokens("text"))
     flags, _ = in_parallel(
         step.spark,
-        lambda: step.replace(ENTITY_FLAGS, widen(rows, listed)),
+        lambda: step.replace(ENTITY_FLAGS, listed.with_flags(rows)),
         lambda: step.replace(FLAGGED_NAMES, names),
     )
-    return flags
+    return flags.rows

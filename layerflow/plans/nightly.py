@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +15,18 @@ from layerflow.operators.facts import fact_reads
 from layerflow.operators.mentions import entity_mentions
 from layerflow.operators.quality import require_values
 from layerflow.operators.snapshots import RUN
-from layerflow.plans.delta import DELTA_JOB, snapshot_rotate, store_deltas
+from layerflow.plans.delta import DELTA_JOB, land_snapshots, store_deltas
 from layerflow.plans.dimension import load_dimension
 from layerflow.plans.extract import Sources, extract, quarantine
-from layerflow.plans.facts import FACT_JOB
+from layerflow.plans.facts import FACT_JOB, rekey_unknown_facts
+from layerflow.plans.loads import current_load, has_current_load, previous_load, snapshot_rotate
 from layerflow.plans.prepare import (
     enrich_texts,
     store_clean_entities,
     store_clean_mentions,
     store_clean_texts,
 )
+from layerflow.plans.progress import open_batches
 from layerflow.plans.store import merge_batches, require_unused
 from layerflow.plans.tables import (
     CLEAN_ENTITIES,
@@ -65,20 +69,24 @@ def incremental_load(
     Ids are content hashes, so a known text is labelled again only with ``rescore``, which puts
     the whole delivery rather than its delta through the classifier.
     """
-    progress = warehouse.step()
-    if not progress.has_done(PUBLISH_JOB, run_id):
-        require_unused(progress, run_id)
-        if progress.has_done(EXTRACT_JOB, run_id + 1):
-            raise ValueError(f"run {run_id} was overtaken by run {progress.position(EXTRACT_JOB)}")
-    steps = {
-        EXTRACT_JOB: lambda step: extract(step, sources),
-        DELTA_JOB: lambda step: store_deltas(step, run_id),
-        CLEAN_JOB: lambda step: clean_load(step, run_id, rescore),
-        ENRICH_JOB: lambda step: enrich_load(step, model),
-        PUBLISH_JOB: lambda step: _publish(step, run_id),
-    }
-    for job, work in steps.items():
-        warehouse.run_once(job, run_id, work, run_time)
+    landing = partial(extract, sources=sources)
+    _run(warehouse, landing, sources.datasets, run_id, run_time, model, rescore)
+
+
+def replay_nights(
+    warehouse: Warehouse, loads: Mapping[Dataset, DataFrame], model: Classifier
+) -> None:
+    """Do a whole run for each run of kept loads that is not finished, in order.
+
+    Each starts from the tables that the one before stored, and is stamped with its own load time.
+    """
+    stamps = reduce(DataFrame.union, [df.select(RUN, "etl_created_at") for df in loads.values()])
+    run_times = dict(stamps.groupBy(RUN).agg(F.max("etl_created_at")).collect())
+    with warehouse.step() as step:
+        due = open_batches(step, PUBLISH_JOB, run_times).due
+    for run_id in due:
+        landing = partial(land_snapshots, loads=loads, run_id=run_id)
+        _run(warehouse, landing, list(loads), run_id, run_times[run_id], model, rescore=False)
 
 
 def clean_load(step: Step, run_id: int, rescore: bool = False) -> None:
@@ -95,8 +103,8 @@ def clean_load(step: Step, run_id: int, rescore: bool = False) -> None:
 
 def enrich_load(step: Step, model: Classifier) -> None:
     """Label the clean texts, and store the clean names that they mention, wide and long."""
-    enrich_texts(step, step.read(CLEAN_TEXTS), step.read(CLEAN_ENTITIES), model)
-    store_clean_mentions(step)
+    enriched = enrich_texts(step, step.read(CLEAN_TEXTS), step.read(CLEAN_ENTITIES), model)
+    store_clean_mentions(step, enriched)
 
 
 def merge_load(step: Step, run_id: int) -> None:
@@ -118,15 +126,42 @@ def append_load_facts(step: Step, run_id: int) -> None:
         step.advance(FACT_JOB, run_id)
 
 
-def _publish(step: Step, run_id: int) -> None:
+def _run(
+    warehouse: Warehouse,
+    landing: Callable[[Step], object],
+    datasets: Sequence[Dataset],
+    run_id: int,
+    run_time: datetime,
+    model: Classifier,
+    rescore: bool,
+) -> None:
+    progress = warehouse.step()
+    if progress.has_done(PUBLISH_JOB, run_id):
+        return
+    require_unused(progress, run_id)
+    if (begun := progress.position(EXTRACT_JOB)) is not None and begun > run_id:
+        raise ValueError(f"run {run_id} was overtaken by run {begun}")
+    steps = {
+        EXTRACT_JOB: landing,
+        DELTA_JOB: lambda step: store_deltas(step, run_id, datasets),
+        CLEAN_JOB: lambda step: clean_load(step, run_id, rescore),
+        ENRICH_JOB: lambda step: enrich_load(step, model),
+        PUBLISH_JOB: lambda step: _publish(step, run_id, datasets),
+    }
+    for job, work in steps.items():
+        warehouse.run_once(job, run_id, work, run_time)
+
+
+def _publish(step: Step, run_id: int, datasets: Sequence[Dataset]) -> None:
     merge_load(step, run_id)
-    load_dimension(step)
+    if load_dimension(step):
+        rekey_unknown_facts(step)
     append_load_facts(step, run_id)
-    for dataset in DATASETS:
+    for dataset in datasets:
         snapshot_rotate(step, dataset, run_id)
 
 
 def _newest_load(step: Step, dataset: Dataset, run_id: int) -> DataFrame:
     """The current load or, if that was empty, the baseline."""
-    table = dataset.previous if step.is_empty(dataset.current) else dataset.current
-    return step.read(table).withColumn(RUN, F.lit(run_id))
+    load = current_load if has_current_load(step, dataset) else previous_load
+    return load(step, dataset).withColumn(RUN, F.lit(run_id))

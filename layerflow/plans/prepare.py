@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,20 +14,18 @@ from layerflow.operators.snapshots import RUN
 from layerflow.plans.tables import CLEAN_ENTITIES, CLEAN_MENTIONS, CLEAN_TEXTS, ENRICHED_TEXTS
 from layerflow.sources.warehouse import Step
 
-_log = logging.getLogger(__name__)
-
 
 def store_clean_entities(step: Step, name_lists: DataFrame) -> DataFrame:
     """Replace the clean names with those of the given full lists, each name once per run.
 
     Cleaning only a list's new lines would forget the names that were there before.
     """
-    return step.replace(CLEAN_ENTITIES, clean_entities(name_lists, per=[RUN]))
+    return step.replace(CLEAN_ENTITIES, clean_entities(name_lists, per=[RUN])).rows
 
 
 def store_clean_texts(step: Step, deltas: DataFrame) -> DataFrame:
     """Replace the clean texts with those of the given deltas, each text once per run."""
-    return step.replace(CLEAN_TEXTS, clean_texts(deltas, per=[RUN]))
+    return step.replace(CLEAN_TEXTS, clean_texts(deltas, per=[RUN])).rows
 
 
 def enrich_texts(step: Step, texts: DataFrame, names: DataFrame, model: Classifier) -> DataFrame:
@@ -39,18 +35,9 @@ def enrich_texts(step: Step, texts: DataFrame, names: DataFrame, model: Classifi
     tokenized = with_column_once(texts, "_tokens", tokens("text"))
     labelled = classify_texts(tokenized, model, words=words)
     enriched = name_list.with_mentioned(labelled, words).drop("_tokens")
-    return step.replace(ENRICHED_TEXTS, widen(enriched, name_list))
+    return step.replace(ENRICHED_TEXTS, name_list.with_flags(enriched)).rows
 
 
-def store_clean_mentions(step: Step) -> DataFrame:
+def store_clean_mentions(step: Step, enriched: DataFrame) -> None:
     """Replace the long form of the enriched table's flags: one row per text and name."""
-    enriched = step.read(ENRICHED_TEXTS)
-    return step.replace(CLEAN_MENTIONS, enriched.select("id", F.explode("mentioned").alias("name")))
-
-
-def widen(texts: DataFrame, names: NameList) -> DataFrame:
-    """Add the flags if a table can hold that many columns. ``mentioned`` says the same."""
-    if names.fits_columns:
-        return names.with_flags(texts)
-    _log.warning("too many names for one column each; the table has only the mentioned array")
-    return texts
+    step.replace(CLEAN_MENTIONS, enriched.select("id", F.explode("mentioned").alias("name")))

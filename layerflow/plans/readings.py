@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from layerflow.operators.changes import DELETE, INSERT, replay_changes
 from layerflow.operators.merge import merge_corrections
 from layerflow.operators.readings import daily_total_changes, check_readings, usable_rows
-from layerflow.operators.snapshots import RUN, run_ids
+from layerflow.operators.snapshots import RUN
+from layerflow.plans.progress import claim
 from layerflow.plans.tables import (
     DAILY_TOTAL_CHANGES,
     DAILY_TOTALS,
@@ -36,25 +37,27 @@ def validate_reads(step: Step, export: DataFrame) -> None:
 
 def merge_read_corrections(step: Step, read_loads: DataFrame) -> None:
     """Upsert the runs that are not merged yet into the table with one count per text and time."""
-    pending = step.claim(CORRECTIONS_JOB, read_loads, RUN)
-    if pending is not None:
-        stored, keys = step.read(MERGED_READS), ["text_id", "datetime"]
-        merged = merge_corrections(stored, usable_rows(pending), keys, "readers", run_ids(pending))
-        step.replace(MERGED_READS, merged)
+    claimed = claim(step, CORRECTIONS_JOB, read_loads, RUN)
+    if claimed is not None and claimed.numbers:
+        loads, keys = usable_rows(claimed.rows), ["text_id", "datetime"]
+        days = MERGED_READS.partitions_of(loads)
+        stored = step.read(MERGED_READS, days)
+        merged = merge_corrections(stored, loads, keys, "readers", claimed.numbers)
+        step.replace(MERGED_READS, merged, days)
 
 
 def refresh_daily_totals(step: Step, read_loads: DataFrame) -> None:
     """Log what each run that is not applied yet changes in the daily totals, and apply it."""
     done = step.position(DAILY_TOTALS_JOB)
-    pending = step.claim(DAILY_TOTALS_JOB, read_loads, RUN)
-    if pending is None:
+    claimed = claim(step, DAILY_TOTALS_JOB, read_loads, RUN)
+    if claimed is None or not claimed.numbers:
         return
-    totals, runs = step.read(DAILY_TOTALS), run_ids(pending)
+    runs, pending, _ = claimed
     if done is None:
         changes = daily_total_changes(pending, runs)
     else:
         # A stored total stands in for its day's readings, so old snapshots need not be kept.
-        baseline = totals.select(
+        baseline = step.read(DAILY_TOTALS).select(
             F.lit(done).alias(RUN),
             "text_id",
             F.col("day").cast("timestamp_ntz").alias("datetime"),
@@ -62,7 +65,9 @@ def refresh_daily_totals(step: Step, read_loads: DataFrame) -> None:
         )
         loads = pending.select(*baseline.columns).unionByName(baseline)
         changes = daily_total_changes(loads, [done, *runs]).where(F.col(RUN) > done)
-    logged = step.append(DAILY_TOTAL_CHANGES, changes)
+    logged = step.append(DAILY_TOTAL_CHANGES, changes).rows
     action = F.when(F.col("new_total").isNull(), DELETE).otherwise(INSERT)
     feed = logged.withColumns({"change_action": action, "total_readers": F.col("new_total")})
-    step.replace(DAILY_TOTALS, replay_changes(totals, feed, ["text_id", "day"], batch=RUN))
+    days = DAILY_TOTALS.partitions_of(logged)
+    totals = replay_changes(step.read(DAILY_TOTALS, days), feed, ["text_id", "day"], batch=RUN)
+    step.replace(DAILY_TOTALS, totals, days)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from layerflow.operators.changes import change_rows
 from layerflow.operators.merge import merge_changes, merged_rows, screen_batches, upsert_trail
+from layerflow.plans.progress import claim
 from layerflow.plans.tables import MERGE_REJECTS, TEXT_CHANGES, TEXT_STORE
 from layerflow.schemas import AUDIT, LABEL, STORE_COLUMNS
-from layerflow.session import cached, in_parallel
+from layerflow.session import in_parallel, materialize
 from layerflow.sources.warehouse import Step
 
 MERGE_JOB = "merge"
@@ -18,16 +19,17 @@ MERGE_JOB = "merge"
 def merge_batches(step: Step, batches: DataFrame) -> None:
     """Merge labelled texts in order of ``batch_id``, skipping the batches that are merged already.
 
-    A known id takes only the new label. Rows that cannot be merged are set aside with the reason.
+    A known id takes only the new label. Rows that cannot be merged, those of a batch that comes
+    after a higher one included, are set aside with the reason.
     """
     step.create(TEXT_STORE)
-    pending = step.claim(MERGE_JOB, batches.select("batch_id", *STORE_COLUMNS), "batch_id")
-    if pending is not None:
-        accepted, rejected = screen_batches(pending, ["id"])
+    claimed = claim(step, MERGE_JOB, batches.select("batch_id", *STORE_COLUMNS), "batch_id")
+    if claimed is not None:
+        accepted, rejected = screen_batches(claimed.rows, ["id"])
         in_parallel(
             step.spark,
-            lambda: _upsert(step, accepted, step.touched_buckets(TEXT_STORE, pending)),
-            lambda: step.append(MERGE_REJECTS, rejected),
+            lambda: _upsert(step, accepted),
+            lambda: step.append(MERGE_REJECTS, rejected.unionByName(claimed.late)),
         )
 
 
@@ -51,14 +53,20 @@ def store_new_labels(step: Step, relabelled: DataFrame, batch_id: int) -> None:
 
 def require_unused(step: Step, batch_id: int) -> None:
     """Refuse a batch number that consumers of the feed would take for an old one."""
-    if step.has_done(MERGE_JOB, batch_id):
-        raise ValueError(f"the keyed table is at batch {step.position(MERGE_JOB)}; use a higher id")
+    last = step.position(MERGE_JOB)
+    if last is not None and batch_id <= last:
+        raise ValueError(f"the keyed table is at batch {last}; use a higher id")
 
 
-def _upsert(step: Step, accepted: DataFrame, buckets: set[int] | None) -> None:
-    with cached(upsert_trail(step.read(TEXT_STORE, buckets), accepted, ["id"], [LABEL])) as trail:
-        in_parallel(
-            step.spark,
-            lambda: step.replace(TEXT_STORE, merged_rows(trail, ["id"]), buckets),
-            lambda: step.append(TEXT_CHANGES, merge_changes(trail, ["id"])),
-        )
+def _upsert(step: Step, accepted: DataFrame) -> None:
+    """Only the batches' ids go through the merge, and no stored text is written again."""
+    store, ids = step.read_keyed(TEXT_STORE), accepted.select("id")
+    touched = store.join(ids, "id", "left_semi").select(*STORE_COLUMNS)
+    trail = materialize(upsert_trail(touched, accepted, ["id"], [LABEL]))
+    merged = TEXT_STORE.keyed(merged_rows(trail, ["id"]))
+    after = store.join(ids, "id", "left_anti").unionByName(merged)
+    in_parallel(
+        step.spark,
+        lambda: step.amend(TEXT_STORE, after, merged),
+        lambda: step.append(TEXT_CHANGES, merge_changes(trail, ["id"])),
+    )

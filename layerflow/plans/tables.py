@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from layerflow.operators.facts import UNKNOWN_KEY
 from layerflow.schemas import (
@@ -18,6 +19,8 @@ from layerflow.schemas import (
 )
 from layerflow.sources.warehouse import LOAD_TIME, Table
 
+LOAD_NUMBER = "load_no"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -28,26 +31,36 @@ class Dataset:
     business: tuple[str, ...]
 
     @property
-    def current(self) -> Table:
-        """The load that is being worked on."""
-        return Table("bronze", f"{self.name}_current_load", f"{self.source_schema}, {AUDIT_SCHEMA}")
+    def loads(self) -> Table:
+        """Every load that had rows, each under its own number."""
+        schema = f"{LOAD_NUMBER} BIGINT NOT NULL, {self.first_baseline.schema}"
+        return Table("bronze", f"{self.name}_loads", schema, partition_by=LOAD_NUMBER)
 
     @property
-    def previous(self) -> Table:
-        """The baseline: the last finished load that had rows."""
-        return Table("bronze", f"{self.name}_previous_load", self.current.schema)
+    def first_baseline(self) -> Table:
+        """What the first load is compared with. It is empty unless one is taken over."""
+        schema = f"{self.source_schema}, {AUDIT_SCHEMA}"
+        return Table("bronze", f"{self.name}_first_baseline", schema)
 
     @property
     def delta(self) -> Table:
         """What was new in each run."""
-        schema = f"run_id BIGINT NOT NULL, {self.current.schema}"
+        schema = f"run_id BIGINT NOT NULL, {self.first_baseline.schema}"
         return Table("silver", f"{self.name}_delta", schema, partition_by="run_id")
 
 
+class Datasets(NamedTuple):
+    """The three sources of a run. Each may declare more columns than the later stages need."""
+
+    reads: Dataset
+    texts: Dataset
+    entities: Dataset
+
+
 READS = Dataset("reads", READS_SCHEMA, READING)
 TEXTS = Dataset("texts", TEXTS_SCHEMA, ("id", "text"))
 ENTITIES = Dataset("entities", ENTITIES_SCHEMA, ("name",))
-DATASETS = (READS, TEXTS, ENTITIES)
+DATASETS = Datasets(READS, TEXTS, ENTITIES)
 
 # Loading
 QUARANTINED_FILES = Table(
@@ -58,6 +71,18 @@ DELTA_LOG = Table(
     "delta_log",
     "dataset STRING, run_id BIGINT, baseline_run_id BIGINT, loaded_rows BIGINT, delta_rows BIGINT",
 )
+LATE_BATCHES = Table(
+    "silver",
+    "late_batches",
+    "job STRING, number BIGINT, reason STRING, refused_at TIMESTAMP_NTZ",
+    defaults={"refused_at": LOAD_TIME},
+)
+DELIVERY_ACCOUNT = Table(
+    "silver",
+    "delivery_account",
+    f"file_path STRING, outcome STRING, {LABEL} STRING, kept_path STRING",
+)
+SWEPT_FILES = Table("bronze", "swept_files", "file_path STRING", sparse=True)
 
 # Names
 CLEAN_ENTITIES = Table("silver", "entities_clean", f"run_id BIGINT, name STRING, {AUDIT_SCHEMA}")
@@ -79,17 +104,30 @@ CLEAN_TEXTS = Table(
     "silver", "texts_clean", f"run_id BIGINT, text STRING, id STRING, {AUDIT_SCHEMA}"
 )
 ENRICHED_TEXTS = Table("silver", "texts_enriched")
+LABELLED_TEXTS = Table("silver", "texts_labelled", STORE_SCHEMA)
 CLEAN_MENTIONS = Table("silver", "texts_clean_mentions", "id STRING, name STRING")
-SOURCE_CHANGES = Table("silver", "source_text_changes", partition_by="run_id")
+SOURCE_CHANGES = Table(
+    "silver",
+    "source_text_changes",
+    "run_id BIGINT, id STRING, change_action STRING, is_update BOOLEAN, text STRING",
+    partition_by="run_id",
+)
 DISTINCT_TEXTS = Table(
     "silver",
     "texts_distinct",
     "text STRING NOT NULL, id STRING NOT NULL, files BIGINT, first_seen TIMESTAMP_NTZ",
-    bucket_by="text",
+    row_key="sha2(text, 256)",
+    changing=("id", "files", "first_seen"),
 )
 
 # The keyed table and its change feed
-TEXT_STORE = Table("silver", "text_store", STORE_SCHEMA, bucket_by="id")
+TEXT_STORE = Table(
+    "silver",
+    "text_store",
+    STORE_SCHEMA,
+    row_key="concat_ws(' ', id, xxhash64(text), xxhash64(etl_created_at, etl_source))",
+    changing=(LABEL,),
+)
 TEXT_CHANGES = Table(
     "silver",
     "text_changes",
@@ -98,24 +136,29 @@ TEXT_CHANGES = Table(
     sparse=True,
 )
 MERGE_REJECTS = Table("silver", "merge_rejects", f"batch_id BIGINT, {STORE_SCHEMA}, reason STRING")
-MERGE_HISTORY = Table("silver", "merge_history", f"batch_id BIGINT, {STORE_SCHEMA}", bucket_by="id")
+MERGE_HISTORY = Table("silver", "merge_history", f"batch_id BIGINT, {STORE_SCHEMA}")
 PREDICTIONS = Table(
     "silver",
     "predictions",
     "id STRING, old_label STRING, new_label STRING, confidence DOUBLE, changed BOOLEAN",
 )
 
-# Readings. Spark skips Parquet files by the statistics of a DATE, but not of a TIMESTAMP_NTZ.
-_READING_DAY = {"day": "to_date(datetime)"}
+# Readings. The tables that jobs add to or correct have a partition per day.
+UNDATED = "undated"
+_DAY = f"coalesce(string(to_date(datetime)), '{UNDATED}')"
 VALID_READS = Table("silver", "reads_valid", f"{READING_SCHEMA}, copies BIGINT")
 QUARANTINED_READS = Table(
     "silver", "reads_quarantine", f"{VALID_READS.schema}, verdict STRING", sparse=True
 )
 READS_HISTORY = Table("silver", "reads_history")
 MERGED_READS = Table(
-    "silver", "reads_merged", f"{READING_SCHEMA}, first_readers BIGINT, corrections BIGINT"
+    "silver",
+    "reads_merged",
+    f"{READING_SCHEMA}, first_readers BIGINT, corrections BIGINT",
+    partition_by=_DAY,
+    sparse=True,
 )
-COUNTED_READS = Table("silver", "reads_counted", f"{READING_SCHEMA}, day DATE", _READING_DAY)
+COUNTED_READS = Table("silver", "reads_counted", READING_SCHEMA, partition_by=_DAY, sparse=True)
 
 # The dimension
 DIM_TEXT = Table(
@@ -124,7 +167,8 @@ DIM_TEXT = Table(
     f"sk BIGINT NOT NULL, id STRING NOT NULL, text STRING, {LABEL} STRING NOT NULL, "
     "effective_from TIMESTAMP_NTZ NOT NULL, is_effective BOOLEAN",
     defaults={"effective_from": LOAD_TIME, "is_effective": "true"},
-    bucket_by="id",
+    row_key="sk",
+    changing=("is_effective",),
 )
 DIM_REJECTS = Table(
     "gold",
@@ -133,23 +177,28 @@ DIM_REJECTS = Table(
     defaults={"batch_id": "NULL"},
     sparse=True,
 )
-DIM_BATCHES = Table(
-    "gold", "dim_text_batches", "sk BIGINT, id STRING, batch_id BIGINT", bucket_by="id"
-)
+DIM_BATCHES = Table("gold", "dim_text_batches", "sk BIGINT, id STRING, batch_id BIGINT")
 DIM_KEY_MAP = Table("gold", "dim_text_key_map", "sk BIGINT, kept_sk BIGINT", sparse=True)
 
-# Facts that wait for their text have a partition of their own, so re-keying rewrites only those.
-UNKEYED_FACTS = 1
+# A day's facts that wait for their text have a partition of their own, which re-keying rewrites.
+WAITING = ".waiting"
 FACT_READS = Table(
     "gold",
     "fact_reads",
     f"run_id BIGINT, text_sk BIGINT NOT NULL, {READING_SCHEMA}, day DATE",
-    defaults={"run_id": "NULL", **_READING_DAY},
-    partition_by=f"IF(text_sk = {UNKNOWN_KEY}, {UNKEYED_FACTS}, 0)",
+    defaults={"run_id": "NULL", "day": "to_date(datetime)"},
+    partition_by=f"{_DAY} || IF(text_sk = {UNKNOWN_KEY}, '{WAITING}', '')",
+    sparse=True,
 )
 
 # Totals and replies
-DAILY_TOTALS = Table("gold", "daily_totals", "text_id STRING, day DATE, total_readers BIGINT")
+DAILY_TOTALS = Table(
+    "gold",
+    "daily_totals",
+    "text_id STRING, day DATE, total_readers BIGINT",
+    partition_by="day",
+    sparse=True,
+)
 DAILY_TOTAL_CHANGES = Table(
     "gold",
     "daily_total_changes",
@@ -160,6 +209,8 @@ HOURLY_TOTALS = Table(
     "hourly_totals",
     f"{LABEL} STRING, hour_start TIMESTAMP_NTZ, "
     "readings BIGINT, total_readers BIGINT, peak_readers BIGINT",
+    partition_by="to_date(hour_start)",
+    sparse=True,
 )
 REPLIES = Table("gold", "replies", "request_id BIGINT NOT NULL, status STRING, label STRING")
 
@@ -168,6 +219,6 @@ BY_NAME = {
     str(table): table
     for table in [
         *(value for value in list(globals().values()) if isinstance(value, Table)),
-        *(table for d in DATASETS for table in (d.current, d.previous, d.delta)),
+        *(table for d in DATASETS for table in (d.loads, d.first_baseline, d.delta)),
     ]
 }

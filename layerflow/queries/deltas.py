@@ -9,10 +9,13 @@ from layerflow.operators import snapshots
 from layerflow.operators.lineage import stamp_load_time, stamp_source_file
 from layerflow.operators.snapshots import RUN, last_snapshot, run_ids, snapshot
 from layerflow.plans import delta
-from layerflow.plans.tables import DELTA_LOG, READS, READS_HISTORY, SOURCE_CHANGES, TEXTS
+from layerflow.plans import loads as bronze
+from layerflow.plans.extract import extract_texts
+from layerflow.plans.tables import DELTA_LOG, READS, READS_HISTORY, SOURCE_CHANGES, TEXTS, Dataset
 from layerflow.queries import fragments as sql
 from layerflow.queries.inputs import (
     RUN_TIME,
+    input_path,
     next_run_id,
     read_input,
     read_loads,
@@ -22,6 +25,12 @@ from layerflow.schemas import AUDIT, READING
 from layerflow.session import scratch_folder
 from layerflow.sources.warehouse import Warehouse
 
+TEXTS_WITH_META = Dataset(
+    "texts",
+    "id STRING, text STRING, meta STRUCT<id: BIGINT, tags: ARRAY<STRING>>",
+    business=("id", "text", "meta"),
+)
+
 
 def snapshot_minus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's rows that the last kept load lacks, with the exporter's index compared too."""
@@ -40,10 +49,10 @@ def reads_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = read_input(spark, data_dir, "read_loads")
     last_run = snapshots.last_run_id(loads)
     export = stamp_load_time(stamp_source_file(read_input(spark, data_dir, "readership")), RUN_TIME)
-    bronze = {READS.current: export, READS.previous: snapshot(loads, last_run)}
-    with Warehouse(spark, scratch_folder(spark), bronze).step() as step:
-        stored = delta.store_delta(step, READS, next_run_id(last_run))
-    return stored.select("datetime", "readers", "text_id")
+    baseline = {READS.first_baseline: snapshot(loads, last_run)}
+    with Warehouse(spark, scratch_folder(spark), baseline).step() as step:
+        stored = delta.store_delta(step, READS, next_run_id(last_run), export)
+    return stored.rows.select("datetime", "readers", "text_id")
 
 
 READS_DELTA_SQL = f"""
@@ -69,7 +78,7 @@ def texts_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the new and edited texts of every kept load, one partition per run."""
     loads = read_input(spark, data_dir, "text_loads")
     with scratch_warehouse(spark, data_dir).step() as step:
-        return step.replace(TEXTS.delta, snapshots.run_deltas(loads, run_ids(loads), AUDIT))
+        return step.replace(TEXTS.delta, snapshots.run_deltas(loads, run_ids(loads), AUDIT)).rows
 
 
 TEXTS_DELTA_SQL = f"""
@@ -84,6 +93,34 @@ TEXTS_DELTA_SQL = f"""
 """
 
 
+def declared_columns_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and diff the delivered texts with a further declared member, and return the delta."""
+    loads, warehouse = read_input(spark, data_dir, "text_loads"), scratch_warehouse(spark, data_dir)
+    last_run = snapshots.last_run_id(loads)
+    warehouse.opening[TEXTS_WITH_META.first_baseline] = snapshot(loads, last_run)
+    with warehouse.step(RUN_TIME) as step:
+        extract_texts(step, input_path(data_dir, "landing_files"), TEXTS_WITH_META)
+        delta.delta_and_rotate(step, next_run_id(last_run), [TEXTS_WITH_META])
+    meta = [F.col(f"meta.{name}").alias(f"meta_{name}") for name in ("id", "tags")]
+    stored = warehouse.read(TEXTS_WITH_META.delta)
+    return stored.select("etl_source", "id", "text", *meta, "etl_created_at")
+
+
+DECLARED_COLUMNS_LOAD_SQL = f"""
+    SELECT min(etl_source) AS etl_source, id, text, meta.id AS meta_id, meta.tags AS meta_tags,
+           {sql.RUN_TIME_LITERAL} AS etl_created_at
+    FROM (SELECT j.*, from_json(TRY_CAST(content AS JSON) -> '$.meta',
+                                '{{"id": "BIGINT", "tags": ["VARCHAR"]}}') AS meta
+          FROM ({sql.json_files()}) j JOIN landing_files ON file_path = etl_source
+          WHERE NOT is_corrupt) f
+    WHERE meta IS NOT NULL OR NOT EXISTS (
+        FROM ({sql.last_run("text_loads")}) b
+        WHERE b.id IS NOT DISTINCT FROM f.id AND b.text IS NOT DISTINCT FROM f.text
+    )
+    GROUP BY id, text, meta
+"""
+
+
 def snapshot_delta_rotate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all kept loads through the delta job, run after run, and return the job's log."""
     warehouse = scratch_warehouse(spark, data_dir)
@@ -118,9 +155,9 @@ def snapshot_rotate(spark: SparkSession, data_dir: str) -> DataFrame:
     loads, warehouse = read_input(spark, data_dir, "text_loads"), scratch_warehouse(spark, data_dir)
     for run_id in run_ids(loads):
         with warehouse.step() as step:
-            step.replace(TEXTS.current, snapshot(loads, run_id))
-            delta.snapshot_rotate(step, TEXTS, run_id)
-    return warehouse.read(TEXTS.previous)
+            bronze.land(step, TEXTS, snapshot(loads, run_id))
+            bronze.snapshot_rotate(step, TEXTS, run_id)
+    return bronze.previous_load(warehouse.step(), TEXTS)
 
 
 SNAPSHOT_ROTATE_SQL = f"SELECT * EXCLUDE ({RUN}) FROM ({sql.last_run('text_loads')})"
@@ -132,7 +169,7 @@ def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     identified = loads.where(F.col("id").isNotNull())
     feed = snapshots.snapshot_changes(identified, ["id"], "text", run_ids(loads))
     with scratch_warehouse(spark, data_dir).step() as step:
-        return step.replace(SOURCE_CHANGES, feed)
+        return step.replace(SOURCE_CHANGES, feed).rows
 
 
 SNAPSHOT_CHANGE_FEED_SQL = f"""
@@ -153,7 +190,7 @@ def snapshot_presence_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = read_input(spark, data_dir, "read_loads")
     history = snapshots.presence_ranges(loads, READING, run_ids(loads))
     with scratch_warehouse(spark, data_dir).step() as step:
-        return step.replace(READS_HISTORY, history)
+        return step.replace(READS_HISTORY, history).rows
 
 
 SNAPSHOT_PRESENCE_RANGES_SQL = """

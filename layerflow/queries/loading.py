@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow.operators import lineage
+from layerflow.operators.snapshots import last_snapshot
 from layerflow.plans import extract
-from layerflow.plans.tables import ENTITIES, READS
+from layerflow.plans.loads import current_load
+from layerflow.plans.reconcile import account_for_delivery
+from layerflow.plans.tables import ENTITIES, READS, TEXT_STORE, TEXTS
 from layerflow.queries import fragments as sql
-from layerflow.queries.inputs import RUN_TIME, input_path, read_input, scratch_warehouse
+from layerflow.queries.inputs import (
+    RUN_TIME,
+    input_path,
+    newest_model,
+    read_input,
+    scratch_warehouse,
+)
 from layerflow.sources import files
 
 
@@ -53,7 +62,7 @@ def extract_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the JSON files into bronze. Each file gives a row, from that table or the quarantine."""
     with scratch_warehouse(spark, data_dir).step(RUN_TIME) as step:
         loaded, quarantined = extract.extract_texts(step, input_path(data_dir, "landing_files"))
-    return loaded.unionByName(quarantined, allowMissingColumns=True).select(
+    return loaded.rows.unionByName(quarantined.rows, allowMissingColumns=True).select(
         "etl_source", "id", "text", F.isnotnull("reason").alias("is_corrupt"), "etl_created_at"
     )
 
@@ -69,7 +78,7 @@ def extract_entity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir)
     with warehouse.step(RUN_TIME) as step:
         extract.extract_entities(step, input_path(data_dir, "landing_files"))
-    return warehouse.read(ENTITIES.current)
+    return current_load(warehouse.step(), ENTITIES)
 
 
 EXTRACT_ENTITY_LINES_SQL = f"""
@@ -82,4 +91,44 @@ def extract_readership(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir)
     with warehouse.step(RUN_TIME) as step:
         extract.extract_reads(step, input_path(data_dir, "readership"))
-    return warehouse.read(READS.current)
+    return current_load(warehouse.step(), READS)
+
+
+def delivery_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every delivered file: where a run stops it, or what it changes if it is merged."""
+    warehouse = scratch_warehouse(spark, data_dir, TEXT_STORE)
+    loads, model = read_input(spark, data_dir, "text_loads"), newest_model(spark, data_dir)
+    warehouse.opening[TEXTS.first_baseline] = last_snapshot(loads)
+    with warehouse.step() as step:
+        return account_for_delivery(step, input_path(data_dir, "landing_files"), model)
+
+
+DELIVERY_RECONCILE_SQL = f"""
+    WITH screened AS MATERIALIZED (
+        SELECT file_path, id, text, CASE
+            WHEN suffix(file_path, '.txt') THEN 'name_list'
+            WHEN NOT suffix(file_path, '.json') THEN 'ignored'
+            WHEN is_corrupt THEN 'corrupt'
+            WHEN id IS NULL OR text IS NULL THEN 'incomplete'
+            WHEN EXISTS (FROM ({sql.last_run("text_loads")}) b
+                         WHERE b.id = j.id AND b.text = j.text) THEN 'already_loaded'
+        END AS outcome
+        FROM landing_files LEFT JOIN ({sql.json_files()}) j ON etl_source = file_path
+    ), fresh AS MATERIALIZED (
+        SELECT *, first_value(file_path) OVER (PARTITION BY {sql.stripped("text")}
+                                               ORDER BY id, file_path) AS kept_path
+        FROM screened WHERE outcome IS NULL
+    ), kept AS MATERIALIZED (
+        SELECT *, count(*) OVER (PARTITION BY id) > 1 AS contested
+        FROM fresh WHERE kept_path = file_path
+    )
+    SELECT file_path, outcome, NULL::VARCHAR AS universo_literario, NULL::VARCHAR AS kept_path
+    FROM screened WHERE outcome IS NOT NULL
+    UNION ALL SELECT file_path, 'duplicate', NULL, kept_path FROM fresh WHERE kept_path <> file_path
+    UNION ALL
+    SELECT file_path, CASE WHEN contested THEN 'conflict' WHEN s.id IS NULL THEN 'inserted'
+                           WHEN universo_literario = label THEN 'same_label' ELSE 'relabelled' END,
+           if(contested, NULL, label), NULL
+    FROM kept JOIN ({sql.predicted_labels("kept", "file_path")}) USING (file_path)
+    LEFT JOIN text_store s ON s.id = kept.id
+"""

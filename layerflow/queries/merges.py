@@ -77,7 +77,8 @@ def change_feed_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the keyed table from its saved copy and the feed, deletions included; return it."""
     feed = read_input(spark, data_dir, "text_changes")
     with scratch_warehouse(spark, data_dir, TEXT_STORE).step() as step:
-        return step.replace(TEXT_STORE, changes.replay_changes(step.read(TEXT_STORE), feed, ["id"]))
+        restored = changes.replay_changes(step.read(TEXT_STORE), feed, ["id"])
+        return step.replace(TEXT_STORE, restored).rows
 
 
 CHANGE_FEED_REPLAY_SQL = f"""

@@ -1,4 +1,4 @@
-"""Whole runs. Each returns the dimension that it leaves, with every id's versions numbered."""
+"""Whole runs. They return the dimension or the facts, with every id's versions numbered."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from layerflow.operators.dimensions import number_versions
-from layerflow.operators.snapshots import last_run_id, snapshot
+from layerflow.operators.skew import Lookup
+from layerflow.operators.snapshots import RUN, last_run_id, snapshot
 from layerflow.plans import nightly
 from layerflow.plans.backfill import backfill
 from layerflow.plans.extract import Sources
 from layerflow.plans.rollout import rescore
-from layerflow.plans.tables import DIM_TEXT, TEXT_STORE
+from layerflow.plans.tables import DIM_TEXT, FACT_READS, TEXT_STORE
 from layerflow.queries import fragments as sql
 from layerflow.queries.cleaning import TEXTS_CLEAN_SQL
 from layerflow.queries.inputs import (
@@ -26,6 +27,7 @@ from layerflow.queries.inputs import (
     scoring_warehouse,
     scratch_warehouse,
 )
+from layerflow.schemas import LABEL, READING
 from layerflow.session import in_parallel
 
 
@@ -35,7 +37,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = read_loads(spark, data_dir)
     last_runs = in_parallel(spark, *[partial(last_run_id, df) for df in loads.values()])
     for dataset, last_run in zip(loads, last_runs):
-        warehouse.opening[dataset.previous] = snapshot(loads[dataset], last_run)
+        warehouse.opening[dataset.first_baseline] = snapshot(loads[dataset], last_run)
     delivery = input_path(data_dir, "landing_files")
     sources = Sources(input_path(data_dir, "readership"), delivery, delivery)
     model = newest_model(spark, data_dir)
@@ -87,20 +89,47 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_versions(warehouse.read(DIM_TEXT), ["id"])
 
 
-HISTORY_BACKFILL_SQL = sql.numbered_versions(
-    f"""
+_REPLAYED_VERSIONS = f"""
     WITH accepted AS MATERIALIZED (
         FROM ({TEXTS_CLEAN_SQL}) WHERE id IS NOT NULL
         QUALIFY count(*) OVER (PARTITION BY run_id, id) = 1
-    ), versions AS (
-        SELECT run_id, id, first_value(text) OVER w AS text, label
-        FROM accepted JOIN ({sql.predicted_labels("accepted", "run_id, id")}) USING (run_id, id)
-        WINDOW w AS (PARTITION BY id ORDER BY run_id)
-        QUALIFY label IS DISTINCT FROM lag(label) OVER w
     )
+    SELECT run_id, id, first_value(text) OVER w AS text, label
+    FROM accepted JOIN ({sql.predicted_labels("accepted", "run_id, id")}) USING (run_id, id)
+    WINDOW w AS (PARTITION BY id ORDER BY run_id)
+    QUALIFY label IS DISTINCT FROM lag(label) OVER w
+"""
+
+HISTORY_BACKFILL_SQL = sql.numbered_versions(
+    f"""
     SELECT row_number() OVER (ORDER BY run_id, id) AS sk, id, text, label AS universo_literario,
            (SELECT max(etl_created_at) FROM text_loads WHERE run_id = v.run_id) AS effective_from,
            run_id = max(run_id) OVER (PARTITION BY id) AS is_effective
-    FROM versions v
+    FROM ({_REPLAYED_VERSIONS}) v
     """
 )
+
+
+def nightly_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run night after night over the kept loads, and return the facts with their text's version."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    nightly.replay_nights(warehouse, read_loads(spark, data_dir), newest_model(spark, data_dir))
+    versions = number_versions(warehouse.read(DIM_TEXT).select("id", "sk", LABEL), ["id"])
+    by_key = Lookup(versions.withColumnRenamed("sk", "text_sk").drop("id"), ["text_sk"])
+    facts = by_key.join(warehouse.read(FACT_READS))
+    return facts.select(RUN, *READING, "text_sk", "version_no", LABEL)
+
+
+NIGHTLY_SEQUENCE_SQL = f"""
+    WITH versions AS MATERIALIZED (
+        SELECT *, row_number() OVER (ORDER BY run_id, id) AS sk,
+               (row_number() OVER w)::INT AS version_no, lead(run_id) OVER w AS next_run
+        FROM ({_REPLAYED_VERSIONS}) WINDOW w AS (PARTITION BY id ORDER BY run_id)
+    )
+    SELECT f.*, coalesce(sk, -1) AS text_sk, version_no, label AS universo_literario
+    FROM (SELECT run_id, text_id, datetime, readers FROM read_loads
+          EXCEPT SELECT run_id, text_id, datetime, readers FROM ({sql.baselines("read_loads")})) f
+    LEFT JOIN versions v
+        ON id = text_id AND (v.run_id <= f.run_id OR version_no = 1)
+       AND (f.run_id < next_run OR next_run IS NULL)
+"""

@@ -7,13 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from layerflow.operators.dimensions import number_versions
-from layerflow.plans.dimension import load_dimension
+from layerflow.plans.dimension import apply_own_changes
 from layerflow.plans.store import merge_batches
 from layerflow.plans.tables import (
     DIM_TEXT,
     DISTINCT_TEXTS,
     FACT_READS,
     HOURLY_TOTALS,
+    LABELLED_TEXTS,
     REPLIES,
     TEXT_CHANGES,
     TEXT_STORE,
@@ -28,9 +29,7 @@ from layerflow.queries.inputs import (
     stream_input,
 )
 from layerflow.queries.merges import TEXTS_UPSERT_SQL, UPSERT_CHANGE_FEED_SQL
-from layerflow.schemas import READING, STORE_SCHEMA
-from layerflow.session import scratch_folder
-from layerflow.sources.files import scan_parquet
+from layerflow.schemas import READING
 from layerflow.sources.warehouse import Table, Warehouse
 from layerflow.streaming import predictions, readings, runner, texts
 
@@ -52,12 +51,9 @@ STREAM_CLASSIFY_REQUESTS_SQL = f"""
 
 
 def classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored texts, passed through the newest model as a stateless stream."""
-    stream, folder = stream_input(spark, data_dir, "text_store"), scratch_folder(spark)
-    target, checkpoint = f"{folder}/labelled", f"{folder}/checkpoint"
-    model = newest_model(spark, data_dir)
-    predictions.classify_stream(stream, model, target, checkpoint).awaitTermination()
-    return scan_parquet(spark, target, STORE_SCHEMA)
+    """The stored texts, labelled by the newest model as they arrive."""
+    label = partial(predictions.label_texts, model=newest_model(spark, data_dir))
+    return _drain(spark, data_dir, "text_store", label).read(LABELLED_TEXTS)
 
 
 CLASSIFY_STREAM_SQL = f"""
@@ -100,7 +96,7 @@ def consume_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir, TEXT_STORE, DIM_TEXT)
     with warehouse.step(RUN_TIME) as step:
         merge_batches(step, read_input(spark, data_dir, "scored_texts"))
-    runner.follow_table(warehouse, "follow_feed", TEXT_CHANGES, load_dimension).awaitTermination()
+    runner.follow_table(warehouse, "follow", TEXT_CHANGES, apply_own_changes).awaitTermination()
     return number_versions(warehouse.read(DIM_TEXT), ["id"])
 
 

@@ -3,28 +3,23 @@
 A delivery is a folder, glob pattern or single file, or the same files packed into a Parquet table
 (a path ending in ``.parquet``) with one row of ``file_path``, ``content`` and ``modified_at`` per
 file. Packing spares Spark from listing millions of small files. Both forms give the same rows, with
-paths relative to the delivery. In a folder, Spark skips names that start with ``_`` or ``.``.
+paths relative to the delivery, for every file: empty ones and those with hidden names too.
 """
 
 from __future__ import annotations
 
-import re
-from urllib.parse import unquote
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layerflow.filesystem import Folder
-from layerflow.functions.clock import in_utc
 from layerflow.functions.documents import parse_object
 from layerflow.functions.text import lines
-from layerflow.operators.columns import with_column_once
-from layerflow.operators.lineage import stamp_source_file
+from layerflow.operators.columns import other_columns, with_column_once
 from layerflow.schemas import FILES_SCHEMA
+from layerflow.sources.listing import LooseFiles
 
-_PATTERN_OR_FILE = re.compile(r"/[^/]*([*?\[{].*|\.json|\.txt)$")
+# More names than this are data rather than a schema, such as ids used as member names.
+_MOST_INFERRED_MEMBERS = 10_000
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -42,25 +37,16 @@ def scan_files(spark: SparkSession, delivery: str, suffix: str) -> DataFrame:
     if is_packed(delivery):
         packed = scan_parquet(spark, delivery, FILES_SCHEMA)
         return packed.where(F.col("file_path").endswith(suffix))
-    scan = _folder_reader(spark, suffix).format("binaryFile").load(delivery)
-    files = decode_files(scan, delivery)
-    return files.unionByName(_empty_files(scan, delivery), allowMissingColumns=True)
-
-
-def decode_files(binary_files: DataFrame, folder: str) -> DataFrame:
-    """A ``binaryFile`` scan or stream of a folder, in the shape of a packed delivery."""
-    return binary_files.select(
-        _relative(binary_files.sparkSession, F.col("path"), folder).alias("file_path"),
-        F.col("content").cast("string").alias("content"),
-        in_utc("modificationTime").alias("modified_at"),
-    )
+    files = LooseFiles(spark, delivery)
+    return files.read(files.list(suffix))
 
 
 def parse_documents(files: DataFrame, schema: str | StructType) -> DataFrame:
-    """Add the schema's members and ``is_corrupt`` to files that should each be a JSON object."""
+    """Turn each file's ``content``, a JSON object, into the schema's members and ``is_corrupt``."""
     members = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     parsed = with_column_once(files, "_document", parse_object("content", members))
-    return parsed.select(*files.columns, "_document.*", F.isnull("_document").alias("is_corrupt"))
+    others = other_columns(files, ["content"])
+    return parsed.select(*others, "_document.*", F.isnull("_document").alias("is_corrupt"))
 
 
 def scan_json_documents(
@@ -72,43 +58,21 @@ def scan_json_documents(
     """
     files = scan_files(spark, delivery, ".json").select("file_path", "content")
     documents = parse_documents(files, schema or _string_members(files))
-    return documents.drop(files["content"]).withColumnRenamed("file_path", "etl_source")
+    return documents.withColumnRenamed("file_path", "etl_source")
 
 
 def scan_text_lines(spark: SparkSession, delivery: str, column: str) -> DataFrame:
     """One row per line of each ``.txt`` file, with ``etl_source``. Blanks and padding are kept."""
-    if is_packed(delivery):
-        files = scan_files(spark, delivery, ".txt")
-        return files.select(F.explode(lines("content")), "file_path").toDF(column, "etl_source")
-    scan = stamp_source_file(_folder_reader(spark, ".txt").text(delivery))
-    source = _relative(spark, F.col("etl_source"), delivery)
-    return scan.select("value", source).toDF(column, "etl_source")
-
-
-def _folder_reader(spark: SparkSession, suffix: str) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-
-
-def _relative(spark: SparkSession, path: Column, delivery: str) -> Column:
-    """The path below the delivery's folder; for a pattern or one file, the folder it is in."""
-    root = _PATTERN_OR_FILE.sub("", Folder(spark, delivery).qualified()) + "/"
-    return F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
-
-
-def _empty_files(scan: DataFrame, delivery: str) -> DataFrame:
-    """Spark lists empty files but makes no rows for them, so they would escape the quarantine."""
-    spark = scan.sparkSession
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    return listed.join(scan, "path", "left_anti").select(
-        _relative(spark, F.col("path"), delivery).alias("file_path"), F.lit("").alias("content")
-    )
+    files = scan_files(spark, delivery, ".txt")
+    return files.select(F.explode(lines("content")), "file_path").toDF(column, "etl_source")
 
 
 def _string_members(files: DataFrame) -> StructType:
     members = files.select(F.explode(F.from_json("content", "map<string,variant>")))
     names = members.where(F.schema_of_variant("value") == "STRING").select("key").distinct()
-    schema = StructType()
-    for (name,) in sorted(names.collect()):
+    found, schema = names.take(_MOST_INFERRED_MEMBERS + 1), StructType()
+    if len(found) > _MOST_INFERRED_MEMBERS:
+        raise ValueError("the files share no schema that could be inferred; declare one")
+    for (name,) in sorted(found):
         schema.add(name, "string")
     return schema

@@ -1,35 +1,46 @@
-"""A layered warehouse of plain Parquet folders, changed in restartable steps.
+"""A layered warehouse of plain Parquet folders, written in restartable steps.
 
-Every write goes to a new folder under ``<root>/<layer>/<table>/``, and a step enters its folders in
-the ledger when it finishes. A step's tables therefore appear together or not at all, and a job that
-was stopped simply runs its step again. Nothing is ever overwritten or deleted.
+A step is one run or micro-batch of a job. Whatever it writes carries its name, and counts only once
+its empty marker file is there, which it writes last. A step's tables therefore appear together or
+not at all, and a job that was stopped simply runs its step again. Nothing is overwritten or
+deleted, and nothing is locked: give each table one writer at a time.
+
+    <layer>/<table>/[_part=<value>/]_step=<step>.<n>/        the rows of one write
+    <layer>/<table>/[_part=<value>/]_step=<step>.<n>.reset   earlier rows here no longer count
+    progress/<job>/<number>@<step>                           a run or batch that a job has done
+    finished/<step>                                          the marker
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import cached_property
+from itertools import count
+from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from layerflow.filesystem import Folder
 from layerflow.functions.clock import timestamp
-from layerflow.session import empty_frame
-from layerflow.sources.ledger import Contents, Ledger, Part
+from layerflow.session import empty_frame, in_parallel
 
 LAYERS = ("bronze", "silver", "gold")
 
 # As a column default, this stands for the load time of the step that writes the row.
 LOAD_TIME = "<load time>"
 
-_CORES_PER_BUCKET = 8
-_PARTITION = "_partition"
+ROW_KEY = "_row_key"
+
+_PART = "_part"
+_STEP = "_step"
+_RESET = ".reset"
+_STATE_SUFFIX = "__state"
 
 _log = logging.getLogger(__name__)
 
@@ -42,9 +53,10 @@ class Table:
         schema: DDL, whose ``NOT NULL`` rules are enforced on write. A table without one takes the
             schema of what is written.
         defaults: SQL expressions for the columns that a write may leave out.
-        partition_by: An integer SQL expression. Partitions can be read and replaced on their own.
-        bucket_by: A column to partition by the hash of, so that a small merge rewrites little.
+        partition_by: A non-null SQL expression. Partitions can be read and replaced on their own.
         sparse: Writes take a few rows from each of many tasks, and are gathered into fewer files.
+        row_key: A SQL expression that identifies a row, whatever its ``changing`` values are.
+        changing: Narrow columns that ``Step.amend`` rewrites apart from the rest of their rows.
     """
 
     layer: str
@@ -52,8 +64,9 @@ class Table:
     schema: str | None = field(default=None, compare=False)
     defaults: Mapping[str, str] = field(default_factory=dict, compare=False)
     partition_by: str | None = field(default=None, compare=False)
-    bucket_by: str | None = field(default=None, compare=False)
     sparse: bool = field(default=False, compare=False)
+    row_key: str | None = field(default=None, compare=False)
+    changing: tuple[str, ...] = field(default=(), compare=False)
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -76,32 +89,52 @@ class Table:
         """The ``NOT NULL`` columns."""
         return [column.name for column in self.columns if not column.nullable]
 
+    @property
+    def home(self) -> str:
+        """The table's folder below the root."""
+        return f"{self.layer}/{self.name}"
+
+    @property
+    def state(self) -> Table:
+        """The narrow table of the rows that are there now, with their ``changing`` values."""
+        types = "".join(f", {c} {self.columns[c].dataType.simpleString()}" for c in self.changing)
+        return Table(self.layer, self.name + _STATE_SUFFIX, f"{ROW_KEY} STRING{types}")
+
+    def keyed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``ROW_KEY``."""
+        return rows.withColumn(ROW_KEY, F.expr(self.row_key).cast("string"))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that the rows belong to."""
+        return [row[0] for row in rows.select(_partition(self)).distinct().collect()]
+
 
 class Warehouse:
-    """The tables and job positions under one root folder.
+    """The tables and the progress of the jobs under one root folder.
 
     ``opening`` gives the rows that tables hold until their first write, so a warehouse can continue
-    from data stored elsewhere without copying it. ``buckets`` is fixed by the first step. Choose it
-    so that a bucket of the dimension holds about a gigabyte; the default grows with the cluster.
+    from data stored elsewhere without copying it beforehand.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        opening: Mapping[Table, DataFrame] | None = None,
-        buckets: int | None = None,
+        self, spark: SparkSession, root: str, opening: Mapping[Table, DataFrame] | None = None
     ) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.folder = Folder(spark, root)
+        self.root = self.folder.path
         self.opening = dict(opening or {})
-        buckets = buckets or max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
-        self.ledger = Ledger(Folder(spark, f"{self.root}/ledger"), buckets)
+        self._finished: set[str] = set()
 
     def step(self, load_time: datetime | None = None) -> Step:
         """Begin a step. As a context manager, it finishes unless its block raises."""
         return Step(self, load_time or datetime.now(timezone.utc))
 
+    def is_finished(self, step: str) -> bool:
+        """Whether the step of this name has written its marker."""
+        if step not in self._finished and self.folder.contains(f"finished/{step}"):
+            self._finished.add(step)
+        return step in self._finished
+
     def run_once(
         self,
         job: str,
@@ -109,43 +142,87 @@ class Warehouse:
         work: Callable[[Step], object],
         load_time: datetime | None = None,
     ) -> None:
-        """Do a job's work for one run or batch as one step, unless that is done already."""
+        """Do a job's work for one run or batch as one step, unless that is done already.
+
+        A number that is new but lower than one that is done is refused.
+        """
         with self.step(load_time) as step:
-            if step.has_done(job, number):
-                _log.info("%s is at %d, so %d is skipped", job, step.position(job), number)
-            else:
+            last = step.position(job)
+            if last is None or number > last:
                 work(step)
                 step.advance(job, number)
+            elif step.has_done(job, number):
+                _log.info("%s has done %d already", job, number)
+            else:
+                raise ValueError(f"{job} is at {last}, so {number} comes too late")
 
-    def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
+    def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The table as the finished steps left it."""
         return self.step().read(table, partitions)
 
     def tables(self) -> list[Table]:
         """All tables that exist."""
-        names = {*self.ledger.state().tables, *map(str, self.opening)}
-        return [Table.named(name) for name in sorted(names)]
+        homes = self.folder.names(f"{{{','.join(LAYERS)}}}/*")
+        found = {Table(*home.split("/")) for home in homes if not home.endswith(_STATE_SUFFIX)}
+        return sorted(filter(self.step().exists, {*self.opening, *found}), key=str)
 
     def positions(self) -> dict[str, int]:
         """The last run or batch that each job has finished."""
-        return dict(self.ledger.state().positions)
+        jobs = [path.partition("/")[2] for path in self.folder.names("progress/*")]
+        return {job: last for job in jobs if (last := self.step().position(job)) is not None}
 
     def create_layers(self) -> None:
         """Create the bronze, silver and gold folders if they are absent."""
         for layer in LAYERS:
             Folder(self.spark, f"{self.root}/{layer}").create()
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced rows and of unfinished steps, those that still run included."""
-        tables = self.ledger.state().tables
-        # After a move, a table uses folders that lie under another table's name.
-        used = {p.folder.split(f"/{_PARTITION}=")[0] for t in tables.values() for p in t.parts}
-        written = [
-            f"{home}/{name}"
-            for home in (table.replace(".", "/") for table in tables)
-            for name in Folder(self.spark, f"{self.root}/{home}").names("*")
-        ]
-        return [f"{self.root}/{folder}" for folder in written if folder not in used]
+    def publish_feed(self, table: Table) -> str:
+        """Copy a table's finished writes to a folder that streams can read; return that folder.
+
+        The table's own folder will not do, as it also holds the files of unfinished steps. From the
+        first call on, every step that writes to the table does this as it finishes.
+        """
+        feed = Folder(self.spark, f"{self.root}/feeds/{table}")
+        feed.create()
+        published = set(feed.names("*"))
+        for folder in self.step().folders(table):
+            name = folder.removeprefix(f"{table.home}/_").replace("/", "").replace("=", "-")
+            if name not in published:
+                draft = f".{uuid4().hex}"
+                self.scan(table, [folder]).write.parquet(f"{feed.path}/{draft}")
+                feed.rename(draft, name)
+        return feed.path
+
+    def scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows in some of a table's folders."""
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        if table.schema is None:
+            if not paths:
+                raise LookupError(f"{table} has not been written yet")
+            return self.spark.read.parquet(*paths, mergeSchema=len(paths) > 1)
+        schema = StructType(list(table.columns))
+        if table.row_key:
+            schema.add(ROW_KEY, "string")
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*paths) if paths else empty_frame(self.spark, schema)
+
+
+class Written:
+    """What one write has stored. Nothing is listed or read until it is asked for."""
+
+    def __init__(self, read: Callable[[], DataFrame], counted: Observation) -> None:
+        self._read = read
+        self._counted = counted
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows as stored."""
+        return self._read()
+
+    @property
+    def count(self) -> int:
+        """Their number, as counted during the write."""
+        return self._counted.get["rows"]
 
 
 class Step:
@@ -155,9 +232,12 @@ class Step:
         self.spark = warehouse.spark
         self.load_time = load_time
         self._warehouse = warehouse
-        self._begun_at = warehouse.ledger.state()
-        self._tables: dict[str, Contents] = {}
-        self._positions: dict[str, int] = {}
+        self._root = warehouse.folder
+        self._name: str | None = None
+        self._naming = Lock()
+        self._numbers = count()
+        self._own: dict[str, Table] = {}
+        self._progress: set[tuple[str, int]] = set()
 
     def __enter__(self) -> Step:
         return self
@@ -166,77 +246,80 @@ class Step:
         if error is None:
             self.finish()
 
+    @property
+    def name(self) -> str:
+        """A unique name that sorts after those of all steps that finished before this one wrote."""
+        with self._naming:
+            if self._name is None:
+                self._name = f"{len(self._root.names('finished/*')) + 1:09d}-{uuid4().hex[:8]}"
+        return self._name
+
     def finish(self) -> None:
-        """Record the step's tables and positions in the ledger."""
-        if self._tables or self._positions:
-            self._warehouse.ledger.record(self._begun_at, self._tables, self._positions)
+        """Note what the step has done, and then write its marker."""
+        for job, number in self._progress:
+            self._root.publish(f"progress/{job}/{number}@{self.name}")
+        if self._own or self._progress:
+            self._root.publish(f"finished/{self.name}")
+        for table in set(self._own.values()):
+            if self._root.contains(f"feeds/{table}"):
+                self._warehouse.publish_feed(table)
+
+    def done(self, job: str) -> Iterator[int]:
+        """The runs or batches that the job has finished, highest first."""
+        notes = [path.split("/")[-1].split("@") for path in self._root.names(f"progress/{job}/*")]
+        notes += [(number, None) for name, number in self._progress.copy() if name == job]
+        for number, step in sorted(notes, key=lambda note: -int(note[0])):
+            if step is None or self._warehouse.is_finished(step):
+                yield int(number)
 
     def position(self, job: str) -> int | None:
-        """The last run or batch that the job has finished, if any."""
-        return self._positions.get(job, self._begun_at.positions.get(job))
+        """The highest run or batch that the job has finished, if any."""
+        return next(self.done(job), None)
 
     def has_done(self, job: str, number: int) -> bool:
-        """Whether the job has finished this run or batch, or a later one."""
-        done = self.position(job)
-        return done is not None and number <= done
+        """Whether the job has finished this very run or batch."""
+        return number in self.done(job)
 
     def advance(self, job: str, number: int) -> None:
-        """Move the job's position, together with the tables of this step."""
-        self._positions[job] = number
-
-    def claim(self, job: str, df: DataFrame, column: str) -> DataFrame | None:
-        """The rows whose run or batch lies beyond the job's position, which moves past them.
-
-        ``None`` means that there is nothing to do.
-        """
-        done = self.position(job)
-        pending = df if done is None else df.where(f"{column} > {done} OR {column} IS NULL")
-        last, nulls = pending.selectExpr(f"max({column})", f"count_if({column} IS NULL)").first()
-        if nulls:
-            raise ValueError(f"{nulls} rows have no {column}, so they cannot be put in order")
-        if last is None:
-            return None
-        self.advance(job, last)
-        return pending
-
-    def claim_appended(self, job: str, table: Table) -> DataFrame | None:
-        """``claim`` for a stored table: the rows that were written since the job last looked."""
-        contents = self._contents(table)
-        fresh = [p for p in contents.parts if not self.has_done(job, p.step)] if contents else []
-        if not fresh:
-            return None
-        self.advance(job, max(part.step for part in fresh))
-        return self._scan(Contents(contents.schema, fresh))
+        """Note that the job has done a run or batch, together with the tables of this step."""
+        self._progress.add((job, number))
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been created, written or given opening rows."""
-        return self._contents(table) is not None or table in self._warehouse.opening
-
-    def is_empty(self, table: Table) -> bool:
-        """Whether the table is absent or has no rows."""
-        return not self.exists(table) or self.read(table).isEmpty()
-
-    def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
-        """The table's rows, or those of some partitions. A declared table starts out empty."""
-        contents = self._contents(table)
-        if contents is not None:
-            chosen = [p for p in contents.parts if partitions is None or p.partition in partitions]
-            return self._scan(Contents(contents.schema, chosen))
-        if table in self._warehouse.opening:
-            rows = self._warehouse.opening[table]
-            if partitions is None:
-                return rows
-            return rows.where(self._partition(table).isin(list(partitions)))
-        if table.schema is None:
-            raise LookupError(f"{table} has not been written yet")
-        return empty_frame(self.spark, table.columns)
+        return table in self._warehouse.opening or bool(self._entries(table))
+
+    def folders(self, table: Table, partitions: Collection | None = None) -> list[str]:
+        """The folders that hold the table's stored rows, or those of some partitions."""
+        entries = self._entries(table, partitions)
+        resets = {parent: name for parent, name in entries if name.endswith(_RESET)}
+        return [
+            f"{parent}/{name}"
+            for parent, name in entries
+            if name > max(resets.get(parent, ""), resets.get(table.home, ""))
+        ]
 
-    def touched_buckets(self, table: Table, rows: DataFrame) -> set[int] | None:
-        """The buckets that the keys of ``rows`` fall into; ``None`` stands for the whole table."""
-        contents = self._contents(table)
-        if not (contents and contents.parts) or any(p.partition is None for p in contents.parts):
-            return None
-        return {row[0] for row in rows.select(self._partition(table)).distinct().collect()}
+    def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
+        """The table's rows, or those of the partitions with some values or glob patterns.
+
+        A declared table starts out empty.
+        """
+        if table.row_key:
+            return self.read_keyed(table).drop(ROW_KEY)
+        if not self._is_opening(table):
+            return self._warehouse.scan(table, self.folders(table, partitions))
+        rows = self._warehouse.opening[table]
+        if partitions is None:
+            return rows
+        return rows.where(_partition(table).isin(list(map(str, partitions))))
+
+    def read_keyed(self, table: Table) -> DataFrame:
+        """The rows of a table that has ``changing`` columns, with their ``ROW_KEY``."""
+        if self._is_opening(table):
+            return table.keyed(self._warehouse.opening[table])
+        rows = self._warehouse.scan(table, self.folders(table))
+        if not self.folders(table.state):
+            return rows
+        return rows.drop(*table.changing).join(self.read(table.state), ROW_KEY).select(rows.columns)
 
     def create(self, table: Table) -> None:
         """Create a declared table, empty, unless it exists."""
@@ -245,75 +328,93 @@ class Step:
 
     def truncate(self, table: Table) -> None:
         """Leave a declared table with no rows."""
-        self._tables[str(table)] = Contents(table.columns.jsonValue(), [])
-
-    def move(self, source: Table, target: Table) -> None:
-        """Make a stored table's rows those of ``target``, and empty it. No data is copied."""
-        self._tables[str(target)] = self._stored(source)
-        self.truncate(source)
-
-    def append(self, table: Table, df: DataFrame) -> DataFrame:
-        """Add rows to the table, and return them as stored."""
-        return self.replace(table, df, partitions=())
-
-    def replace(
-        self, table: Table, df: DataFrame, partitions: Collection[int] | None = None
-    ) -> DataFrame:
-        """Replace the table's rows, or those of some partitions; return the new ones as stored."""
-        kept = []
-        if partitions is not None and self.exists(table):
-            kept = [part for part in self._stored(table).parts if part.partition not in partitions]
-            if table.schema is None:
+        self._reset(table, None, self._next_name())
+
+    def append(self, table: Table, df: DataFrame) -> Written:
+        """Add rows to the table."""
+        written = self.replace(table, df, partitions=())
+        if table.row_key and self.folders(table.state):
+            self.append(table.state, table.keyed(written.rows))
+        return written
+
+    def replace(self, table: Table, df: DataFrame, partitions: Collection | None = None) -> Written:
+        """Replace the table's rows, or those of some partitions."""
+        if partitions is not None:
+            if self._is_opening(table):
+                self.replace(table, self.read(table))
+            if table.schema is None and self.exists(table):
                 df = df.to(self.read(table).schema)
+        before = self._next_name()
         written = self._write(table, df)
-        self._tables[str(table)] = Contents(written.schema, kept + written.parts)
-        return self._scan(written)
+        self._reset(table, partitions, before)
+        return written
 
-    def replace_if_nonempty(self, table: Table, df: DataFrame) -> DataFrame:
-        """``replace`` and log the row count, except that no rows leave the table as it was."""
-        written = self._write(table, df)
-        stored = self._scan(written)
-        rows = stored.count()
-        _log.info("%s: %d rows loaded%s", table, rows, "" if rows else ", table left as it was")
-        if rows:
-            self._tables[str(table)] = written
-        return stored
-
-    def _contents(self, table: Table) -> Contents | None:
-        return self._tables.get(str(table), self._begun_at.tables.get(str(table)))
-
-    def _stored(self, table: Table) -> Contents:
-        """The table's folders. Opening rows have none, so they are written out first."""
-        return self._contents(table) or self._write(table, self.read(table))
-
-    def _scan(self, contents: Contents) -> DataFrame:
-        schema = StructType.fromJson(contents.schema)
-        if not contents.parts:
-            return empty_frame(self.spark, schema)
-        paths = [f"{self._warehouse.root}/{part.folder}" for part in contents.parts]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _partition(self, table: Table) -> Column | None:
-        if table.bucket_by and self._begun_at.buckets > 1:
-            return F.pmod(F.xxhash64(table.bucket_by), F.lit(self._begun_at.buckets))
-        return F.expr(table.partition_by) if table.partition_by else None
-
-    def _write(self, table: Table, df: DataFrame) -> Contents:
+    def amend(self, table: Table, after: DataFrame, added: DataFrame) -> None:
+        """Make a table equal to ``after`` by appending rows and rewriting its narrow state.
+
+        Both frames have the ``ROW_KEY``. ``added`` holds at least those rows of ``after`` that are
+        not stored yet; of the others, only the key and the ``changing`` columns are ever read.
+        """
+        if not (stored := self.folders(table)):
+            self.replace(table, after)
+            return
+        unseen = added.join(self._warehouse.scan(table, stored), ROW_KEY, "left_anti")
+        in_parallel(
+            self.spark,
+            lambda: self._write(table, unseen),
+            lambda: self.replace(table.state, after.dropDuplicates([ROW_KEY])),
+        )
+
+    def _next_name(self) -> str:
+        return f"{_STEP}={self.name}.{next(self._numbers):04d}"
+
+    def _is_opening(self, table: Table) -> bool:
+        return table in self._warehouse.opening and not self._entries(table, partitions=())
+
+    def _entries(self, table: Table, partitions: Collection | None = None) -> list[list[str]]:
+        """The parent and the name of each write and reset that counts, oldest first."""
+        paths = self._root.names(f"{table.home}/{_STEP}=*")
+        may_have_partitions = table.partition_by or table.schema is None
+        if may_have_partitions and (partitions is None or partitions):
+            values = "*" if partitions is None else f"{{{','.join(map(str, partitions))}}}"
+            paths += self._root.names(f"{table.home}/{_PART}={values}/{_STEP}=*")
+        return [entry for path in paths if self._counts((entry := path.rsplit("/", 1))[1])]
+
+    def _counts(self, name: str) -> bool:
+        step = name.removeprefix(f"{_STEP}=").partition(".")[0]
+        return name in self._own or self._warehouse.is_finished(step)
+
+    def _reset(self, table: Table, partitions: Collection | None, name: str) -> None:
+        parents = [f"{table.home}/{_PART}={value}" for value in set(partitions or ())]
+        if partitions is None:
+            has_state = table.row_key and self.folders(table.state)
+            parents = [table.home, table.state.home] if has_state else [table.home]
+        for parent in parents:
+            self._root.publish(f"{parent}/{name}{_RESET}")
+        self._own[name + _RESET] = table
+
+    def _write(self, table: Table, df: DataFrame) -> Written:
         rows = df if table.schema is None else self._conformed(table, df)
-        schema, partition = rows.schema.jsonValue(), self._partition(table)
-        step = self._begun_at.step + 1
-        folder = f"{table.layer}/{table.name}/{step:06d}-{uuid4().hex[:12]}"
-        path = f"{self._warehouse.root}/{folder}"
-        if partition is None:
-            (rows.hint("rebalance") if table.sparse else rows).write.parquet(path)
-            return Contents(schema, [Part(folder, None, step)])
-
-        rows = rows.withColumn(_PARTITION, partition)
-        if table.bucket_by or table.sparse:
-            rows = rows.hint("rebalance", _PARTITION)
-        rows.write.partitionBy(_PARTITION).parquet(path)
-        names = Folder(self.spark, path).names(f"{_PARTITION}=*")
-        return Contents(schema, [Part(f"{folder}/{n}", int(n.split("=")[1]), step) for n in names])
+        name, home, counted = self._next_name(), f"{self._root.path}/{table.home}", Observation()
+        places = {}
+        if table.partition_by:
+            places = {_PART: _partition(table), _STEP: F.lit(name.removeprefix(f"{_STEP}="))}
+            rows = rows.withColumns(places)
+        if table.sparse:
+            rows = rows.hint("rebalance", *list(places)[:1])
+        writer = rows.observe(counted, F.count("*").alias("rows")).write
+        if places:
+            writer.parquet(home, mode="append", partitionBy=list(places))
+        else:
+            writer.parquet(f"{home}/{name}")
+        self._own[name] = table
+
+        def read() -> DataFrame:
+            if not places:
+                return self.spark.read.schema(rows.drop(ROW_KEY).schema).parquet(f"{home}/{name}")
+            return self._warehouse.scan(table, self._root.names(f"{table.home}/{_PART}=*/{name}"))
+
+        return Written(read, counted)
 
     def _conformed(self, table: Table, df: DataFrame) -> DataFrame:
         """The declared columns, with defaults filled in and a null in a required one an error."""
@@ -328,4 +429,9 @@ class Step:
             if not column.nullable:
                 value = f"coalesce({value}, raise_error('{table}.{column.name} is NOT NULL'))"
             columns.append(f"{value} AS `{column.name}`")
-        return (df.withColumns(omitted) if omitted else df).selectExpr(*columns)
+        rows = (df.withColumns(omitted) if omitted else df).selectExpr(*columns)
+        return table.keyed(rows) if table.row_key else rows
+
+
+def _partition(table: Table) -> Column:
+    return F.expr(table.partition_by).cast("string")

@@ -4,24 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from layerflow.functions.documents import parse_object
 from layerflow.operators.classify import Classifier, classify_texts
 from layerflow.operators.columns import with_column_once
-from layerflow.operators.snapshots import snapshot_delta
-from layerflow.plans.tables import REPLIES
+from layerflow.plans.tables import LABELLED_TEXTS, REPLIES
 from layerflow.sources.warehouse import Step
-from layerflow.streaming.runner import possible_repeats, start
+from layerflow.streaming.runner import possible_repeats
 
 
-def classify_stream(
-    texts: DataFrame, model: Classifier, target: str, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Label a stream of texts into a Parquet folder. It needs no state and no shuffle."""
-    writer = classify_texts(texts, model).writeStream.format("parquet").option("path", target)
-    return start(writer, checkpoint, interval)
+def label_texts(step: Step, texts: DataFrame, model: Classifier) -> None:
+    """Append a micro-batch of texts with their labels. The model may be of any size."""
+    step.append(LABELLED_TEXTS, classify_texts(texts, model))
 
 
 def reply_to(requests: DataFrame, model: Classifier) -> DataFrame:
@@ -38,10 +33,11 @@ def reply_to(requests: DataFrame, model: Classifier) -> DataFrame:
 
 def answer_requests(step: Step, requests: DataFrame, model: Classifier) -> None:
     """Append one reply for each request of a micro-batch that has not been answered before."""
-    answered = step.read(REPLIES)
-    if not step.is_empty(REPLIES):
+    fresh = requests.select("request_id", "body").dropDuplicates(["request_id"])
+    if step.exists(REPLIES):
         # Ids mostly rise, so their range skips the files of older replies.
         id_range = requests.agg(F.min("request_id"), F.max("request_id")).first()
-        nearby = answered.where(F.col("request_id").between(*id_range))
+        nearby = step.read(REPLIES).where(F.col("request_id").between(*id_range))
         answered = possible_repeats(nearby, requests, ["request_id"])
-    step.append(REPLIES, snapshot_delta(reply_to(requests, model), answered, ["status", "label"]))
+        fresh = fresh.join(answered, "request_id", "left_anti")
+    step.append(REPLIES, reply_to(fresh, model))

@@ -9,7 +9,7 @@ from layerflow.operators.facts import CurrentKeys, with_current_label
 from layerflow.operators.readings import usable_rows
 from layerflow.operators.reports import hourly_totals
 from layerflow.operators.snapshots import snapshot_minus
-from layerflow.plans.tables import COUNTED_READS, DIM_TEXT, FACT_READS, HOURLY_TOTALS
+from layerflow.plans.tables import COUNTED_READS, DIM_TEXT, FACT_READS, HOURLY_TOTALS, WAITING
 from layerflow.schemas import READING
 from layerflow.sources.warehouse import Step, Table
 from layerflow.streaming.runner import possible_repeats
@@ -23,19 +23,15 @@ def append_facts(step: Step, reads: DataFrame) -> None:
 
 def update_hourly_totals(step: Step, reads: DataFrame) -> None:
     """Add the valid readings that are not counted yet to the totals of their label and hour."""
-    counted = step.append(COUNTED_READS, _unseen(step, COUNTED_READS, usable_rows(reads)))
+    counted = step.append(COUNTED_READS, _unseen(step, COUNTED_READS, usable_rows(reads))).rows
     labelled = with_current_label(counted, step.read(DIM_TEXT))
-    step.replace(HOURLY_TOTALS, hourly_totals(labelled, step.read(HOURLY_TOTALS)))
+    days = COUNTED_READS.partitions_of(counted)
+    step.replace(HOURLY_TOTALS, hourly_totals(labelled, step.read(HOURLY_TOTALS, days)), days)
 
 
 def _unseen(step: Step, table: Table, reads: DataFrame) -> DataFrame:
-    """The batch's distinct readings that the table lacks. Only the batch's days are looked at."""
+    """The batch's distinct readings that the table lacks. Only the batch's days are read."""
     readings = reads.select(*READING)
-    if step.is_empty(table):
-        return readings.distinct()
-    days = [day for (day,) in readings.select(F.to_date("datetime")).distinct().collect()]
-    same_day = F.col("day").isin([day for day in days if day])
-    if None in days:
-        same_day |= F.isnull("day")
-    stored = step.read(table).where(same_day)
+    days = COUNTED_READS.partitions_of(readings)
+    stored = step.read(table, [*days, *[day + WAITING for day in days]])
     return snapshot_minus(readings, possible_repeats(stored, readings, READING))

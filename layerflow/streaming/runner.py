@@ -10,16 +10,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from layerflow.filesystem import Folder
+from layerflow.functions.clock import in_utc
 from layerflow.operators.skew import fits_broadcast
 from layerflow.schemas import FILES_SCHEMA
 from layerflow.session import scratch_scope
-from layerflow.sources.files import decode_files, is_packed
+from layerflow.sources.files import is_packed
+from layerflow.sources.listing import LooseFiles
 from layerflow.sources.warehouse import Step, Table, Warehouse
 
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_HIDDEN_PATH = "(^|/)[_.]"
 
 ApplyBatch = Callable[[Step, DataFrame], object]
 
@@ -38,18 +40,22 @@ def stream_files(
 ) -> DataFrame:
     """The files that land in a delivery, loose or packed, as a stream with one row per file.
 
-    Spark's file stream passes over loose files that are empty.
+    Spark's file stream passes over some loose files; ``overlooked_files`` finds those.
     """
     if is_packed(delivery):
         return read_stream(spark, delivery, FILES_SCHEMA, files_per_batch)
     reader = _reader(spark, _BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile")
-    return decode_files(reader.option("recursiveFileLookup", True).load(delivery), delivery)
+    files = reader.option("recursiveFileLookup", True).load(delivery)
+    return files.select(
+        LooseFiles(spark, delivery).relative(F.col("path")).alias("file_path"),
+        F.col("content").cast("string").alias("content"),
+        in_utc("modificationTime").alias("modified_at"),
+    ).where(~F.col("file_path").rlike(_HIDDEN_PATH))
 
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Start a stream. It polls at the interval or, without one, ends when it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+def overlooked_files(files: LooseFiles, suffix: str) -> DataFrame:
+    """List what ``stream_files`` leaves out: empty files, and names that start with _ or a dot."""
+    return files.list(suffix).where((F.col("size") == 0) | F.col("file_path").rlike(_HIDDEN_PATH))
 
 
 def consume_changes(
@@ -59,13 +65,13 @@ def consume_changes(
     apply: ApplyBatch,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Apply each micro-batch as one step of the warehouse.
+    """Apply each micro-batch as one step. Without an interval to poll at, end when caught up.
 
     Spark delivers a micro-batch again if it was stopped before noting it. The step has recorded
     the batch's number together with its tables, so the second delivery is skipped.
     """
-    checkpoint = _checkpoint(warehouse, job)
-    if job in warehouse.positions() and not Folder(warehouse.spark, checkpoint).contains("offsets"):
+    checkpoint, has_begun = f"streams/{job}", warehouse.step().position(job) is not None
+    if has_begun and not warehouse.folder.contains(f"{checkpoint}/offsets"):
         # Its micro-batches would be numbered from 0 again, and skipped as if they were done.
         raise RuntimeError(f"{job} has lost its checkpoint; restore it, or use a new job name")
 
@@ -73,7 +79,9 @@ def consume_changes(
         with scratch_scope():
             warehouse.run_once(job, number, lambda step: apply(step, batch))
 
-    return start(stream.writeStream.foreachBatch(apply_once), checkpoint, interval)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{warehouse.root}/{checkpoint}").start()
 
 
 def follow_table(
@@ -81,20 +89,11 @@ def follow_table(
 ) -> StreamingQuery:
     """Consume an append-only warehouse table, such as the change feed, as a stream.
 
-    The stream watches the ledger rather than the table's folder, which may hold the files of steps
-    that never finished.
+    A micro-batch holds the rows of one or more whole writes, and only those of finished steps.
     """
-
-    def apply_appended(_ledger_files: DataFrame, _number: int) -> None:
-        with scratch_scope(), warehouse.step() as step:
-            appended = step.claim_appended(job, table)
-            if appended is not None:
-                apply(step, appended)
-
-    warehouse.ledger.folder.create()
-    finished_steps = warehouse.spark.readStream.text(warehouse.ledger.folder.path)
-    writer = finished_steps.writeStream.foreachBatch(apply_appended)
-    return start(writer, _checkpoint(warehouse, job), interval)
+    rows = _reader(warehouse.spark, table.schema, None).option("recursiveFileLookup", True)
+    feed = rows.parquet(warehouse.publish_feed(table))
+    return consume_changes(warehouse, job, feed, apply, interval)
 
 
 def possible_repeats(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -109,7 +108,3 @@ def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> Da
     # By default, Spark ignores a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-def _checkpoint(warehouse: Warehouse, job: str) -> str:
-    return f"{warehouse.root}/streams/{job}"

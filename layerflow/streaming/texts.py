@@ -1,9 +1,13 @@
-"""Micro-batch jobs for texts. Their results do not depend on the order in which rows arrive."""
+"""Micro-batch jobs for texts. Their results do not depend on the order in which rows arrive.
+
+A text is appended once. Later micro-batches rewrite only the labels, flags and counts.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from layerflow.functions.text import strip_whitespace
 from layerflow.operators.changes import INSERT, filter_changes
@@ -21,13 +25,47 @@ from layerflow.plans.tables import (
     DISTINCT_TEXTS,
     MERGE_HISTORY,
     MERGE_REJECTS,
+    SWEPT_FILES,
     TEXT_STORE,
 )
 from layerflow.schemas import LABEL, STORE_COLUMNS, TEXTS_SCHEMA
-from layerflow.session import cached, in_parallel
-from layerflow.sources.files import parse_documents
-from layerflow.sources.warehouse import Step, Table, Warehouse
-from layerflow.streaming.runner import possible_repeats
+from layerflow.session import cached, in_parallel, scratch_scope
+from layerflow.sources.files import is_packed, parse_documents
+from layerflow.sources.listing import LooseFiles
+from layerflow.sources.warehouse import ROW_KEY, Step, Table, Warehouse
+from layerflow.streaming.runner import (
+    consume_changes,
+    overlooked_files,
+    possible_repeats,
+    stream_files,
+)
+
+
+def ingest_delivery(
+    warehouse: Warehouse, job: str, delivery: str, interval: str | None = None
+) -> StreamingQuery:
+    """Run ``ingest_files`` over everything that lands in a delivery.
+
+    Loose files that Spark's stream overlooks are swept up at the start and with each micro-batch.
+    """
+    stream = stream_files(warehouse.spark, delivery)
+    if is_packed(delivery):
+        return consume_changes(warehouse, job, stream, ingest_files, interval)
+    folder = LooseFiles(warehouse.spark, delivery)
+
+    def sweep(step: Step) -> None:
+        missed = overlooked_files(folder, ".json").join(step.read(SWEPT_FILES), "file_path", "anti")
+        if not missed.isEmpty():
+            ingest_files(step, folder.read(missed))
+            step.append(SWEPT_FILES, missed)
+
+    def ingest_and_sweep(step: Step, files: DataFrame) -> None:
+        ingest_files(step, files)
+        sweep(step)
+
+    with scratch_scope(), warehouse.step() as step:
+        sweep(step)
+    return consume_changes(warehouse, job, stream, ingest_and_sweep, interval)
 
 
 def ingest_files(step: Step, files: DataFrame) -> None:
@@ -44,17 +82,11 @@ def ingest_files(step: Step, files: DataFrame) -> None:
     with cached(documents):
         usable, unusable = require_values(documents, ["id", "text"])
         reason = F.when(F.col("is_corrupt"), "corrupt").otherwise(F.col("reason"))
-        buckets = step.touched_buckets(DISTINCT_TEXTS, usable)
-        known = step.read(DISTINCT_TEXTS, buckets)
-        folded = (
-            known.unionByName(usable.select(*known.columns))
-            .groupBy("text")
-            .agg(F.min("id"), F.sum("files"), F.min("first_seen"))
-            .toDF("text", "id", "files", "first_seen")
-        )
+        arrived = _fold(DISTINCT_TEXTS.keyed(usable))
+        after = _fold(step.read_keyed(DISTINCT_TEXTS).unionByName(arrived))
         in_parallel(
             step.spark,
-            lambda: step.replace(DISTINCT_TEXTS, folded, buckets),
+            lambda: step.amend(DISTINCT_TEXTS, after, arrived),
             lambda: quarantine(step, unusable.withColumn("reason", reason)),
         )
 
@@ -68,20 +100,20 @@ def upsert_texts(step: Step, scored: DataFrame) -> None:
     """
     arrived, keyless = require_values(scored.select("batch_id", *STORE_COLUMNS), ["id"])
     touched = Lookup(arrived.select("id").distinct(), ["id"])
-    buckets = step.touched_buckets(TEXT_STORE, arrived)
-    store = step.read(TEXT_STORE, buckets)
-    earlier = touched.join(step.read(MERGE_HISTORY, buckets), "left_semi")
-    originals = touched.join(store, "left_semi").join(
+    store = step.read_keyed(TEXT_STORE)
+    earlier = touched.join(step.read(MERGE_HISTORY), "left_semi")
+    originals = touched.join(store.drop(ROW_KEY), "left_semi").join(
         earlier.select("id").distinct(), "id", "left_anti"
     )
     news = snapshot_minus(arrived.unionByName(originals, allowMissingColumns=True), earlier)
-    history = earlier.unionByName(step.append(MERGE_HISTORY, news))
+    history = earlier.unionByName(step.append(MERGE_HISTORY, news).rows)
 
     accepted, conflicting = screen_batches(history, ["id"])
-    merged = touched.join(store, "left_anti").unionByName(net_upserts(accepted, ["id"], [LABEL]))
+    merged = TEXT_STORE.keyed(net_upserts(accepted, ["id"], [LABEL]))
+    after = touched.join(store, "left_anti").unionByName(merged)
     in_parallel(
         step.spark,
-        lambda: step.replace(TEXT_STORE, merged, buckets),
+        lambda: step.amend(TEXT_STORE, after, merged),
         lambda: _set_aside(step, MERGE_REJECTS, keyless.unionByName(conflicting)),
     )
 
@@ -92,8 +124,7 @@ def apply_dimension_changes(step: Step, changes: DataFrame) -> None:
     The version from an id's highest batch is the effective one, even if it was added first.
     """
     accepted, rejected = screen_versions(filter_changes(changes, INSERT).distinct())
-    buckets = step.touched_buckets(DIM_TEXT, changes)
-    applied = step.read(DIM_BATCHES, buckets)
+    applied = step.read(DIM_BATCHES)
     versions = versions_of_changes(step, accepted.join(applied, ["id", "batch_id"], "left_anti"))
     newest = (
         applied.join(versions, "id", "left_semi")
@@ -101,10 +132,11 @@ def apply_dimension_changes(step: Step, changes: DataFrame) -> None:
         .groupBy("id")
         .agg(F.max_by("sk", "batch_id").alias("sk"))
     )
-    extended = step.read(DIM_TEXT, buckets).unionByName(versions.drop("batch_id"))
+    added = DIM_TEXT.keyed(versions.drop("batch_id"))
+    after = make_current(step.read_keyed(DIM_TEXT).unionByName(added), newest, ["id"])
     in_parallel(
         step.spark,
-        lambda: step.replace(DIM_TEXT, make_current(extended, newest, ["id"]), buckets),
+        lambda: step.amend(DIM_TEXT, after, added),
         lambda: step.append(DIM_BATCHES, versions),
         lambda: _set_aside(step, DIM_REJECTS, rejected),
     )
@@ -117,10 +149,19 @@ def versions_in_feed_order(warehouse: Warehouse) -> DataFrame:
     return number_versions(dim, ["id"], ["batch_id", "sk"]).drop("batch_id")
 
 
+def _fold(texts: DataFrame) -> DataFrame:
+    return texts.groupBy(ROW_KEY).agg(
+        F.first("text").alias("text"),
+        F.min("id").alias("id"),
+        F.sum("files").alias("files"),
+        F.min("first_seen").alias("first_seen"),
+    )
+
+
 def _set_aside(step: Step, table: Table, rejected: DataFrame) -> None:
     """Append the rejected rows that no earlier micro-batch has set aside."""
     known = step.read(table)
     rejected = rejected.select(*known.columns)
-    if not step.is_empty(table):
+    if step.exists(table):
         known = possible_repeats(known, rejected, ["batch_id", "id"])
     step.append(table, snapshot_minus(rejected, known))

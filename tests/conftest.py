@@ -88,14 +88,14 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"), buckets=3)
+    return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture
 def opened(spark, awkward_dir, tmp_path) -> Warehouse:
     """A warehouse that continues from the awkward keyed table and dimension."""
     opening = {t: read_input(spark, awkward_dir, t.name) for t in (TEXT_STORE, DIM_TEXT)}
-    return Warehouse(spark, str(tmp_path / "warehouse"), opening, buckets=7)
+    return Warehouse(spark, str(tmp_path / "warehouse"), opening)
 
 
 @pytest.fixture

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections import Counter
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,10 +22,14 @@ from layerflow.operators.classify import (
     TokenModel,
     classify_texts,
 )
+from layerflow.plans.tables import LABELLED_TEXTS
 from layerflow.queries import classification
-from layerflow.queries.inputs import read_input, stream_input
+from layerflow.queries.inputs import newest_model, read_input, stream_input
+from layerflow.queries.streams import CLASSIFY_STREAM_SQL
 from layerflow.schemas import LABEL, LABELS
-from tests.compare import bag, plan, rows
+from layerflow.streaming.predictions import label_texts
+from layerflow.streaming.runner import consume_changes
+from tests.compare import assert_matches_sql, bag, plan, rows
 from tests.frames import column, frame, keyword_model
 
 EXAMPLES = "example_id BIGINT, text STRING, label STRING"
@@ -64,9 +69,12 @@ def test_a_version_can_be_chosen_but_must_exist(spark, awkward_dir):
         TokenModel.of_version(versions, 5)
 
 
-def test_a_large_model_refuses_a_stream(huge, data_dir):
-    with pytest.raises(ValueError, match="foreachBatch"):
-        classify_texts(stream_input(huge, data_dir, "text_store"), keyword_model(huge, hp="A"))
+def test_a_stream_is_labelled_like_a_table_by_a_model_of_any_size(spark, warehouse, awkward_dir):
+    filler = spark.range(25_000).selectExpr("'FILLER' || id", "0", "1L")
+    model = TokenModel(newest_model(spark, awkward_dir).weights.union(filler))
+    stream = stream_input(spark, awkward_dir, "text_store")
+    consume_changes(warehouse, "job", stream, partial(label_texts, model=model)).awaitTermination()
+    assert_matches_sql(warehouse.read(LABELLED_TEXTS), CLASSIFY_STREAM_SQL, awkward_dir)
 
 
 def test_a_python_model_is_loaded_once_per_task(spark):

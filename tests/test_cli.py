@@ -6,6 +6,8 @@ import json
 import shlex
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 
 from layerflow.cli import main
 from layerflow.operators.dimensions import number_versions
@@ -31,12 +33,12 @@ def run(spark, awkward_dir, tmp_path):
 
 
 def take_over(spark, run, awkward_dir, tmp_path):
-    run("bootstrap --buckets 2")
+    run("bootstrap")
     run("import --source @text_store --table silver.text_store")
     run("import --source @dim_text --table gold.dim_text")
     baseline = spark.read.parquet(f"{awkward_dir}/text_loads.parquet").where("run_id = 5")
     baseline.write.parquet(str(tmp_path / "baseline"))
-    run(f"import --source {tmp_path}/baseline --table bronze.texts_previous_load")
+    run(f"import --source {tmp_path}/baseline --table bronze.texts_first_baseline")
 
 
 def test_taking_over_loading_and_rescoring(spark, run, awkward_dir, tmp_path, capsys):
@@ -47,7 +49,7 @@ def test_taking_over_loading_and_rescoring(spark, run, awkward_dir, tmp_path, ca
 
     run(f"train --source @training_texts --model {tmp_path}/model")
     run(f"rescore --model {tmp_path}/model --run-id 7 --run-time 2024-04-02")
-    for command in ("flags", "repair", "dimension", "follow", "compact --tables gold.dim_text"):
+    for command in ("flags", "repair", "dimension", "follow"):
         run(command)
     assert max(rows(warehouse.read(tables.DIM_TEXT).where("is_effective"), "id").values()) == 1
 
@@ -91,6 +93,7 @@ def test_a_table_survives_the_trip_to_an_outside_warehouse(run, outside, tmp_pat
         ("readings --source @read_loads", tables.DAILY_TOTALS),
         ("backfill --source @text_loads --model @model_weights", tables.DIM_TEXT),
         ("stream --job hourly --source @readership", tables.HOURLY_TOTALS),
+        ("reconcile --texts @landing_files --model @model_weights", tables.DELIVERY_ACCOUNT),
         ("ingest --texts @landing_files", tables.DISTINCT_TEXTS),
     ],
     ids=lambda value: str(value).split()[0],
@@ -106,6 +109,26 @@ def test_predicting_twice_answers_once(run, awkward_dir):
     assert_matches_sql(replies, streams.STREAM_CLASSIFY_REQUESTS_SQL, awkward_dir)
 
 
+def test_a_saved_mllib_pipeline_serves_every_job(spark, run, tmp_path):
+    always_hp = SQLTransformer(statement="SELECT *, 2 + 0 * length(text) prediction FROM __THIS__")
+    PipelineModel([always_hp]).save(model := str(tmp_path / "model"))
+    run(f"load {DELIVERY} --model {model} --run-id 1 --run-time 2024-04-01")
+    run(f"enrich --model {model}")
+    warehouse = run(f"predict --source @predict_requests --model {model}")
+    for table in (tables.DIM_TEXT, tables.ENRICHED_TEXTS):
+        assert set(rows(warehouse.read(table), "universo_literario")) == {("hp",)}
+    assert set(rows(warehouse.read(tables.REPLIES), "label")) == {("hp",), (None,)}
+
+
+def test_further_columns_can_be_declared(run, tmp_path):
+    texts = {"schema": "id STRING, text STRING, meta STRUCT<text: STRING>", "business": ["id"]}
+    (declared := tmp_path / "datasets.json").write_text(json.dumps({"texts": texts}))
+    run(f"extract {DELIVERY} --run-time 2024-04-01 --datasets {declared}")
+    run(f"delta --run-id 1 --datasets {declared}")
+    warehouse = run("sql --statement 'SELECT meta.text FROM silver_texts_delta' --table gold.meta")
+    assert ("x",) in rows(warehouse.read(Table.named("gold.meta")))
+
+
 def test_a_query_can_be_written_out(spark, run, awkward_dir, tmp_path):
     run(f"query --name load_counts --data {awkward_dir} --out {tmp_path}/out")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), quality.LOAD_COUNTS_SQL, awkward_dir)

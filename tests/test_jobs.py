@@ -15,10 +15,11 @@ from layerflow.operators.changes import replay_changes
 from layerflow.operators.clean import clean_entities
 from layerflow.operators.dimensions import number_versions
 from layerflow.operators.training import train_classifier
-from layerflow.plans import dimension, facts, names, readings, tables
+from layerflow.plans import dimension, facts, loads, names, readings, tables
 from layerflow.plans.backfill import backfill
 from layerflow.plans.bootstrap import bootstrap
 from layerflow.plans.delta import replay_loads
+from layerflow.plans.exchange import scan_query
 from layerflow.plans.extract import Sources, extract
 from layerflow.plans.nightly import incremental_load
 from layerflow.plans.rollout import relabel_with_confidence, rescore
@@ -35,9 +36,8 @@ from layerflow.queries.facts import (
 from layerflow.queries.inputs import RUN_TIME, newest_model, newest_names, read_input
 from layerflow.queries.merges import TEXTS_UPSERT_SQL
 from layerflow.queries.runs import HISTORY_BACKFILL_SQL, RESCORE_RUN_SQL
-from layerflow.schemas import LABEL, READS_SCHEMA
-from layerflow.sources.ledger import Ledger
-from layerflow.sources.warehouse import LAYERS, Warehouse
+from layerflow.schemas import LABEL, READING_SCHEMA, READS_SCHEMA, TEXTS_SCHEMA
+from layerflow.sources.warehouse import LAYERS, Step, Warehouse
 from tests.compare import assert_matches_sql, bag, rows
 from tests.frames import arrow_table, column, frame, keyword_model, write_files
 
@@ -82,14 +82,14 @@ def stop_at(monkeypatch):
     """Makes the n-th steps from now on stop after all their writes, just before they finish."""
 
     def arrange(*numbers):
-        record, calls = Ledger.record, count(1)
+        finish, calls = Step.finish, count(1)
 
-        def record_or_stop(*step):
-            if next(calls) in numbers:
+        def finish_or_stop(step):
+            if step._own and next(calls) in numbers:
                 raise InterruptedError
-            record(*step)
+            finish(step)
 
-        monkeypatch.setattr(Ledger, "record", record_or_stop)
+        monkeypatch.setattr(Step, "finish", finish_or_stop)
 
     return arrange
 
@@ -101,6 +101,10 @@ def in_instalments(warehouse, job, df, number_column, *limits):
             job(step, df.where(F.col(number_column) <= limit))
 
 
+def sizes(warehouse, load) -> list[int]:
+    return [load(warehouse.step(), dataset).count() for dataset in tables.DATASETS]
+
+
 def test_three_nightly_runs(warehouse, model, tmp_path):
     incremental_load(warehouse, deliver(tmp_path / "1", FIRST_TEXTS, {}), 1, DAY_1, model)
     assert rows(warehouse.read(tables.CLEAN_TEXTS), "id") == bag(*zip("abd"))
@@ -171,7 +175,7 @@ def test_an_empty_delivery_keeps_the_baseline_and_can_be_rescored(spark, model,
     incremental_load(warehouse, deliver(tmp_path / "1", FIRST_TEXTS, {"a": 1}), 1, DAY_1, model)
     newer = keyword_model(spark, hp="HARRY", lotr="NORTH")
     incremental_load(warehouse, deliver(tmp_path / "2", {}, {}, ""), 2, DAY_2, newer, rescore=True)
-    assert [warehouse.read(d.previous).count() for d in tables.DATASETS] == [1, 4, 4]
+    assert sizes(warehouse, loads.previous_load) == [1, 4, 4]
     added = warehouse.read(tables.DIM_TEXT).where("sk > 3")
     assert rows(added, "id", LABEL) == bag(("a", "lotr"), ("b", "got"))
 
@@ -187,7 +191,7 @@ def test_extracting_again_replaces_unless_there_is_nothing(warehouse, tmp_path):
     assert rows(report) == bag(
         ("reads", 0, 0, False), ("texts", 0, 1, False), ("entities", 0, 0, False)
     )
-    assert [warehouse.read(d.current).count() for d in tables.DATASETS] == [1, 4, 4]
+    assert sizes(warehouse, loads.current_load) == [1, 4, 4]
     assert rows(warehouse.read(tables.QUARANTINED_FILES)) == bag((DAY_1, "cut.json", "corrupt"))
 
 
@@ -203,14 +207,66 @@ def test_bootstrap_changes_nothing_the_second_time(warehouse, given, tmp_path):
 
 
 def test_delta_job_resumes_after_a_stop(warehouse, given, awkward_dir, stop_at):
-    loads = {tables.TEXTS: given("text_loads")}
+    kept = {tables.TEXTS: given("text_loads")}
     stop_at(3)
     with pytest.raises(InterruptedError):
-        replay_loads(warehouse, loads)
-    replay_loads(warehouse, loads)
-    assert_matches_sql(warehouse.read(tables.TEXTS.delta), TEXTS_DELTA_SQL, awkward_dir)
-    assert_matches_sql(warehouse.read(tables.TEXTS.previous), SNAPSHOT_ROTATE_SQL, awkward_dir)
-    assert warehouse.read(tables.TEXTS.current).isEmpty()
+        replay_loads(warehouse, kept)
+    replay_loads(warehouse, kept)
+    step = warehouse.step()
+    assert_matches_sql(step.read(tables.TEXTS.delta), TEXTS_DELTA_SQL, awkward_dir)
+    assert_matches_sql(loads.previous_load(step, tables.TEXTS), SNAPSHOT_ROTATE_SQL, awkward_dir)
+    assert loads.current_load(step, tables.TEXTS).isEmpty()
+
+
+def test_an_outside_feed_does_not_hide_the_runs_own_changes(warehouse, given, model, tmp_path):
+    with warehouse.step() as step:
+        dimension.load_dimension(step, given("text_changes"))
+    incremental_load(warehouse, deliver(tmp_path, {"new": "Harry"}, {"new": 1}), 1, DAY_1, model)
+    keys = rows(warehouse.read(tables.DIM_TEXT).where("id = 'new' AND is_effective"), "sk")
+    assert keys == rows(warehouse.read(tables.FACT_READS), "text_sk") != bag((-1,))
+
+
+def test_a_reading_gets_its_key_in_the_run_that_brings_its_text(warehouse, model, tmp_path):
+    for run_id, texts in enumerate([{}, {"a": "Harry"}, {"a": "Frodo"}]):
+        sources = deliver(tmp_path / str(run_id), texts, {"a": 1, "b": 2})
+        incremental_load(warehouse, sources, run_id, DAY_1, model)
+    assert rows(warehouse.read(tables.FACT_READS), "text_id", "text_sk") == bag(("a", 1), ("b", -1))
+
+
+def test_a_declared_column_reaches_bronze_the_delta_and_the_baseline(warehouse, model, tmp_path):
+    schema = f"{READS_SCHEMA}, region STRING"
+    reads = tables.Dataset("reads", schema, (*tables.READS.business, "region"))
+    sources = deliver(tmp_path, {}, {})._replace(datasets=tables.DATASETS._replace(reads=reads))
+    for run_id, regions in enumerate([["north"], ["north", "south"]]):
+        pq.write_table(arrow_table([(DAY_1, 1, "a", 0, r) for r in regions], schema), sources.reads)
+        incremental_load(warehouse, sources, run_id, DAY_1, model)
+    delta = scan_query(warehouse, "SELECT run_id, region FROM silver_reads_delta")
+    assert rows(delta) == bag((0, "north"), (1, "south"))
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "rejects"),
+    [
+        (merge_batches, "scored_texts", tables.MERGE_REJECTS),
+        (dimension.load_dimension, "text_changes", tables.DIM_REJECTS),
+    ],
+    ids=["merge", "dimension"],
+)
+def test_a_batch_that_comes_after_a_higher_one_is_set_aside(opened, given, job, name, rejects):
+    for batch_id in (4, 0, 0):
+        with opened.step() as step:
+            job(step, given(name).where(F.col("batch_id") == batch_id))
+    late = given(name).where("batch_id = 0").distinct()
+    expected = late.where("change_action = 'INSERT'") if name == "text_changes" else late
+    assert rows(opened.read(rejects).where("reason = 'late batch'"), "id") == rows(expected, "id")
+
+
+@pytest.mark.parametrize("job", [readings.merge_read_corrections, readings.refresh_daily_totals])
+def test_a_run_that_comes_after_a_higher_one_is_reported(warehouse, given, job):
+    for run_id in (3, 2):
+        with warehouse.step() as step:
+            job(step, given("read_loads").where(F.col("run_id") == run_id))
+    assert rows(warehouse.read(tables.LATE_BATCHES), "number") == bag((2,))
 
 
 def test_table_and_feed_advance_together(opened, given, awkward_dir):
@@ -246,6 +302,17 @@ def test_repair_leaves_one_current_row_and_no_dangling_fact(opened, given):
     assert second_repair.where("flag_changed OR sk <> kept_sk").isEmpty()
 
 
+def test_repointing_rewrites_only_the_days_with_a_dropped_key(spark, warehouse):
+    schema = f"text_sk BIGINT, {READING_SCHEMA}"
+    with warehouse.step() as step:
+        step.append(tables.FACT_READS, frame(spark, schema, (3, "a", DAY_1, 1), (7, "b", DAY_2, 1)))
+        step.append(tables.DIM_KEY_MAP, frame(spark, tables.DIM_KEY_MAP.schema, (3, 2), (2, 1)))
+        (other_day,) = step.folders(tables.FACT_READS, [DAY_2.date()])
+        facts.repoint_facts(step)
+    assert rows(warehouse.read(tables.FACT_READS), "text_sk") == bag((1,), (7,))
+    assert other_day in warehouse.step().folders(tables.FACT_READS)
+
+
 def test_an_unfinished_runs_facts_stay_hidden(opened, given, awkward_dir, stop_at):
     stop_at(2)
     with pytest.raises(InterruptedError):
@@ -258,13 +325,13 @@ def test_an_unfinished_runs_facts_stay_hidden(opened, given, awkward_dir, stop_a
 
 def test_rekeying_does_not_rewrite_keyed_facts(opened, given):
     facts.load_facts(opened, 1, given("readership"), given("readership").limit(0))
-    before, keyed = opened.read(tables.FACT_READS), opened.read(tables.FACT_READS, [0])
+    before, keyed = opened.read(tables.FACT_READS), opened.read(tables.FACT_READS, ["*[0-9]"])
     with opened.step() as step:
         dimension.load_dimension(step, given("text_changes"))
         assert not facts.rekey_unknown_facts(step).isEmpty()
     after = opened.read(tables.FACT_READS)
     assert rows(after.drop("text_sk")) == rows(before.drop("text_sk"))
-    assert set(keyed.inputFiles()) < set(after.inputFiles())
+    assert set() < set(keyed.inputFiles()) < set(after.inputFiles())
 
 
 def test_backfill_resumes_and_keeps_its_keys(spark, warehouse, given, awkward_dir, stop_at):
@@ -328,18 +395,28 @@ def test_flags_follow_new_names_and_new_texts(spark, warehouse):
     assert rows(flags) == bag(("a", True, True), ("b", False, True), ("c", True, False))
 
 
-def test_flags_give_way_to_a_list_that_is_too_long_for_columns(spark, huge, tmp_path):
-    for session, listed in [(spark, ["JON"]), (huge, ["SAM", "ARYA"])]:
-        texts = frame(session, "id STRING, text STRING", ("a", "Jon and Arya and Sam"))
-        with Warehouse(session, str(tmp_path)).step() as step:
-            stored = names.evolve_flags(step, texts, column(session, "name STRING", listed))
-    assert rows(stored.drop("text")) == bag(("a", ["ARYA", "SAM"]))
+def test_flags_forget_deleted_ids_and_changed_texts(either, tmp_path):
+    listed = column(either, "name STRING", ["JON", "SAM"])
+    for texts in ([("a", "Jon"), ("b", "Jon"), ("c", "Jon")], [("a", "Sam"), ("c", "Jon")]):
+        with Warehouse(either, str(tmp_path)).step() as step:
+            stored = names.evolve_flags(step, frame(either, TEXTS_SCHEMA, *texts), listed)
+    assert rows(stored.drop("text", "mentioned")) == bag(("a", False, True), ("c", True, False))
+
+
+def test_every_one_of_thousands_of_names_gets_its_flag(warehouse, model, tmp_path):
+    name_list = "".join(f"N{number}\n" for number in range(2500))
+    incremental_load(warehouse, deliver(tmp_path, {"a": "n7, n2499"}, {}, name_list), 1, DAY_1, model)
+    texts, listed = warehouse.read(tables.TEXT_STORE), warehouse.read(tables.CLEAN_ENTITIES)
+    evolved = names.evolve_flags(warehouse.step(), texts, listed)
+    for wide in (warehouse.read(tables.ENRICHED_TEXTS), evolved):
+        flags = {k: v for k, v in wide.first().asDict().items() if k.startswith("mentions_")}
+        assert flags == {f"mentions_n{number}": number in (7, 2499) for number in range(2500)}
 
 
 def test_corrections_merge_run_by_run(warehouse, given, awkward_dir):
     export = given("readership").withColumn("run_id", F.lit(50))
-    loads = given("read_loads").unionByName(export, allowMissingColumns=True)
-    in_instalments(warehouse, readings.merge_read_corrections, loads, "run_id", -1, 3)
+    kept = given("read_loads").unionByName(export, allowMissingColumns=True)
+    in_instalments(warehouse, readings.merge_read_corrections, kept, "run_id", -1, 3)
     merged = warehouse.read(tables.MERGED_READS)
     assert_matches_sql(merged, READS_CORRECTIONS_MERGE_SQL, awkward_dir)
 

@@ -83,9 +83,13 @@ def test_flags_never_replace_data_columns(spark):
         entity_columns(texts, names, prefix="")
 
 
-def test_too_many_names_get_no_columns(huge):
-    with pytest.raises(ValueError, match="too many names"):
-        entity_columns(huge.range(1), column(huge, "name STRING", NAMES))
+def test_a_list_that_is_joined_gets_the_same_columns(spark, huge):
+    for widen in (entity_columns, entity_flags):
+        inline, joined = (
+            widen(frame(s, "id STRING, text STRING", *TEXTS), column(s, "name STRING", NAMES))
+            for s in (spark, huge)
+        )
+        assert (joined.columns, rows(joined)) == (inline.columns, rows(inline))
 
 
 def test_similar_names_get_different_plain_columns():

@@ -8,28 +8,48 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from layerflow.queries.catalogue import all_queries, sql_of
+from layerflow.sources.warehouse import Table
 from tests.compare import assert_matches_sql, plan
 
 EXACT_QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 
-# A stateless stream cannot regroup tokens, so it needs a model that fits into the plan.
-NEEDS_INLINE_MODEL = {"classify_stream"}
-
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 
+def assert_scalable(df) -> None:
+    found = re.search(UNSCALABLE, plan(df))
+    assert not found, f"the plan has a {found[0]}"
+
+
 @pytest.fixture(scope="module")
-def comparisons(request, spark, huge, data_dir, awkward_dir):
+def checked_writes():
+    """Checks the plan of everything that is written, as a result may be a mere scan of that."""
+
+    def checked(write):
+        def check_and_write(writer, *arguments, **options):
+            assert_scalable(writer._df)
+            write(writer, *arguments, **options)
+
+        return check_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("parquet", "save", "saveAsTable"):
+            patch.setattr(DataFrameWriter, method, checked(getattr(DataFrameWriter, method)))
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, checked_writes, spark, huge, data_dir, awkward_dir):
     """The selected comparisons, started together because each mostly waits for tiny jobs."""
 
     def compare(name: str, data: str) -> None:
         query = EXACT_QUERIES[name]
-        session = spark if data == "ordinary" or name in NEEDS_INLINE_MODEL else huge
-        folder = data_dir if data == "ordinary" else awkward_dir
+        session, folder = (spark, data_dir) if data == "ordinary" else (huge, awkward_dir)
         result = query(session, folder)
-        assert not re.search(UNSCALABLE, plan(result))
+        assert_scalable(result)
         assert_matches_sql(result, sql_of(query), folder)
 
     selected = [
@@ -48,6 +68,12 @@ def test_query_matches_its_sql(comparisons, name, data):
     comparisons[name, data].result()
 
 
+def test_a_cross_join_before_a_write_is_noticed(checked_writes, spark, warehouse):
+    pairs = spark.range(2).crossJoin(spark.range(2).toDF("other"))
+    with pytest.raises(AssertionError, match="NestedLoopJoin"):
+        warehouse.step().replace(Table("gold", "pairs"), pairs)
+
+
 def test_the_list_of_queries_is_up_to_date():
     listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     described = {name: inspect.getdoc(query) for name, query in all_queries().items()}

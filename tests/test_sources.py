@@ -23,6 +23,10 @@ DELIVERY = {
     "texts/b (1)+%20 \xe9.json": '{"text": null, "id": "b", "pages": 3}',
     "texts/deep/cut.json": '{"id": "c", "text": "cu',
     "texts/empty +%20.json": "",
+    "_a.json": '{"id": {"a": 1, "a": 2}, "text": "x"}',
+    ".a.json": '{"id": "dot"}',
+    "_d/a.json": '{"id": "below"}',
+    "_d/.names.txt": "Sam",
     "texts/a.json.tmp": "{}",
     "texts/upper.JSON": "{}",
     "names +%20.txt": "\ufeffJon\r\n\r\n Arya \rlast",
@@ -48,6 +52,9 @@ def test_each_json_file_gives_one_row(spark, delivery):
     assert rows(files.scan_json_documents(spark, delivery, TEXTS_SCHEMA)) == bag(
         ("texts/a.json", "a", " Ma\xdf\n", False),
         ("texts/b (1)+%20 \xe9.json", "b", None, False),
+        ("_a.json", None, "x", False),
+        (".a.json", "dot", None, False),
+        ("_d/a.json", "below", None, False),
         ("texts/deep/cut.json", None, None, True),
         ("texts/empty +%20.json", None, None, True),
     )
@@ -60,6 +67,7 @@ def test_string_members_can_be_inferred(spark, delivery):
 
 def test_lines_keep_blanks_and_padding(spark, delivery):
     expected = [(line, "names +%20.txt") for line in ["Jon", "", " Arya ", "last"]]
+    expected.append(("Sam", "_d/.names.txt"))
     assert rows(files.scan_text_lines(spark, delivery, "name")) == bag(*expected)
 
 
@@ -136,3 +144,17 @@ def test_a_task_that_commits_twice_adds_no_rows(spark, outside, monkeypatch):
     monkeypatch.setattr(JdbcWarehouse, "_write", write_with_a_repeated_task)
     outside.append(spark.range(5), "numbers")
     assert rows(outside.scan_query(spark, "SELECT * FROM numbers")) == rows(spark.range(5))
+
+
+def test_a_failed_overwrite_keeps_the_table_and_the_staged_rows(spark, outside):
+    outside.overwrite(spark.range(3), "numbers")
+    outside._execute(spark, "CREATE TABLE too_narrow (n INT)")
+
+    class Failing(JdbcWarehouse):
+        def _stage(self, df, table):
+            return "too_narrow"
+
+    with pytest.raises(RuntimeError, match="the rows are in too_narrow"):
+        Failing(outside.url).overwrite(spark.range(9), "numbers")
+    assert rows(outside.scan_query(spark, "SELECT * FROM numbers")) == rows(spark.range(3))
+    assert outside.scan_query(spark, "SELECT * FROM too_narrow").isEmpty()

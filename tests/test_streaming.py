@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,6 +23,10 @@ from tests.frames import frame, write_files
 NOON = datetime(2024, 1, 1, 12)
 
 
+def parquet_files(warehouse: Warehouse, part_of_path: str) -> set[Path]:
+    return {path for path in Path(warehouse.root).rglob("*.parquet") if part_of_path in str(path)}
+
+
 @pytest.fixture
 def drain_with_stops(spark, opened, awkward_dir, tmp_path, monkeypatch):
     """Streams an input table in three parts, which hold its rows in random order.
@@ -101,7 +106,7 @@ def test_late_readings_count_in_their_own_hour(drain_with_stops, awkward_dir):
 
 def test_a_late_contradiction_undoes_a_merged_row(either, tmp_path):
     stored = frame(either, INPUT_SCHEMAS["text_store"], ("known", "t", NOON, "f", "got"))
-    warehouse = Warehouse(either, str(tmp_path), {tables.TEXT_STORE: stored}, buckets=5)
+    warehouse = Warehouse(either, str(tmp_path), {tables.TEXT_STORE: stored})
     outcomes = [bag(("known", "hp"), ("new", "hp")), bag(("known", "got"))]
     for label, expected in zip(["hp", "lotr"], outcomes):
         scored = [(1, key, "t", NOON, "f", label) for key in ("known", "new")]
@@ -147,6 +152,66 @@ def test_a_file_that_lands_years_late_is_picked_up(huge, tmp_path):
     )
 
 
+def test_empty_and_hidden_files_are_ingested_once(spark, warehouse, tmp_path):
+    good = '{"id": "a", "text": "same"}'
+    landings = [{"a.json": good, "_d/b.json": good, "empty.json": ""}, {".c.json": good}, {}]
+    for landed in landings:
+        texts.ingest_delivery(warehouse, "job", write_files(tmp_path / "in", landed)).awaitTermination()
+    assert rows(warehouse.read(tables.DISTINCT_TEXTS), "text", "files") == bag(("same", 3))
+    assert rows(warehouse.read(tables.QUARANTINED_FILES), "etl_source") == bag(("empty.json",))
+
+
+@pytest.mark.parametrize(
+    ("apply", "table"),
+    [(readings.append_facts, tables.FACT_READS), (readings.update_hourly_totals, tables.HOURLY_TOTALS)],
+    ids=["facts", "totals"],
+)
+def test_a_micro_batch_touches_only_the_files_of_its_days(spark, warehouse, apply, table):
+    def deliver(*moments):
+        with warehouse.step() as step:
+            apply(step, frame(spark, INPUT_SCHEMAS["readership"], *[(t, 1, "a", 0) for t in moments]))
+
+    deliver(NOON, NOON + timedelta(days=1))
+    first_day = {path: path.read_bytes() for path in parquet_files(warehouse, "2024-01-01")}
+    for path in first_day:
+        # Made-up damage, which any read of the file would trip over.
+        path.write_bytes(b"damaged")
+    deliver(NOON + timedelta(days=1), NOON + timedelta(days=1, hours=1))
+    assert parquet_files(warehouse, "2024-01-01") == set(first_day) != set()
+    for path, content in first_day.items():
+        path.write_bytes(content)
+    assert warehouse.read(table).count() == 3
+
+
+@pytest.mark.parametrize(
+    ("name", "apply", "table", "change", "new_texts"),
+    [
+        ("scored_texts", texts.upsert_texts, tables.TEXT_STORE, (), 0),
+        ("text_changes", texts.apply_dimension_changes, tables.DIM_TEXT, ("INSERT", True, NOON), 9),
+    ],
+    ids=["store", "dimension"],
+)
+def test_new_labels_rewrite_no_stored_text(spark, warehouse, name, apply, table, change, new_texts):
+    for batch_id, label in enumerate(["got", "hp"]):
+        before = parquet_files(warehouse, f"{table.home}/")
+        batch = [(batch_id, key, f"text {key}", NOON, "f", label, *change) for key in "abcdefghi"]
+        with warehouse.step() as step:
+            apply(step, frame(spark, INPUT_SCHEMAS[name], *batch))
+    written = parquet_files(warehouse, f"{table.home}/") - before
+    assert sum(pq.read_metadata(path).num_rows for path in written) == new_texts
+    assert rows(warehouse.read(table), LABEL)["hp",] == 9
+
+
+def test_another_file_of_a_known_text_changes_only_its_counts(spark, warehouse):
+    for key in "ba":
+        landed = (f"{key}.json", f'{{"id": "{key}", "text": "same"}}', NOON)
+        with warehouse.step() as step:
+            texts.ingest_files(step, frame(spark, INPUT_SCHEMAS["landing_files"], landed))
+    stored = parquet_files(warehouse, f"{tables.DISTINCT_TEXTS.home}/")
+    assert sum(pq.read_metadata(path).num_rows for path in stored) == 1
+    assert rows(warehouse.read(tables.DISTINCT_TEXTS)) == bag(("same", "a", 2, NOON))
+
+
 def test_a_followed_table_shows_only_finished_steps_and_each_once(spark, warehouse):
     feed, copy = Table("silver", "feed", "id BIGINT"), Table("gold", "copy", "id BIGINT")
 

@@ -1,4 +1,4 @@
-"""Steps, the ledger, and the shared scratch space."""
+"""Steps, their markers, and the shared scratch space."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from layerflow.plans.exchange import compact, run_sql
+from layerflow.plans.exchange import run_sql, scan_query
+from layerflow.plans.progress import claim
+from layerflow.plans.tables import LATE_BATCHES
 from layerflow.session import cached, in_parallel, materialize, scratch_folder, scratch_scope
 from layerflow.sources.warehouse import LOAD_TIME, Table, Warehouse
 from tests.compare import bag, rows
@@ -18,7 +20,7 @@ from tests.frames import column
 FIRST = Table("silver", "first", "id BIGINT")
 SECOND = Table("gold", "second", "id BIGINT")
 BY_PARITY = Table("silver", "by_parity", "id BIGINT", partition_by="id % 2")
-BUCKETED = Table("silver", "bucketed", "id BIGINT", bucket_by="id")
+AMENDED = Table("silver", "amended", "id BIGINT, n BIGINT", row_key="id", changing=("n",))
 
 
 def ids(df):
@@ -41,89 +43,89 @@ def test_a_step_shows_all_its_tables_or_none(spark, warehouse):
     assert ids(reopened.read(FIRST)) == ids(reopened.read(SECOND)) == [0]
 
 
-def test_a_finished_run_is_not_repeated(spark, warehouse):
-    for number in (0, 0, 2, 1):
+def test_a_finished_run_is_not_repeated_and_a_late_one_is_refused(spark, warehouse):
+    for number in (0, 0, 2, 0):
         warehouse.run_once("job", number, lambda step: step.append(FIRST, spark.range(1)))
+    with pytest.raises(ValueError, match="1 comes too late"):
+        warehouse.run_once("job", 1, lambda step: step.append(FIRST, spark.range(1)))
     assert ids(warehouse.read(FIRST)) == [0, 0]
     assert warehouse.positions() == {"job": 2}
 
 
-def test_overlapping_steps_may_not_change_the_same_table(spark, warehouse):
+def test_overlapping_steps_lose_neither_rows_nor_progress(spark, warehouse):
     steps = [warehouse.step() for _ in range(3)]
     for number, (step, table) in enumerate(zip(steps, [FIRST, SECOND, FIRST])):
         step.append(table, spark.range(number, number + 1))
-    steps[0].finish()
-    steps[1].finish()
-    with pytest.raises(RuntimeError, match="silver.first"):
-        steps[2].finish()
-    assert (ids(warehouse.read(FIRST)), ids(warehouse.read(SECOND))) == ([0], [1])
+        step.advance(f"job{number}", number)
+    for step in reversed(steps):
+        step.finish()
+    assert (ids(warehouse.read(FIRST)), ids(warehouse.read(SECOND))) == ([0, 2], [1])
+    assert warehouse.positions() == {"job0": 0, "job1": 1, "job2": 2}
 
 
-def test_a_step_whose_number_was_just_taken_takes_the_next(spark, warehouse, monkeypatch):
-    step, outdated = warehouse.step(), warehouse.ledger.state()
-    step.advance("late", 1)
-    warehouse.run_once("early", 1, lambda _: None)
-    states = iter([outdated, warehouse.ledger.state()])
-    monkeypatch.setattr(warehouse.ledger, "state", lambda: next(states))
-    step.finish()
-    assert Warehouse(spark, warehouse.root).positions() == {"early": 1, "late": 1}
+def test_all_that_is_kept_besides_parquet_is_empty_markers(spark, warehouse):
+    warehouse.run_once("job", 1, lambda step: step.replace(BY_PARITY, spark.range(4)))
+    files = [path for path in Path(warehouse.root).rglob("[!.]*") if path.is_file()]
+    assert {path.suffix for path in files if path.stat().st_size} == {".parquet"}
 
 
 def test_batches_are_claimed_once_and_must_have_a_number(spark, warehouse):
     step = warehouse.step()
-    assert ids(step.claim("job", spark.range(-1, 2), "id")) == [-1, 0, 1]
-    assert step.claim("job", spark.range(2), "id") is None
-    assert ids(step.claim("job", spark.range(3), "id")) == [2]
+    assert ids(claim(step, "job", spark.range(-1, 2), "id").rows) == [-1, 0, 1]
+    assert claim(step, "job", spark.range(2), "id") is None
+    assert ids(claim(step, "job", spark.range(3), "id").rows) == [2]
     with pytest.raises(ValueError, match="no id"):
-        step.claim("job", column(spark, "id BIGINT", [9, None]), "id")
+        claim(step, "job", column(spark, "id BIGINT", [9, None]), "id")
+
+
+def test_an_unseen_lower_batch_is_reported_once(spark, warehouse):
+    claims = []
+    for numbers in ([0, 2], [0, 1, 2, 3], [1]):
+        with warehouse.step() as step:
+            claims.append(claim(step, "job", column(spark, "id BIGINT", numbers), "id"))
+    assert (claims[1].numbers, rows(claims[1].late), claims[2]) == ([3], bag((1, "late batch")), None)
+    report = warehouse.read(LATE_BATCHES).drop("refused_at")
+    assert rows(report) == bag(("job", 1, "arrived after 2"))
 
 
 def test_opening_rows_survive_the_first_partial_write(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), {FIRST: spark.range(2), BY_PARITY: spark.range(4)})
     assert ids(warehouse.read(BY_PARITY, [1])) == [1, 3]
     with warehouse.step() as step:
-        assert ids(step.append(FIRST, spark.range(5, 6))) == [5]
+        assert ids(step.append(FIRST, spark.range(5, 6)).rows) == [5]
         step.replace(BY_PARITY, spark.range(7, 8), [1])
     assert ids(warehouse.read(FIRST)) == [0, 1, 5]
     assert ids(warehouse.read(BY_PARITY)) == [0, 2, 7]
 
 
-def test_a_small_change_leaves_other_buckets_files_alone(spark, warehouse):
-    with warehouse.step() as step:
-        before = set(step.replace(BUCKETED, spark.range(30)).inputFiles())
-    with Warehouse(spark, warehouse.root, buckets=99).step() as step:
-        buckets = step.touched_buckets(BUCKETED, spark.range(1))
-        step.replace(BUCKETED, step.read(BUCKETED, buckets).where("id > 0"), buckets)
-    after = warehouse.read(BUCKETED)
-    assert ids(after) == list(range(1, 30))
-    assert (len(before), len(before & set(after.inputFiles()))) == (3, 2)
+def test_partitions_are_replaced_emptied_and_appended_to_on_their_own(spark, warehouse):
+    writes = [([0, 1], None, [0, 1]), ([2, 3], [1], [0, 2, 3]), ([], [0], [3]), ([4], None, [4])]
+    for values, partitions, expected in writes:
+        with warehouse.step() as step:
+            written = step.replace(BY_PARITY, column(spark, "id BIGINT", values), partitions)
+        assert (written.count, ids(written.rows)) == (len(values), values)
+        assert ids(scan_query(warehouse, "FROM silver_by_parity")) == expected
 
 
-def test_moving_copies_no_files_and_frees_none(spark, warehouse):
+def test_amending_appends_new_rows_and_rewrites_only_the_state(spark, warehouse):
+    for number, keys in enumerate([range(3), range(1, 4), range(2)]):
+        after = AMENDED.keyed(column(spark, "id BIGINT", keys).selectExpr("id", f"{number} AS n"))
+        with warehouse.step() as step:
+            step.amend(AMENDED, after, added=after)
+        assert rows(warehouse.read(AMENDED)) == bag(*[(key, number) for key in keys])
+    assert ids(warehouse.scan(AMENDED, warehouse.step().folders(AMENDED))) == [0, 1, 2, 3]
     with warehouse.step() as step:
-        written = step.replace(FIRST, spark.range(3)).inputFiles()
-        step.move(FIRST, SECOND)
-    assert warehouse.read(FIRST).isEmpty()
-    assert sorted(warehouse.read(SECOND).inputFiles()) == sorted(written)
-    assert warehouse.unused_folders() == []
-
-
-def test_compacting_keeps_the_rows_and_frees_their_old_folders(spark, warehouse):
-    for number in range(2):
-        warehouse.run_once("job", number, lambda step: step.append(BY_PARITY, spark.range(2)))
-    assert warehouse.unused_folders() == []
-    compact(warehouse, BY_PARITY)
-    compacted, unused = warehouse.read(BY_PARITY), warehouse.unused_folders()
-    assert ids(compacted) == [0, 0, 1, 1]
-    assert len(unused) == 2
-    assert not any(folder in file for folder in unused for file in compacted.inputFiles())
+        step.append(AMENDED, spark.range(8, 9).selectExpr("id", "8 AS n"))
+        assert rows(step.read(AMENDED)) == bag((0, 2), (1, 2), (8, 8))
+        step.replace(AMENDED, spark.range(9, 10).selectExpr("id", "9 AS n"))
+    assert rows(warehouse.read(AMENDED)) == bag((9, 9))
 
 
 def test_defaults_are_filled_and_nulls_refused(spark, warehouse):
     schema = "id BIGINT NOT NULL, since TIMESTAMP_NTZ, flag BOOLEAN"
     table = Table("gold", "strict", schema, defaults={"since": LOAD_TIME, "flag": "true"})
     step = warehouse.step(datetime(2024, 1, 1))
-    assert rows(step.append(table, spark.range(1))) == bag((0, datetime(2024, 1, 1), True))
+    assert rows(step.append(table, spark.range(1)).rows) == bag((0, datetime(2024, 1, 1), True))
     with pytest.raises(PySparkException, match="gold.strict.id is NOT NULL"):
         step.append(table, column(spark, "id BIGINT", [None]))
 
@@ -160,7 +162,7 @@ def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
 
 def test_a_small_cached_shuffle_is_written_as_one_file(spark, warehouse):
     with cached(spark.range(100).selectExpr("id % 50 AS id").distinct()) as df:
-        assert len(warehouse.step().replace(FIRST, df).inputFiles()) == 1
+        assert len(warehouse.step().replace(FIRST, df).rows.inputFiles()) == 1
     assert not df.is_cached
 
 
