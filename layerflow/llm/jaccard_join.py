@@ -193,13 +193,13 @@ class _Forest:
         """
         share, whole = self._threshold.numerator, self._threshold.denominator
         size, shared = F.col("size"), F.col("shared")
-        length = shared - quotient(size * share + whole - 1, F.lit(whole)) + 1
+        length = (shared - quotient(size * share + whole - 1, F.lit(whole)) + 1).cast("int")
         rarity = [(1 - shared / size).alias("own"), (-F.col("tokens")[0]).alias("rarest"), "set"]
         reach = quotient((shared - F.col("at")) * (share + whole), F.lit(share)) - size
         prefixes = (
             self._sets.withColumn("shared", F.size("tokens").cast("long"))
             .withColumn("rarity", F.struct(*rarity))
-            .select("*", F.posexplode(F.slice("tokens", 1, length.cast("int"))).alias("at", "token"))
+            .select("*", F.posexplode(F.slice("tokens", 1, length)).alias("at", "token"))
             .withColumns({"reach": reach, "weight": shared + _TOKENS_PER_SET})
         )
         meeting = (

@@ -132,7 +132,7 @@ class Outline:
         if self._stack[-1].is_muted:
             return
         if "&" in text:
-            text = unescape(_HUGE_REFERENCE.sub("�", text))
+            text = unescape(_HUGE_REFERENCE.sub("\ufffd", text))
         if self._open["a"]:
             self._link_chars += len(text.strip())
         self._pending.append(text)

@@ -107,11 +107,11 @@ def warc_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages as WARC records, and list each record as the archive gives it back."""
     pages = read_table(spark, data_dir, "pages")
     records = Archive.from_pages(pages, scratch_folder(spark), CRAWL_TIME).records()
-    header = F.col("header")
+    record = F.col("record")
     return records.select(
-        warc_field(header, PAGE_FIELD).cast("long").alias("page_id"),
+        warc_field(record, PAGE_FIELD).cast("long").alias("page_id"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
-        warc_field(header, "WARC-Type").alias("record_type"),
-        warc_field(header, REFERRED_PAGE_FIELD).cast("long").alias("refers_to"),
+        warc_field(record, "WARC-Type").alias("record_type"),
+        warc_field(record, REFERRED_PAGE_FIELD).cast("long").alias("refers_to"),
     )

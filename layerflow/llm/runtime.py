@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import Context
 from functools import wraps
 from pathlib import Path
 from threading import Lock
@@ -41,7 +42,8 @@ def for_python(df: DataFrame) -> DataFrame:
         spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     with _shipping:
         if spark.sparkContext.applicationId not in _shipped_to:
-            _ship_package(spark)
+            # Outside any scratch scope, because executors that join later fetch it too.
+            Context().run(_ship_package, spark)
             _shipped_to.add(spark.sparkContext.applicationId)
     return df
 

@@ -18,7 +18,7 @@ _REMEMBERED_WORDS = 2**21
 _WORDS_PER_CALL = 512
 # In UTF-8, each white space character beyond ASCII has one of these before its last byte.
 _BEFORE_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
-_PROBE = "It's  a test,\n\n of 12 345 words:\tΟΔΟΣ é ́x   y.\r\n- of the end \n"
+_PROBE = "It's  a test,\n\n of 12 345 words:\tΟΔΟΣ é \u0301x\xa0  y.\r\n- of the end \n"
 
 
 @dataclass(frozen=True)

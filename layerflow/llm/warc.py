@@ -131,9 +131,9 @@ class Archive:
         return cls.open(headers.sparkSession, folder)
 
 
-def warc_field(header: Column, name: str) -> Column:
+def warc_field(record: Column, name: str) -> Column:
     """The value of a field of a record's WARC header; null if it is absent or empty."""
-    fields = F.substring_index(header.cast("string"), _BLANK_LINE.decode(), 1)
+    fields = F.substring_index(record.cast("string"), _BLANK_LINE.decode(), 1)
     value = F.regexp_extract(fields, rf"(?i)\r\n{re.escape(name)}:[ \t]*([^\r\n]*)", 1)
     return F.nullif(value, F.lit(""))
 

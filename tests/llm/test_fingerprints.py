@@ -44,7 +44,8 @@ def test_likeness_falls_with_edits_moves_and_repeats(spark):
         "said twice": words * 2,
         "other": corpus.prose(2, 600),
     }
-    texts = frame(spark, "name STRING, text STRING", *[(n, " ".join(w)) for n, w in variants.items()])
+    joined = [(name, " ".join(variant)) for name, variant in variants.items()]
+    texts = frame(spark, "name STRING, text STRING", *joined)
     alike = likeness(order_minhash("text"), order_minhash(F.lit(" ".join(words))))
     near = dict(texts.select("name", alike).collect())
     assert near["same"] == 1 > near["few edits"] > 0.8 > near["many edits"] > near["other"] == 0

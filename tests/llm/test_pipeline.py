@@ -33,7 +33,8 @@ def test_odd_rows_go_through_every_stage(spark, tmp_path):
     groups = brute_force.jaccard_groups(good, 5, 0.8)
     assert {doc_id for doc_id, _ in distinct} == {first for *_, first in groups}
     assert not brute_force.similar_rows([brute_force.shingles(t, 5) for _, t in distinct], 0.8)
-    kept = [(row[0], row[1].decode(errors="ignore")) for row in brute_force.without_repeats(distinct, 200)]
+    left = brute_force.without_repeats(distinct, 200)
+    kept = [(doc_id, data.decode(errors="ignore")) for doc_id, data, *_ in left]
     assert bag(*cut) == bag(*kept) != bag(*distinct)
     assert stages[2].where("n_chars IS DISTINCT FROM length(text)").isEmpty()
     assert set(mixed) <= set(cut) and max(Counter(mixed).values()) == 2

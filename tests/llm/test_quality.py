@@ -20,7 +20,7 @@ INDIFFERENT = LikelihoodRatio([0])
 
 def test_measures_of_odd_rows_are_exact_and_need_no_python(spark):
     once, twice = corpus.prose(7, 26), corpus.prose(8, 13)
-    texts = ["a\n \na\r\n \na\n\n", "<#*$%&|>! 𝄞", "a a a a", "a b c x a b c d a b c d"]
+    texts = ["a\n \na\r\n \na\n\n", "<#*$%&|>! \U0001d11e", "a a a a", "a b c x a b c d a b c d"]
     texts += [" ".join(words) for words in (twice + once + twice, twice + once[1:] + twice)]
     texts += [" ".join(corpus.prose(6, count)) for count in (49, 50)]
     data = corpus.odd_documents() + list(enumerate(texts))

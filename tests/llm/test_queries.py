@@ -19,7 +19,8 @@ from tests.llm import brute_force
 
 
 def read(folder: str, table: str, *columns: str) -> list[tuple]:
-    return sorted(zip(*pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pydict().values()))
+    values = pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pydict()
+    return sorted(zip(*values.values()))
 
 
 def crc(ids: list[int]) -> int:

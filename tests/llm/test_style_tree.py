@@ -63,11 +63,11 @@ def test_an_empty_table_has_no_texts(spark):
         ('<p title="a>b" id=c>x<button>y</button> z<span hidden>w</span></p><a href="', "x z"),
         ("<header>h</header><nav>n</nav>x<aside>a</aside><form>f</form><footer>f</footer>", "x"),
         ('<p class="cookieNotice">c</p><div class="top-ad">a</div><p class="lead">x', "x"),
-        ('<div>the story</div><section id="comments"><article>reply</article></section>', "the story"),
+        ('<div>story</div><section id="comments"><article>reply</article></section>', "story"),
         ("<div><a>Home</a> <a>Contact</a></div><p>see <a>this</a> too", "see this too"),
         ("<h1>Site</h1><article><header><h1>Title</h1></header>x</article>more", "Title\nx"),
         ('<form><div class="has-sidebar"><h1>Title</h1>text<aside>a</aside></div>', "Title\ntext"),
-        ("<div>" * 20_000 + "deep &#" + "9" * 5000 + ";", "deep �"),
+        ("<div>" * 20_000 + "deep &#" + "9" * 5000 + ";", "deep \ufffd"),
         ("<p>" + "long " * 200_000, ("long " * 200_000).strip()),
     ],
     ids=lambda value: value[:20],

@@ -21,7 +21,8 @@ from tests.frames import column
 from tests.llm import brute_force, corpus
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
-AWKWARD = [*" \n\t\r\x1c\x85\xa0  ᠎　́'sΣİà1.-", "  ", "<|endoftext|>", "ab"]
+AWKWARD = [*" \n\t\r\x1c\x85\xa0\u1680\u180e\u2028\u205f\u3000\u0301'sΣİà1.-"]
+AWKWARD += ["  ", "<|endoftext|>", "ab"]
 
 vocabulary = cache(Vocabulary.load)
 
@@ -74,7 +75,9 @@ def test_odd_rows_are_cut_and_packed_without_gaps(spark):
 def test_a_piece_that_fits_nowhere_has_no_place(spark):
     pieces = corpus.with_clashing_columns(column(spark, "length INT", [None, 0, 11, 4, 6]))
     packed = pack_pieces(pieces, capacity=10)
-    assert rows(packed, "length", "offset") == bag((None,) * 2, (0, None), (11, None), (6, 0), (4, 6))
+    assert rows(packed, "length", "offset") == bag(
+        (None, None), (0, None), (11, None), (6, 0), (4, 6)
+    )
     corpus.assert_clashing_columns_survive(packed)
 
 
