@@ -113,7 +113,7 @@ class TokenModel:
 
 
 class PipelineClassifier:
-    """A fitted MLlib pipeline that reads raw ``text`` and writes a class index as ``prediction``."""
+    """A fitted MLlib pipeline that turns raw ``text`` into a class index, ``prediction``."""
 
     def __init__(self, pipeline: Transformer, labels: Sequence[str] = LABELS) -> None:
         self.pipeline = pipeline

@@ -31,7 +31,6 @@ from layerflow.plans.store import merge_batches, require_unused
 from layerflow.plans.tables import (
     CLEAN_ENTITIES,
     CLEAN_TEXTS,
-    DATASETS,
     DIM_TEXT,
     ENRICHED_TEXTS,
     ENTITIES,

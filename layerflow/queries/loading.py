@@ -95,7 +95,7 @@ def extract_readership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every delivered file: where a run stops it, or what it changes if it is merged."""
+    """Account for every delivered file: where a run stops it, or what its merge changes."""
     warehouse = scratch_warehouse(spark, data_dir, TEXT_STORE)
     loads, model = read_input(spark, data_dir, "text_loads"), newest_model(spark, data_dir)
     warehouse.opening[TEXTS.first_baseline] = last_snapshot(loads)

@@ -11,7 +11,7 @@ from layerflow.sources.files import scan_parquet
 
 
 def load_classifier(spark: SparkSession, path: str) -> Classifier:
-    """A saved MLlib pipeline, a saved ``TokenModel``, or the newest of a table of model versions."""
+    """A saved MLlib pipeline or ``TokenModel``, or the newest of a table of model versions."""
     folder = Folder(spark, path)
     if folder.contains("stages"):
         return PipelineClassifier.load(path)

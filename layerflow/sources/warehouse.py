@@ -286,17 +286,12 @@ class Step:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been created, written or given opening rows."""
-        return table in self._warehouse.opening or bool(self._entries(table))
+        return table in self._warehouse.opening or any(self._entries(table))
 
     def folders(self, table: Table, partitions: Collection | None = None) -> list[str]:
-        """The folders that hold the table's stored rows, or those of some partitions."""
-        entries = self._entries(table, partitions)
-        resets = {parent: name for parent, name in entries if name.endswith(_RESET)}
-        return [
-            f"{parent}/{name}"
-            for parent, name in entries
-            if name > max(resets.get(parent, ""), resets.get(table.home, ""))
-        ]
+        """The folders that hold the table's stored rows, or some partitions', oldest first."""
+        paths = [path for path in self._entries(table, partitions) if not path.endswith(_RESET)]
+        return paths[::-1]
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The table's rows, or those of the partitions with some values or glob patterns.
@@ -369,16 +364,21 @@ class Step:
         return f"{_STEP}={self.name}.{next(self._numbers):04d}"
 
     def _is_opening(self, table: Table) -> bool:
-        return table in self._warehouse.opening and not self._entries(table, partitions=())
+        return table in self._warehouse.opening and not any(self._entries(table, partitions=()))
 
-    def _entries(self, table: Table, partitions: Collection | None = None) -> list[list[str]]:
-        """The parent and the name of each write and reset that counts, oldest first."""
+    def _entries(self, table: Table, partitions: Collection | None = None) -> Iterator[str]:
+        """The writes and resets that count, from the newest back to the last reset."""
         paths = self._root.names(f"{table.home}/{_STEP}=*")
         may_have_partitions = table.partition_by or table.schema is None
         if may_have_partitions and (partitions is None or partitions):
             values = "*" if partitions is None else f"{{{','.join(map(str, partitions))}}}"
             paths += self._root.names(f"{table.home}/{_PART}={values}/{_STEP}=*")
-        return [entry for path in paths if self._counts((entry := path.rsplit("/", 1))[1])]
+        reset = set()
+        for name, parent in sorted((path.rsplit("/", 1)[::-1] for path in paths), reverse=True):
+            if reset.isdisjoint([parent, table.home]) and self._counts(name):
+                yield f"{parent}/{name}"
+                if name.endswith(_RESET):
+                    reset.add(parent)
 
     def _counts(self, name: str) -> bool:
         step = name.removeprefix(f"{_STEP}=").partition(".")[0]

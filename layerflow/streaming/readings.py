@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from layerflow.operators.facts import CurrentKeys, with_current_label
 from layerflow.operators.readings import usable_rows

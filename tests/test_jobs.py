@@ -405,7 +405,8 @@ def test_flags_forget_deleted_ids_and_changed_texts(either, tmp_path):
 
 def test_every_one_of_thousands_of_names_gets_its_flag(warehouse, model, tmp_path):
     name_list = "".join(f"N{number}\n" for number in range(2500))
-    incremental_load(warehouse, deliver(tmp_path, {"a": "n7, n2499"}, {}, name_list), 1, DAY_1, model)
+    sources = deliver(tmp_path, {"a": "n7, n2499"}, {}, name_list)
+    incremental_load(warehouse, sources, 1, DAY_1, model)
     texts, listed = warehouse.read(tables.TEXT_STORE), warehouse.read(tables.CLEAN_ENTITIES)
     evolved = names.evolve_flags(warehouse.step(), texts, listed)
     for wide in (warehouse.read(tables.ENRICHED_TEXTS), evolved):

@@ -156,20 +156,25 @@ def test_empty_and_hidden_files_are_ingested_once(spark, warehouse, tmp_path):
     good = '{"id": "a", "text": "same"}'
     landings = [{"a.json": good, "_d/b.json": good, "empty.json": ""}, {".c.json": good}, {}]
     for landed in landings:
-        texts.ingest_delivery(warehouse, "job", write_files(tmp_path / "in", landed)).awaitTermination()
+        inbox = write_files(tmp_path / "inbox", landed)
+        texts.ingest_delivery(warehouse, "job", inbox).awaitTermination()
     assert rows(warehouse.read(tables.DISTINCT_TEXTS), "text", "files") == bag(("same", 3))
     assert rows(warehouse.read(tables.QUARANTINED_FILES), "etl_source") == bag(("empty.json",))
 
 
 @pytest.mark.parametrize(
     ("apply", "table"),
-    [(readings.append_facts, tables.FACT_READS), (readings.update_hourly_totals, tables.HOURLY_TOTALS)],
+    [
+        (readings.append_facts, tables.FACT_READS),
+        (readings.update_hourly_totals, tables.HOURLY_TOTALS),
+    ],
     ids=["facts", "totals"],
 )
 def test_a_micro_batch_touches_only_the_files_of_its_days(spark, warehouse, apply, table):
     def deliver(*moments):
+        batch = [(moment, 1, "a", 0) for moment in moments]
         with warehouse.step() as step:
-            apply(step, frame(spark, INPUT_SCHEMAS["readership"], *[(t, 1, "a", 0) for t in moments]))
+            apply(step, frame(spark, INPUT_SCHEMAS["readership"], *batch))
 
     deliver(NOON, NOON + timedelta(days=1))
     first_day = {path: path.read_bytes() for path in parquet_files(warehouse, "2024-01-01")}

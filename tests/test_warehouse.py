@@ -83,7 +83,8 @@ def test_an_unseen_lower_batch_is_reported_once(spark, warehouse):
     for numbers in ([0, 2], [0, 1, 2, 3], [1]):
         with warehouse.step() as step:
             claims.append(claim(step, "job", column(spark, "id BIGINT", numbers), "id"))
-    assert (claims[1].numbers, rows(claims[1].late), claims[2]) == ([3], bag((1, "late batch")), None)
+    assert (claims[1].numbers, rows(claims[1].late)) == ([3], bag((1, "late batch")))
+    assert claims[2] is None
     report = warehouse.read(LATE_BATCHES).drop("refused_at")
     assert rows(report) == bag(("job", 1, "arrived after 2"))
 

@@ -29,7 +29,8 @@ def answer(spark, tmp_path):
 
     def run(name, **tables):
         for table, content in tables.items():
-            pq.write_table(arrow_table(content, INPUT_SCHEMAS[table]), tmp_path / f"{table}.parquet")
+            path = tmp_path / f"{table}.parquet"
+            pq.write_table(arrow_table(content, INPUT_SCHEMAS[table]), path)
         return rows(all_queries()[name](spark, str(tmp_path)))
 
     return run
@@ -167,7 +168,8 @@ def test_orphans_get_their_first_reason_and_their_smallest_twin(answer):
 
 
 def test_transitions_count_each_update_once(answer):
-    feed = [change(1, key, *image) for key in "aab" for image in [("got", "DELETE"), ("hp", "INSERT")]]
+    feed = [change(1, key, "got", "DELETE") for key in "aab"]
+    feed += [change(1, key, "hp", "INSERT") for key in "aab"]
     feed += [change(1, "c", "hp", "INSERT"), change(1, "d", "hp", "DELETE")]
     feed += [change(1, "e", "hp", "DELETE"), change(1, "e", None, "INSERT")]
     feed += [change(2, "f", "hp", "INSERT", is_update=False)]
@@ -218,7 +220,8 @@ def test_validation_gives_the_first_verdict(answer):
 
 
 def test_audit_flags_are_false_where_a_value_is_null(answer):
-    empty, abc = "da39a3ee5e6b4b0d3255bfef95601890afd80709", "a9993e364706816aba3e25717850c26c9cd0d89d"
+    empty = "da39a3ee5e6b4b0d3255bfef95601890afd80709"
+    abc = "a9993e364706816aba3e25717850c26c9cd0d89d"
     files = [(empty, "", f"{empty}.json"), ("a", None, "x/a.json"), (None, "abc", "a.json/")]
     loads = [(1, key, text, stamp, path) for key, text, path in files for stamp in (THEN, MONDAY)]
     assert answer("content_hash_audit", text_loads=loads) == bag(
@@ -266,7 +269,9 @@ def test_a_tied_home_goes_to_the_earlier_label(answer):
     store += [stored("c", "Jon Sam", None), stored("d", "Jon", "GOT")]
     names = loaded((1, "Jon"), (1, "Sam"), (1, " "))
     assert answer("entity_universe_affinity", text_store=store, entity_loads=names) == bag(
-        ("JON", 4, 0, 1, 1, "lotr", 0.25), ("SAM", 1, 0, 0, 0, None, None), ("", 0, 0, 0, 0, None, None)
+        ("JON", 4, 0, 1, 1, "lotr", 0.25),
+        ("SAM", 1, 0, 0, 0, None, None),
+        ("", 0, 0, 0, 0, None, None),
     )
 
 
