@@ -14,20 +14,22 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
-from functools import partial
+from functools import lru_cache, partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow.filesystem import Folder
+from layerflow.functions.basic import quotient
 from layerflow.llm.arrays import binaries
 from layerflow.llm.documents import text_or_empty
 from layerflow.llm.re_pair import MAX_TOKENS, Grammar
 from layerflow.llm.runtime import (
+    BATCH_BYTES,
     Batches,
     create_file,
     for_python,
@@ -44,6 +46,7 @@ MAGIC = b"LFREPAIR1\n"
 
 _ARRAY_HEADER = struct.Struct("<3sQ")
 _SHARD_SCHEMA = "part INT, number INT, n_tokens BIGINT, n_documents BIGINT, n_bytes BIGINT"
+_PART_SCHEMA = "start BIGINT, end BIGINT, origin BIGINT, ids BINARY"
 
 
 def write_token_files(
@@ -85,12 +88,41 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     The ids are little-endian unsigned 32-bit integers.
     """
     folder = Folder(spark, folder).qualified()
-    manifest = spark.read.schema(f"{_SHARD_SCHEMA}, start BIGINT").parquet(f"{folder}/manifest")
-    shards = for_python(manifest).where("n_documents > 0").repartition(shuffle_tasks(spark))
+    shards = _manifest(spark, folder).where("n_documents > 0").repartition(shuffle_tasks(spark))
     schema = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY"
     return shards.mapInArrow(partial(_read_shards, folder=folder), schema)
 
 
+def read_token_ranges(ranges: DataFrame, folder: str) -> DataFrame:
+    """The ``ids`` of each distinct range from ``start`` up to ``end``; nothing else is decoded.
+
+    A range is clipped to the corpus. One that is null, empty or wholly outside it gives no row.
+    """
+    spark, start, end = ranges.sparkSession, F.col("start"), F.col("end")
+    folder = Folder(spark, folder).qualified()
+
+    def stretches(first: Column, beyond: Column) -> Column:
+        limits = [quotient(place, F.lit(MAX_TOKENS)) for place in (first, beyond - 1)]
+        return F.explode(F.sequence(*limits)).alias("stretch")
+
+    # Ranges meet shards in stretches of equal length. A pair counts where its overlap begins.
+    origin, beyond = F.col("origin"), F.col("origin") + F.col("n_tokens")
+    shards = _manifest(spark, folder).withColumnRenamed("start", "origin")
+    wanted = ranges.select(start.cast("long"), end.cast("long")).where(start < end).distinct()
+    low, high = F.greatest(start, origin), F.least(end, beyond)
+    parts = (
+        wanted.select("*", stretches(start, end))
+        .join(shards.select("*", stretches(origin, beyond)), "stretch")
+        .where((low < high) & (quotient(low, F.lit(MAX_TOKENS)) == F.col("stretch")))
+        .hint("rebalance", "part", "number")
+        .sortWithinPartitions("part", "number")
+        .mapInArrow(partial(_read_parts, folder=folder), _PART_SCHEMA)
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("origin", "ids")))["ids"]
+    ids = F.array_join(in_order.cast("array<string>"), "").cast("binary")
+    return parts.groupBy("start", "end").agg(ids.alias("ids"))
+
+
 @dataclass(frozen=True)
 class Shard:
     """One file: some ids, and the documents that start among them.
@@ -132,6 +164,11 @@ class Shard:
         )
 
 
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+    reader = spark.read.schema(f"{_SHARD_SCHEMA}, start BIGINT")
+    return for_python(reader.parquet(f"{folder}/manifest"))
+
+
 def _narrow(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))
 
@@ -191,3 +228,19 @@ def _read_shards(batches: Batches, folder: str) -> Batches:
                 "ids": binaries(bounds, np.concatenate(pieces, dtype="<u4")),
             }
         )
+
+
+def _read_parts(batches: Batches, folder: str) -> Batches:
+    read = lru_cache(maxsize=1)(Shard.read)
+    for batch in batches:
+        decoded, size = [], 0
+        for done, part in enumerate(batch.to_pylist(), 1):
+            grammar = read(Shard.path(folder, part["part"], part["number"])).grammar
+            start, end = (max(part[limit] - part["origin"], 0) for limit in ("start", "end"))
+            ids = grammar.decode(start, end)
+            decoded.append(ids.astype("<u4").tobytes())
+            size += ids.nbytes
+            if size >= BATCH_BYTES or done == len(batch):
+                rows = batch[done - len(decoded) : done].select(["start", "end", "origin"])
+                yield rows.append_column("ids", decoded)
+                decoded, size = [], 0

@@ -14,10 +14,10 @@ from hypothesis import strategies as st
 
 from layerflow.llm.packing import assemble_sequences, cut_pieces, minimum_slack_bins, pack_pieces
 from layerflow.llm.re_pair import Grammar
-from layerflow.llm.token_files import Shard, read_token_files, write_token_files
+from layerflow.llm.token_files import read_token_files, read_token_ranges, write_token_files
 from layerflow.llm.tokenizing import Vocabulary
 from tests.compare import bag, rows
-from tests.frames import column
+from tests.frames import column, frame
 from tests.llm import brute_force, corpus
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -110,9 +110,11 @@ def test_odd_rows_come_back_from_the_files_in_order(huge, tmp_path):
     assert [row.start for row in found] == [0, *accumulate(row.n_tokens for row in found[:-1])]
 
     everything = np.frombuffer(b"".join(row.ids for row in found), "<u4")
-    for shard in manifest.where("n_tokens > 99").collect():
-        grammar = Shard.read(Shard.path(folder, shard.part, shard.number)).grammar
-        assert (grammar.decode(50, 99) == everything[shard.start + 50 : shard.start + 99]).all()
+    wanted = [(-5, 3), (50, 99), (50, 99), (7, 61_000), (len(everything) - 1, 3_000_000)]
+    ranges = frame(huge, "start BIGINT, end BIGINT", *wanted, (9, 9), (None, 4), (-9, 0))
+    assert rows(read_token_ranges(ranges, folder)) == bag(
+        *{(start, end, everything[max(start, 0) : end].tobytes()) for start, end in wanted}
+    )
     assert sum(shard.n_bytes for shard in manifest.collect()) < 2 * len(everything)
     with pytest.raises(FileExistsError):
         write_token_files(docs, folder, vocabulary(BYTE_BPE, 0))
