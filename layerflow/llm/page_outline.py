@@ -40,10 +40,13 @@ _CLOSES = {
 # Words in a class, id or role by which a page declares what is not its article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies footer masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "comments complementary consent contentinfo cookie cookies copyright footer gdpr login "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
+# Words that make a header the article's own.
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -210,6 +213,6 @@ def _describe(tag: str, source: str) -> _Element:
         is_block=is_block,
         is_void=tag in _NEVER_OPEN or source.endswith("/") and tag != "a",
         is_furniture=tag in _FURNITURE_TAGS or is_hidden or is_named_furniture,
-        is_header=tag == "header" or "header" in words,
+        is_header="header" in (tag, *words) and _ARTICLE_WORDS.isdisjoint(words),
         is_article=tag in ("article", "main") or attributes.get("role") in ("article", "main"),
     )

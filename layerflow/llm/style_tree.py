@@ -106,7 +106,7 @@ def extract_main_text(
 def main_text(html: str, importance: Mapping[int, float], threshold: float) -> str:
     """The main text of one page. A node that ``importance`` lacks is fully important."""
     outline = Outline(html)
-    nodes = _possible_content(outline)
+    nodes = _within_article(_without_furniture(outline))
     leaves = [node for node in nodes if node.label == TEXT_LABEL]
     if not leaves:
         return ""
@@ -125,7 +125,7 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1))
 
 
-def _possible_content(outline: Outline) -> list[Node]:
+def _without_furniture(outline: Outline) -> list[Node]:
     """The nodes below the root, parents first, that the page's own markup does not rule out."""
     root, nodes = outline.nodes[0], []
     reached = {root.path}
@@ -136,13 +136,35 @@ def _possible_content(outline: Outline) -> list[Node]:
         if node.parent.path in reached and (is_wrapper or not (node.is_furniture or is_menu)):
             reached.add(node.path)
             nodes.append(node)
+    return nodes
+
+
+def _within_article(nodes: list[Node]) -> list[Node]:
+    """Drop the text outside the article, if it is plain which nodes are the article."""
     leaves = [node for node in nodes if node.label == TEXT_LABEL]
     inside = [leaf for leaf in leaves if leaf.in_article]
-    if any(leaf.has_headline for leaf in inside):
-        return [n for n in nodes if n.in_article or n.label != TEXT_LABEL]
-    if 2 * sum(leaf.chars for leaf in inside) > sum(leaf.chars for leaf in leaves):
-        return [n for n in nodes if n.in_article or n.label != TEXT_LABEL or n.has_headline]
-    return nodes
+    article = {leaf.path for leaf in inside}
+    if not any(leaf.has_headline for leaf in inside):
+        half = sum(leaf.chars for leaf in leaves) / 2
+        if sum(leaf.chars for leaf in inside) > half:
+            article |= {leaf.path for leaf in leaves if leaf.has_headline}
+        else:
+            article = _around_headline(nodes, half)
+    return [node for node in nodes if node.label != TEXT_LABEL or node.path in article]
+
+
+def _around_headline(nodes: list[Node], least_chars: float) -> set[int]:
+    """The paths in the smallest container with the headline and that much text, and in its like."""
+    chars = Counter()
+    for node in reversed(nodes):
+        if node.has_headline and chars[node.path] > least_chars:
+            paths = {n.path for n in nodes if n.parent is node.parent and n.label == node.label}
+            for other in nodes:
+                if other.parent.path in paths:
+                    paths.add(other.path)
+            return paths
+        chars[node.parent.path] += node.chars if node.label == TEXT_LABEL else chars[node.path]
+    return {node.path for node in nodes}
 
 
 def _count_features(batches: Batches) -> Batches:

@@ -67,6 +67,8 @@ def test_an_empty_table_has_no_texts(spark):
         ("<div><a>Home</a> <a>Contact</a></div><p>see <a>this</a> too", "see this too"),
         ("<h1>Site</h1><article><header><h1>Title</h1></header>x</article>more", "Title\nx"),
         ('<form><div class="has-sidebar"><h1>Title</h1>text<aside>a</aside></div>', "Title\ntext"),
+        ('<div class="post-header"><h1>T</h1></div><div>the long text</div>', "T\nthe long text"),
+        ("<div class=a><h1>T</h1>text</div><div class=a>b</div><div class=z>c</div>", "T\ntext\nb"),
         ("<div>" * 20_000 + "deep &#" + "9" * 5000 + ";", "deep \ufffd"),
         ("<p>" + "long " * 200_000, ("long " * 200_000).strip()),
     ],
