@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from layerflow.functions.basic import constant, dictionary
 from layerflow.functions.labels import best_class, decode_label, without_class
 from layerflow.functions.text import tokens
-from layerflow.operators.columns import other_columns, with_column_once
+from layerflow.operators.columns import highest, other_columns, with_column_once
 from layerflow.operators.ordering import ROW_ID, top_per_group, with_row_ids
 from layerflow.operators.skew import Lookup
 from layerflow.schemas import LABEL, LABELS
@@ -52,7 +52,7 @@ class TokenModel:
     ) -> TokenModel:
         """One ``model_version`` out of a table of weights; by default the newest."""
         if version is None:
-            version = versions.agg(F.max("model_version")).first()[0]
+            version = highest(versions, "model_version")
         elif versions.where(F.col("model_version") == version).isEmpty():
             raise LookupError(f"there is no model version {version}")
         return cls(versions.where(F.col("model_version") == F.lit(version)), labels)

@@ -1,4 +1,4 @@
-"""Projections."""
+"""Working with the columns of a frame."""
 
 from __future__ import annotations
 
@@ -42,6 +42,12 @@ def shorten_strings(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.withColumns({name: comparison_key(name) for name in strings})
 
 
+def highest(df: DataFrame, column: str) -> int | None:
+    """The column's highest value, if any. Unlike an aggregate, this takes a single job."""
+    top = df.select(column).orderBy(F.desc(column)).first()
+    return top and top[0]
+
+
 def other_columns(df: DataFrame, excluded: Iterable[str]) -> list[str]:
     """The names of the columns that are not excluded, in their order."""
     excluded = set(excluded)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.clock import timestamp
 from layerflow.operators.changes import INSERT, filter_changes
-from layerflow.operators.columns import other_columns, shorten_strings
+from layerflow.operators.columns import highest, other_columns, shorten_strings
 from layerflow.operators.ordering import (
     assign_surrogate_keys,
     following,
@@ -33,7 +33,7 @@ _IN_TIME = ("effective_from", "sk")
 
 def highest_key(table: DataFrame, key: str = "sk") -> int:
     """The surrogate key after which new ones start. It is never negative."""
-    return max(table.agg(F.max(key)).first()[0] or 0, 0)
+    return max(highest(table, key) or 0, 0)
 
 
 def current_versions(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.basic import constant
 from layerflow.operators.changes import change_rows
-from layerflow.operators.columns import other_columns
+from layerflow.operators.columns import highest, other_columns
 
 RUN = "run_id"
 TIMELINE = "timeline"
@@ -26,7 +26,7 @@ def run_ids(loads: DataFrame) -> list[int]:
 
 def last_run_id(loads: DataFrame) -> int | None:
     """The newest run that has rows, if there is one."""
-    return loads.agg(F.max(RUN)).first()[0]
+    return highest(loads, RUN)
 
 
 def snapshot(loads: DataFrame, run_id: int | None) -> DataFrame:

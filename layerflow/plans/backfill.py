@@ -38,6 +38,6 @@ def backfill(warehouse: Warehouse, text_loads: DataFrame, model: Classifier) ->
     for run_id in pending:
         with warehouse.step(load_times[run_id]) as step:
             require_unused(step, run_id)
-            merge_batches(step, batches.where(F.col("batch_id") == run_id))
+            merge_batches(step, batches.where(F.col("batch_id") == run_id), [run_id])
             load_dimension(step)
             step.advance(BACKFILL_JOB, run_id)

@@ -35,9 +35,10 @@ def load_dimension(step: Step, changes: DataFrame | None = None, feed: str = "ou
     Without ``changes``, that is the warehouse's own feed. Every other ``feed`` numbers its batches
     by itself and is followed under its own name.
     """
-    if changes is None:
-        return apply_own_changes(step, step.read(TEXT_CHANGES))
-    return _apply_batches(step, changes, f"{DIMENSION_JOB}.from_{feed}")
+    if changes is not None:
+        return _apply_batches(step, changes, f"{DIMENSION_JOB}.from_{feed}")
+    unseen = set(map(int, step.partitions(TEXT_CHANGES))) - set(step.done(DIMENSION_JOB))
+    return _apply_batches(step, step.read(TEXT_CHANGES, unseen), DIMENSION_JOB, unseen)
 
 
 def apply_own_changes(step: Step, changes: DataFrame) -> bool:
@@ -87,10 +88,12 @@ def reserve_stored_keys(step: Step) -> None:
     step.advance(_LAST_KEY, highest_key(step.read(DIM_TEXT)))
 
 
-def _apply_batches(step: Step, changes: DataFrame, job: str) -> bool:
+def _apply_batches(
+    step: Step, changes: DataFrame, job: str, numbers: set[int] | None = None
+) -> bool:
     """All batches take one pass. Late ones, and what the dimension would refuse, are set aside."""
     step.create(DIM_TEXT)
-    claimed = claim(step, job, changes, "batch_id")
+    claimed = claim(step, job, changes, "batch_id", numbers)
     if claimed is None:
         return False
     accepted, rejected = screen_versions(filter_changes(claimed.rows, INSERT))

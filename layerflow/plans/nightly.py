@@ -110,10 +110,9 @@ def merge_load(step: Step, run_id: int) -> None:
     """Merge the enriched texts. A table of mentions, if one is kept, gets those of the new ids."""
     require_unused(step, run_id)
     enriched = step.read(ENRICHED_TEXTS).select(F.col(RUN).alias("batch_id"), *STORE_COLUMNS)
-    in_run = F.col("batch_id") == run_id
-    merge_batches(step, enriched.where(in_run))
+    merge_batches(step, enriched.where(F.col("batch_id") == run_id), [run_id])
     if step.exists(MENTIONS):
-        new_texts = filter_changes(step.read(TEXT_CHANGES).where(in_run), INSERT, is_update=False)
+        new_texts = filter_changes(step.read(TEXT_CHANGES, [run_id]), INSERT, is_update=False)
         step.append(MENTIONS, entity_mentions(new_texts, step.read(CLEAN_ENTITIES)))
 
 

@@ -7,7 +7,7 @@ was applied cannot take its place in that order. It is refused, and ``silver.lat
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -51,12 +51,15 @@ def open_batches(step: Step, job: str, numbers: Iterable[int]) -> OpenBatches:
     return OpenBatches(unseen[len(late) :], late)
 
 
-def claim(step: Step, job: str, df: DataFrame, column: str) -> Claim | None:
+def claim(
+    step: Step, job: str, df: DataFrame, column: str, numbers: Collection[int] | None = None
+) -> Claim | None:
     """The rows of the batches that the job has not seen, which count as done with this step.
 
-    ``None`` means that there is nothing to do.
+    ``None`` means that there is nothing to do. Giving the ``numbers`` in ``df`` spares a scan.
     """
-    numbers = [row[0] for row in df.select(column).distinct().collect()]
+    if numbers is None:
+        numbers = [row[0] for row in df.select(column).distinct().collect()]
     if None in numbers:
         raise ValueError(f"some rows have no {column}, so they cannot be put in order")
     due, late = open_batches(step, job, numbers)

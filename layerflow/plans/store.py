@@ -16,14 +16,15 @@ from layerflow.sources.warehouse import Step
 MERGE_JOB = "merge"
 
 
-def merge_batches(step: Step, batches: DataFrame) -> None:
+def merge_batches(step: Step, batches: DataFrame, numbers: list[int] | None = None) -> None:
     """Merge labelled texts in order of ``batch_id``, skipping the batches that are merged already.
 
     A known id takes only the new label. Rows that cannot be merged, those of a batch that comes
-    after a higher one included, are set aside with the reason.
+    after a higher one included, are set aside with the reason. ``numbers`` is as for ``claim``.
     """
     step.create(TEXT_STORE)
-    claimed = claim(step, MERGE_JOB, batches.select("batch_id", *STORE_COLUMNS), "batch_id")
+    rows = batches.select("batch_id", *STORE_COLUMNS)
+    claimed = claim(step, MERGE_JOB, rows, "batch_id", numbers)
     if claimed is not None:
         accepted, rejected = screen_batches(claimed.rows, ["id"])
         in_parallel(

@@ -133,6 +133,7 @@ TEXT_CHANGES = Table(
     "text_changes",
     f"batch_id BIGINT NOT NULL, {STORE_SCHEMA}, {CHANGE_SCHEMA}",
     defaults={"changed_at": LOAD_TIME},
+    partition_by="batch_id",
     sparse=True,
 )
 MERGE_REJECTS = Table("silver", "merge_rejects", f"batch_id BIGINT, {STORE_SCHEMA}, reason STRING")

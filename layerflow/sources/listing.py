@@ -33,6 +33,9 @@ class LooseFiles:
         self._spark = spark
         path = Folder(spark, delivery).qualified()
         self._qualified, self._pattern, *_ = (*_PATTERN_OR_FILE.split(path), "*")
+        is_literal = not re.search(r"[*?\[{]", self._pattern)
+        if is_literal and not Folder(spark, self._qualified).contains(self._pattern):
+            raise FileNotFoundError(delivery)
         # Hadoop writes local paths with a scheme but without escapes.
         self._root = self._qualified.removeprefix("file:")
 
@@ -64,8 +67,11 @@ class LooseFiles:
         start = self._spark.range(1, numPartitions=1).select(
             F.inline(F.array(root.cast(f"STRUCT<{_ENTRY_SCHEMA}>")))
         )
-        entries = open_folders(open_folders(start, False).repartition(tasks), True)
-        path = F.col("file_path")
+        path, first_name = F.col("file_path"), self._pattern.partition("/")[0]
+        top = open_folders(start, recursive=False)
+        if "{" not in first_name:
+            top = top.where(path.rlike(_as_regex(first_name)))
+        entries = open_folders(top.repartition(tasks), recursive=True)
         wanted = ~F.col("is_folder") & path.endswith(suffix) & path.rlike(_as_regex(self._pattern))
         return materialize(entries.where(wanted).drop("is_folder"))
 

@@ -18,7 +18,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import cached_property
-from itertools import count
+from itertools import count, groupby
 from threading import Lock
 from uuid import uuid4
 
@@ -98,7 +98,8 @@ class Table:
     def state(self) -> Table:
         """The narrow table of the rows that are there now, with their ``changing`` values."""
         types = "".join(f", {c} {self.columns[c].dataType.simpleString()}" for c in self.changing)
-        return Table(self.layer, self.name + _STATE_SUFFIX, f"{ROW_KEY} STRING{types}")
+        schema = self.schema and f"{ROW_KEY} STRING{types}"
+        return Table(self.layer, self.name + _STATE_SUFFIX, schema)
 
     def keyed(self, rows: DataFrame) -> DataFrame:
         """The rows with their ``ROW_KEY``."""
@@ -185,11 +186,10 @@ class Warehouse:
         feed = Folder(self.spark, f"{self.root}/feeds/{table}")
         feed.create()
         published = set(feed.names("*"))
-        for folder in self.step().folders(table):
-            name = folder.removeprefix(f"{table.home}/_").replace("/", "").replace("=", "-")
+        for name, folders in groupby(self.step().folders(table), lambda f: f.rpartition("=")[2]):
             if name not in published:
                 draft = f".{uuid4().hex}"
-                self.scan(table, [folder]).write.parquet(f"{feed.path}/{draft}")
+                self.scan(table, list(folders)).write.parquet(f"{feed.path}/{draft}")
                 feed.rename(draft, name)
         return feed.path
 
@@ -293,28 +293,32 @@ class Step:
         paths = [path for path in self._entries(table, partitions) if not path.endswith(_RESET)]
         return paths[::-1]
 
+    def partitions(self, table: Table) -> set[str]:
+        """The values of the partitions that hold rows."""
+        if self._is_opening(table):
+            return set(table.partitions_of(self.read(table)))
+        return {folder.split("/")[-2].removeprefix(f"{_PART}=") for folder in self.folders(table)}
+
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The table's rows, or those of the partitions with some values or glob patterns.
 
         A declared table starts out empty.
         """
-        if table.row_key:
-            return self.read_keyed(table).drop(ROW_KEY)
-        if not self._is_opening(table):
-            return self._warehouse.scan(table, self.folders(table, partitions))
-        rows = self._warehouse.opening[table]
-        if partitions is None:
-            return rows
-        return rows.where(_partition(table).isin(list(map(str, partitions))))
+        rows = self.read_keyed(table, partitions)
+        return rows.drop(ROW_KEY) if ROW_KEY in rows.columns else rows
 
-    def read_keyed(self, table: Table) -> DataFrame:
-        """The rows of a table that has ``changing`` columns, with their ``ROW_KEY``."""
+    def read_keyed(self, table: Table, partitions: Collection | None = None) -> DataFrame:
+        """``read``, with the ``ROW_KEY`` if the table has one."""
         if self._is_opening(table):
-            return table.keyed(self._warehouse.opening[table])
-        rows = self._warehouse.scan(table, self.folders(table))
-        if not self.folders(table.state):
+            rows = self._warehouse.opening[table]
+            if partitions is not None:
+                rows = rows.where(_partition(table).isin(list(map(str, partitions))))
+            return table.keyed(rows) if table.row_key else rows
+        rows = self._warehouse.scan(table, self.folders(table, partitions))
+        if ROW_KEY not in rows.columns or not (amended := self.folders(table.state)):
             return rows
-        return rows.drop(*table.changing).join(self.read(table.state), ROW_KEY).select(rows.columns)
+        state = self._warehouse.scan(table.state, amended)
+        return rows.drop(*state.columns[1:]).join(state, ROW_KEY).select(rows.columns)
 
     def create(self, table: Table) -> None:
         """Create a declared table, empty, unless it exists."""

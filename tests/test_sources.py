@@ -77,6 +77,10 @@ def test_a_delivery_can_be_a_pattern_or_one_file(spark, tmp_path):
     assert rows(documents, "etl_source", "id") == bag(("a.json", "a"), ("empty +%20.json", None))
     lines = files.scan_text_lines(spark, f"{folder}/entities.txt", "name")
     assert rows(lines) == bag(("Jon", "entities.txt"))
+    below = files.scan_files(spark, f"{folder}/{{_d,texts/d?ep}}", ".json")
+    assert rows(below, "file_path") == bag(("_d/a.json",), ("texts/deep/cut.json",))
+    with pytest.raises(FileNotFoundError):
+        files.scan_text_lines(spark, f"{folder}/misspelt.txt", "name")
 
 
 def test_an_empty_folder_is_an_empty_delivery(spark, tmp_path):

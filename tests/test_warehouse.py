@@ -113,7 +113,8 @@ def test_amending_appends_new_rows_and_rewrites_only_the_state(spark, warehouse)
         after = AMENDED.keyed(column(spark, "id BIGINT", keys).selectExpr("id", f"{number} AS n"))
         with warehouse.step() as step:
             step.amend(AMENDED, after, added=after)
-        assert rows(warehouse.read(AMENDED)) == bag(*[(key, number) for key in keys])
+        for table in (AMENDED, Table.named(str(AMENDED))):
+            assert rows(warehouse.read(table)) == bag(*[(key, number) for key in keys])
     assert ids(warehouse.scan(AMENDED, warehouse.step().folders(AMENDED))) == [0, 1, 2, 3]
     with warehouse.step() as step:
         step.append(AMENDED, spark.range(8, 9).selectExpr("id", "8 AS n"))
