@@ -22,6 +22,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Scoring texts and writing a file per day cost far more than their few bytes suggest.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A job to list the folders of some months of days takes longer than listing them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A task that writes to a few partitions keeps a file open for each instead of sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A run has more distinct stages than the default cache of generated code holds.
