@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -28,7 +29,6 @@ from layerflow.plans.tables import (
     DATASETS,
     TEXT_CHANGES,
     TEXT_STORE,
-    Dataset,
     Datasets,
 )
 from layerflow.queries.catalogue import all_queries
@@ -62,9 +62,11 @@ def _outside_warehouse(settings_file: str) -> JdbcWarehouse:
 
 
 def _datasets(declarations_file: str) -> Datasets:
-    declarations = json.loads(Path(declarations_file).read_text()).items()
-    declared = {name: Dataset(name, d["schema"], tuple(d["business"])) for name, d in declarations}
-    return DATASETS._replace(**declared)
+    datasets = DATASETS._asdict()
+    for name, declared in json.loads(Path(declarations_file).read_text()).items():
+        columns = {"source_schema": declared["schema"], "business": tuple(declared["business"])}
+        datasets[name] = replace(datasets[name], **columns)
+    return Datasets(**datasets)
 
 
 _OPTIONS = {

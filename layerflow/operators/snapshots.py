@@ -10,10 +10,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from layerflow.functions.basic import constant
 from layerflow.operators.changes import change_rows
 from layerflow.operators.columns import highest, other_columns
+from layerflow.operators.skew import Lookup
 
 RUN = "run_id"
 TIMELINE = "timeline"
@@ -68,6 +70,32 @@ def snapshot_delta(current: DataFrame, previous: DataFrame, ignore: Sequence[str
     )
 
 
+def bulk_delta(current: DataFrame, previous: DataFrame, ignore: Sequence[str]) -> DataFrame:
+    """``snapshot_delta`` without sorting, for rows whose ignored strings take few values.
+
+    Spark groups by hashing only if all it carries has a fixed width. Strings, such as the names of
+    an export's files, therefore travel as a hash and are looked up afterwards. Of several current
+    rows, a repeatable but arbitrary one gives the ``ignore`` columns.
+    """
+    business = other_columns(current, ignore)
+    carried = other_columns(current, business)
+    strings = [name for name in carried if isinstance(current.schema[name].dataType, StringType)]
+    if not strings:
+        return snapshot_delta(current, previous, ignore)
+    code = F.xxhash64(*strings, *map(F.isnull, strings))
+    coded = current.withColumns({"_code": code, "_pick": F.xxhash64(*carried)})
+    fixed = [F.min_by(c, "_pick").alias(c) for c in [*carried, "_code"] if c not in strings]
+    delta = (
+        coded.drop(*strings)
+        .unionByName(previous.select(*business), allowMissingColumns=True)
+        .groupBy(*business)
+        .agg(F.bool_or(F.isnull("_pick")).alias("_seen"), *fixed)
+        .where(~F.col("_seen"))
+    )
+    decoded = Lookup(coded.select("_code", *strings).distinct(), ["_code"])
+    return decoded.join(delta, sample_from=coded).select(*current.columns)
+
+
 def timeline(
     loads: DataFrame,
     keys: Sequence[str],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from layerflow.functions.basic import constant
 from layerflow.operators.columns import other_columns
 from layerflow.operators.quality import load_counts
-from layerflow.operators.snapshots import RUN, run_ids, snapshot, snapshot_delta
+from layerflow.operators.snapshots import RUN, bulk_delta, run_ids, snapshot, snapshot_delta
 from layerflow.plans.loads import (
     baseline_run,
     current_load,
@@ -31,7 +31,8 @@ DELTA_JOB = "delta"
 def store_delta(step: Step, dataset: Dataset, run_id: int, load: DataFrame) -> Written:
     """Write the run's delta of one dataset: the rows of ``load`` that its baseline lacks."""
     bookkeeping = other_columns(load, dataset.business)
-    delta = snapshot_delta(load, previous_load(step, dataset), bookkeeping)
+    difference = bulk_delta if dataset.bulk else snapshot_delta
+    delta = difference(load, previous_load(step, dataset), bookkeeping)
     return step.replace(dataset.delta, delta.withColumn(RUN, F.lit(run_id)), [run_id])
 
 

@@ -24,11 +24,15 @@ LOAD_NUMBER = "load_no"
 
 @dataclass(frozen=True)
 class Dataset:
-    """A source that is delivered whole each time. Only its ``business`` columns are compared."""
+    """A source that is delivered whole each time. Only its ``business`` columns are compared.
+
+    A ``bulk`` source has very many rows in each file.
+    """
 
     name: str
     source_schema: str
     business: tuple[str, ...]
+    bulk: bool = False
 
     @property
     def loads(self) -> Table:
@@ -57,7 +61,7 @@ class Datasets(NamedTuple):
     entities: Dataset
 
 
-READS = Dataset("reads", READS_SCHEMA, READING)
+READS = Dataset("reads", READS_SCHEMA, READING, bulk=True)
 TEXTS = Dataset("texts", TEXTS_SCHEMA, ("id", "text"))
 ENTITIES = Dataset("entities", ENTITIES_SCHEMA, ("name",))
 DATASETS = Datasets(READS, TEXTS, ENTITIES)

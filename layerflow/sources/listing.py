@@ -1,7 +1,7 @@
 """Listing and reading loose files on the executors.
 
-Spark's own file sources list on the driver, hide names that start with ``_`` or ``.``, and make no
-row for an empty file. A load has to account for every file, so its tasks look for themselves.
+Spark's own file sources list in one process, hide names that start with ``_`` or ``.``, and make
+no row for an empty file. A load has to account for every file, so its tasks look for themselves.
 """
 
 from __future__ import annotations

@@ -95,3 +95,12 @@ def test_several_unique_rules_are_checked(spark):
         ("unique", "a,b", 5, 1, False),
     )
     assert rows(check_constraints(df.limit(0), ["a"])) == bag(("not_null", "a", 0, 0, True))
+
+
+def test_a_bulk_delta_takes_all_ignored_values_from_one_row(either):
+    schema = "n BIGINT, place BIGINT, folder STRING, file STRING"
+    new = [(None, 1, "a", None), (None, 2, None, "a"), (None, None, "b", "b")]
+    current = frame(either, schema, *new, (1, 1, "a", "a"), (2, None, None, None))
+    previous = frame(either, schema, (1, 9, "z", "z"), (3, 9, "z", "z"))
+    delta = rows(snapshots.bulk_delta(current, previous, ["place", "folder", "file"]))
+    assert delta in [bag(row, (2, None, None, None)) for row in new]
