@@ -1,6 +1,6 @@
 """Re-Pair grammar compression of one shard of token ids, with random access.
 
-After Larsson and Moffat, "Off-line dictionary-based compression" (2000). Each round replaces many
+After Larsson and Moffat, "Off-line dictionary-based compression" (2000). Each pass replaces many
 pairs at once: every frequent pair, wherever no overlapping pair is more frequent.
 """
 
@@ -16,7 +16,7 @@ from layerflow.llm.arrays import bounds_of, changes
 MAX_TOKENS = 2**20
 # A rule takes three numbers to store, so it pays from the fourth use on.
 MIN_USES = 4
-# The rounds end when one shortens the sequence by less than this share.
+# The passes end when one shortens the sequence by less than this share.
 MIN_GAIN = 0.02
 
 _POSITION_BITS = 21
@@ -87,7 +87,7 @@ class Grammar:
 
 
 def _replace_pairs(sequence: np.ndarray, first_rule: int) -> tuple[np.ndarray, ...]:
-    """One round: the shorter sequence, and the two symbols of each new rule."""
+    """One pass: the shorter sequence, and the two symbols of each new rule."""
     count = len(sequence) - 1
     wide = sequence.astype(np.int64)
     entries = (wide[:-1] << _SYMBOL_BITS | wide[1:]) << _POSITION_BITS | np.arange(count)
