@@ -16,13 +16,13 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from layerflow.llm.arrays import GOLDEN, MIXERS, bounds_of, changes, lists, ranges
 from layerflow.llm.documents import document_key, text_or_empty
 from layerflow.llm.runtime import Batches, for_python, store
-from layerflow.operators.skew import HotKeys
+from layerflow.operators.skew import HotKeys, shuffle_tasks
 
 BLOCK_BYTES = 4 * 1024**2
 
@@ -32,6 +32,8 @@ ADDRESS_SCHEMA = "block BIGINT, shard BIGINT, first BIGINT, entries BIGINT"
 _ANSWER_SCHEMA = "block BIGINT, first BIGINT, answers ARRAY<SMALLINT>"
 _BYTES_PER_ROW = 32
 _BLOCKS_PER_SHARD = 2
+# A shard takes in its rows in steps of so many times the size of a block.
+_STEP_BLOCKS = 8
 _ROW_MULTIPLIERS = (GOLDEN, *MIXERS)
 
 
@@ -48,7 +50,14 @@ class Blocks:
         self.block_bytes = block_bytes
         self.shards = ceil(count / _BLOCKS_PER_SHARD)
         keyed = texts.select(document_key().alias("key"), "text")
-        self._groups = keyed.withColumn("block", F.pmod(F.xxhash64("key"), count)).groupBy("block")
+        self._tasks = min(count, shuffle_tasks(docs.sparkSession))
+        numbered = keyed.withColumn("block", F.pmod(F.xxhash64("key"), count))
+        self._groups = self.deal(numbered, "block")
+
+    def deal(self, rows: DataFrame, number: str) -> GroupedData:
+        """Group by block or shard. Tasks get the groups in turn, more evenly than by hash."""
+        numbered = rows.withColumn(number, F.col(number).cast("int"))
+        return numbered.repartitionById(self._tasks, number).groupBy(number)
 
     def scan(self, task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run ``task`` on each block: its distinct rows of ``block``, ``key`` and ``text``."""
@@ -58,7 +67,7 @@ class Blocks:
         self, task: Callable[[pa.Table, pa.Table], pa.Table], answers: DataFrame, schema: str
     ) -> DataFrame:
         """Run ``task`` on each block and the answers that the shards gave it."""
-        both = self._groups.cogroup(answers.groupBy("block"))
+        both = self._groups.cogroup(self.deal(answers, "block"))
         return both.applyInArrow(lambda block, told: task(_distinct(block), told), schema)
 
 
@@ -100,12 +109,13 @@ def address(block: pa.Table, keys: np.ndarray, shards: int, **entries: np.ndarra
     )
 
 
-def ask_shards(rows: DataFrame, new_tally: Callable[[], Tally]) -> DataFrame:
+def ask_shards(blocks: Blocks, rows: DataFrame, new_tally: Callable[[], Tally]) -> DataFrame:
     """Send addressed rows to their shards, and store the answers.
 
     A shard keeps a row only if one of its entries is not settled yet, so a key that every block
     holds does not fill the shard's memory.
     """
+    step_bytes = _STEP_BLOCKS * blocks.block_bytes
 
     def answered(tally: Tally, batch: pa.RecordBatch) -> tuple[pa.ListArray, np.ndarray]:
         bounds = bounds_of(batch["entries"].to_numpy())
@@ -114,7 +124,7 @@ def ask_shards(rows: DataFrame, new_tally: Callable[[], Tally]) -> DataFrame:
 
     def serve(batches: Batches) -> Batches:
         tally, waiting = new_tally(), []
-        for batch in batches:
+        for batch in _gathered(batches, step_bytes):
             if waiting:
                 waiting[-1] = waiting[-1].filter(answered(tally, waiting[-1])[1])
             tally.add(batch)
@@ -123,7 +133,20 @@ def ask_shards(rows: DataFrame, new_tally: Callable[[], Tally]) -> DataFrame:
             answers, is_open = answered(tally, batch)
             yield batch.select(["block", "first"]).append_column("answers", answers).filter(is_open)
 
-    return store(rows.groupBy("shard").applyInArrow(serve, _ANSWER_SCHEMA))
+    return store(blocks.deal(rows, "shard").applyInArrow(serve, _ANSWER_SCHEMA))
+
+
+def _gathered(batches: Batches, step_bytes: int) -> Batches:
+    """The more blocks there are, the fewer entries a row has, and a batch of rows with them."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= step_bytes:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def read_answers(told: pa.Table, count: int, settled: int) -> np.ndarray:
@@ -180,4 +203,4 @@ def estimate_counts(
         return address(block, keys, shards, tags=tags, counts=capped)
 
     sketches = blocks.scan(sketch, f"{ADDRESS_SCHEMA}, tags ARRAY<INT>, counts ARRAY<SMALLINT>")
-    return ask_shards(sketches, partial(CountMin, blocks.block_bytes, ceiling))
+    return ask_shards(blocks, sketches, partial(CountMin, blocks.block_bytes, ceiling))

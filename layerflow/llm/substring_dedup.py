@@ -71,7 +71,7 @@ def _repeated_spans(docs: DataFrame, window: int, block_bytes: int) -> DataFrame
         estimates,
         f"{ADDRESS_SCHEMA}, high ARRAY<BIGINT>, low ARRAY<BIGINT>, owners ARRAY<BIGINT>",
     )
-    verdicts = ask_shards(claims, _SmallestOwners)
+    verdicts = ask_shards(blocks, claims, _SmallestOwners)
     told = estimates.withColumn("is_verdict", F.lit(False)).union(verdicts.select("*", F.lit(True)))
     return blocks.rescan(
         partial(_lost_spans, window=window), told, f"key {KEY_TYPE}, spans {SPANS_TYPE}"

@@ -40,7 +40,7 @@ def test_a_shard_may_get_its_rows_in_many_batches(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     data = [(at, " ".join(corpus.prose(at, 40, vocabulary=3))) for at in range(60)]
-    rest = remove_repeated_passages(corpus.documents(session, data), window=4, block_bytes=900)
+    rest = remove_repeated_passages(corpus.documents(session, data), window=4, block_bytes=100)
     assert rows(rest, *RESULT) == bag(*brute_force.without_passages(data, 4))
 
 
