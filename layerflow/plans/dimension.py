@@ -29,21 +29,22 @@ DIMENSION_JOB = "dimension"
 _LAST_KEY = f"{DIM_TEXT}.sk"
 
 
-def load_dimension(step: Step, changes: DataFrame | None = None, feed: str = "outside") -> bool:
-    """Apply the batches of a change feed that are not applied yet; say whether there were any.
+def load_dimension(step: Step, changes: DataFrame | None = None, feed: str = "outside") -> None:
+    """Apply the batches of a change feed that are not applied yet.
 
     Without ``changes``, that is the warehouse's own feed. Every other ``feed`` numbers its batches
     by itself and is followed under its own name.
     """
-    if changes is not None:
-        return _apply_batches(step, changes, f"{DIMENSION_JOB}.from_{feed}")
-    unseen = set(map(int, step.partitions(TEXT_CHANGES))) - set(step.done(DIMENSION_JOB))
-    return _apply_batches(step, step.read(TEXT_CHANGES, unseen), DIMENSION_JOB, unseen)
+    if changes is None:
+        unseen = set(map(int, step.partitions(TEXT_CHANGES))) - set(step.done(DIMENSION_JOB))
+        _apply_batches(step, step.read(TEXT_CHANGES, unseen), DIMENSION_JOB, unseen)
+    else:
+        _apply_batches(step, changes, f"{DIMENSION_JOB}.from_{feed}")
 
 
-def apply_own_changes(step: Step, changes: DataFrame) -> bool:
+def apply_own_changes(step: Step, changes: DataFrame) -> None:
     """``load_dimension`` for some whole batches of the warehouse's own feed."""
-    return _apply_batches(step, changes, DIMENSION_JOB)
+    _apply_batches(step, changes, DIMENSION_JOB)
 
 
 def repair_dimension(step: Step) -> DataFrame:
@@ -90,12 +91,12 @@ def reserve_stored_keys(step: Step) -> None:
 
 def _apply_batches(
     step: Step, changes: DataFrame, job: str, numbers: set[int] | None = None
-) -> bool:
+) -> None:
     """All batches take one pass. Late ones, and what the dimension would refuse, are set aside."""
     step.create(DIM_TEXT)
     claimed = claim(step, job, changes, "batch_id", numbers)
     if claimed is None:
-        return False
+        return
     accepted, rejected = screen_versions(filter_changes(claimed.rows, INSERT))
     refused = rejected.distinct().unionByName(filter_changes(claimed.late, INSERT))
 
@@ -104,7 +105,6 @@ def _apply_batches(
         step.amend(DIM_TEXT, add_versions(step.read_keyed(DIM_TEXT), versions, ["id"]), versions)
 
     in_parallel(step.spark, apply, lambda: step.append(DIM_REJECTS, refused))
-    return True
 
 
 def _last_key(step: Step) -> int:

@@ -32,7 +32,9 @@ def load_fact_history(warehouse: Warehouse, read_loads: DataFrame) -> None:
     keys = CurrentKeys(warehouse.read(DIM_TEXT))
 
     def load(step: Step, run_id: int) -> None:
-        baseline = next((run for run in step.done(FACT_JOB) if run in runs), None)
+        baseline = step.position(FACT_JOB)
+        if baseline not in (None, *runs):
+            raise ValueError(f"the facts are at run {baseline}, whose snapshot is missing")
         export, previous = snapshot(read_loads, run_id), snapshot(read_loads, baseline)
         append_new_readings(step, run_id, export, previous, keys)
 

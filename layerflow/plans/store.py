@@ -44,9 +44,10 @@ def store_new_labels(step: Step, relabelled: DataFrame, batch_id: int) -> None:
     before = F.struct("text", *AUDIT, LABEL)
     after = before.withField(LABEL, F.col("new_label"))
     changes = change_rows(relabelled, ["id"], before, after).withColumn("batch_id", F.lit(batch_id))
+    table = TEXT_STORE.keyed(relabelled.withColumn(LABEL, F.col("new_label")))
     in_parallel(
         step.spark,
-        lambda: step.replace(TEXT_STORE, relabelled.withColumn(LABEL, F.col("new_label"))),
+        lambda: step.amend(TEXT_STORE, table, added=table.limit(0)),
         lambda: step.append(TEXT_CHANGES, changes),
     )
     step.advance(MERGE_JOB, batch_id)

@@ -318,6 +318,8 @@ def test_an_unfinished_runs_facts_stay_hidden(opened, given, awkward_dir, stop_a
     with pytest.raises(InterruptedError):
         facts.load_fact_history(opened, given("read_loads"))
     assert set(rows(opened.read(tables.FACT_READS), "run_id")) == {(-1,)}
+    with pytest.raises(ValueError, match="snapshot is missing"):
+        facts.load_fact_history(opened, given("read_loads").where("run_id > -1"))
     facts.load_fact_history(opened, given("read_loads"))
     stored = opened.read(tables.FACT_READS).drop("day")
     assert_matches_sql(stored, FACT_READS_RESTART_SQL, awkward_dir)
