@@ -5,16 +5,15 @@ tokens, meet. Each set that meets another is stored in one *tree* of bounded siz
 sets that meet the same most ordinary set, their *leader*. A tree is searched by its own sets and
 their leader first, and then by those sets of other trees whose prefixes reach into it.
 
-When only the groups are wanted, no set searches for sets that it is connected to already. A group
-of a million near copies then costs about as much as a million documents.
+When only the groups are wanted, sets that are known to be connected share a *label* and do not
+search for each other. Before all sets go out, one scout per label visits the likeliest tree. A
+group of a million near copies is one label by then, so its work grows in step with its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from fractions import Fraction
-from functools import partial
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerflow.functions.basic import quotient
-from layerflow.llm.arrays import changes
 from layerflow.llm.count_min import BLOCK_BYTES
 from layerflow.llm.documents import Carried, document_key
 from layerflow.llm.prefix_tree import OrderedSets, PrefixTree
-from layerflow.llm.runtime import Batches, store, stored_result
+from layerflow.llm.runtime import store, stored_result
 from layerflow.llm.shingles import shingle_sets
 from layerflow.operators.identity import connected_components
 from layerflow.operators.skew import Lookup
@@ -142,6 +140,7 @@ class _Forest:
 
     def __init__(self, sets: DataFrame, threshold: Fraction, tree_tokens: int) -> None:
         self._threshold = threshold
+        self._tree_tokens = tree_tokens
         self._sets = sets.select("set", "size", "tokens")
         self._prefixes = self._meeting_prefixes()
         led = self._prefixes.groupBy("set", "weight").agg(F.min("best")["set"].alias("leader"))
@@ -154,36 +153,25 @@ class _Forest:
         """The ``component`` of each ``set``."""
         schema = "set BIGINT, tree BIGINT, label BIGINT"
         labels = store(self._search_own_trees(_label_members, schema))
-        entries = self._prefixes.join(labels, "set")
-        # Every link between two labels at a token has an end outside the token's largest label.
-        largest = (
-            entries.groupBy("token", "label")
-            .agg(F.count("*").alias("n"), F.min("tree").alias("low"), F.max("tree").alias("high"))
-            .groupBy("token")
-            .agg(
-                F.max(F.struct("n", "label"))["label"].alias("largest"),
-                ((F.count("*") > 1) & (F.min("low") != F.max("high"))).alias("is_open"),
-            )
-            .where("is_open")
-        )
-        open_tokens = Lookup(largest, ["token"], small=False)
-        entries = store(open_tokens.join(entries, "inner", sample_from=self._prefixes))
         leaders = self._places.select(F.col("leader").alias("set")).distinct()
         links = labels.join(leaders, "set").select("set", "label")
-        if not entries.isEmpty():
+        if not (entries := self._open_entries(labels)).isEmpty():
+            links = links.union(self._visit(labels, _scouting_visits(entries), thin=True))
+        labels = _merge_labels(labels, links)
+        if not entries.isEmpty() and not (entries := self._open_entries(labels)).isEmpty():
+            # Every link between two labels at a token has an end outside the token's largest label.
+            outsiders = entries.where(F.col("label") != F.col("largest.label"))
             is_apart = (F.col("label") != F.col("low")) | (F.col("label") != F.col("high"))
-            outsiders = entries.where(F.col("label") != F.col("largest"))
-            across = self._search_other_trees(labels, entries, outsiders, is_apart, thin=True)
-            links = links.union(across)
-        roots = Lookup(connected_components(links).toDF("label", "root"), ["label"])
-        return roots.join(labels).select("set", F.coalesce("root", "label").alias("component"))
+            visits = _all_visits(outsiders, entries, is_apart)
+            labels = _merge_labels(labels, self._visit(labels, visits, thin=True))
+        return labels.select("set", F.col("label").alias("component"))
 
     def all_links(self) -> DataFrame:
         """Each pair of similar sets once, as ``left`` and ``right``."""
         labels = self._places.select("set", "tree", F.col("set").alias("label"))
         entries = store(self._prefixes.join(labels, "set"))
-        is_later = F.col("target") > F.col("tree")
-        across = self._search_other_trees(labels, entries, entries, is_later, thin=False)
+        visits = _all_visits(entries, entries, F.col("target") > F.col("tree"))
+        across = self._visit(labels, visits, thin=False)
         return store(across.union(self._search_own_trees(_pair_members, _LINK_SCHEMA)))
 
     def _meeting_prefixes(self) -> DataFrame:
@@ -210,88 +198,113 @@ class _Forest:
         entries = prefixes.select("token", "set", "size", "reach", "weight")
         return store(Lookup(meeting.drop("holders"), ["token"], small=False).join(entries, "inner"))
 
+    def _open_entries(self, labels: DataFrame) -> DataFrame:
+        """The prefix entries of tokens with several labels and trees, and the ``largest`` label."""
+        entries, tree = self._prefixes.drop("best").join(labels, "set"), F.col("tree")
+        tokens = (
+            entries.groupBy("token", "label")
+            .agg(F.count("*").alias("n"), F.min(tree).alias("tree"), F.max(tree).alias("last"))
+            .groupBy("token")
+            .agg(
+                F.max(F.struct("n", "label", "tree")).alias("largest"),
+                ((F.count("*") > 1) & (F.min("tree") != F.max("last"))).alias("is_open"),
+            )
+        )
+        open_tokens = Lookup(tokens.where("is_open"), ["token"], small=False)
+        return store(open_tokens.join(entries, "inner", sample_from=self._prefixes))
+
     def _search_own_trees(self, task: Callable[..., pa.Table], schema: str) -> DataFrame:
         members = self._places.select("set", "tree", F.lit(False).alias("is_guest"))
         leaders = self._places.select("leader", "tree", F.lit(True)).distinct()
-        rows = members.union(leaders).join(self._sets, "set")
-        threshold = self._threshold
+        rows, threshold = self._with_tokens(members.union(leaders)), self._threshold
         return rows.groupBy("tree").applyInArrow(lambda tree: task(tree, threshold), schema)
 
-    def _search_other_trees(
-        self, labels: DataFrame, entries: DataFrame, seekers: DataFrame, wanted: Column, thin: bool
-    ) -> DataFrame:
-        """The links between labels that ``seekers`` find in the trees that their prefixes reach."""
-        targets = entries.groupBy("token", F.col("tree").alias("target")).agg(
-            F.min("size").alias("smallest"),
-            F.max("reach").alias("furthest"),
-            F.min("label").alias("low"),
-            F.max("label").alias("high"),
-        )
-        visits = store(
-            Lookup(targets, ["token"], small=False)
-            .join(seekers, "inner")
-            .where((F.col("target") != F.col("tree")) & wanted)
-            .where((F.col("smallest") <= F.col("reach")) & (F.col("size") <= F.col("furthest")))
-            .select("set", F.col("target").alias("tree"), "label", F.lit(True).alias("is_guest"))
-            .distinct()
-        )
-        visited = labels.join(visits.select("tree").distinct(), "tree")
-        rows = visits.unionByName(visited.withColumn("is_guest", F.lit(False)))
-        search = partial(_receive_guests, threshold=self._threshold, thin=thin)
+    def _visit(self, labels: DataFrame, visits: DataFrame, thin: bool) -> DataFrame:
+        """The links between labels that sets find as guests. A much visited tree is copied."""
+        visits, threshold = store(visits.distinct()), self._threshold
+        copies = F.ceil(F.sum("weight") / self._tree_tokens).alias("copies")
+        visited = store(visits.groupBy("tree").agg(copies))
+        guests = Lookup(visited, ["tree"], small=False).join(visits, "inner")
+        guests = guests.withColumn("copy", F.pmod(F.xxhash64("set"), "copies"))
+        cells = visited.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        hosts = Lookup(labels, ["tree"], small=False).join(cells, "inner")
+        columns = ["set", "tree", "copy", "label"]
+        rows = guests.select(*columns, F.lit(True).alias("is_guest"))
         return (
-            rows.join(self._sets, "set")
-            .repartition("tree")
-            .sortWithinPartitions("tree", "is_guest")
-            .mapInArrow(search, _LINK_SCHEMA)
+            self._with_tokens(rows.union(hosts.select(*columns, F.lit(False))))
+            .groupBy("tree", "copy")
+            .applyInArrow(lambda cell: _receive_guests(cell, threshold, thin), _LINK_SCHEMA)
         )
 
+    def _with_tokens(self, rows: DataFrame) -> DataFrame:
+        return Lookup(self._sets, ["set"], small=False).join(rows, "inner")
 
-def _self_join(rows: pa.Table, threshold: Fraction) -> np.ndarray:
-    """The indexes of all ordered pairs of similar rows, as two rows."""
-    sets = OrderedSets.of(rows)
-    found = [np.stack(pairs) for pairs in PrefixTree(sets).similar(sets, threshold)]
+
+def _scouting_visits(entries: DataFrame) -> DataFrame:
+    """One set of each label goes to a tree of each largest label that it shares a token with."""
+    scouts = (
+        entries.where(F.col("label") != F.col("largest.label"))
+        .where(F.col("tree") != F.col("largest.tree"))
+        .groupBy("label", F.col("largest.tree").alias("tree"))
+        .agg(F.max(F.struct(F.col("reach") / F.col("size"), "set", "weight")).alias("scout"))
+    )
+    return scouts.select("scout.set", "tree", "label", "scout.weight")
+
+
+def _all_visits(seekers: DataFrame, entries: DataFrame, wanted: Column) -> DataFrame:
+    """Each seeker goes to every other tree in which a set shares a token and may be similar."""
+    targets = entries.groupBy("token", F.col("tree").alias("target")).agg(
+        F.min("size").alias("smallest"),
+        F.max("reach").alias("furthest"),
+        F.min("label").alias("low"),
+        F.max("label").alias("high"),
+    )
+    return (
+        Lookup(targets, ["token"], small=False)
+        .join(seekers, "inner")
+        .where((F.col("target") != F.col("tree")) & wanted)
+        .where((F.col("smallest") <= F.col("reach")) & (F.col("size") <= F.col("furthest")))
+        .select("set", F.col("target").alias("tree"), "label", "weight")
+    )
+
+
+def _merge_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
+    roots = Lookup(connected_components(links).toDF("label", "root"), ["label"])
+    merged = F.coalesce("root", "label").alias("label")
+    return store(roots.join(labels).select("set", "tree", merged))
+
+
+def _join(members: pa.Table, probes: pa.Table, threshold: Fraction) -> np.ndarray:
+    """The indexes of all similar pairs of a member and a probe, as two rows."""
+    tree = PrefixTree(OrderedSets.of(members))
+    found = [np.stack(pairs) for pairs in tree.similar(OrderedSets.of(probes), threshold)]
     return np.hstack([np.zeros((2, 0), np.int64), *found])
 
 
 def _label_members(tree: pa.Table, threshold: Fraction) -> pa.Table:
     """Label each set by one that it is connected to inside the tree, the leader if possible."""
     tree = tree.sort_by([("is_guest", "descending"), ("set", "ascending")])
-    labels = tree["set"].take(_lowest_connected(len(tree), *_self_join(tree, threshold)))
+    labels = tree["set"].take(_lowest_connected(len(tree), *_join(tree, tree, threshold)))
     labelled = tree.select(["set", "tree"]).append_column("label", labels)
     return labelled.filter(pc.invert(tree["is_guest"]))
 
 
 def _pair_members(tree: pa.Table, threshold: Fraction) -> pa.Table:
     members = tree.filter(pc.invert(tree["is_guest"]))
-    pairs = _self_join(members, threshold)
+    pairs = _join(members, members, threshold)
     left, right = members["set"].to_numpy()[pairs[:, pairs[0] < pairs[1]]]
     return pa.table({"left": left, "right": right})
 
 
-def _receive_guests(batches: Batches, threshold: Fraction, thin: bool) -> Batches:
-    """Build each tree from its members, and stream its guests through it.
-
-    With ``thin``, each batch of links is cut down to as few as connect the same labels.
-    """
-    for (_, is_guest), parts in groupby(_cut_at_changes(batches), lambda part: part[0]):
-        if not is_guest:
-            members = pa.Table.from_batches([rows for _, rows in parts])
-            tree, labels = PrefixTree(OrderedSets.of(members)), members["label"].to_numpy()
-            continue
-        for _, guests in parts:
-            for found, finders in tree.similar(OrderedSets.of(guests), threshold):
-                left, right = labels[found], guests["label"].to_numpy()[finders]
-                if thin:
-                    left, ends = np.unique([left, right], return_inverse=True)
-                    right = left[_lowest_connected(len(left), *ends.reshape(2, len(found)))]
-                yield pa.record_batch({"left": left, "right": right})
-
-
-def _cut_at_changes(batches: Batches) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    for batch in batches:
-        trees, guests = batch["tree"].to_numpy(), batch["is_guest"].to_numpy(zero_copy_only=False)
-        for start, end in pairwise([*np.flatnonzero(changes(trees, guests)), len(batch)]):
-            yield (trees[start], guests[start]), batch.slice(start, end - start)
+def _receive_guests(cell: pa.Table, threshold: Fraction, thin: bool) -> pa.Table:
+    """Link a tree's labels to its guests'; with ``thin``, by as few links as connect the same."""
+    guests, members = cell.filter(cell["is_guest"]), cell.filter(pc.invert(cell["is_guest"]))
+    found, finders = _join(members, guests, threshold)
+    left, right = members["label"].to_numpy()[found], guests["label"].to_numpy()[finders]
+    if thin:
+        left, ends = np.unique([left, right], return_inverse=True)
+        right = left[_lowest_connected(len(left), *ends.reshape(2, len(found)))]
+    return pa.table({"left": left, "right": right})
 
 
 def _lowest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

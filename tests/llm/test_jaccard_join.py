@@ -11,7 +11,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from layerflow.llm.arrays import bounds_of
-from layerflow.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from layerflow.llm.jaccard_join import (
+    _Forest,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from layerflow.llm.prefix_tree import OrderedSets, PrefixTree
 from tests.compare import bag, rows
 from tests.llm import brute_force, corpus
@@ -57,6 +62,24 @@ def test_no_link_between_trees_is_lost(spark, width, threshold):
     assert rows(groups, *RESULT) == bag(*brute_force.jaccard_groups(data, width, threshold))
 
 
+def test_a_large_group_with_a_misleading_leader_takes_linear_work(spark, monkeypatch):
+    base = corpus.prose(1, 300)
+    texts = [[*base[:at], f"own{at}", *base[at + 1 :]] for at in range(300)]
+    # Excerpts have no word of their own, so they look like the most ordinary members.
+    texts += [base[start : start + 200] for start in range(0, 100, 10)]
+    visits, visit = [], _Forest._visit
+
+    def counting_visit(forest, labels, wanted, thin):
+        visits.append(wanted.distinct().count())
+        return visit(forest, labels, wanted, thin)
+
+    monkeypatch.setattr(_Forest, "_visit", counting_visit)
+    data = list(enumerate(map(" ".join, texts)))
+    groups = near_duplicate_groups(corpus.documents(spark, data), 3, 0.9, tree_tokens=13_000)
+    assert rows(groups, *RESULT) == bag(*brute_force.jaccard_groups(data, 3, 0.9))
+    assert 0 < sum(visits) < 3 * len(data)
+
+
 def test_all_pairs_of_classes_are_listed_once(spark):
     data = chains_and_clusters()
     members, pairs = similar_pairs(corpus.documents(spark, data), 2, 0.75, **TINY)
