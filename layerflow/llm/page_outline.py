@@ -50,7 +50,7 @@ _ARTICLE_WORDS = frozenset("article content entry post story".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-         | (script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*>|\Z)
+         | (script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*>?|\Z)
          | (/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)
          | [!?][^>]*(?:>|\Z) )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
