@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerflow.llm.arrays import changes, hash_windows, hash_words, lists, ranges
@@ -26,7 +26,7 @@ from layerflow.llm.count_min import (
     estimate_counts,
     read_answers,
 )
-from layerflow.llm.documents import KEY_TYPE, Carried, words
+from layerflow.llm.documents import KEY_TYPE, Carried, indexes, words
 from layerflow.llm.runtime import stored_result
 from layerflow.llm.spans import SPANS_TYPE, between, covered, with_spans
 from layerflow.operators.columns import with_column_once
@@ -52,7 +52,12 @@ def remove_repeated_passages(
     carried = Carried(docs, "doc_id", "text")
     rows = with_spans(carried.rows, _repeated_spans(carried.rows, window, block_bytes))
     rows = with_column_once(rows, "words", words())
-    kept = between(F.col("spans"), F.size("words"), lambda at, size: F.slice("words", at, size))
+
+    def stretch(at: Column, size: Column) -> Column:
+        # Inside a lambda, slice() copies the whole array on every call.
+        return F.transform(indexes(size), lambda step: F.element_at("words", at + step))
+
+    kept = between(F.col("spans"), F.size("words"), stretch)
     return carried.restore(
         rows,
         text=F.array_join(F.flatten(kept), " "),
