@@ -31,6 +31,7 @@ REPEAT_BYTES = 200
 SORT_BYTES = 1024**2
 
 _PIECE_SCHEMA = "piece BINARY, copies BIGINT, shift INT, bucket BIGINT, data BINARY"
+_REPEAT_SCHEMA = "piece BINARY, start INT, end INT"
 _SUFFIXES_PER_STEP = 2**15
 _PIECES_PER_BATCH = 2**14
 
@@ -78,23 +79,21 @@ def _whole_characters(data: Column, spans: Column) -> Column:
 @stored_result
 def _repeated_spans(texts: DataFrame, length: int, sort_bytes: int) -> DataFrame:
     wanted = Lookup(_shared_runs(texts, length), ["key"]).join(texts, "inner")
-    schema = f"key {KEY_TYPE}, start INT, piece BINARY, bucket BIGINT, data BINARY"
+    schema = f"key {KEY_TYPE}, origin INT, piece BINARY, bucket BIGINT, data BINARY"
     places = store(wanted.mapInArrow(partial(_cut_pieces, length=length), schema))
     # Copies of a piece collapse before the shuffle and are sorted once.
     pieces = places.groupBy("piece", "bucket", "data").agg(F.count("*").alias("copies"))
-    pieces = _split_crowded(store(pieces.withColumn("shift", F.lit(0))), length, sort_bytes)
-
-    total = pieces.agg(F.sum(F.length("data"))).first()[0] or 1
-    repeats = store(
-        pieces.withColumn("batch", F.pmod(F.xxhash64("bucket"), ceil(total / sort_bytes)))
-        .groupBy("batch")
-        .applyInArrow(
-            lambda batch: _find_repeats(batch, length), "piece BINARY, first INT, last INT"
-        )
-    )
-    found = Lookup(repeats, ["piece"]).join(places.select("key", "start", "piece"), "inner")
-    repeat = span(F.col("start") + F.col("first"), F.col("start") + F.col("last") + length)
-    return found.groupBy("key").agg(let(F.sort_array(F.collect_set(repeat)), merged).alias("spans"))
+    repeats = _repeats_in(store(pieces.withColumn("shift", F.lit(0))), length, sort_bytes)
+    in_pieces = Lookup(store(_gather_spans(repeats, "piece")), ["piece"])
+    origin = F.col("origin")
+    found = in_pieces.join(places.select("key", origin, "piece"), "inner")
+    found = found.select("key", origin, F.inline("spans"))
+    return _gather_spans(found.withColumns({c: origin + F.col(c) for c in ("start", "end")}), "key")
+
+
+def _gather_spans(repeats: DataFrame, owner: str) -> DataFrame:
+    spans = F.sort_array(F.collect_set(F.struct("start", "end")))
+    return repeats.groupBy(owner).agg(let(spans, merged).alias("spans"))
 
 
 @stored_result
@@ -109,9 +108,13 @@ def _shared_runs(texts: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _split_crowded(pieces: DataFrame, length: int, sort_bytes: int) -> DataFrame:
-    """Deal the suffixes of oversized buckets anew, by longer and longer anchors."""
-    settled = []
+def _repeats_in(pieces: DataFrame, length: int, sort_bytes: int) -> DataFrame:
+    """The ``start`` and ``end`` of the repeats in each ``piece``.
+
+    The suffixes of an oversized bucket are first dealt anew, by longer and longer anchors. At the
+    full length, a bucket has a single suffix.
+    """
+    settled, repeats = [], []
     for anchor in (length - length // 4, length - length // 32, length):
         sizes = pieces.groupBy("bucket").agg(F.sum(F.length("data")).alias("size"))
         crowded = store(sizes.where(F.col("size") > sort_bytes).select("bucket"))
@@ -120,13 +123,24 @@ def _split_crowded(pieces: DataFrame, length: int, sort_bytes: int) -> DataFrame
         crowded = Lookup(crowded, ["bucket"])
         settled.append(crowded.join(pieces, "anti"))
         recut = partial(_recut_pieces, length=length, anchor=anchor)
-        pieces = store(crowded.join(pieces, "semi").mapInArrow(recut, _PIECE_SCHEMA))
-    else:
-        # Each piece is a single suffix by now. Once it knows its copies, it can go anywhere.
-        copies = Lookup(pieces.groupBy("data").agg(F.sum("copies").alias("copies")), ["data"])
-        counted = copies.join(pieces.drop("copies"), "inner")
-        pieces = store(counted.withColumn("bucket", F.xxhash64("piece", "shift")))
-    return reduce(DataFrame.unionByName, settled, pieces)
+        parts = store(crowded.join(pieces, "semi").mapInArrow(recut, _PIECE_SCHEMA))
+        pieces, twins = _collapse(parts)
+        repeats.append(twins)
+
+    pieces = reduce(DataFrame.unionByName, settled, pieces)
+    batches = ceil((pieces.agg(F.sum(F.length("data"))).first()[0] or 1) / sort_bytes)
+    grouped = pieces.withColumn("batch", F.pmod(F.xxhash64("bucket"), batches)).groupBy("batch")
+    found = grouped.applyInArrow(lambda batch: _find_repeats(batch, length), _REPEAT_SCHEMA)
+    return reduce(DataFrame.union, repeats, found)
+
+
+def _collapse(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One of each set of equal parts of pieces, and the repeats that their being equal shows."""
+    shift, one = F.col("shift"), F.min(F.struct("piece", "shift")).alias("one")
+    distinct = parts.groupBy("bucket", "data").agg(F.sum("copies").alias("copies"), one)
+    distinct = store(distinct.select("one.*", "copies", "bucket", "data"))
+    twins = Lookup(distinct.where("copies > 1").select("data"), ["data"]).join(parts, "semi")
+    return distinct, twins.select("piece", shift, shift + F.length("data"))
 
 
 class _Runs(NamedTuple):
@@ -208,7 +222,7 @@ def _cut_pieces(batches: Batches, length: int) -> Batches:
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(row),
-                    "start": start,
+                    "origin": start,
                     "piece": [blake2b(piece, digest_size=16).digest() for piece in pieces],
                     "bucket": runs["bucket"],
                     "data": pieces,
@@ -232,7 +246,7 @@ def _recut_pieces(batches: Batches, length: int, anchor: int) -> Batches:
 
 
 def _find_repeats(pieces: pa.Table, length: int) -> pa.Table:
-    """Sort the suffixes of some buckets, and give the ranges of those that are repeats."""
+    """Sort the suffixes of some buckets, and give the bytes that the repeats among them cover."""
     data, bounds = concatenated(pieces["data"])
     sorter = SuffixSorter(data)
     order = sorter.sort(ranges(bounds[:-1], np.diff(bounds) - length + 1))
@@ -246,5 +260,5 @@ def _find_repeats(pieces: pa.Table, length: int) -> pa.Table:
     rows = np.searchsorted(bounds, repeats, "right") - 1
     firsts = changes(rows, repeats - np.arange(len(repeats)))
     places = (repeats - bounds[rows] + pieces["shift"].to_numpy()[rows]).astype(np.int32)
-    piece = pieces["piece"].take(rows[firsts])
-    return pa.table({"piece": piece, "first": places[firsts], "last": places[np.roll(firsts, -1)]})
+    piece, ends = pieces["piece"].take(rows[firsts]), places[np.roll(firsts, -1)] + np.int32(length)
+    return pa.table({"piece": piece, "start": places[firsts], "end": ends})
