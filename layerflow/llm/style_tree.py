@@ -27,6 +27,8 @@ NOISE_THRESHOLD = 0.25
 
 # How much of a node's importance comes from its children, to the power of its number of styles.
 _ATTENUATION = 0.9
+# A block that is spread over so many pages has full entropy. Rotating adverts get that far.
+_WIDE_SPREAD = 8
 _MAX_LINK_SHARE = 0.8
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -53,21 +55,23 @@ def build_style_trees(
         .agg(F.sum("n").alias("n"), F.sum("chars").alias("chars"))
     )
     n = F.when(F.col("feature").isNotNull(), F.col("n"))
+    spread = F.when(n > _WIDE_SPREAD, _WIDE_SPREAD).otherwise(n)
     nodes = store(
         seen.groupBy(*_NODE)
         .agg(
             F.max("n").alias("pages"),
             F.sum("chars").alias("chars"),
             F.count("feature").alias("features"),
-            F.avg(F.log(n)).alias("per_feature"),
+            F.avg(F.log(spread)).alias("per_block"),
             (F.sum(n * F.log(n)) / F.sum(n)).alias("per_page"),
         )
         .where(F.col("pages") >= max(min_pages, 2))
     )
     hosts = Lookup(nodes.groupBy("host").agg(F.max("pages").alias("host_pages")), ["host"])
-    spread = F.when(F.col("label") == TEXT_LABEL, F.col("per_feature")).otherwise(F.col("per_page"))
+    of_blocks = F.col("per_block") / F.log(F.least("pages", F.lit(_WIDE_SPREAD)))
+    of_styles = F.col("per_page") / F.log("pages")
     # Rounding keeps the order of summation out of the result.
-    entropy = F.round(1 - spread / F.log("pages"), 9)
+    entropy = F.round(1 - F.when(F.col("label") == TEXT_LABEL, of_blocks).otherwise(of_styles), 9)
     judged = (
         hosts.join(nodes)
         .where(F.col("pages") >= min_share * F.col("host_pages"))
@@ -83,8 +87,8 @@ def extract_main_text(
     """Each row's ``page_id``, ``url`` and main ``text``: its blocks in order, one per line.
 
     A branch goes if its importance in ``trees`` (built from ``pages`` unless given) is below
-    ``threshold`` times that of the page's most telling text. Entropy cannot see adverts and reader
-    comments, which vary, so what the markup declares to be no part of the article goes as well.
+    ``threshold`` times that of the page's most telling text. Entropy cannot see reader comments,
+    which never repeat, so what the markup declares to be no part of the article goes as well.
     Only that applies to a host with too few pages, or to a null or unusable url.
 
     Null or empty html gives an empty text, broken markup is read as a browser would, and repeated

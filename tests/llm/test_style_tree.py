@@ -43,6 +43,15 @@ def test_a_hosts_template_is_learnt_from_its_pages(either):
     assert 0 == menu < bottom < 0.1 < 0.7 < content
 
 
+def test_adverts_that_rotate_are_template_too(spark):
+    def page(number: int) -> str:
+        return f"<div>Buy our product number {number % 5}</div>{unmarked_page(number)}"
+
+    data = [(n, f"http://site.test/{n}", page(n)) for n in range(40)]
+    texts = extract_main_text(corpus.documents(spark, data, PAGES))
+    assert rows(texts, "text") == bag(*[("\n".join(article(n)),) for n in range(40)])
+
+
 def test_a_host_of_mirrors_keeps_its_text(spark):
     data = [(n, f"http://site.test/{n}", "<div><p>The only story.</div>") for n in range(6)]
     texts = extract_main_text(corpus.documents(spark, data, PAGES))
