@@ -3,6 +3,10 @@
 The ratio follows Xie et al., "Data Selection for Language Models via Importance Resampling" (2023):
 words and word pairs are hashed into buckets, and a trusted target and the raw corpus each give a
 multinomial over them. Everything here is a built-in Spark expression, and no text is shuffled.
+
+Smoothing assumes that the target merely has not met a word yet, so a few insults hardly move the
+ratio of a long text. Words that the target demonstrably avoids are therefore *barred*: they keep
+their probability of zero, which no length makes up for.
 """
 
 from __future__ import annotations
@@ -16,7 +20,10 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.basic import constant
 from layerflow.llm.documents import WORD, Carried, indexes, let, text_or_empty, words
+from layerflow.llm.runtime import store
 from layerflow.operators.columns import with_column_once
+from layerflow.operators.ordering import top_per_group
+from layerflow.session import scratch_scope
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -31,15 +38,24 @@ THRESHOLD = log(0.9)
 
 _REPEAT_WINDOW = 3
 _PRIOR_COUNT = 10
+# A word can be barred if chance would keep it out of the target less often than this.
+_SIGNIFICANCE = 1e-5
+_SUSPECTS_PER_DOCUMENT = 4
+_MIN_LEADERS = 3
+_COVERING_PASSES = 2
 # Weights are whole thousandths of a nat, so that a sum does not depend on rounding.
 _UNITS_PER_NAT = 1000
 
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
-    """For each bucket, the log of its probability in trusted text over that in the raw corpus."""
+    """For each bucket, the log of its probability in trusted text over that in the raw corpus.
+
+    ``barred`` holds the 64-bit hashes of the words that trusted text never has.
+    """
 
     weights: Sequence[int]
+    barred: Sequence[int] = ()
 
     @classmethod
     def fit(
@@ -48,20 +64,19 @@ class LikelihoodRatio:
         trusted_ids: DataFrame,
         buckets: int = BUCKETS,
         max_trusted: int = MAX_TRUSTED,
+        flagged_ids: DataFrame | None = None,
     ) -> LikelihoodRatio:
         """Count both multinomials in one pass over all documents.
 
         The target is the documents whose ``doc_id`` is in ``trusted_ids``; of more than
         ``max_trusted`` ids, those with the smallest hashes. It is smoothed towards the raw corpus,
         so a bucket with little evidence weighs about zero, and without a target all do.
+
+        ``flagged_ids``, sampled likewise, are documents that were kept out of the target for their
+        wording. Each bars four words at most; without them, or without a target, none is barred. A
+        null id names no document, and an id in both frames bars nothing.
         """
-        sample = (
-            trusted_ids.select("doc_id")
-            .distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(max_trusted)
-            .withColumn("is_trusted", F.lit(True))
-        )
+        sample = _sample(trusted_ids, max_trusted, is_trusted=True)
         counts = (
             docs.select("doc_id", "text")
             .join(F.broadcast(sample), "doc_id", "left")
@@ -75,7 +90,14 @@ class LikelihoodRatio:
         for bucket, raw, trusted in counts:
             ratio = (trusted + _PRIOR_COUNT) / (raw * share + _PRIOR_COUNT)
             weights[bucket] = round(_UNITS_PER_NAT * log(ratio))
-        return cls(weights)
+        if flagged_ids is None:
+            return cls(weights)
+        flagged = _sample(flagged_ids, max_trusted, is_trusted=False)
+        return cls(weights, _barred_words(docs, sample, flagged))
+
+    def bars(self, tokens: Column) -> Column:
+        """Whether an array of words holds a barred one."""
+        return _has_any(_hash_words(tokens), self.barred)
 
     def score(self, tokens: Column) -> Column:
         """The log ratio of an array of words, in nats per n-gram; zero if it is empty."""
@@ -96,15 +118,15 @@ def judge_quality(
     The measures are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word
     that equal an earlier line) and ``n_repeat_words`` (words in a run of three that occurs twice).
     ``base_failed`` marks a text with under 50 words or with more than half of them repeated. Any
-    other is kept if its ``score`` reaches ``threshold``. A null text has no words and fails. Each
-    row is judged on its own, so repeated rows get equal results.
+    other is kept if its ``score`` reaches ``threshold``, unless it ``has_barred_word``. A null text
+    has no words and fails. Each row is judged on its own, so repeated rows get equal results.
     """
     carried = Carried(docs, "text")
     rows = with_column_once(carried.rows, "measures", let(words(), lambda w: _measures(w, model)))
     measures = {name: F.col("measures")[name] for name in rows.schema["measures"].dataType.names}
     n_words, n_repeated = measures["n_words"], measures["n_repeat_words"]
     failed = (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEATED_PERCENT * n_words)
-    kept = ~failed & (measures["score"] >= threshold)
+    kept = ~failed & ~measures["has_barred_word"] & (measures["score"] >= threshold)
     return carried.restore(rows, **measures, base_failed=failed, kept=kept)
 
 
@@ -114,6 +136,71 @@ def keep_good(docs: DataFrame, model: LikelihoodRatio, threshold: float = THRESH
     return carried.restore(judge_quality(carried.rows, model, threshold).where("kept"))
 
 
+def _sample(ids: DataFrame, most: int, is_trusted: bool) -> DataFrame:
+    chosen = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return chosen.withColumn("is_trusted", F.lit(is_trusted))
+
+
+def _barred_words(docs: DataFrame, trusted: DataFrame, flagged: DataFrame) -> list[int]:
+    """The words that too many flagged documents have for chance to keep them out of the target.
+
+    The flagged documents without any of them are then compared with the target on their own, which
+    brings out the words of a small language.
+    """
+
+    def vocabularies(sample: DataFrame) -> DataFrame:
+        sampled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "semi")
+        return sampled.select("doc_id", F.array_distinct(_hash_words(words())).alias("words"))
+
+    barred: list[int] = []
+    word = F.explode("words").alias("word")
+    with scratch_scope():
+        target = store(vocabularies(trusted).select(word).groupBy("word").count())
+        target_size = target.agg(F.sum("count")).first()[0]
+        unexplained = store(vocabularies(flagged))
+        for _ in range(_COVERING_PASSES):
+            size = unexplained.agg(F.sum(F.size("words"))).first()[0]
+            if not size or not target_size:
+                break
+            sightings = unexplained.select("doc_id", word)
+            counts = sightings.groupBy("word").agg(F.count("*").alias("holders"))
+            by_chance = F.pow(F.lit(size / (size + target_size)), "holders")
+            suspects = counts.where(by_chance < _SIGNIFICANCE).join(target, "word", "anti")
+            barred += _telling(sightings.join(suspects, "word").distinct())
+            unexplained = unexplained.where(~_has_any(F.col("words"), barred))
+    return sorted(barred)
+
+
+def _telling(suspects: DataFrame) -> list[int]:
+    """The suspects that *lead* a document, as its most widespread, or stand beside several leaders.
+
+    That spares the harmless rare words of a flagged text with many copies, which share one leader.
+    """
+    telling = (
+        top_per_group(suspects, ["doc_id"], [F.desc("holders"), "word"], _SUSPECTS_PER_DOCUMENT)
+        .groupBy("doc_id")
+        .agg(F.min_by("word", "position").alias("leader"), F.collect_list("word").alias("words"))
+        .select("leader", F.explode("words").alias("word"))
+        .distinct()
+        .groupBy("word")
+        .agg(F.expr(f"bool_or(word = leader) OR count(*) >= {_MIN_LEADERS} AS is_telling"))
+        .where("is_telling")
+    )
+    return [row.word for row in telling.collect()]
+
+
+def _has_any(hashes: Column, wanted: Sequence[int]) -> Column:
+    slots = [[] for _ in range(2 * len(wanted) + 1)]
+    for value in wanted:
+        slots[value % len(slots)].append(value)
+    table = constant(slots, "array<array<bigint>>")
+    return F.exists(hashes, lambda value: F.array_contains(table[F.pmod(value, len(slots))], value))
+
+
+def _hash_words(tokens: Column) -> Column:
+    return F.transform(tokens, lambda word: F.xxhash64(word))
+
+
 def _hash_ngrams(tokens: Column) -> Column:
     def with_pairs(single: Column) -> Column:
         starts = indexes(F.size(single) - 1)
@@ -133,7 +220,8 @@ def _measures(tokens: Column, model: LikelihoodRatio) -> Column:
         "n_repeat_words": _repeated_words(tokens),
     }
     longs = [count.cast("long").alias(name) for name, count in counts.items()]
-    return F.struct(*longs, model.score(tokens).alias("score"))
+    verdicts = [model.score(tokens).alias("score"), model.bars(tokens).alias("has_barred_word")]
+    return F.struct(*longs, *verdicts)
 
 
 def _repeated_words(tokens: Column) -> Column:

@@ -36,9 +36,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def fit_quality_model(docs: DataFrame, data_dir: str) -> LikelihoodRatio:
-    """The ratio between the documents that are labelled good and not toxic, and all ``docs``."""
+    """The ratio between the documents that are labelled good and not toxic, and all ``docs``.
+
+    Those that are labelled toxic show which words the target avoids.
+    """
     labels = read_table(docs.sparkSession, data_dir, "labels")
-    return LikelihoodRatio.fit(docs, labels.where("quality = 1 AND toxic IS DISTINCT FROM 1"))
+    trusted = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1")
+    return LikelihoodRatio.fit(docs, trusted, flagged_ids=labels.where("toxic = 1"))
 
 
 def packing_vocabulary() -> Vocabulary:
@@ -76,7 +80,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(docs, fit_quality_model(docs, data_dir))
-    return judged.select("doc_id", *measures, "base_failed", "kept", "score")
+    return judged.select("doc_id", *measures, "base_failed", "kept", "score", "has_barred_word")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,9 +50,46 @@ def test_held_out_junk_goes_and_clean_text_stays(spark, data_root):
     assert shares[0] < 0.05
 
 
+def test_held_out_toxic_text_goes_and_clean_text_stays(spark, data_root):
+    docs, labels = (read_table(spark, f"{data_root}/sf0.1", t) for t in ("documents", "labels"))
+    held_out = F.pmod(F.hash("doc_id"), 3) == 0
+    trusted, flagged = (labels.where(~held_out).where(c) for c in ("quality > toxic", "toxic = 1"))
+    model = LikelihoodRatio.fit(docs, trusted, flagged_ids=flagged)
+    judged = judge_quality(docs.join(labels.where(held_out).where("quality = 1"), "doc_id"), model)
+    kept = judged.where("NOT base_failed").groupBy("toxic").agg(F.avg(F.col("kept").cast("int")))
+    shares = dict(kept.collect())
+    assert shares[0] > 0.99
+    assert shares[1] < 0.05
+
+
+@pytest.mark.parametrize(
+    ("trusted", "flagged", "barred"),
+    [
+        (range(100), [*range(100, 120), 100, None], {*range(100, 120), 200}),
+        (range(100), range(100, 102), set()),
+        (range(120), range(100, 120), set()),
+        ([], range(100, 120), set()),
+    ],
+    ids=["enough evidence", "too little evidence", "flagged but trusted", "no target"],
+)
+def test_only_the_word_that_sets_flagged_texts_apart_is_barred(spark, trusted, flagged, barred):
+    # "grobnik" is an insult made up for the test. Half of the flagged texts are copies of one.
+    data = [(at, f"the day {at}") for at in range(100)]
+    data += [(at, f"the grobnik {at}") for at in range(100, 110)]
+    data += [(at, "the grobnik heron") for at in range(110, 120)]
+    data += [(200, " ".join([*corpus.prose(1, 5000), "grobnik"])), (201, "a heron"), (202, None)]
+    data += [(at, "the unlabelled copy") for at in range(300, 400)]
+    docs = corpus.documents(spark, data)
+    trusted, flagged = (column(spark, "doc_id BIGINT", list(ids)) for ids in (trusted, flagged))
+    model = LikelihoodRatio.fit(docs, trusted, buckets=8, flagged_ids=flagged)
+    judged = judge_quality(docs, model, threshold=-math.inf).where("has_barred_word")
+    assert rows(judged, "doc_id", "kept") == bag(*[(doc_id, False) for doc_id in barred])
+
+
 def test_an_empty_corpus_gives_an_indifferent_model(spark):
     docs = corpus.documents(spark, [])
-    model = LikelihoodRatio.fit(docs, docs, buckets=8)
+    model = LikelihoodRatio.fit(docs, docs, buckets=8, flagged_ids=docs)
     assert model.weights == [0] * 8
+    assert not model.barred
     assert keep_good(docs, model).columns == docs.columns
     assert keep_good(docs, model).isEmpty()

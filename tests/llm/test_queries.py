@@ -71,7 +71,8 @@ def test_passage_dedup(spark, data_dir, docs):
 
 def test_quality_verdicts(spark, data_dir, docs):
     expected = [(doc_id, *brute_force.quality_measures(text)) for doc_id, text in docs]
-    assert rows(queries.quality_verdicts(spark, data_dir).drop("kept", "score")) == bag(*expected)
+    measures = queries.quality_verdicts(spark, data_dir).drop("kept", "score", "has_barred_word")
+    assert rows(measures) == bag(*expected)
 
 
 def test_suffix_array_dedup(spark, data_dir, docs):
