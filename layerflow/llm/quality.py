@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerflow.functions.basic import constant
-from layerflow.llm.documents import WORD, Carried, indexes, let, text_or_empty, words
+from layerflow.llm.documents import WORD, Carried, let, text_or_empty, words
 from layerflow.llm.runtime import store
 from layerflow.operators.columns import with_column_once
 from layerflow.operators.ordering import top_per_group
@@ -37,6 +37,8 @@ MAX_TRUSTED = 200_000
 THRESHOLD = log(0.9)
 
 _REPEAT_WINDOW = 3
+# The bits that hold a word's position, which a Spark string cannot outgrow.
+_POSITION = 2**30 - 1
 _PRIOR_COUNT = 10
 # A word can be barred if chance would keep it out of the target less often than this.
 _SIGNIFICANCE = 1e-5
@@ -80,7 +82,7 @@ class LikelihoodRatio:
         counts = (
             docs.select("doc_id", "text")
             .join(F.broadcast(sample), "doc_id", "left")
-            .select("is_trusted", F.explode(let(words(), _hash_ngrams)).alias("hash"))
+            .select("is_trusted", F.explode(let(_hash_words(words()), _ngrams)).alias("hash"))
             .groupBy(F.pmod("hash", buckets))
             .agg(F.count("*"), F.count("is_trusted"))
             .collect()
@@ -95,19 +97,19 @@ class LikelihoodRatio:
         flagged = _sample(flagged_ids, max_trusted, is_trusted=False)
         return cls(weights, _barred_words(docs, sample, flagged))
 
-    def bars(self, tokens: Column) -> Column:
-        """Whether an array of words holds a barred one."""
-        return _has_any(_hash_words(tokens), self.barred)
+    def bars(self, hashes: Column) -> Column:
+        """Whether a text, given as the ``xxhash64`` of each word, holds a barred word."""
+        return _has_any(hashes, self.barred)
 
-    def score(self, tokens: Column) -> Column:
-        """The log ratio of an array of words, in nats per n-gram; zero if it is empty."""
-        weights = constant(list(self.weights), "array<int>")
+    def score(self, hashes: Column) -> Column:
+        """The log ratio of a text given likewise, in nats per n-gram; zero if it is empty."""
+        weights = constant(list(self.weights), "array<bigint>")
         total = F.aggregate(
-            _hash_ngrams(tokens),
+            _ngrams(hashes),
             F.lit(0).cast("long"),
             lambda so_far, ngram: so_far + weights[F.pmod(ngram, len(self.weights))],
         )
-        return total / F.greatest(2.0 * F.size(tokens) - 1, F.lit(1.0)) / _UNITS_PER_NAT
+        return total / F.greatest(2.0 * F.size(hashes) - 1, F.lit(1.0)) / _UNITS_PER_NAT
 
 
 def judge_quality(
@@ -201,31 +203,56 @@ def _hash_words(tokens: Column) -> Column:
     return F.transform(tokens, lambda word: F.xxhash64(word))
 
 
-def _hash_ngrams(tokens: Column) -> Column:
-    def with_pairs(single: Column) -> Column:
-        starts = indexes(F.size(single) - 1)
-        return F.concat(single, F.transform(starts, lambda at: F.hash(single[at], single[at + 1])))
+def _lengthen(hashes: Column, runs: Column) -> Column:
+    """From the hashes of all runs of n words, those of all runs of n + 1."""
+    tails = F.slice(runs, 2, F.size(hashes))
+    return F.transform(tails, lambda tail, at: hashes[at].bitwiseXOR(F.shiftright(tail, 1)))
 
-    return let(F.transform(tokens, lambda word: F.hash(word)), with_pairs)
+
+def _ngrams(hashes: Column) -> Column:
+    return F.concat(hashes, _lengthen(hashes, hashes))
 
 
 def _measures(tokens: Column, model: LikelihoodRatio) -> Column:
     text = text_or_empty()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    counts = {
-        "n_words": F.size(tokens),
-        "word_chars": F.length(F.array_join(tokens, "")),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-        "n_dup_lines": let(lines, lambda bound: F.size(bound) - F.size(F.array_distinct(bound))),
-        "n_repeat_words": _repeated_words(tokens),
-    }
-    longs = [count.cast("long").alias(name) for name, count in counts.items()]
-    verdicts = [model.score(tokens).alias("score"), model.bars(tokens).alias("has_barred_word")]
-    return F.struct(*longs, *verdicts)
+
+    def measure(hashes: Column) -> Column:
+        counts = {
+            "n_words": F.size(tokens),
+            "word_chars": F.length(F.array_join(tokens, "")),
+            "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
+            "n_dup_lines": let(lines, lambda them: F.size(them) - F.size(F.array_distinct(them))),
+            "n_repeat_words": _repeated_words(tokens, _starts_with_equal_hashes(hashes)),
+        }
+        return F.struct(
+            *[count.cast("long").alias(name) for name, count in counts.items()],
+            model.score(hashes).alias("score"),
+            model.bars(hashes).alias("has_barred_word"),
+        )
+
+    return let(_hash_words(tokens), measure)
+
+
+def _starts_with_equal_hashes(hashes: Column) -> Column:
+    """Where the windows start that may be repeated. Integers sort much faster than phrases."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            lowest, highest = entry.bitwiseAND(~_POSITION), entry.bitwiseOR(_POSITION)
+            return (F.get(ordered, at - 1) >= lowest) | (F.get(ordered, at + 1) <= highest)
+
+        return F.transform(F.filter(ordered, has_twin), lambda entry: entry.bitwiseAND(_POSITION))
+
+    windows = hashes
+    for _ in range(_REPEAT_WINDOW - 1):
+        windows = _lengthen(hashes, windows)
+    entries = F.transform(windows, lambda window, at: window.bitwiseAND(~_POSITION).bitwiseOR(at))
+    return let(F.sort_array(entries), twins).cast("array<int>")
 
 
-def _repeated_words(tokens: Column) -> Column:
-    """Sort the windows, find those that equal a neighbour, and count the words that they cover."""
+def _repeated_words(tokens: Column, candidates: Column) -> Column:
+    """Sort the candidate windows, find those that equal a neighbour, and count their words."""
 
     def window(at: Column) -> Column:
         phrase = F.concat_ws(" ", *[tokens[at + step] for step in range(_REPEAT_WINDOW)])
@@ -244,5 +271,5 @@ def _repeated_words(tokens: Column) -> Column:
         )
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    windows = F.transform(indexes(F.size(tokens) - _REPEAT_WINDOW + 1), window)
+    windows = F.transform(candidates, window)
     return let(let(F.sort_array(windows), repeated_starts), words_covered)
