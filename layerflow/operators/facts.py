@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from layerflow.operators.dimensions import current_versions
 from layerflow.operators.identity import text_digests
 from layerflow.operators.ordering import latest, over_groups
-from layerflow.operators.skew import Lookup
+from layerflow.operators.skew import CostlyLookup, Lookup
 from layerflow.schemas import LABEL
 
 UNKNOWN_KEY = -1
@@ -22,7 +22,7 @@ class CurrentKeys:
 
     def __init__(self, dim: DataFrame) -> None:
         keys = current_versions(dim, ["id"]).toDF("text_id", "text_sk")
-        self._keys = Lookup(keys, ["text_id"])
+        self._keys = CostlyLookup(keys, ["text_id"])
 
     def attach(self, readings: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
         """Put ``text_sk`` before each reading; -1 if its text has no current version."""
@@ -40,7 +40,7 @@ def with_current_label(
     rows: DataFrame, dim: DataFrame, sample_from: DataFrame | None = None
 ) -> DataFrame:
     """Add the label of the current version of each row's ``text_id``, or ``unknown``."""
-    labelled = Lookup(_current_labels(dim), ["text_id"]).join(rows, sample_from=sample_from)
+    labelled = CostlyLookup(_current_labels(dim), ["text_id"]).join(rows, sample_from=sample_from)
     return labelled.fillna(UNKNOWN_LABEL, [LABEL])
 
 

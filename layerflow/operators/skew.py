@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from contextvars import copy_context
 from functools import cached_property
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from layerflow.functions.basic import dictionary
 from layerflow.operators.columns import quote
+from layerflow.session import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.layerflow.hotKeyRows"
 
@@ -84,8 +86,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     limit = _broadcast_limit(df)
     if limit <= 0:
         return False
-    row_bytes = sum(_field_bytes(field) for field in df.schema)
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return df.agg(_total_bytes(df)).first()[0] <= limit
 
 
 class Lookup:
@@ -135,6 +136,31 @@ class Lookup:
         return rows.withColumn(_SALT, salt).join(replicated, [*self._keys, _SALT], how).drop(_SALT)
 
 
+class CostlyLookup(Lookup):
+    """A ``Lookup`` whose table should not be computed twice, such as an aggregate of a large one.
+
+    A table that has to be measured is stored, and measured by that write. The joins read the copy.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        super().__init__(table, keys)
+        # The copy belongs to the scratch scope of the lookup, not to that of its first join.
+        self._scope = copy_context()
+
+    @cached_property
+    def _is_small(self) -> bool:
+        limit, measured = _broadcast_limit(self._table), Observation()
+        if limit <= 0:
+            return False
+        observed = self._table.observe(measured, _total_bytes(self._table).alias("bytes"))
+        self._table = self._scope.copy().run(materialize, observed)
+        return measured.get["bytes"] <= limit
+
+
+def _total_bytes(df: DataFrame) -> Column:
+    return F.coalesce(F.sum(sum(_field_bytes(field) for field in df.schema)), F.lit(0))
+
+
 def _field_bytes(field: StructField) -> Column:
     value = F.col(quote(field.name))
     if not isinstance(field.dataType, AtomicType):

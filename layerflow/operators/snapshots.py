@@ -14,8 +14,8 @@ from pyspark.sql.types import StringType
 
 from layerflow.functions.basic import constant
 from layerflow.operators.changes import change_rows
-from layerflow.operators.columns import highest, other_columns
-from layerflow.operators.skew import Lookup
+from layerflow.operators.columns import highest, other_columns, shorten_strings
+from layerflow.operators.skew import CostlyLookup
 
 RUN = "run_id"
 TIMELINE = "timeline"
@@ -43,7 +43,15 @@ def last_snapshot(loads: DataFrame) -> DataFrame:
 
 def snapshot_minus(current: DataFrame, previous: DataFrame) -> DataFrame:
     """The distinct rows of ``current`` that ``previous`` lacks, comparing all of its columns."""
-    return snapshot_delta(current, previous, ignore=())
+    seen = previous.select(*current.columns, F.lit(True).alias("_seen"))
+    return (
+        current.withColumn("_seen", F.lit(False))
+        .unionByName(seen)
+        .groupBy(*current.columns)
+        .agg(F.max("_seen").alias("_seen"))
+        .where(~F.col("_seen"))
+        .drop("_seen")
+    )
 
 
 def snapshot_delta(current: DataFrame, previous: DataFrame, ignore: Sequence[str]) -> DataFrame:
@@ -51,22 +59,23 @@ def snapshot_delta(current: DataFrame, previous: DataFrame, ignore: Sequence[str
 
     The ``ignore`` columns, such as the load time, take no part in the comparison. They come
     together from one of the current rows. Rows that vanished are not reported.
+
+    Long strings are then compared by their digest, so the texts of ``previous`` are neither sorted
+    nor shuffled.
     """
     business = other_columns(current, ignore)
     carried = other_columns(current, business)
-    seen = previous.select(*business, F.lit(True).alias("_seen"))
-    grouping, kept = business, []
-    if carried:
-        # Carrying values makes Spark group by sorting, and a leading hash settles most comparisons.
-        grouping = [F.xxhash64(*business), *business]
-        kept = [F.min(F.struct(*carried)).alias("_carried")]
+    if not carried:
+        return snapshot_minus(current, previous)
+    rows = current.select(*business, F.struct(*carried, *business).alias("_row"))
+    both = rows.unionByName(previous.select(*business), allowMissingColumns=True)
+    # Carrying values makes Spark group by sorting, and a leading hash settles most comparisons.
     return (
-        current.withColumn("_seen", F.lit(False))
-        .unionByName(seen, allowMissingColumns=True)
-        .groupBy(*grouping)
-        .agg(F.max("_seen").alias("_seen"), *kept)
+        shorten_strings(both, business)
+        .groupBy(F.xxhash64(*business), *business)
+        .agg(F.bool_or(F.isnull("_row")).alias("_seen"), F.min("_row").alias("_row"))
         .where(~F.col("_seen"))
-        .select(*[name if name in business else f"_carried.{name}" for name in current.columns])
+        .select(*[f"_row.{name}" for name in current.columns])
     )
 
 
@@ -92,7 +101,7 @@ def bulk_delta(current: DataFrame, previous: DataFrame, ignore: Sequence[str]) -
         .agg(F.bool_or(F.isnull("_pick")).alias("_seen"), *fixed)
         .where(~F.col("_seen"))
     )
-    decoded = Lookup(coded.select("_code", *strings).distinct(), ["_code"])
+    decoded = CostlyLookup(coded.select("_code", *strings).distinct(), ["_code"])
     return decoded.join(delta, sample_from=coded).select(*current.columns)
 
 

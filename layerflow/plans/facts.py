@@ -54,10 +54,10 @@ def append_new_readings(
     step.append(FACT_READS, facts.withColumn(RUN, F.lit(run_id)))
 
 
-def rekey_unknown_facts(step: Step) -> DataFrame:
+def rekey_unknown_facts(step: Step, keys: CurrentKeys | None = None) -> DataFrame:
     """Key the facts whose texts have reached the dimension since, and return those facts."""
     if step.folders(FACT_READS, [f"*{WAITING}"]):
-        keys, is_keyed = CurrentKeys(step.read(DIM_TEXT)), F.col("text_sk") != UNKNOWN_KEY
+        keys, is_keyed = keys or CurrentKeys(step.read(DIM_TEXT)), F.col("text_sk") != UNKNOWN_KEY
 
         def keyed_anew(partitions: list[str]) -> DataFrame:
             return keys.attach(step.read(FACT_READS, partitions).drop("text_sk"))

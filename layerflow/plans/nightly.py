@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from layerflow.operators.changes import INSERT, filter_changes
 from layerflow.operators.classify import Classifier
-from layerflow.operators.facts import fact_reads
+from layerflow.operators.facts import CurrentKeys
 from layerflow.operators.mentions import entity_mentions
 from layerflow.operators.quality import require_values
 from layerflow.operators.snapshots import RUN
@@ -116,11 +116,12 @@ def merge_load(step: Step, run_id: int) -> None:
         step.append(MENTIONS, entity_mentions(new_texts, step.read(CLEAN_ENTITIES)))
 
 
-def append_load_facts(step: Step, run_id: int) -> None:
+def append_load_facts(step: Step, run_id: int, keys: CurrentKeys | None = None) -> None:
     """Append the run's new readings to the fact table, unless they are there already."""
     if not step.has_done(FACT_JOB, run_id):
         readings = step.read(READS.delta, [run_id]).select(RUN, *READING)
-        step.append(FACT_READS, fact_reads(readings, step.read(DIM_TEXT)))
+        keys = keys or CurrentKeys(step.read(DIM_TEXT))
+        step.append(FACT_READS, keys.attach(readings))
         step.advance(FACT_JOB, run_id)
 
 
@@ -153,8 +154,9 @@ def _run(
 def _publish(step: Step, run_id: int, datasets: Sequence[Dataset]) -> None:
     merge_load(step, run_id)
     load_dimension(step)
-    rekey_unknown_facts(step)
-    append_load_facts(step, run_id)
+    keys = CurrentKeys(step.read(DIM_TEXT))
+    rekey_unknown_facts(step, keys)
+    append_load_facts(step, run_id, keys)
     for dataset in datasets:
         snapshot_rotate(step, dataset, run_id)
 

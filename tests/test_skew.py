@@ -9,7 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from layerflow.operators import ordering
-from layerflow.operators.skew import HotKeys, Lookup, fits_broadcast
+from layerflow.operators.skew import CostlyLookup, HotKeys, Lookup, fits_broadcast
+from layerflow.session import scratch_scope
 from tests.compare import bag, plan, rows
 from tests.frames import column, frame
 
@@ -60,6 +61,21 @@ def test_lookup_equals_a_plain_join(either, how):
     assert rows(Lookup(table, ["key"]).join(facts, how)) == rows(facts.join(table, "key", how))
 
 
+@pytest.mark.parametrize(("keys", "is_broadcast"), [(0, True), (5, True), (500, False)])
+def test_a_costly_table_is_computed_once_for_all_joins(spark, keys, is_broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    source = session.range(5000).selectExpr("id % 1000 AS key").where(F.col("key") < keys)
+    table, facts = source.groupBy("key").count(), skewed(session, size=90)
+    lookup = CostlyLookup(table, ["key"])
+    for _ in range(2):
+        with scratch_scope():
+            joined = lookup.join(facts)
+            assert "Aggregate" not in plan(joined)
+            assert ("BroadcastExchange" in plan(joined)) == is_broadcast
+            assert rows(joined) == rows(facts.join(table, "key", "left"))
+
+
 def test_large_lookup_spreads_hot_keys_without_a_broadcast(huge):
     table = huge.range(3000).select(F.col("id").alias("key"), F.col("id").alias("value"))
     joined = Lookup(table, ["key"]).join(skewed(huge))

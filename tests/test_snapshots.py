@@ -44,6 +44,16 @@ def test_texts_keep_their_smallest_id_and_their_case(spark):
     assert rows(cleaned) == bag(("a", "x"), ("c", "X"), (None, ""))
 
 
+def test_a_delta_tells_long_texts_apart_and_returns_them_whole(spark):
+    old, edited = "x" * 500 + "a", "x" * 500 + "b"
+    schema = "id STRING, text STRING, source STRING"
+    previous = frame(spark, schema, ("1", old, "p"), (None, None, "p"), ("3", old, "p"))
+    same = [("1", old, "c"), (None, None, None)]
+    new = [("1", edited, "c"), ("2", old, None), (None, "", "c")]
+    current = frame(spark, schema, *same, *new, ("1", edited, "d"))
+    assert rows(snapshots.snapshot_delta(current, previous, ["source"])) == bag(*new)
+
+
 def test_minus_is_a_difference_of_sets_in_which_null_equals_null(spark):
     current = column(spark, "x STRING", ["a", "a", "a", None, "b", "b"])
     previous = column(spark, "x STRING", ["a", None, "gone"])
