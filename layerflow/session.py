@@ -32,6 +32,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each adaptive step describes the whole plan to the listeners, with every flag and literal.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

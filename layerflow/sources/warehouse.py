@@ -41,6 +41,8 @@ _PART = "_part"
 _STEP = "_step"
 _RESET = ".reset"
 _STATE_SUFFIX = "__state"
+# Only the step's marker says that a write counts, so its folder needs none of its own.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _log = logging.getLogger(__name__)
 
@@ -406,7 +408,7 @@ class Step:
             rows = rows.withColumns(places)
         if table.sparse:
             rows = rows.hint("rebalance", *list(places)[:1])
-        writer = rows.observe(counted, F.count("*").alias("rows")).write
+        writer = rows.observe(counted, F.count("*").alias("rows")).write.options(**_WRITE_OPTIONS)
         if places:
             writer.parquet(home, mode="append", partitionBy=list(places))
         else:
