@@ -25,7 +25,7 @@ from layerflow.llm.suffix_dedup import remove_repeated_bytes
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject: junk, toxic, null and empty texts."""
     return keep_good(docs, fit_quality_model(docs, sf_dir))
 
 
