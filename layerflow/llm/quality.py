@@ -4,15 +4,15 @@ The ratio follows Xie et al., "Data Selection for Language Models via Importance
 words and word pairs are hashed into buckets, and a trusted target and the raw corpus each give a
 multinomial over them. Everything here is a built-in Spark expression, and no text is shuffled.
 
-Smoothing assumes that the target merely has not met a word yet, so a few insults hardly move the
-ratio of a long text. Words that the target demonstrably avoids are therefore *barred*: they keep
-their probability of zero, which no length makes up for.
+A few insults hardly move that mean ratio of a long text. So the words that set flagged documents
+apart get a second smoothed ratio, of their rates in flagged and in trusted documents. Its logs are
+summed, not averaged, and a text whose sum is too high is *barred*, which no length makes up for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,7 @@ from layerflow.llm.documents import WORD, Carried, let, text_or_empty, words
 from layerflow.llm.runtime import store
 from layerflow.operators.columns import with_column_once
 from layerflow.operators.ordering import top_per_group
+from layerflow.operators.skew import Lookup
 from layerflow.session import scratch_scope
 
 MIN_WORDS = 50
@@ -40,8 +41,10 @@ _REPEAT_WINDOW = 3
 # The bits that hold a word's position, which a Spark string cannot outgrow.
 _POSITION = 2**30 - 1
 _PRIOR_COUNT = 10
-# A word can be barred if chance would keep it out of the target less often than this.
+# A word is a suspect if chance would tilt it so far to flagged documents less often than this,
 _SIGNIFICANCE = 1e-5
+# and if it is this many times as frequent there. With many labels, any slight tilt is significant.
+_SUSPECT_RATIO = 10
 _SUSPECTS_PER_DOCUMENT = 4
 _MIN_LEADERS = 3
 _COVERING_PASSES = 2
@@ -53,11 +56,13 @@ _UNITS_PER_NAT = 1000
 class LikelihoodRatio:
     """For each bucket, the log of its probability in trusted text over that in the raw corpus.
 
-    ``barred`` holds the 64-bit hashes of the words that trusted text never has.
+    ``barred`` maps the 64-bit hash of a word to the log of its rate in flagged over that in trusted
+    documents. A text is barred if these add up to more than ``tolerance`` over its distinct words.
     """
 
     weights: Sequence[int]
-    barred: Sequence[int] = ()
+    barred: Mapping[int, int] = field(default_factory=dict)
+    tolerance: int = 0
 
     @classmethod
     def fit(
@@ -75,8 +80,8 @@ class LikelihoodRatio:
         so a bucket with little evidence weighs about zero, and without a target all do.
 
         ``flagged_ids``, sampled likewise, are documents that were kept out of the target for their
-        wording. Each bars four words at most; without them, or without a target, none is barred. A
-        null id names no document, and an id in both frames bars nothing.
+        wording. Each adds four words at most to ``barred``; without them, or without a target, it
+        is empty. A null id names no document, and an id in both samples counts as trusted.
         """
         sample = _sample(trusted_ids, max_trusted, is_trusted=True)
         counts = (
@@ -95,11 +100,11 @@ class LikelihoodRatio:
         if flagged_ids is None:
             return cls(weights)
         flagged = _sample(flagged_ids, max_trusted, is_trusted=False)
-        return cls(weights, _barred_words(docs, sample, flagged))
+        return cls(weights, *_fit_barring(docs, sample, flagged))
 
     def bars(self, hashes: Column) -> Column:
-        """Whether a text, given as the ``xxhash64`` of each word, holds a barred word."""
-        return _has_any(hashes, self.barred)
+        """Whether a text, given as the ``xxhash64`` of each word, is barred for its words."""
+        return _total_weight(hashes, self.barred) > self.tolerance
 
     def score(self, hashes: Column) -> Column:
         """The log ratio of a text given likewise, in nats per n-gram; zero if it is empty."""
@@ -120,8 +125,9 @@ def judge_quality(
     The measures are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word
     that equal an earlier line) and ``n_repeat_words`` (words in a run of three that occurs twice).
     ``base_failed`` marks a text with under 50 words or with more than half of them repeated. Any
-    other is kept if its ``score`` reaches ``threshold``, unless it ``has_barred_word``. A null text
-    has no words and fails. Each row is judged on its own, so repeated rows get equal results.
+    other is kept if its ``score`` reaches ``threshold``, unless it ``has_barred_word``: one or
+    several that outweigh the model's tolerance. A null text has no words and fails. Each row is
+    judged on its own, so repeated rows get equal results.
     """
     carried = Carried(docs, "text")
     rows = with_column_once(carried.rows, "measures", let(words(), lambda w: _measures(w, model)))
@@ -143,60 +149,132 @@ def _sample(ids: DataFrame, most: int, is_trusted: bool) -> DataFrame:
     return chosen.withColumn("is_trusted", F.lit(is_trusted))
 
 
-def _barred_words(docs: DataFrame, trusted: DataFrame, flagged: DataFrame) -> list[int]:
-    """The words that too many flagged documents have for chance to keep them out of the target.
+def _fit_barring(
+    docs: DataFrame, trusted: DataFrame, flagged: DataFrame
+) -> tuple[dict[int, int], int]:
+    """The weights of the words that set flagged documents apart, and the sum to tolerate.
 
     The flagged documents without any of them are then compared with the target on their own, which
-    brings out the words of a small language.
+    brings out the words of a small language. Weights always come from all flagged documents, or the
+    ordinary words of that language would stand out too.
     """
-
-    def vocabularies(sample: DataFrame) -> DataFrame:
-        sampled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "semi")
-        return sampled.select("doc_id", F.array_distinct(_hash_words(words())).alias("words"))
-
-    barred: list[int] = []
+    is_trusted, in_flagged, in_trusted = map(F.col, ("is_trusted", "in_flagged", "in_trusted"))
+    labels = trusted.union(flagged).groupBy("doc_id").agg(F.bool_or(is_trusted).alias("is_trusted"))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
+    vocabulary = F.array_distinct(_hash_words(words())).alias("words")
     word = F.explode("words").alias("word")
     with scratch_scope():
-        target = store(vocabularies(trusted).select(word).groupBy("word").count())
-        target_size = target.agg(F.sum("count")).first()[0]
-        unexplained = store(vocabularies(flagged))
+        vocabularies = store(labelled.select("doc_id", is_trusted, vocabulary))
+        sightings = vocabularies.select("doc_id", is_trusted, word)
+        sizes = dict(vocabularies.groupBy(is_trusted).agg(F.sum(F.size("words"))).collect())
+        flagged_size, target_size = sizes.get(False), sizes.get(True)
+        if not flagged_size or not target_size:
+            return {}, 0
+        share = flagged_size / (flagged_size + target_size)
+        tilted = store(
+            sightings.groupBy("word")
+            .agg(F.count_if(~is_trusted), F.count_if(is_trusted))
+            .toDF("word", "in_flagged", "in_trusted")
+            .withColumn("weight", _log_ratio(in_flagged, in_trusted, share))
+            .where(in_flagged / flagged_size >= _SUSPECT_RATIO * in_trusted / target_size)
+        )
+        barred: dict[int, int] = {}
         for _ in range(_COVERING_PASSES):
+            unexplained = vocabularies.where(~is_trusted & ~_has_any(F.col("words"), barred))
             size = unexplained.agg(F.sum(F.size("words"))).first()[0]
-            if not size or not target_size:
+            if not size:
                 break
-            sightings = unexplained.select("doc_id", word)
-            counts = sightings.groupBy("word").agg(F.count("*").alias("holders"))
-            by_chance = F.pow(F.lit(size / (size + target_size)), "holders")
-            suspects = counts.where(by_chance < _SIGNIFICANCE).join(target, "word", "anti")
-            barred += _telling(sightings.join(suspects, "word").distinct())
-            unexplained = unexplained.where(~_has_any(F.col("words"), barred))
-    return sorted(barred)
+            held = unexplained.select("doc_id", word)
+            counts = held.groupBy("word").agg(F.count("*").alias("holders")).join(tilted, "word")
+            chance = _log_chance(F.col("holders"), in_trusted, size / (size + target_size))
+            suspects = Lookup(store(counts.where(chance < log(_SIGNIFICANCE))), ["word"])
+            barred |= _telling(suspects.join(held, "inner").distinct())
+        if not barred:
+            return {}, 0
+
+        # Each document is scored without its own sightings, as if it had no label.
+        own = is_trusted.cast("int")
+        weight = _log_ratio(in_flagged - (1 - own), in_trusted - own, share)
+        known = tilted.where(_has_any(F.array("word"), barred))
+        totals = (
+            sightings.join(F.broadcast(known), "word")
+            .distinct()
+            .groupBy("doc_id", is_trusted)
+            .agg(F.sum(weight).alias("total"))
+        )
+        documents = dict(vocabularies.groupBy(is_trusted).agg(F.count_distinct("doc_id")).collect())
+        return barred, _tolerance(totals, documents[False], documents[True])
+
+
+def _log_ratio(in_flagged: Column, in_trusted: Column, share: float) -> Column:
+    """A word's weight. It counts as seen once more, in flagged text by that text's ``share``."""
+    ratio = (in_flagged / share + 1) / (in_trusted / (1 - share) + 1)
+    return F.rint(_UNITS_PER_NAT * F.log(ratio)).cast("long")
 
 
-def _telling(suspects: DataFrame) -> list[int]:
-    """The suspects that *lead* a document, as its most widespread, or stand beside several leaders.
+def _log_chance(hits: Column, misses: Column, share: float) -> Column:
+    """Chernoff's bound on so many hits, if each has the chance ``share``; exact without misses."""
+    rate = hits / (hits + misses)
+    of_misses = F.when(misses > 0, misses * F.log((1 - share) / (1 - rate))).otherwise(0)
+    return F.when(rate > share, hits * F.log(share / rate) + of_misses).otherwise(0)
+
+
+def _telling(suspects: DataFrame) -> dict[int, int]:
+    """The suspects that *lead* a document, as its weightiest, or stand beside several leaders.
 
     That spares the harmless rare words of a flagged text with many copies, which share one leader.
     """
+    entries = F.collect_list(F.struct("word", "weight")).alias("entries")
     telling = (
-        top_per_group(suspects, ["doc_id"], [F.desc("holders"), "word"], _SUSPECTS_PER_DOCUMENT)
+        top_per_group(suspects, ["doc_id"], [F.desc("weight"), "word"], _SUSPECTS_PER_DOCUMENT)
         .groupBy("doc_id")
-        .agg(F.min_by("word", "position").alias("leader"), F.collect_list("word").alias("words"))
-        .select("leader", F.explode("words").alias("word"))
+        .agg(F.min_by("word", "position").alias("leader"), entries)
+        .select("leader", F.inline("entries"))
         .distinct()
-        .groupBy("word")
+        .groupBy("word", "weight")
         .agg(F.expr(f"bool_or(word = leader) OR count(*) >= {_MIN_LEADERS} AS is_telling"))
         .where("is_telling")
     )
-    return [row.word for row in telling.collect()]
+    return {row.word: row.weight for row in telling.collect()}
+
 
+def _tolerance(totals: DataFrame, flagged: int, trusted: int) -> int:
+    """The sum above which the share of flagged documents most exceeds that of trusted ones.
 
-def _has_any(hashes: Column, wanted: Sequence[int]) -> Column:
-    slots = [[] for _ in range(2 * len(wanted) + 1)]
-    for value in wanted:
-        slots[value % len(slots)].append(value)
-    table = constant(slots, "array<array<bigint>>")
-    return F.exists(hashes, lambda value: F.array_contains(table[F.pmod(value, len(slots))], value))
+    Shares, unlike counts, stay the same as the target grows. Of equal cuts, the highest is taken.
+    """
+    gain = F.sum(F.when(F.col("is_trusted"), -flagged).otherwise(trusted))
+    gains = dict(totals.where("total > 0").groupBy("total").agg(gain).collect())
+    levels = sorted([*gains, 0], reverse=True)
+    tolerance, best, so_far = levels[0], 0, 0
+    for level, below in zip(levels, levels[1:]):
+        so_far += gains[level]
+        if so_far > best:
+            tolerance, best = (level + below) // 2, so_far
+    return tolerance
+
+
+def _slot_of(table: Mapping[int, int]) -> Callable[[Column], Column]:
+    """From a hash to the values of the keys that share its slot in a hash table."""
+    slots = [[] for _ in range(2 * len(table) + 1)]
+    for key, value in table.items():
+        slots[key % len(slots)].append(value)
+    values = constant(slots, "array<array<bigint>>")
+    return lambda key: values[F.pmod(key, len(slots))]
+
+
+def _has_any(hashes: Column, wanted: Iterable[int]) -> Column:
+    keys = _slot_of({key: key for key in wanted})
+    return F.exists(hashes, lambda key: F.array_contains(keys(key), key))
+
+
+def _total_weight(hashes: Column, weights: Mapping[int, int]) -> Column:
+    keys, values = _slot_of({key: key for key in weights}), _slot_of(weights)
+    return F.aggregate(
+        F.array_distinct(F.filter(hashes, lambda key: F.array_contains(keys(key), key))),
+        F.lit(0).cast("long"),
+        lambda total, key: total + values(key)[F.array_position(keys(key), key) - 1],
+    )
 
 
 def _hash_words(tokens: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 
 import pytest
@@ -86,6 +87,33 @@ def test_only_the_word_that_sets_flagged_texts_apart_is_barred(spark, trusted, f
     assert rows(judged, "doc_id", "kept") == bag(*[(doc_id, False) for doc_id in barred])
 
 
+@pytest.mark.parametrize("insults_per_text", [1, 3])
+def test_stray_insults_in_a_large_target_do_not_let_toxic_text_in(spark, insults_per_text):
+    # The languages and their insults are made up for the test. Every insult is in trusted texts.
+    chance, data = random.Random(0), []
+    for lang, scale in {"big": 6, "mid": 2, "small": 1}.items():
+        plain, insults = ([f"{lang}{w}{n}" for n in range(k)] for w, k in (("", 200), ("grob", 6)))
+        wording = {
+            "trusted": [[]] * 1000 + [[insult] for insult in insults] * 2,
+            "flagged": [chance.sample(insults, insults_per_text) for _ in range(90)],
+            "toxic": [chance.sample(insults, insults_per_text) for _ in range(30)],
+            "quoting": [[insult] for insult in insults],
+            "clean": [[]] * 30,
+        }
+        for kind, extras in wording.items():
+            data += [(lang, kind, " ".join(chance.sample(plain, 20) + e)) for e in extras * scale]
+    schema = "doc_id BIGINT, lang STRING, kind STRING, text STRING"
+    docs = corpus.documents(spark, [(at, *row) for at, row in enumerate(data)], schema)
+    trusted, flagged = (docs.where(F.col("kind") == kind) for kind in ("trusted", "flagged"))
+    model = LikelihoodRatio.fit(docs, trusted, buckets=8, flagged_ids=flagged)
+    judged = judge_quality(docs.where("kind NOT IN ('trusted', 'flagged')"), model)
+    barred = judged.groupBy("lang", "kind").agg(F.avg(F.col("has_barred_word").cast("int")))
+    # One insult bars a text only where one is all that flagged texts have.
+    shares = {"toxic": 1.0, "clean": 0.0, "quoting": float(insults_per_text == 1)}
+    expected = [(lang, *share) for lang in ("big", "mid", "small") for share in shares.items()]
+    assert rows(barred) == bag(*expected)
+
+
 def test_an_empty_corpus_gives_an_indifferent_model(spark):
     docs = corpus.documents(spark, [])
     model = LikelihoodRatio.fit(docs, docs, buckets=8, flagged_ids=docs)
