@@ -2,13 +2,13 @@
 
 After Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Mining" (2003). The
 layouts of all pages of a host are merged into one tree. A branch that looks and reads the same on
-every page is template; one that varies is content. The merge is an aggregation, so a host with a
-third of all pages is no heavier on any task than the others.
+every page is template; one that varies is content. The merge and the weighing are aggregations,
+and a page is given only its own nodes, so no host's tree has to fit in a task.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping
 from functools import partial
 
@@ -22,7 +22,6 @@ from layerflow.llm.runtime import Batches, for_python, store, stored_result
 from layerflow.operators.skew import Lookup
 
 MIN_PAGES = 3
-MIN_PAGE_SHARE = 0.01
 NOISE_THRESHOLD = 0.25
 
 # How much of a node's importance comes from its children, to the power of its number of styles.
@@ -32,20 +31,18 @@ _WIDE_SPREAD = 8
 _MAX_LINK_SHARE = 0.8
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
+_PAGE = ("host", "html_hash")
 _NODE = ("host", "path", "parent", "depth", "label")
 _NODE_SCHEMA = "host STRING, path BIGINT, parent BIGINT, depth BIGINT, label STRING"
 
 
 @stored_result
-def build_style_trees(
-    pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_PAGE_SHARE
-) -> DataFrame:
+def build_style_trees(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """Merge the pages of each host into a tree, and give its nodes an ``importance`` from 0 to 1.
 
     A container's ``entropy`` is that of its styles, the sequences of its children. A leaf's is one
-    less the mean entropy with which each of its blocks is spread over pages. A node needs
-    ``min_pages`` and ``min_share`` of its host's pages to be judged, which keeps a tree within
-    ``1 / min_share`` times the size of an average page. Pages without a host belong to no tree.
+    less the mean entropy with which each of its blocks is spread over pages. Every node that is on
+    ``min_pages`` pages is judged, however large its host. Pages without a host belong to no tree.
     """
     seen = (
         pages.select(_host().alias("host"), text_or_empty("html").alias("html"))
@@ -67,18 +64,12 @@ def build_style_trees(
         )
         .where(F.col("pages") >= max(min_pages, 2))
     )
-    hosts = Lookup(nodes.groupBy("host").agg(F.max("pages").alias("host_pages")), ["host"])
     of_blocks = F.col("per_block") / F.log(F.least("pages", F.lit(_WIDE_SPREAD)))
     of_styles = F.col("per_page") / F.log("pages")
     # Rounding keeps the order of summation out of the result.
     entropy = F.round(1 - F.when(F.col("label") == TEXT_LABEL, of_blocks).otherwise(of_styles), 9)
-    judged = (
-        hosts.join(nodes)
-        .where(F.col("pages") >= min_share * F.col("host_pages"))
-        .select(*_NODE, "pages", "chars", "features", entropy.alias("entropy"))
-    )
-    schema = judged.withColumn("importance", F.col("entropy")).schema
-    return judged.groupBy("host").applyInArrow(_add_importance, schema)
+    judged = nodes.select(*_NODE, "pages", "chars", "features", entropy.alias("entropy"))
+    return _with_importance(judged)
 
 
 def extract_main_text(
@@ -95,16 +86,17 @@ def extract_main_text(
     rows get equal results. Other columns are ignored.
     """
     trees = build_style_trees(pages) if trees is None else trees
-    entries = trees.groupBy("host").agg(F.collect_list(F.struct("path", "importance")).alias("all"))
-    by_host = Lookup(entries.select("host", "all.path", "all.importance"), ["host"])
     rows = for_python(pages).select(
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),
         _host().alias("host"),
         text_or_empty("html").alias("html"),
     )
+    # Pages of a host whose hashes collide merely get each other's nodes as well.
+    rows = rows.withColumn("html_hash", F.xxhash64("html"))
+    by_page = Lookup(_importance_by_page(rows, trees), _PAGE)
     extract = partial(_extract, threshold=threshold)
-    return by_host.join(rows).mapInArrow(extract, "page_id BIGINT, url STRING, text STRING")
+    return by_page.join(rows).mapInArrow(extract, "page_id BIGINT, url STRING, text STRING")
 
 
 def main_text(html: str, importance: Mapping[int, float], threshold: float) -> str:
@@ -191,27 +183,77 @@ def _count_features(batches: Batches) -> Batches:
         yield pa.record_batch(columns, [*_NODE, "feature", "n", "chars"])
 
 
-def _add_importance(tree: pa.Table) -> pa.Table:
-    """Blend each container's entropy with its children's importance, weighted by their text."""
-    tree = tree.sort_by([("depth", "descending"), ("path", "ascending")])
-    template_chars, importances = defaultdict(float), []
-    for node in tree.to_pylist():
-        importance = node["entropy"]
-        if node["label"] != TEXT_LABEL and node["chars"]:
-            inherited = _ATTENUATION ** node["features"]
-            below = 1 - template_chars[node["path"]] / node["chars"]
-            importance = max(0.0, (1 - inherited) * importance + inherited * below)
-        template_chars[node["parent"]] += (1 - importance) * node["chars"]
-        importances.append(importance)
-    return tree.append_column("importance", pa.array(importances, pa.float64()))
+def _with_importance(nodes: DataFrame) -> DataFrame:
+    """Blend each container's entropy with its children's importance, weighted by their text.
+
+    A node's ``template`` characters are its own plus a part of its children's. Each pass adds them
+    to an ``ancestor`` twice as far up as the last, so a depth of a thousand takes ten passes.
+    """
+    key, chars, template = ["host", "path"], F.col("chars"), F.col("template")
+    blends = (F.col("label") != TEXT_LABEL) & (chars > 0)
+    inherited = F.when(blends, F.pow(F.lit(_ATTENUATION), "features")).otherwise(0.0)
+    own = (1 - inherited) * (1 - F.col("entropy")) * chars
+    # The factor is what the nodes between a node and its ancestor let through.
+    tree = nodes.withColumns({"template": own, "ancestor": F.col("parent"), "factor": F.lit(1.0)})
+    for _ in range((nodes.agg(F.max("depth")).first()[0] or 0).bit_length()):
+        from_below = (
+            tree.where(F.col("ancestor").isNotNull())
+            .groupBy("host", F.col("ancestor").alias("path"))
+            .agg(F.sum(F.col("factor") * template).alias("below"))
+        )
+        steps = tree.select(
+            "host",
+            F.col("path").alias("ancestor"),
+            F.col("ancestor").alias("next_ancestor"),
+            (inherited * F.col("factor")).alias("next_factor"),
+        )
+        # A node without an ancestor looks itself up, which finds none and makes no hot null key.
+        climbing = tree.withColumn("ancestor", F.coalesce("ancestor", "path"))
+        tree = store(
+            Lookup(steps, ["host", "ancestor"])
+            .join(climbing)
+            .join(from_below, key, "left")
+            .select(
+                *nodes.columns,
+                (template + inherited * F.coalesce("below", F.lit(0.0))).alias("template"),
+                F.col("next_ancestor").alias("ancestor"),
+                (F.col("factor") * F.col("next_factor")).alias("factor"),
+            )
+        )
+    blended = F.round(F.greatest(1 - template / chars, F.lit(0.0)), 9)
+    importance = F.when(blends, blended).otherwise(F.col("entropy"))
+    return tree.select(*nodes.columns, importance.alias("importance"))
+
+
+@stored_result
+def _importance_by_page(rows: DataFrame, trees: DataFrame) -> DataFrame:
+    """For each distinct page, the ``judged`` nodes on which its text depends."""
+    paths = store(
+        rows.where(F.col("host") != "")
+        .select(*_PAGE, "html")
+        .mapInArrow(_list_paths, "host STRING, html_hash BIGINT, paths ARRAY<BIGINT>")
+        .select(*_PAGE, F.explode("paths").alias("path"))
+    )
+    by_path = Lookup(trees.select("host", "path", "importance"), ["host", "path"])
+    judged = F.collect_set(F.struct("path", "importance")).alias("judged")
+    return by_path.join(paths, "inner").groupBy(*_PAGE).agg(judged)
+
+
+def _list_paths(batches: Batches) -> Batches:
+    """The nodes that the markup leaves to be judged. A page's only leaf stays whatever they say."""
+    for batch in batches:
+        paths = []
+        for html in batch["html"].to_pylist():
+            nodes = _within_article(_without_furniture(Outline(html)))
+            has_choice = sum(node.label == TEXT_LABEL for node in nodes) > 1
+            paths.append([node.path for node in nodes] if has_choice else [])
+        yield batch.select(_PAGE).append_column("paths", pa.array(paths, pa.list_(pa.int64())))
 
 
 def _extract(batches: Batches, threshold: float) -> Batches:
     for batch in batches:
-        trees, texts = {}, []
-        for at, host in enumerate(batch["host"].to_pylist()):
-            if host not in trees:
-                paths, values = (batch[name][at].as_py() or [] for name in ("path", "importance"))
-                trees[host] = dict(zip(paths, values))
-            texts.append(main_text(batch["html"][at].as_py(), trees[host], threshold))
+        texts = []
+        for html, judged in zip(batch["html"], batch["judged"]):
+            importance = {node["path"]: node["importance"] for node in judged.as_py() or []}
+            texts.append(main_text(html.as_py(), importance, threshold))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

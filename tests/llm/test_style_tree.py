@@ -52,6 +52,23 @@ def test_adverts_that_rotate_are_template_too(spark):
     assert rows(texts, "text") == bag(*[("\n".join(article(n)),) for n in range(40)])
 
 
+def test_the_template_of_a_small_section_of_a_large_host_goes(either):
+    section = [(n, f"http://site.test/{n}", unmarked_page(n)) for n in range(12)]
+    others = [(n, f"http://site.test/{n}", f"<section>Item {n}") for n in range(12, 1500)]
+    texts = extract_main_text(corpus.documents(either, section + others, PAGES))
+    assert rows(texts, "page_id", "text") == bag(
+        *[(n, "\n".join(article(n))) for n, _, _ in section],
+        *[(n, f"Item {n}") for n, _, _ in others],
+    )
+
+
+def test_importance_reaches_the_root_of_a_deep_page(spark):
+    data = [(n, f"http://site.test/{n}", "<div>" * 31 + f"Story {n}") for n in range(3)]
+    trees = build_style_trees(corpus.documents(spark, data, PAGES))
+    expected = {depth: 0.9 ** (32 - depth) for depth in range(33)}
+    assert dict(trees.select("depth", "importance").collect()) == pytest.approx(expected)
+
+
 def test_a_host_of_mirrors_keeps_its_text(spark):
     data = [(n, f"http://site.test/{n}", "<div><p>The only story.</div>") for n in range(6)]
     texts = extract_main_text(corpus.documents(spark, data, PAGES))
