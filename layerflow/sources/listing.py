@@ -6,8 +6,11 @@ no row for an empty file. A load has to account for every file, so its tasks loo
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,6 +27,7 @@ _GLOB = {"*": "[^/]*", "?": "[^/]", "[": "[", "[!": "[^", "[^": "[^", "]": "]",
 
 _ENTRY_SCHEMA = "file_path STRING, is_folder BOOLEAN, size BIGINT, modified_at TIMESTAMP_NTZ"
 _BYTES_PER_BATCH = 8 * 1024**2
+_ENTRIES_PER_BATCH = 10_000
 
 
 class LooseFiles:
@@ -44,36 +48,46 @@ class LooseFiles:
         return F.substr(path, F.lit(len(self._qualified) + 2))
 
     def list(self, suffix: str) -> DataFrame:
-        """The ``file_path``, ``size`` and ``modified_at`` of the files there are now."""
-        uri, tasks = self._root, shuffle_tasks(self._spark)
-
-        def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
-            def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                system, root = fs.FileSystem.from_uri(uri)
-                for batch in batches:
-                    yield batch
-                    for folder in batch.filter(batch["is_folder"])["file_path"].to_pylist():
-                        below = fs.FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive)
-                        found = [
-                            (e.path[len(root) + 1 :], not e.is_file, e.size, e.mtime)
-                            for e in system.get_file_info(below)
-                        ]
-                        rows = [dict(zip(batch.schema.names, entry)) for entry in found]
-                        yield pa.RecordBatch.from_pylist(rows, batch.schema)
-
-            return entries.mapInArrow(task, _ENTRY_SCHEMA).where("file_path <> ''")
+        """The ``file_path``, ``size`` and ``modified_at`` of the files there are now.
+
+        The folders of each level are dealt out anew, and one task lists each.
+        """
+        uri, tasks, limit = self._root, shuffle_tasks(self._spark), _ENTRIES_PER_BATCH
+
+        def entries_of(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+            # PyArrow returns a folder's entries all at once. A local folder can be streamed.
+            if isinstance(system, fs.LocalFileSystem):
+                with os.scandir(folder) as found:
+                    yield from (system.get_file_info(entry.path) for entry in found)
+            else:
+                yield from system.get_file_info(fs.FileSelector(folder))
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = fs.FileSystem.from_uri(uri)
+            for batch in batches:
+                found = (
+                    (e.path[len(root) + 1 :], not e.is_file, e.size, e.mtime)
+                    for folder in batch["file_path"].to_pylist()
+                    for e in entries_of(system, f"{root}/{folder}".rstrip("/"))
+                    if e.is_file or e.type == fs.FileType.Directory
+                )
+                names = batch.schema.names
+                while rows := [dict(zip(names, entry)) for entry in islice(found, limit)]:
+                    yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
         root = F.struct(F.lit(""), F.lit(True), F.lit(None), F.lit(None))
         start = self._spark.range(1, numPartitions=1).select(
             F.inline(F.array(root.cast(f"STRUCT<{_ENTRY_SCHEMA}>")))
         )
         path, first_name = F.col("file_path"), self._pattern.partition("/")[0]
-        top = open_folders(start, recursive=False)
+        level = start.mapInArrow(task, _ENTRY_SCHEMA)
         if "{" not in first_name:
-            top = top.where(path.rlike(_as_regex(first_name)))
-        entries = open_folders(top.repartition(tasks), recursive=True)
+            level = level.where(path.rlike(_as_regex(first_name)))
+        levels = [materialize(level)]
+        while not (folders := levels[-1].where("is_folder")).isEmpty():
+            levels.append(materialize(folders.repartition(tasks).mapInArrow(task, _ENTRY_SCHEMA)))
         wanted = ~F.col("is_folder") & path.endswith(suffix) & path.rlike(_as_regex(self._pattern))
-        return materialize(entries.where(wanted).drop("is_folder"))
+        return reduce(DataFrame.union, levels).where(wanted).drop("is_folder")
 
     def read(self, listed: DataFrame) -> DataFrame:
         """The ``file_path``, ``content`` and ``modified_at`` of listed files."""

@@ -14,6 +14,7 @@ from layerflow.queries import loading
 from layerflow.schemas import FILES_SCHEMA, TEXTS_SCHEMA
 from layerflow.sources import catalog, files
 from layerflow.sources.jdbc import JdbcWarehouse
+from layerflow.sources.listing import LooseFiles
 from tests.compare import assert_matches_sql, bag, rows
 from tests.frames import arrow_table, frame, write_files
 
@@ -71,6 +72,21 @@ def test_lines_keep_blanks_and_padding(spark, delivery):
     assert rows(files.scan_text_lines(spark, delivery, "name")) == bag(*expected)
 
 
+def test_the_folders_below_one_folder_are_listed_by_several_tasks(spark, tmp_path):
+    paths = [f"texts/{n % 16}/{n}.json" for n in range(64)]
+    listed = LooseFiles(spark, write_files(tmp_path, dict.fromkeys(paths, ""))).list(".json")
+    assert rows(listed, "file_path") == bag(*zip(paths))
+    # Each task stores what it listed in a file of its own.
+    assert listed.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_a_folder_of_several_batches_is_listed_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("layerflow.sources.listing._ENTRIES_PER_BATCH", 3)
+    paths = [f"texts/{n}.json" for n in range(10)]
+    listed = LooseFiles(spark, write_files(tmp_path, dict.fromkeys(paths, ""))).list(".json")
+    assert rows(listed, "file_path") == bag(*zip(paths))
+
+
 def test_a_delivery_can_be_a_pattern_or_one_file(spark, tmp_path):
     folder = write_files(tmp_path, {**DELIVERY, "entities.txt": "Jon"})
     documents = files.scan_json_documents(spark, f"{folder}/texts/[ae]*.json", TEXTS_SCHEMA)
