@@ -41,14 +41,14 @@ class HotKeys:
 
     A key is hot if it alone outweighs an average shuffle task and has at least
     ``spark.layerflow.hotKeyRows`` rows, so there are no more hot keys than tasks. Keys are known by
-    their hash, and null counts as a value.
+    their hash, and null counts as a value. ``tasks`` is for a shuffle that sets its own number.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, df: DataFrame, keys: Sequence[str], tasks: int | None = None) -> None:
         spark = df.sparkSession
         least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
-        tasks = shuffle_tasks(spark)
+        tasks = tasks or shuffle_tasks(spark)
         self._digest = f"xxhash64({', '.join(map(quote, keys))})"
         # The rollup adds the size of the whole sample, under a null digest.
         heaviest = dict(
@@ -81,12 +81,22 @@ class HotKeys:
         return F.when(self.is_hot, pieces_of(F.expr(self._digest).cast("string"))).otherwise(1)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark infers from the frame's files, compressed as they are. No job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """About what the frame's rows take in memory. This takes a pass over them."""
+    return df.agg(_total_bytes(df)).first()[0]
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the measured size of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = _broadcast_limit(df)
     if limit <= 0:
         return False
-    return df.agg(_total_bytes(df)).first()[0] <= limit
+    return measured_bytes(df) <= limit
 
 
 class Lookup:
@@ -105,8 +115,7 @@ class Lookup:
 
     @cached_property
     def _spark_will_broadcast(self) -> bool:
-        estimate = self._table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(str(estimate)) <= _broadcast_limit(self._table)
+        return estimated_bytes(self._table) <= _broadcast_limit(self._table)
 
     @cached_property
     def _is_small(self) -> bool:

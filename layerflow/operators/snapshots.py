@@ -1,7 +1,7 @@
 """Differences between full snapshots of a dataset.
 
-Snapshots are compared by grouping rather than joining. Null then equals null, copies collapse
-before the shuffle, and any number of runs takes a single shuffle.
+Snapshots are compared by grouping rather than joining. Null then equals null, large groups of
+copies collapse before the shuffle, and any number of runs takes a single shuffle.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType
 from layerflow.functions.basic import constant
 from layerflow.operators.changes import change_rows
 from layerflow.operators.columns import highest, other_columns, shorten_strings
+from layerflow.operators.grouping import StringCodes, aggregate_by
 from layerflow.operators.skew import CostlyLookup
 
 RUN = "run_id"
@@ -85,6 +86,8 @@ def bulk_delta(current: DataFrame, previous: DataFrame, ignore: Sequence[str]) -
     Spark groups by hashing only if all it carries has a fixed width. Strings, such as the names of
     an export's files, therefore travel as a hash and are looked up afterwards. Of several current
     rows, a repeatable but arbitrary one gives the ``ignore`` columns.
+
+    The first business column that is a string, such as the id of a series, travels as a code too.
     """
     business = other_columns(current, ignore)
     carried = other_columns(current, business)
@@ -92,15 +95,14 @@ def bulk_delta(current: DataFrame, previous: DataFrame, ignore: Sequence[str]) -
     if not strings:
         return snapshot_delta(current, previous, ignore)
     code = F.xxhash64(*strings, *map(F.isnull, strings))
-    coded = current.withColumns({"_code": code, "_pick": F.xxhash64(*carried)})
-    fixed = [F.min_by(c, "_pick").alias(c) for c in [*carried, "_code"] if c not in strings]
-    delta = (
-        coded.drop(*strings)
-        .unionByName(previous.select(*business), allowMissingColumns=True)
-        .groupBy(*business)
-        .agg(F.bool_or(F.isnull("_pick")).alias("_seen"), *fixed)
-        .where(~F.col("_seen"))
-    )
+    coded = current.withColumn("_code", code)
+    fixed = other_columns(coded, [*business, *strings])
+    picked = [F.min_by(name, F.xxhash64(*fixed)).alias(name) for name in fixed]
+    both = coded.drop(*strings).unionByName(previous.select(*business), allowMissingColumns=True)
+    keys = _strings_first(both, business)
+    ids = StringCodes(both, keys[0])
+    groups = aggregate_by(ids.rows, keys, F.bool_or(F.isnull("_code")).alias("_seen"), *picked)
+    delta = ids.decode(groups.where(~F.col("_seen")).drop("_seen"))
     decoded = CostlyLookup(coded.select("_code", *strings).distinct(), ["_code"])
     return decoded.join(delta, sample_from=coded).select(*current.columns)
 
@@ -190,5 +192,9 @@ def presence_ranges(loads: DataFrame, keys: Sequence[str], runs: Sequence[int])
     )
 
 
+def _strings_first(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    return sorted(columns, key=lambda name: not isinstance(df.schema[name].dataType, StringType))
+
+
 def _run_at(runs: Sequence[int], position: Column) -> Column:
     return F.get(constant(list(runs), "array<bigint>"), position)

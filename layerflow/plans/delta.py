@@ -33,7 +33,10 @@ def store_delta(step: Step, dataset: Dataset, run_id: int, load: DataFrame) -> W
     bookkeeping = other_columns(load, dataset.business)
     difference = bulk_delta if dataset.bulk else snapshot_delta
     delta = difference(load, previous_load(step, dataset), bookkeeping)
-    return step.replace(dataset.delta, delta.withColumn(RUN, F.lit(run_id)), [run_id])
+    if dataset.bulk:
+        # Adjacent equal ids compress, in these files and in every shuffle that reads them.
+        delta = delta.sortWithinPartitions(F.xxhash64(dataset.business[0]))
+    return step.replace(dataset.delta, delta.withColumn(RUN, F.lit(run_id)), [run_id], into=run_id)
 
 
 def store_deltas(step: Step, run_id: int, datasets: Sequence[Dataset] = DATASETS) -> None:

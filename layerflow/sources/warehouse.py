@@ -41,8 +41,13 @@ _PART = "_part"
 _STEP = "_step"
 _RESET = ".reset"
 _STATE_SUFFIX = "__state"
-# Only the step's marker says that a write counts, so its folder needs none of its own.
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_WRITE_OPTIONS = {
+    # Only the step's marker says that a write counts, so its folder needs none of its own.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # Parquet's default has room for some 24,000 ids, after which every row spells out its own.
+    "parquet.dictionary.page.size": str(8 * 1024**2),
+}
+_DEFAULT_CODEC = "zstd"
 
 _log = logging.getLogger(__name__)
 
@@ -331,22 +336,31 @@ class Step:
         """Leave a declared table with no rows."""
         self._reset(table, None, self._next_name())
 
-    def append(self, table: Table, df: DataFrame) -> Written:
-        """Add rows to the table."""
-        written = self.replace(table, df, partitions=())
+    def append(self, table: Table, df: DataFrame, into: int | None = None) -> Written:
+        """Add rows to the table. ``into`` is as for ``replace``."""
+        written = self.replace(table, df, partitions=(), into=into)
         if table.row_key and self.folders(table.state):
             self.append(table.state, table.keyed(written.rows))
         return written
 
-    def replace(self, table: Table, df: DataFrame, partitions: Collection | None = None) -> Written:
-        """Replace the table's rows, or those of some partitions."""
+    def replace(
+        self,
+        table: Table,
+        df: DataFrame,
+        partitions: Collection | None = None,
+        into: int | None = None,
+    ) -> Written:
+        """Replace the table's rows, or those of some partitions.
+
+        If all rows belong to one partition, naming it as ``into`` spares sorting them by partition.
+        """
         if partitions is not None:
             if self._is_opening(table):
                 self.replace(table, self.read(table))
             if table.schema is None and self.exists(table):
                 df = df.to(self.read(table).schema)
         before = self._next_name()
-        written = self._write(table, df)
+        written = self._write(table, df, into)
         self._reset(table, partitions, before)
         return written
 
@@ -399,24 +413,32 @@ class Step:
             self._root.publish(f"{parent}/{name}{_RESET}")
         self._own[name + _RESET] = table
 
-    def _write(self, table: Table, df: DataFrame) -> Written:
+    def _write(self, table: Table, df: DataFrame, into: int | None = None) -> Written:
         rows = df if table.schema is None else self._conformed(table, df)
         name, home, counted = self._next_name(), f"{self._root.path}/{table.home}", Observation()
         places = {}
-        if table.partition_by:
+        if table.partition_by and into is None:
             places = {_PART: _partition(table), _STEP: F.lit(name.removeprefix(f"{_STEP}="))}
             rows = rows.withColumns(places)
         if table.sparse:
             rows = rows.hint("rebalance", *list(places)[:1])
         writer = rows.observe(counted, F.count("*").alias("rows")).write.options(**_WRITE_OPTIONS)
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", _DEFAULT_CODEC)
+        writer = writer.option("compression", codec)
         if places:
             writer.parquet(home, mode="append", partitionBy=list(places))
+        elif table.partition_by:
+            partition = Folder(self.spark, f"{home}/{_PART}={into}")
+            writer.parquet(f"{partition.path}/.{name}")
+            # Spark writes a file even for no rows, which must not make the partition exist.
+            if counted.get["rows"]:
+                partition.rename(f".{name}", name)
         else:
             writer.parquet(f"{home}/{name}")
         self._own[name] = table
 
         def read() -> DataFrame:
-            if not places:
+            if not table.partition_by:
                 return self.spark.read.schema(rows.drop(ROW_KEY).schema).parquet(f"{home}/{name}")
             return self._warehouse.scan(table, self._root.names(f"{table.home}/{_PART}=*/{name}"))
 
