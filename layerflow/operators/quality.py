@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from layerflow.functions.basic import any_null
 from layerflow.functions.hashing import content_hash
 from layerflow.operators.columns import shorten_strings
+from layerflow.operators.grouping import aggregate_by
 from layerflow.operators.snapshots import RUN, run_ids
 
 
@@ -117,8 +118,10 @@ def audit_content_hashes(text_loads: DataFrame) -> DataFrame:
 
 
 def _check(df: DataFrame, not_null: Sequence[str], key: Sequence[str]) -> DataFrame:
-    nulls = [F.count_if(F.isnull(name)).alias(f"_nulls_{at}") for at, name in enumerate(not_null)]
-    groups = df.groupBy(*key).agg(F.count("*").alias("_rows"), *nulls)
+    flags = {f"_nulls_{at}": F.isnull(name) for at, name in enumerate(not_null)}
+    nulls = [F.count_if(flag).alias(flag) for flag in flags]
+    flagged = df.withColumns(flags).select(*key, *flags)
+    groups = aggregate_by(flagged, key, F.count("*").alias("_rows"), *nulls)
     rules = [("not_null", name, F.col(f"_nulls_{at}")) for at, name in enumerate(not_null)]
     if key:
         rules.append(("unique", ",".join(key), F.when(~any_null(key), F.col("_rows") - 1)))

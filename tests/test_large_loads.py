@@ -22,6 +22,7 @@ from tests.compare import assert_matches_sql, plan, rows
 
 GROUPING_QUERIES = [
     "nightly_sequence",
+    "check_constraints",
 ]
 
 
