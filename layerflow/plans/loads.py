@@ -23,7 +23,7 @@ def land(step: Step, dataset: Dataset, rows: DataFrame) -> Written:
     An empty extract is more likely a failed export than a fact, so it replaces nothing.
     """
     number = (step.position(f"{dataset.name}.landed") or 0) + 1
-    written = step.append(dataset.loads, rows.withColumn(LOAD_NUMBER, F.lit(number)))
+    written = step.append(dataset.loads, rows.withColumn(LOAD_NUMBER, F.lit(number)), into=number)
     _log.info("%s: %d rows loaded", dataset.loads, written.count)
     if written.count:
         step.advance(f"{dataset.name}.landed", number)

@@ -14,6 +14,7 @@ from layerflow.operators.grouping import TASK_BYTES_SETTING, StringCodes, aggreg
 from layerflow.operators.skew import HOT_KEY_ROWS_SETTING
 from layerflow.operators.snapshots import bulk_delta
 from layerflow.plans.delta import store_delta
+from layerflow.plans.loads import current_load, land
 from layerflow.plans.tables import READS
 from layerflow.queries.catalogue import all_queries, sql_of
 from layerflow.schemas import AUDIT, EXPORT_INDEX
@@ -23,6 +24,7 @@ from tests.compare import assert_matches_sql, plan, rows
 GROUPING_QUERIES = [
     "nightly_sequence",
     "check_constraints",
+    "incremental_load",
 ]
 
 
@@ -124,3 +126,15 @@ def test_a_delta_is_stored_compressed_and_text_by_text(cramped, tmp_path):
         ids = file.read()["text_id"].to_pylist()
         assert ids == sorted(ids, key=ids.index)
         assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_load_lands_without_being_sorted_into_partitions(spark, warehouse, writes):
+    with warehouse.step() as step:
+        land(step, READS, export(spark, 0, 0))
+        assert not step.exists(READS.loads)
+        land(step, READS, export(spark, 0, 50))
+        land(step, READS, export(spark, 0, 0))
+        assert not warehouse.step().exists(READS.loads)
+    assert [options.get("partitionBy") for _, options in writes] == [None, None, None]
+    assert warehouse.step().partitions(READS.loads) == {"1"}
+    assert rows(current_load(warehouse.step(), READS)) == rows(export(spark, 0, 50))
