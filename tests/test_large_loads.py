@@ -25,6 +25,7 @@ GROUPING_QUERIES = [
     "nightly_sequence",
     "check_constraints",
     "incremental_load",
+    "reads_delta",
 ]
 
 
