@@ -26,6 +26,7 @@ GROUPING_QUERIES = [
     "check_constraints",
     "incremental_load",
     "reads_delta",
+    "snapshot_delta_rotate",
 ]
 
 
