@@ -45,14 +45,10 @@ def last_snapshot(loads: DataFrame) -> DataFrame:
 def snapshot_minus(current: DataFrame, previous: DataFrame) -> DataFrame:
     """The distinct rows of ``current`` that ``previous`` lacks, comparing all of its columns."""
     seen = previous.select(*current.columns, F.lit(True).alias("_seen"))
-    return (
-        current.withColumn("_seen", F.lit(False))
-        .unionByName(seen)
-        .groupBy(*current.columns)
-        .agg(F.max("_seen").alias("_seen"))
-        .where(~F.col("_seen"))
-        .drop("_seen")
-    )
+    both = current.withColumn("_seen", F.lit(False)).unionByName(seen)
+    keys = _strings_first(both, current.columns)
+    groups = aggregate_by(both, keys, F.max("_seen").alias("_seen"))
+    return groups.where(~F.col("_seen")).select(*current.columns)
 
 
 def snapshot_delta(current: DataFrame, previous: DataFrame, ignore: Sequence[str]) -> DataFrame:

@@ -27,6 +27,7 @@ GROUPING_QUERIES = [
     "incremental_load",
     "reads_delta",
     "snapshot_delta_rotate",
+    "snapshot_minus",
 ]
 
 
