@@ -28,6 +28,7 @@ GROUPING_QUERIES = [
     "reads_delta",
     "snapshot_delta_rotate",
     "snapshot_minus",
+    "fact_reads_load",
 ]
 
 
