@@ -29,6 +29,7 @@ GROUPING_QUERIES = [
     "snapshot_delta_rotate",
     "snapshot_minus",
     "fact_reads_load",
+    "fact_reads_restart",
 ]
 
 
