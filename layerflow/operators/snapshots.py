@@ -115,7 +115,7 @@ def timeline(
     which must be null if there are none.
     """
     states = per_run(runs, lambda _, run_id: summarize(F.col(RUN) == run_id))
-    return loads.where(F.col(RUN).isin(list(runs))).groupBy(*keys).agg(states.alias(TIMELINE))
+    return aggregate_by(loads.where(F.col(RUN).isin(list(runs))), keys, states.alias(TIMELINE))
 
 
 def presence(loads: DataFrame, keys: Sequence[str], runs: Sequence[int]) -> DataFrame:

@@ -30,6 +30,7 @@ GROUPING_QUERIES = [
     "snapshot_minus",
     "fact_reads_load",
     "fact_reads_restart",
+    "daily_totals_refresh",
 ]
 
 
