@@ -31,6 +31,7 @@ GROUPING_QUERIES = [
     "fact_reads_load",
     "fact_reads_restart",
     "daily_totals_refresh",
+    "reads_corrections_merge",
 ]
 
 
