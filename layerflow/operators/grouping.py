@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from layerflow.operators.skew import HotKeys, Lookup, estimated_bytes, measured_bytes, shuffle_tasks
+from layerflow.operators.skew import (
+    HotKeys,
+    Lookup,
+    estimated_bytes,
+    measured_bytes,
+    shuffle_tasks,
+    total_bytes,
+)
 from layerflow.session import materialize
 
 TASK_BYTES_SETTING = "spark.layerflow.taskBytes"
@@ -27,6 +34,11 @@ _PIECE = "_piece"
 _STRING = "_string"
 
 
+def tasks_for(df: DataFrame) -> int:
+    """How many tasks of ``spark.layerflow.taskBytes`` the rows fill. Large frames take a pass."""
+    return 1 if _is_small(df) else max(1, ceil(measured_bytes(df) / _task_bytes(df)))
+
+
 def aggregate_by(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``df.groupBy(*keys).agg(*aggregates)``, in tasks of about ``spark.layerflow.taskBytes``.
 
@@ -37,7 +49,7 @@ def aggregate_by(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> Dat
     def grouped(rows: DataFrame, *more_keys: str) -> DataFrame:
         return rows.groupBy(*keys, *more_keys).agg(*aggregates)
 
-    if not keys or _is_small(df) or (tasks := ceil(measured_bytes(df) / _task_bytes(df))) <= 1:
+    if not keys or (tasks := tasks_for(df)) == 1:
         return grouped(df)
     tasks = max(tasks, shuffle_tasks(df.sparkSession))
     crowded = HotKeys(df, keys[:1], tasks)
@@ -61,9 +73,11 @@ class StringCodes:
         self.rows = df
         self._column = column
         self._strings: Lookup | None = None
+        self._tasks = 1
         if df.schema[column].dataType != StringType() or _is_small(df):
             return
-        count, distinct = df.agg(F.count("*"), F.approx_count_distinct(column)).first()
+        figures = df.agg(F.count("*"), F.approx_count_distinct(column), total_bytes(df))
+        count, distinct, size = figures.first()
         if count < distinct * _LEAST_ROWS_PER_CODE:
             return
         strings = df.select(F.col(column).alias(_STRING)).distinct()
@@ -71,12 +85,13 @@ class StringCodes:
         if codes.groupBy(column).agg(F.count("*").alias("_n")).where("_n > 1").isEmpty():
             self.rows = df.withColumn(column, _code(column))
             self._strings = Lookup(codes, [column])
+            self._tasks = ceil(size / _task_bytes(df))
 
     def decode(self, df: DataFrame) -> DataFrame:
-        """Put the strings back into a frame that was derived from ``rows``."""
+        """Put the strings back into a frame derived from ``rows``, in tasks with room for them."""
         if self._strings is None:
             return df
-        joined = self._strings.join(df, sample_from=self.rows)
+        joined = self._strings.join(df, sample_from=self.rows, tasks=self._tasks)
         return joined.withColumn(self._column, F.col(_STRING)).select(*df.columns)
 
 

@@ -88,7 +88,7 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def measured_bytes(df: DataFrame) -> int:
     """About what the frame's rows take in memory. This takes a pass over them."""
-    return df.agg(_total_bytes(df)).first()[0]
+    return df.agg(total_bytes(df)).first()[0]
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -122,19 +122,31 @@ class Lookup:
         return fits_broadcast(self._table) if self._known_small is None else self._known_small
 
     def join(
-        self, rows: DataFrame, how: str = "left", sample_from: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        how: str = "left",
+        sample_from: DataFrame | None = None,
+        tasks: int = 1,
     ) -> DataFrame:
         """Left, inner, semi or anti join ``rows`` to the table. Null keys match nothing.
 
-        Hot keys are looked for in ``sample_from``, if that is cheaper to scan than ``rows``.
+        Hot keys are looked for in ``sample_from``, if that is cheaper to scan than ``rows``. A join
+        that shuffles runs in no fewer than ``tasks`` tasks, however well its rows compress.
         """
+
+        def shuffled(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+            if tasks > 1:
+                left, right = left.repartition(width, *keys), right.repartition(width, *keys)
+            return left.join(right, keys, how)
+
         if self._spark_will_broadcast:
             return rows.join(self._table, self._keys, how)
         if self._is_small:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        hot = HotKeys(rows if sample_from is None else sample_from, self._keys)
+        width = max(tasks, shuffle_tasks(rows.sparkSession))
+        hot = HotKeys(rows if sample_from is None else sample_from, self._keys, width)
         if not hot:
-            return rows.join(self._table, self._keys, how)
+            return shuffled(rows, self._table, self._keys)
 
         # A retried task routes each row the same way, and copies in different tasks still part.
         digest = F.xxhash64(F.spark_partition_id(), *map(quote, rows.columns))
@@ -142,7 +154,7 @@ class Lookup:
         every_salt = F.explode(F.sequence(F.lit(0), hot.salts - 1))
         key_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in self._keys}
         replicated = self._table.withColumns(key_types).withColumn(_SALT, every_salt)
-        return rows.withColumn(_SALT, salt).join(replicated, [*self._keys, _SALT], how).drop(_SALT)
+        return shuffled(rows.withColumn(_SALT, salt), replicated, [*self._keys, _SALT]).drop(_SALT)
 
 
 class CostlyLookup(Lookup):
@@ -161,12 +173,13 @@ class CostlyLookup(Lookup):
         limit, measured = _broadcast_limit(self._table), Observation()
         if limit <= 0:
             return False
-        observed = self._table.observe(measured, _total_bytes(self._table).alias("bytes"))
+        observed = self._table.observe(measured, total_bytes(self._table).alias("bytes"))
         self._table = self._scope.copy().run(materialize, observed)
         return measured.get["bytes"] <= limit
 
 
-def _total_bytes(df: DataFrame) -> Column:
+def total_bytes(df: DataFrame) -> Column:
+    """``measured_bytes`` as an aggregate, for a pass that is made anyway."""
     return F.coalesce(F.sum(sum(_field_bytes(field) for field in df.schema)), F.lit(0))
 
 

@@ -45,6 +45,17 @@ def cramped(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def shuffling(spark):
+    """As ``cramped``, with no lookup small enough to be broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set(TASK_BYTES_SETTING, "8000")
+    session.conf.set(HOT_KEY_ROWS_SETTING, "1")
+    return session
+
+
 @pytest.fixture
 def writes(monkeypatch):
     """The plan and the options of every Parquet write."""
@@ -70,6 +81,20 @@ def export(session, start: int, end: int):
     )
 
 
+def busy_day(session, count: int):
+    """Made-up readings of one day, a second apart. Every other one is of the featured text."""
+    return export(session, 0, count).withColumns(
+        {
+            "text_id": F.expr(f"IF({EXPORT_INDEX} % 2 = 0, 'featured', text_id)"),
+            "datetime": F.expr(f"timestampadd(SECOND, {EXPORT_INDEX}, TIMESTAMP_NTZ '2024-01-01')"),
+        }
+    )
+
+
+def most_rows_in_a_file(folder) -> int:
+    return max(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
 @pytest.mark.parametrize("name", GROUPING_QUERIES)
 def test_readings_are_dealt_out_by_size_before_they_are_grouped(cramped, awkward_dir, writes, name):
     query = all_queries()[name]
@@ -145,3 +170,12 @@ def test_a_load_lands_without_being_sorted_into_partitions(spark, warehouse, wri
     assert [options.get("partitionBy") for _, options in writes] == [None, None, None]
     assert warehouse.step().partitions(READS.loads) == {"1"}
     assert rows(current_load(warehouse.step(), READS)) == rows(export(spark, 0, 50))
+
+
+@pytest.mark.parametrize("count", [600, 2_400])
+def test_a_task_sorts_no_more_of_a_delta_when_its_ids_are_joined_back(shuffling, tmp_path, count):
+    load = busy_day(shuffling, count)
+    with Warehouse(shuffling, str(tmp_path)).step() as step:
+        stored = store_delta(step, READS, 1, load)
+    assert rows(stored.rows.drop("run_id")) == rows(load)
+    assert most_rows_in_a_file(tmp_path) <= 300
