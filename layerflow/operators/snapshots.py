@@ -67,10 +67,10 @@ def snapshot_delta(current: DataFrame, previous: DataFrame, ignore: Sequence[str
     rows = current.select(*business, F.struct(*carried, *business).alias("_row"))
     both = rows.unionByName(previous.select(*business), allowMissingColumns=True)
     # Carrying values makes Spark group by sorting, and a leading hash settles most comparisons.
+    hashed = shorten_strings(both, business).withColumn("_hash", F.xxhash64(*business))
+    seen, first = F.bool_or(F.isnull("_row")).alias("_seen"), F.min("_row").alias("_row")
     return (
-        shorten_strings(both, business)
-        .groupBy(F.xxhash64(*business), *business)
-        .agg(F.bool_or(F.isnull("_row")).alias("_seen"), F.min("_row").alias("_row"))
+        aggregate_by(hashed, ["_hash", *business], seen, first)
         .where(~F.col("_seen"))
         .select(*[f"_row.{name}" for name in current.columns])
     )

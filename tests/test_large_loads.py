@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from layerflow.operators import grouping
 from layerflow.operators.grouping import TASK_BYTES_SETTING, StringCodes, aggregate_by
 from layerflow.operators.skew import HOT_KEY_ROWS_SETTING
-from layerflow.operators.snapshots import bulk_delta
+from layerflow.operators.snapshots import bulk_delta, snapshot_delta
 from layerflow.plans.delta import store_delta
 from layerflow.plans.loads import current_load, land
 from layerflow.plans.tables import READS
@@ -179,3 +179,14 @@ def test_a_task_sorts_no_more_of_a_delta_when_its_ids_are_joined_back(shuffling,
         stored = store_delta(step, READS, 1, load)
     assert rows(stored.rows.drop("run_id")) == rows(load)
     assert most_rows_in_a_file(tmp_path) <= 300
+
+
+@pytest.mark.parametrize("count", [600, 2_400])
+def test_a_task_compares_no_more_texts_when_the_load_grows(cramped, count):
+    # Made-up texts, the first hundred of which are copies without an id.
+    texts = cramped.range(count, numPartitions=1).selectExpr(
+        "IF(id < 100, NULL, id) AS id", "'text ' || greatest(id, 99) AS text", "id AS file"
+    )
+    delta = snapshot_delta(texts, texts.where("file BETWEEN 100 AND 199"), ["file"])
+    assert rows(delta) == rows(texts.where("file = 0 OR file >= 200"))
+    assert max(rows(delta.select(F.spark_partition_id())).values()) <= 300
