@@ -24,9 +24,14 @@ class CurrentKeys:
         keys = current_versions(dim, ["id"]).toDF("text_id", "text_sk")
         self._keys = CostlyLookup(keys, ["text_id"])
 
-    def attach(self, readings: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
-        """Put ``text_sk`` before each reading; -1 if its text has no current version."""
-        keyed = self._keys.join(readings, sample_from=sample_from)
+    def attach(
+        self, readings: DataFrame, sample_from: DataFrame | None = None, tasks: int = 1
+    ) -> DataFrame:
+        """Put ``text_sk`` before each reading; -1 if its text has no current version.
+
+        ``sample_from`` and ``tasks`` are as for ``Lookup.join``.
+        """
+        keyed = self._keys.join(readings, sample_from=sample_from, tasks=tasks)
         text_sk = F.coalesce("text_sk", F.lit(UNKNOWN_KEY)).alias("text_sk")
         return keyed.select(text_sk, *readings.columns)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from layerflow.operators.dimensions import repoint
 from layerflow.operators.facts import UNKNOWN_KEY, CurrentKeys
+from layerflow.operators.grouping import tasks_for
 from layerflow.operators.skew import Lookup
 from layerflow.operators.snapshots import RUN, run_ids, snapshot, snapshot_minus
 from layerflow.plans.progress import open_batches
@@ -50,7 +51,9 @@ def append_new_readings(
 ) -> None:
     """Write one run's facts. Readers see them only when the step finishes."""
     step.create(FACT_READS)
-    facts = keys.attach(snapshot_minus(export.select(*READING), previous), sample_from=export)
+    readings = export.select(*READING)
+    tasks = tasks_for(readings)
+    facts = keys.attach(snapshot_minus(readings, previous), sample_from=export, tasks=tasks)
     step.append(FACT_READS, facts.withColumn(RUN, F.lit(run_id)))
 
 

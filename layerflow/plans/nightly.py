@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from layerflow.operators.changes import INSERT, filter_changes
 from layerflow.operators.classify import Classifier
 from layerflow.operators.facts import CurrentKeys
+from layerflow.operators.grouping import tasks_for
 from layerflow.operators.mentions import entity_mentions
 from layerflow.operators.quality import require_values
 from layerflow.operators.snapshots import RUN
@@ -121,7 +122,8 @@ def append_load_facts(step: Step, run_id: int, keys: CurrentKeys | None = None)
     if not step.has_done(FACT_JOB, run_id):
         readings = step.read(READS.delta, [run_id]).select(RUN, *READING)
         keys = keys or CurrentKeys(step.read(DIM_TEXT))
-        step.append(FACT_READS, keys.attach(readings))
+        tasks = tasks_for(readings)
+        step.append(FACT_READS, keys.attach(readings, tasks=tasks))
         step.advance(FACT_JOB, run_id)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from layerflow.operators.facts import CurrentKeys, with_current_label
+from layerflow.operators.grouping import tasks_for
 from layerflow.operators.readings import usable_rows
 from layerflow.operators.reports import hourly_totals
 from layerflow.operators.snapshots import snapshot_minus
@@ -16,8 +17,9 @@ from layerflow.streaming.runner import possible_repeats
 
 def append_facts(step: Step, reads: DataFrame) -> None:
     """Append the readings that the fact table lacks, keyed by their text's current version."""
-    keys = CurrentKeys(step.read(DIM_TEXT))
-    step.append(FACT_READS, keys.attach(_unseen(step, FACT_READS, reads), sample_from=reads))
+    keys, tasks = CurrentKeys(step.read(DIM_TEXT)), tasks_for(reads.select(*READING))
+    facts = keys.attach(_unseen(step, FACT_READS, reads), sample_from=reads, tasks=tasks)
+    step.append(FACT_READS, facts)
 
 
 def update_hourly_totals(step: Step, reads: DataFrame) -> None:

@@ -10,15 +10,19 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from layerflow.operators import grouping
+from layerflow.operators.facts import CurrentKeys
 from layerflow.operators.grouping import TASK_BYTES_SETTING, StringCodes, aggregate_by
 from layerflow.operators.skew import HOT_KEY_ROWS_SETTING
 from layerflow.operators.snapshots import bulk_delta, snapshot_delta
 from layerflow.plans.delta import store_delta
+from layerflow.plans.facts import append_new_readings
 from layerflow.plans.loads import current_load, land
-from layerflow.plans.tables import READS
+from layerflow.plans.nightly import append_load_facts
+from layerflow.plans.tables import DIM_TEXT, FACT_READS, READS
 from layerflow.queries.catalogue import all_queries, sql_of
-from layerflow.schemas import AUDIT, EXPORT_INDEX
+from layerflow.schemas import AUDIT, EXPORT_INDEX, READING
 from layerflow.sources.warehouse import Warehouse
+from layerflow.streaming.readings import append_facts
 from tests.compare import assert_matches_sql, plan, rows
 
 GROUPING_QUERIES = [
@@ -190,3 +194,22 @@ def test_a_task_compares_no_more_texts_when_the_load_grows(cramped, count):
     delta = snapshot_delta(texts, texts.where("file BETWEEN 100 AND 199"), ["file"])
     assert rows(delta) == rows(texts.where("file = 0 OR file >= 200"))
     assert max(rows(delta.select(F.spark_partition_id())).values()) <= 300
+
+
+@pytest.mark.parametrize("job", ["export", "nightly", "stream"])
+def test_readings_are_dealt_out_by_size_before_they_are_keyed(shuffling, tmp_path, writes, job):
+    load = busy_day(shuffling, 600)
+    dim = shuffling.range(7, 8).selectExpr("id AS sk", "'featured' AS id", "true AS is_effective")
+    warehouse = Warehouse(shuffling, str(tmp_path), {DIM_TEXT: dim})
+    with warehouse.step() as step:
+        if job == "export":
+            append_new_readings(step, 1, load, load.limit(0), CurrentKeys(dim))
+        elif job == "nightly":
+            store_delta(step, READS, 1, load)
+            append_load_facts(step, 1)
+        else:
+            append_facts(step, load)
+    keyed = load.withColumn("text_sk", F.expr("IF(text_id = 'featured', 7, -1)"))
+    assert rows(warehouse.read(FACT_READS), "text_sk", *READING) == rows(keyed, "text_sk", *READING)
+    dealt = r"hashpartitioning\(text_id#\w+, _salt#\w+, (\d+)\), REPARTITION_BY_NUM"
+    assert max(map(int, re.findall(dealt, writes[-1][0])), default=1) > 1
