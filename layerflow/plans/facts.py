@@ -54,7 +54,7 @@ def append_new_readings(
     readings = export.select(*READING)
     tasks = tasks_for(readings)
     facts = keys.attach(snapshot_minus(readings, previous), sample_from=export, tasks=tasks)
-    step.append(FACT_READS, facts.withColumn(RUN, F.lit(run_id)))
+    step.append(FACT_READS, facts.withColumn(RUN, F.lit(run_id)), tasks=tasks)
 
 
 def rekey_unknown_facts(step: Step, keys: CurrentKeys | None = None) -> DataFrame:

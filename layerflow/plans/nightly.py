@@ -123,7 +123,7 @@ def append_load_facts(step: Step, run_id: int, keys: CurrentKeys | None = None)
         readings = step.read(READS.delta, [run_id]).select(RUN, *READING)
         keys = keys or CurrentKeys(step.read(DIM_TEXT))
         tasks = tasks_for(readings)
-        step.append(FACT_READS, keys.attach(readings, tasks=tasks))
+        step.append(FACT_READS, keys.attach(readings, tasks=tasks), tasks=tasks)
         step.advance(FACT_JOB, run_id)
 
 

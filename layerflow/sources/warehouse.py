@@ -62,6 +62,7 @@ class Table:
         defaults: SQL expressions for the columns that a write may leave out.
         partition_by: A non-null SQL expression. Partitions can be read and replaced on their own.
         sparse: Writes take a few rows from each of many tasks, and are gathered into fewer files.
+        split_by: The columns along which a partition is cut if it is too large for one task.
         row_key: A SQL expression that identifies a row, whatever its ``changing`` values are.
         changing: Narrow columns that ``Step.amend`` rewrites apart from the rest of their rows.
     """
@@ -72,6 +73,7 @@ class Table:
     defaults: Mapping[str, str] = field(default_factory=dict, compare=False)
     partition_by: str | None = field(default=None, compare=False)
     sparse: bool = field(default=False, compare=False)
+    split_by: tuple[str, ...] = field(default=(), compare=False, kw_only=True)
     row_key: str | None = field(default=None, compare=False)
     changing: tuple[str, ...] = field(default=(), compare=False)
 
@@ -336,9 +338,11 @@ class Step:
         """Leave a declared table with no rows."""
         self._reset(table, None, self._next_name())
 
-    def append(self, table: Table, df: DataFrame, into: int | None = None) -> Written:
-        """Add rows to the table. ``into`` is as for ``replace``."""
-        written = self.replace(table, df, partitions=(), into=into)
+    def append(
+        self, table: Table, df: DataFrame, into: int | None = None, tasks: int = 1
+    ) -> Written:
+        """Add rows to the table. ``into`` and ``tasks`` are as for ``replace``."""
+        written = self.replace(table, df, partitions=(), into=into, tasks=tasks)
         if table.row_key and self.folders(table.state):
             self.append(table.state, table.keyed(written.rows))
         return written
@@ -349,10 +353,12 @@ class Step:
         df: DataFrame,
         partitions: Collection | None = None,
         into: int | None = None,
+        tasks: int = 1,
     ) -> Written:
         """Replace the table's rows, or those of some partitions.
 
         If all rows belong to one partition, naming it as ``into`` spares sorting them by partition.
+        Rows that fill several ``tasks`` are shared evenly among them if the table has ``split_by``.
         """
         if partitions is not None:
             if self._is_opening(table):
@@ -360,7 +366,7 @@ class Step:
             if table.schema is None and self.exists(table):
                 df = df.to(self.read(table).schema)
         before = self._next_name()
-        written = self._write(table, df, into)
+        written = self._write(table, df, into, tasks)
         self._reset(table, partitions, before)
         return written
 
@@ -413,14 +419,20 @@ class Step:
             self._root.publish(f"{parent}/{name}{_RESET}")
         self._own[name + _RESET] = table
 
-    def _write(self, table: Table, df: DataFrame, into: int | None = None) -> Written:
+    def _write(
+        self, table: Table, df: DataFrame, into: int | None = None, tasks: int = 1
+    ) -> Written:
         rows = df if table.schema is None else self._conformed(table, df)
         name, home, counted = self._next_name(), f"{self._root.path}/{table.home}", Observation()
         places = {}
         if table.partition_by and into is None:
             places = {_PART: _partition(table), _STEP: F.lit(name.removeprefix(f"{_STEP}="))}
             rows = rows.withColumns(places)
-        if table.sparse:
+        if tasks > 1 and table.split_by:
+            # Rebalancing goes by compressed bytes, and a task sorts many times as much in memory.
+            width = max(tasks, self.spark.sparkContext.defaultParallelism)
+            rows = rows.repartitionByRange(width, *list(places)[:1], *table.split_by)
+        elif table.sparse:
             rows = rows.hint("rebalance", *list(places)[:1])
         writer = rows.observe(counted, F.count("*").alias("rows")).write.options(**_WRITE_OPTIONS)
         codec = self.spark.conf.get("spark.sql.parquet.compression.codec", _DEFAULT_CODEC)

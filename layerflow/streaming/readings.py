@@ -19,12 +19,13 @@ def append_facts(step: Step, reads: DataFrame) -> None:
     """Append the readings that the fact table lacks, keyed by their text's current version."""
     keys, tasks = CurrentKeys(step.read(DIM_TEXT)), tasks_for(reads.select(*READING))
     facts = keys.attach(_unseen(step, FACT_READS, reads), sample_from=reads, tasks=tasks)
-    step.append(FACT_READS, facts)
+    step.append(FACT_READS, facts, tasks=tasks)
 
 
 def update_hourly_totals(step: Step, reads: DataFrame) -> None:
     """Add the valid readings that are not counted yet to the totals of their label and hour."""
-    counted = step.append(COUNTED_READS, _unseen(step, COUNTED_READS, usable_rows(reads))).rows
+    unseen = _unseen(step, COUNTED_READS, usable_rows(reads))
+    counted = step.append(COUNTED_READS, unseen, tasks=tasks_for(reads.select(*READING))).rows
     labelled = with_current_label(counted, step.read(DIM_TEXT))
     days = COUNTED_READS.partitions_of(counted)
     step.replace(HOURLY_TOTALS, hourly_totals(labelled, step.read(HOURLY_TOTALS, days)), days)

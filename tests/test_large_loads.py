@@ -15,7 +15,7 @@ from layerflow.operators.grouping import TASK_BYTES_SETTING, StringCodes, aggreg
 from layerflow.operators.skew import HOT_KEY_ROWS_SETTING
 from layerflow.operators.snapshots import bulk_delta, snapshot_delta
 from layerflow.plans.delta import store_delta
-from layerflow.plans.facts import append_new_readings
+from layerflow.plans.facts import append_new_readings, load_fact_history
 from layerflow.plans.loads import current_load, land
 from layerflow.plans.nightly import append_load_facts
 from layerflow.plans.tables import DIM_TEXT, FACT_READS, READS
@@ -213,3 +213,12 @@ def test_readings_are_dealt_out_by_size_before_they_are_keyed(shuffling, tmp_pat
     assert rows(warehouse.read(FACT_READS), "text_sk", *READING) == rows(keyed, "text_sk", *READING)
     dealt = r"hashpartitioning\(text_id#\w+, _salt#\w+, (\d+)\), REPARTITION_BY_NUM"
     assert max(map(int, re.findall(dealt, writes[-1][0])), default=1) > 1
+
+
+@pytest.mark.parametrize("count", [600, 2_400])
+def test_a_task_writes_no_more_facts_when_a_day_grows(cramped, tmp_path, count):
+    loads = busy_day(cramped, count).withColumn("run_id", F.lit(1))
+    warehouse = Warehouse(cramped, str(tmp_path))
+    load_fact_history(warehouse, loads)
+    assert rows(warehouse.read(FACT_READS), *READING) == rows(loads, *READING)
+    assert most_rows_in_a_file(tmp_path) <= 300
