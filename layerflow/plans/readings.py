@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerflow.operators.changes import DELETE, INSERT, replay_changes
+from layerflow.operators.grouping import tasks_for
 from layerflow.operators.merge import merge_corrections
 from layerflow.operators.readings import daily_total_changes, check_readings, usable_rows
 from layerflow.operators.snapshots import RUN
@@ -17,6 +18,7 @@ from layerflow.plans.tables import (
     QUARANTINED_READS,
     VALID_READS,
 )
+from layerflow.schemas import READING
 from layerflow.session import cached, in_parallel
 from layerflow.sources.warehouse import Step
 
@@ -43,7 +45,8 @@ def merge_read_corrections(step: Step, read_loads: DataFrame) -> None:
         days = MERGED_READS.partitions_of(loads)
         stored = step.read(MERGED_READS, days)
         merged = merge_corrections(stored, loads, keys, "readers", claimed.numbers)
-        step.replace(MERGED_READS, merged, days)
+        tasks = tasks_for(stored.select(*READING).union(loads.select(*READING)))
+        step.replace(MERGED_READS, merged, days, tasks=tasks)
 
 
 def refresh_daily_totals(step: Step, read_loads: DataFrame) -> None:

@@ -162,6 +162,7 @@ MERGED_READS = Table(
     f"{READING_SCHEMA}, first_readers BIGINT, corrections BIGINT",
     partition_by=_DAY,
     sparse=True,
+    split_by=("text_id", "datetime"),
 )
 COUNTED_READS = Table(
     "silver", "reads_counted", READING_SCHEMA, partition_by=_DAY, sparse=True, split_by=READING

@@ -18,7 +18,8 @@ from layerflow.plans.delta import store_delta
 from layerflow.plans.facts import append_new_readings, load_fact_history
 from layerflow.plans.loads import current_load, land
 from layerflow.plans.nightly import append_load_facts
-from layerflow.plans.tables import DIM_TEXT, FACT_READS, READS
+from layerflow.plans.readings import merge_read_corrections
+from layerflow.plans.tables import DIM_TEXT, FACT_READS, MERGED_READS, READS
 from layerflow.queries.catalogue import all_queries, sql_of
 from layerflow.schemas import AUDIT, EXPORT_INDEX, READING
 from layerflow.sources.warehouse import Warehouse
@@ -222,3 +223,17 @@ def test_a_task_writes_no_more_facts_when_a_day_grows(cramped, tmp_path, count):
     load_fact_history(warehouse, loads)
     assert rows(warehouse.read(FACT_READS), *READING) == rows(loads, *READING)
     assert most_rows_in_a_file(tmp_path) <= 300
+
+
+@pytest.mark.parametrize("count", [600, 2_400])
+def test_a_task_writes_no_more_merged_counts_when_a_day_grows(cramped, tmp_path, count):
+    first = busy_day(cramped, count).withColumn("run_id", F.lit(1))
+    is_corrected = F.col(EXPORT_INDEX) < 3
+    second = first.where(is_corrected).withColumns({"run_id": F.lit(2), "readers": F.lit(99)})
+    warehouse = Warehouse(cramped, str(tmp_path))
+    for load in (first, second):
+        with warehouse.step() as step:
+            merge_read_corrections(step, load)
+    expected = rows(first.where(~is_corrected).union(second), *READING)
+    assert rows(warehouse.read(MERGED_READS), *READING) == expected
+    assert most_rows_in_a_file(tmp_path) <= 300
